@@ -1,0 +1,86 @@
+"""Access to JSON documents of no fixed shape, held as Spark variants."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The keys under which Extended JSON wraps a value as text, as in {"$numberLong": "12"}.
+WRAPPER_KEYS = ("$oid", "$date", "$numberLong", "$numberDecimal")
+
+_JSON_WHITE_SPACE = " \t\r\n"
+_ONE_STRING_MEMBER = r'^\{"\$\w+":"(?:[^"\\]++|\\.)*+"\}\z'
+
+
+def parse_object(text: Column) -> Column:
+    """``text`` as a variant if it is a JSON object, else null."""
+    trimmed = F.btrim(text, F.lit(_JSON_WHITE_SPACE))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a one-row generator.
+
+    Catalyst pushes a filter through a projection by copying the projected expression into it,
+    which would parse every document twice. It cannot do so through a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def member(document: Column, path: str, data_type: str = "variant") -> Column:
+    """The value at a dotted ``path``, or null if it is absent or not of ``data_type``.
+
+    Only as a variant does a JSON null stay different from an absent value.
+    """
+    return F.try_variant_get(document, f"$.{path}", data_type)
+
+
+def is_present(value: Column) -> Column:
+    """Whether a variant is neither absent nor a JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def first_present(document: Column, paths: Sequence[str]) -> Column:
+    """The variant at the first of ``paths`` that is present, however unusable it may be."""
+    values = [member(document, path) for path in paths]
+    return F.coalesce(*[F.when(is_present(value), value) for value in values])
+
+
+def first_present_path(document: Column, paths: Sequence[str]) -> Column:
+    """The path that ``first_present`` takes its value from, or null."""
+    return F.coalesce(*[F.when(is_present(member(document, path)), path) for path in paths])
+
+
+def is_container(value: Column) -> Column:
+    """Whether a variant is a list or an object."""
+    return F.schema_of_variant(value).rlike("^(ARRAY|OBJECT)")
+
+
+def string_value(value: Column) -> Column:
+    """The content of a variant that is a JSON string, and null for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def scalar_text(value: Column, wrappers: Sequence[str] = WRAPPER_KEYS) -> Column:
+    """A variant as text: a string itself, a wrapper's content, or else its JSON form."""
+    text = value.cast("string")
+    if not wrappers:
+        return text
+    contents = [member(value, key, "string") for key in wrappers]
+    return F.when(
+        text.startswith('{"$') & text.rlike(_ONE_STRING_MEMBER), F.coalesce(*contents, text)
+    ).otherwise(text)
+
+
+def numeric_text(value: Column, wrappers: Sequence[str] = WRAPPER_KEYS) -> Column:
+    """As ``scalar_text``, except that true and false read 1 and 0."""
+    return F.when(
+        F.schema_of_variant(value) == "BOOLEAN", value.try_cast("int").cast("string")
+    ).otherwise(scalar_text(value, wrappers))
+
+
+def items(value: Column) -> Column:
+    """A list's elements or an object's values as ``array<variant>``; null for other shapes."""
+    return F.coalesce(
+        value.try_cast("array<variant>"), F.map_values(value.try_cast("map<string,variant>"))
+    )
