@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 # The keys under which Extended JSON wraps a value as text, as in {"$numberLong": "12"}.
 WRAPPER_KEYS = ("$oid", "$date", "$numberLong", "$numberDecimal")
 
-_JSON_WHITE_SPACE = " \t\r\n"
+_END_MARK = "end of document"
 _ONE_STRING_MEMBER = r'^\{"\$\w+":"(?:[^"\\]++|\\.)*+"\}\z'
 
 
 def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is a JSON object, else null."""
-    trimmed = F.btrim(text, F.lit(_JSON_WHITE_SPACE))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
+    """``text`` as a variant if it is one JSON object and nothing more, else null.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first item
+    of a list, and counts only if an end mark turns out to be the second.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def first_item(parsed: Column) -> Column:
+        is_alone = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        return F.when(is_alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.when(text.rlike(r"^\s*\{"), F.transform(F.array(listed), first_item)[0])
 
 
 def evaluated_once(value: Column) -> Column:

@@ -87,9 +87,9 @@ def _parse_documents(raw: DataFrame) -> DataFrame:
     return raw.withColumn(DOCUMENT, parsed)
 
 
-def _readable(parsed: DataFrame) -> DataFrame:
-    """The parsed documents that are JSON objects."""
-    return parsed.where(F.col(DOCUMENT).isNotNull())
+def _is_readable() -> Column:
+    """Whether a parsed row is a JSON object with an id. A damaged export line has no id."""
+    return F.col(DOCUMENT).isNotNull() & F.col(d.RENTAL_ID).isNotNull()
 
 
 def _with_raw_values(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
@@ -115,7 +115,8 @@ def _with_fields(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 
 def read_fields(raw: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """The id and the clean ``fields`` of every readable row, copies included."""
-    return _with_fields(_readable(_parse_documents(raw)), fields).select(d.RENTAL_ID, *fields)
+    parsed = _parse_documents(raw).where(_is_readable())
+    return _with_fields(parsed, fields).select(d.RENTAL_ID, *fields)
 
 
 def unify_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS) -> DataFrame:
@@ -128,12 +129,11 @@ def unify_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS)
 
 def triage_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS) -> DataFrame:
     """Every row of a batch or stream, either cleaned or, if not ``READABLE``, with its ``doc``."""
-    is_readable = F.col(DOCUMENT).isNotNull() & F.col(d.RENTAL_ID).isNotNull()
     return _with_fields(_parse_documents(raw), fields).select(
         d.RENTAL_ID,
         *fields,
-        F.when(~is_readable, F.col("doc")).alias("doc"),
-        is_readable.alias(READABLE),
+        F.when(~_is_readable(), F.col("doc")).alias("doc"),
+        _is_readable().alias(READABLE),
     )
 
 
@@ -150,7 +150,7 @@ def audit_field_sources(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIE
         for name, field in fields.items()
     ]
     return (
-        _with_raw_values(_readable(_parse_documents(raw)), fields)
+        _with_raw_values(_parse_documents(raw).where(_is_readable()), fields)
         .select(d.RENTAL_ID, *findings)
         .distinct()
         .select(F.inline(F.array(*fields)))

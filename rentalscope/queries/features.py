@@ -8,11 +8,12 @@ from rentalscope.functions import labels
 from rentalscope.operators import classes, cleaning, features, history, reports
 from rentalscope.operators.features import enrich
 from rentalscope.operators.history import CUSTOMER_MEAN, GENRE_RENTALS
+from rentalscope.plans.datasets import build_from_documents
 from rentalscope.plans.refresh import CHANGE, SAME, RefreshedDataset
-from rentalscope.plans.stages import DATASETS, EXTRACTION, Project
 from rentalscope.queries import inputs
 from rentalscope.runtime import scratch_folder
 from rentalscope.sources import tables
+from rentalscope.sources.datasets import DatasetStore
 
 _HISTORY_COUNTS = (d.FILM_RENTALS, d.CUSTOMER_RENTALS, d.GENRE_VARIETY)
 
@@ -117,9 +118,9 @@ def balanced_tier_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw documents to both CSV datasets and return the base dataset as read back."""
-    project = Project(spark, scratch_folder(spark, "project"))
-    project.run(tables.RENTAL_DOCS.location(data_dir), [EXTRACTION, DATASETS])
-    return project.datasets.read_base()
+    store = DatasetStore(spark, scratch_folder(spark, "datasets"))
+    build_from_documents(tables.RENTAL_DOCS.location(data_dir), store)
+    return store.read_base()
 
 
 def refresh_base_dataset(
