@@ -3,33 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentalscope.functions import documents
-from rentalscope.functions.numeric import is_finite
+from rentalscope.functions import variants
 
 # What an amount may be decorated with, in the order of removal.
 CURRENCY_MARKS = (" ", "$", "Euro", "€")
 
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_PADDING = r"[\s\p{Z}\x1c-\x1f\x85]*+"
+_DECIMAL = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+_WHOLE_PART = r"([+-]?[0-9]++)(?:\.[0-9]*+)?"
 _DECIMAL_COMMA = r"^([^,.]*+),([^,.]{0,2})\z"
 _POINT_BEFORE_ANOTHER = r"\.(?=[^.]*+\.)"
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?)?\z"
 
 
-def strip(text: Column) -> Column:
-    """``text`` without outer Unicode white space."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+def _matched(text: Column, pattern: str, padding: str = _PADDING) -> Column:
+    """The first group of ``pattern`` if that matches all of ``text``, else an empty string.
+
+    Patterns keep out what a bare cast would accept, such as '5f', '0x1p3' and 'NaN'.
+    """
+    return F.regexp_extract(text, rf"^{padding}{pattern}{padding}\z", 1)
 
 
-def _decimal(text: Column) -> Column:
-    # The pattern keeps out what a bare cast would accept, such as '5f', '0x1p3' and 'NaN'.
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+def _finite(numeral: Column) -> Column:
+    # The remainder is the number itself, or NaN if it overflowed. Unlike a comparison, it mentions
+    # the number once, so the text is not parsed twice.
+    return F.nanvl(numeral.try_cast("double") % float("inf"), F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign, point, exponent and outer white space."""
-    return _decimal(strip(text))
+    return _finite(_matched(text, _DECIMAL))
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -38,31 +42,25 @@ def parse_whole_number(text: Column) -> Column:
     Digits are taken from the text where possible, because a double would lose some past 2^53.
     """
     number = parse_number(text)
-    digits = F.substring_index(strip(text), ".", 1).try_cast("bigint")
     return F.coalesce(
-        F.when(number.isNotNull() & ~text.rlike("[eE]"), digits),
+        _matched(text, _WHOLE_PART).try_cast("bigint"),
         F.when(F.abs(number) < 2.0**63, number.try_cast("bigint")),
     )
 
 
-def plain_amount(text: Column) -> Column:
-    """An amount without currency marks and group separators, with a point as decimal mark.
+def parse_money(text: Column) -> Column:
+    """An amount that may have currency marks and group separators.
 
     The decimal mark is a lone comma with at most two characters after it, or else the last point.
-    So '4,99' is 4.99, '1,250' is 1250, '1.234.56' is 1234.56 and '1.202,49' is 1.20249.
+    So '4,99 €' is 4.99, '$1,250' is 1250, '1.234.56' is 1234.56 and '1.202,49' is 1.20249.
     """
-    bare = strip(text)
+    bare = F.btrim(text, F.lit(_WHITE_SPACE))
     for mark in CURRENCY_MARKS:
         bare = F.replace(bare, F.lit(mark))
     without_commas = F.replace(F.regexp_replace(bare, _DECIMAL_COMMA, "$1.$2"), F.lit(","))
-    return F.when(text.contains(","), without_commas).otherwise(
-        F.regexp_replace(bare, _POINT_BEFORE_ANOTHER, "")
-    )
-
-
-def parse_money(text: Column) -> Column:
-    """An amount written with any of the marks and separators that ``plain_amount`` knows."""
-    return _decimal(plain_amount(text))
+    with_one_point = F.regexp_replace(bare, _POINT_BEFORE_ANOTHER, "")
+    plain = F.when(text.contains(","), without_commas).otherwise(with_one_point)
+    return _finite(_matched(plain, _DECIMAL, padding=""))
 
 
 def parse_wall_time(text: Column) -> Column:
@@ -83,12 +81,10 @@ def parse_cast(value: Column) -> Column:
     """The sorted names in a variant list or map whose items are strings or actor objects."""
 
     def name(item: Column) -> Column:
-        has_stage_name = documents.member(item, "nombre_actor", "string") != ""
-        return documents.string_value(
-            F.when(has_stage_name, documents.member(item, "nombre_actor")).otherwise(
-                F.coalesce(documents.member(item, "nombre"), item)
-            )
+        has_stage_name = variants.member(item, "nombre_actor", "string") != ""
+        return F.when(has_stage_name, variants.member(item, "nombre_actor")).otherwise(
+            F.coalesce(variants.member(item, "nombre"), item)
         )
 
-    names = F.transform(documents.items(value), name)
+    names = F.transform(F.transform(variants.items(value), name), variants.string_value)
     return F.sort_array(F.filter(names, lambda text: text != ""))

@@ -66,7 +66,7 @@ def answers(scored: DataFrame, tasks: Sequence[str]) -> DataFrame:
 def output_units(scored: DataFrame) -> DataFrame:
     """One row per request and output unit: class 1 of a binary task, every class of the others."""
     return (
-        scored.select(d.REQUEST_ID, F.posexplode(PROBABILITIES).alias(TASK, "classes"))
+        scored.select(d.REQUEST_ID, F.posexplode_outer(PROBABILITIES).alias(TASK, "classes"))
         .select("*", F.posexplode("classes").alias("class_id", "probability"))
         .where((F.array_size("classes") > 2) | (F.col("class_id") == 1))
         .select(d.REQUEST_ID, choose(d.LABELS, F.col(TASK)).alias(TASK), "class_id", "probability")

@@ -1,26 +1,30 @@
 """From raw documents and typed exports to the one clean rental schema."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
-from rentalscope.functions import documents, parsing
+from rentalscope.functions import parsing, variants
 from rentalscope.functions.numeric import finite_or
+from rentalscope.operators.json_objects import IS_OBJECT, parse_objects, value_at
 
-DOCUMENT = "document"
 READABLE = "readable"
 
 
 class Kind(NamedTuple):
-    """How a variant becomes a typed value: ``unwrap`` it, then ``parse`` it or give null."""
+    """How a variant becomes a typed value.
+
+    It is taken out of any of the ``wrappers`` and ``read``, and then ``parse`` gives the value or,
+    for junk, null.
+    """
 
     data_type: str
-    unwrap: Callable[[Column], Column]
+    read: Callable[[Column], Column]
     parse: Callable[[Column], Column]
+    wrappers: tuple[str, ...] = variants.WRAPPER_KEYS
 
 
 class Field(NamedTuple):
@@ -41,14 +45,12 @@ def _unchanged(value: Column) -> Column:
     return value
 
 
-TEXT = Kind("string", documents.scalar_text, _unchanged)
-MONEY = Kind("double", documents.numeric_text, parsing.parse_money)
-NUMBER = Kind("double", documents.numeric_text, parsing.parse_number)
-WHOLE_NUMBER = Kind("bigint", documents.numeric_text, parsing.parse_whole_number)
-WALL_TIME = Kind(
-    "timestamp_ntz", partial(documents.scalar_text, wrappers=["$date"]), parsing.parse_wall_time
-)
-NAMES = Kind("array<string>", _unchanged, parsing.parse_cast)
+TEXT = Kind("string", variants.as_text, _unchanged)
+MONEY = Kind("double", variants.as_numeral, parsing.parse_money)
+NUMBER = Kind("double", variants.as_numeral, parsing.parse_number)
+WHOLE_NUMBER = Kind("bigint", variants.as_numeral, parsing.parse_whole_number)
+WALL_TIME = Kind("timestamp_ntz", variants.as_text, parsing.parse_wall_time, wrappers=("$date",))
+NAMES = Kind("array<string>", _unchanged, parsing.parse_cast, wrappers=())
 
 # Document paths in order of precedence: flat layout, nested layout, wrapped layout.
 FULL_NAME_PATHS = (
@@ -81,27 +83,25 @@ RENTAL_FIELDS = {
 }
 
 
-def _parse_documents(raw: DataFrame) -> DataFrame:
-    """Add ``DOCUMENT``: the text in ``doc`` as a variant, or null if it is not a JSON object."""
-    parsed = documents.evaluated_once(documents.parse_object(F.col("doc")))
-    return raw.withColumn(DOCUMENT, parsed)
-
-
-def _is_readable() -> Column:
-    """Whether a parsed row is a JSON object with an id. A damaged export line has no id."""
-    return F.col(DOCUMENT).isNotNull() & F.col(d.RENTAL_ID).isNotNull()
-
+def _raw_values(raw: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Add ``READABLE`` and each field's winning value, read but not parsed, or null if missing.
 
-def _with_raw_values(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """Add each field's winning value, unwrapped but not parsed; null where it is missing."""
-    document = F.col(DOCUMENT)
-    winners = {name: documents.first_present(document, f.paths) for name, f in fields.items()}
-    unwrapped = {name: field.kind.unwrap(F.col(name)) for name, field in fields.items()}
-    return parsed.withColumns(winners).withColumns(unwrapped)
+    Each step is a projection of its own, so that the next can mention a value several times
+    without having it computed again. A damaged export line has no id and is not readable.
+    """
+    paths = dict.fromkeys(path for field in fields.values() for path in field.paths)
+    winners = {n: variants.first_present([*map(value_at, f.paths)]) for n, f in fields.items()}
+    kinds = {name: field.kind for name, field in fields.items()}
+    return (
+        parse_objects(raw, "doc", paths)
+        .withColumns({READABLE: F.col(IS_OBJECT) & F.col(d.RENTAL_ID).isNotNull(), **winners})
+        .withColumns({n: variants.unwrap(F.col(n), k.wrappers) for n, k in kinds.items()})
+        .withColumns({name: kind.read(F.col(name)) for name, kind in kinds.items()})
+    )
 
 
-def _with_fields(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """Add one clean, typed column per field to parsed documents."""
+def _clean_columns(fields: Mapping[str, Field]) -> list[Column]:
+    """The typed column of each field, from the result of ``_raw_values``."""
 
     def clean(raw: Column, field: Field) -> Column:
         default = F.lit(field.default).cast(field.kind.data_type)
@@ -109,14 +109,12 @@ def _with_fields(parsed: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
             return F.when(raw.isNull(), default).otherwise(field.kind.parse(raw))
         return F.coalesce(field.kind.parse(raw), default)
 
-    cleaned = {name: clean(F.col(name), field) for name, field in fields.items()}
-    return _with_raw_values(parsed, fields).withColumns(cleaned)
+    return [clean(F.col(name), field).alias(name) for name, field in fields.items()]
 
 
 def read_fields(raw: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """The id and the clean ``fields`` of every readable row, copies included."""
-    parsed = _parse_documents(raw).where(_is_readable())
-    return _with_fields(parsed, fields).select(d.RENTAL_ID, *fields)
+    return _raw_values(raw, fields).where(READABLE).select(d.RENTAL_ID, *_clean_columns(fields))
 
 
 def unify_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS) -> DataFrame:
@@ -129,29 +127,25 @@ def unify_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS)
 
 def triage_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS) -> DataFrame:
     """Every row of a batch or stream, either cleaned or, if not ``READABLE``, with its ``doc``."""
-    return _with_fields(_parse_documents(raw), fields).select(
-        d.RENTAL_ID,
-        *fields,
-        F.when(~_is_readable(), F.col("doc")).alias("doc"),
-        _is_readable().alias(READABLE),
-    )
+    set_aside = F.when(~F.col(READABLE), F.col("doc")).alias("doc")
+    return _raw_values(raw, fields).select(d.RENTAL_ID, *_clean_columns(fields), set_aside, READABLE)
 
 
 def audit_field_sources(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS) -> DataFrame:
     """Per field and winning path: how many documents used it, and how many held junk there."""
-    findings = [
-        F.struct(
+
+    def finding(name: str, field: Field) -> Column:
+        origins = [F.when(variants.is_present(value_at(path)), path) for path in field.paths]
+        return F.struct(
             F.lit(name).alias("field"),
-            F.coalesce(
-                documents.first_present_path(F.col(DOCUMENT), field.paths), F.lit("default")
-            ).alias("origin"),
+            F.coalesce(*origins, F.lit("default")).alias("origin"),
             (F.col(name).isNotNull() & field.kind.parse(F.col(name)).isNull()).alias("junk"),
-        ).alias(name)
-        for name, field in fields.items()
-    ]
+        )
+
     return (
-        _with_raw_values(_parse_documents(raw).where(_is_readable()), fields)
-        .select(d.RENTAL_ID, *findings)
+        _raw_values(raw, fields)
+        .where(READABLE)
+        .select(d.RENTAL_ID, *[finding(name, field).alias(name) for name, field in fields.items()])
         .distinct()
         .select(F.inline(F.array(*fields)))
         .groupBy("field", "origin")

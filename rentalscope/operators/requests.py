@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
-from rentalscope.functions import documents, parsing
+from rentalscope.functions import parsing, variants
 from rentalscope.functions.numeric import finite_or
+from rentalscope.operators.json_objects import IS_OBJECT, evaluated_once, parse_objects, value_at
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import concurrently
 
@@ -35,36 +36,38 @@ def validate(posted: DataFrame) -> DataFrame:
     A bad body rejects only its own request, whose fields are then null. This is a projection, so
     it serves batches and streams alike and leaves copies of a request for the caller to drop.
     """
-    request = F.col("request")
-    given = {name: F.col(f"given_{name}") for name in d.REQUEST_DEFAULTS}
 
-    def read(name: str) -> Column:
-        if name in d.PREDICTORS:
-            value = parsing.parse_number(F.col(name))
-        else:
-            value = documents.string_value(given[name])
-        return F.when(given[name].isNull(), d.REQUEST_DEFAULTS[name]).otherwise(value)
+    def number(given: Column, default: Column) -> Column:
+        parsed = parsing.parse_number(variants.as_numeral(given))
+        return F.when(given.isNull(), default).otherwise(parsed)
 
+    def text(name: str) -> Column:
+        given, default = value_at(name), d.REQUEST_DEFAULTS[name]
+        return F.when(given.isNull(), default).otherwise(variants.string_value(given))
+
+    # One lambda over a list, because ten copies of it would outgrow what the JVM compiles.
+    defaults = F.lit([predictor.default for predictor in d.PREDICTORS.values()])
+    numbers = F.zip_with(F.array(*map(value_at, d.PREDICTORS)), defaults, number)
+    fields = {name: F.col("numbers")[index] for index, name in enumerate(d.PREDICTORS)}
     error = F.coalesce(
-        F.when(request.isNull(), "The body is not a JSON object."),
-        *[F.when(F.col(name).isNull(), f"{name} is not a finite number.") for name in d.PREDICTORS],
+        F.when(~F.col(IS_OBJECT), "The body is not a JSON object."),
+        *[F.when(fields[name].isNull(), f"{name} is not a finite number.") for name in fields],
         F.when(
-            documents.is_container(given[d.REQUEST_GENRE]),
+            variants.is_container(value_at(d.REQUEST_GENRE)),
             f"{d.REQUEST_GENRE} is not a single value.",
         ),
     )
+    fields |= {name: text(name) for name in (d.REQUEST_GENRE, d.REQUEST_RATING)}
     accepted = F.col(ERROR).isNull()
     return (
-        posted.withColumn("request", documents.evaluated_once(documents.parse_object(F.col("body"))))
-        .withColumns({f"given_{name}": documents.member(request, name) for name in given})
-        .withColumns({name: documents.numeric_text(given[name], ()) for name in d.PREDICTORS})
-        .withColumns({name: read(name) for name in given})
-        .withColumn(ERROR, documents.evaluated_once(error))
+        parse_objects(posted, "body", d.REQUEST_DEFAULTS)
+        .withColumn("numbers", numbers)
+        .withColumn(ERROR, evaluated_once(error))
         .select(
             d.REQUEST_ID,
             accepted.alias(ACCEPTED),
             ERROR,
-            *[F.when(accepted, F.col(name)).alias(name) for name in given],
+            *[F.when(accepted, value).alias(name) for name, value in fields.items()],
         )
     )
 
