@@ -1,8 +1,8 @@
 """Multi-task networks: data-parallel training, scoring, evaluation and explanation."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks receive the code they run with their closure, so executors need only NumPy and PyArrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import rentalscope
+
+# Tasks receive the code they run with their closure, so executors need not have this package.
+cloudpickle.register_pickle_by_value(rentalscope)

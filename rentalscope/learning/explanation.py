@@ -8,6 +8,7 @@ first layer is linear: its sums for a set are the sum of one contribution per fi
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rentalscope import domain as d
 from rentalscope.learning.model import Model, as_matrix
-from rentalscope.learning.network import ROWS_PER_STEP, Predictor
+from rentalscope.learning.network import ROWS_PER_STEP, Predictor, Topology
 from rentalscope.operators.encoding import FEATURES, RATING_PREFIX, request_features
 from rentalscope.runtime import local_frame
 
@@ -34,14 +35,15 @@ def explain(requests: DataFrame, model: Model) -> DataFrame:
         requests.sparkSession, [d.REQUEST_DEFAULTS.values()], requests[list(FIELDS)].schema.toDDL()
     )
     owners = [_field_of(slot.feature) for slot in model.inputs]
-    explainer = _Explainer(
-        Predictor(model.topology, model.weights),
-        Predictor(model.topology, model.weights, np.float32),
-        default=np.array(default_request.select(features).first()[0]),
-        slots_of_field=np.array([[owner == field for owner in owners] for field in FIELDS]),
+    explain_batches = partial(
+        _explain_batches,
+        model.topology,
+        model.weights,
+        np.array(default_request.select(features).first()[0]),
+        np.array([[owner == field for owner in owners] for field in FIELDS]),
     )
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
-    return requests.select(d.REQUEST_ID, features).mapInArrow(explainer.explain_batches, schema)
+    return requests.select(d.REQUEST_ID, features).mapInArrow(explain_batches, schema)
 
 
 def _field_of(feature: str) -> str:
@@ -51,54 +53,55 @@ def _field_of(feature: str) -> str:
 
 
 def _game(players: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every set of ``players``, from empty to full, and the weight of its worth in each value."""
+    """Every set of ``players``, from empty to full, and the weight of its worth in each value.
+
+    A set has one more member, always present, which stands for the default request.
+    """
     members = (np.arange(2**players)[:, None] >> np.arange(players)) & 1
     others = members.sum(axis=1, keepdims=True) - members
     chance = np.array([1 / (players * math.comb(players - 1, k)) for k in range(players)])
-    return members.astype(np.float32), (2 * members - 1) * chance[others]
-
-
-class _Explainer:
-    def __init__(
-        self, precise: Predictor, quick: Predictor, default: np.ndarray, slots_of_field: np.ndarray
-    ) -> None:
-        self._precise, self._quick = precise, quick
-        self._default, self._slots_of_field = default, slots_of_field
-        self._kernel, bias = precise.maps[0]
-        self._default_sums = default @ self._kernel + bias
-        self._default_probabilities = precise.probabilities(default[None])[..., 0]
-
-    def explain_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        games = [_game(players) for players in range(len(FIELDS) + 1)]
-        topology = self._precise.topology
-        tasks = np.arange(len(topology.classes))
-        for ids, vectors in (batch.columns for batch in batches):
-            features = as_matrix(vectors, len(self._default))
-            probabilities = self._precise.probabilities(features)
-            predicted = topology.predicted(probabilities)
-            values = np.zeros((len(tasks), len(features), len(FIELDS)))
-            for row, vector in enumerate(features):
-                changes = self._slots_of_field * (vector - self._default)
-                (players,) = changes.any(axis=1).nonzero()
-                members, weights = games[len(players)]
-                cells = predicted[:, row], tasks
-                worth = self._worth(members, changes[players] @ self._kernel, cells)
-                # With both ends in double precision, the values add up to their exact difference.
-                worth[:, 0] = self._default_probabilities[cells]
-                worth[:, -1] = probabilities[..., row][cells]
-                values[:, row, players] = worth @ weights
-            keys = np.repeat(ids.to_numpy(), len(FIELDS)), pa.array(FIELDS * len(ids), pa.string())
-            yield pa.record_batch([*keys, *values.reshape(len(tasks), -1)], names=list(_COLUMNS))
-
-    def _worth(self, members: np.ndarray, contributions: np.ndarray, cells: tuple) -> np.ndarray:
-        """By task and set of fields, the probability of the class that ``cells`` picks."""
-        is_moderate = np.abs(contributions).max(initial=0) < _SINGLE_PRECISION_LIMIT
-        predictor, dtype = (self._quick, np.float32) if is_moderate else (self._precise, np.float64)
-        contributions, start = contributions.astype(dtype), self._default_sums.astype(dtype)
-        worth = np.empty((len(cells[1]), len(members)))
-        for first in range(0, len(members), ROWS_PER_STEP):
-            sets = slice(first, first + ROWS_PER_STEP)
-            sums = members[sets] @ contributions
-            sums += start
-            worth[:, sets] = predictor.finish(sums)[cells]
-        return worth
+    return np.insert(np.float32(members), 0, 1, axis=1), (2 * members - 1) * chance[others]
+
+
+def _explain_batches(
+    topology: Topology,
+    weights: np.ndarray,
+    default: np.ndarray,
+    slots_of_field: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    precise, quick = Predictor(topology, weights), Predictor(topology, weights, np.float32)
+    games = [_game(players) for players in range(len(FIELDS) + 1)]
+    tasks = np.arange(len(topology.classes))
+    by_default = precise.probabilities(default[None])[..., 0]
+
+    for ids, vectors in (batch.columns for batch in batches):
+        features = as_matrix(vectors, len(default))
+        probabilities = precise.probabilities(features)
+        predicted = topology.predicted(probabilities)
+        values = np.zeros((len(tasks), len(features), len(FIELDS)))
+        for row, vector in enumerate(features):
+            changes = slots_of_field * (vector - default)
+            (players,) = changes.any(axis=1).nonzero()
+            sets, shares = games[len(players)]
+            contributions = np.vstack([default, changes[players]]) @ precise.kernels[0]
+            is_moderate = np.abs(contributions).max() < _SINGLE_PRECISION_LIMIT
+            cells = predicted[:, row], tasks
+            worth = _worth(quick if is_moderate else precise, sets, contributions, cells)
+            # With both ends in double precision, the values add up to their exact difference.
+            worth[:, 0], worth[:, -1] = by_default[cells], probabilities[..., row][cells]
+            values[:, row, players] = worth @ shares
+        keys = np.repeat(ids.to_numpy(), len(FIELDS)), pa.array(FIELDS * len(ids), pa.string())
+        yield pa.record_batch([*keys, *values.reshape(len(tasks), -1)], names=list(_COLUMNS))
+
+
+def _worth(
+    predictor: Predictor, sets: np.ndarray, contributions: np.ndarray, cells: tuple
+) -> np.ndarray:
+    """By task and set of fields, the probability of the class that ``cells`` picks."""
+    contributions = contributions.astype(predictor.kernels[0].dtype)
+    worth = np.empty((len(cells[1]), len(sets)))
+    for first in range(0, len(sets), ROWS_PER_STEP):
+        step = slice(first, first + ROWS_PER_STEP)
+        worth[:, step] = predictor.finish(sets[step] @ contributions)[cells]
+    return worth

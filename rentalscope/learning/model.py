@@ -36,8 +36,8 @@ class Model:
 
     def probabilities(self, features: Column) -> Column:
         """For each label, in order, the list of its class probabilities, in double precision."""
-        predictor, width = Predictor(self.topology, self.weights), len(self.inputs)
-        classes = self.topology.classes
+        topology, weights, width = self.topology, self.weights, len(self.inputs)
+        classes = topology.classes
         task_of_cell = np.repeat(range(len(classes)), classes)
         class_of_cell = np.concatenate([np.arange(count) for count in classes])
 
@@ -46,7 +46,7 @@ class Model:
 
         @F.arrow_udf("array<array<double>>")
         def predict(vectors: pa.Array) -> pa.Array:
-            grid = predictor.probabilities(as_matrix(vectors, width))
+            grid = Predictor(topology, weights).probabilities(as_matrix(vectors, width))
             cells = grid[class_of_cell, task_of_cell].T.ravel()
             tasks = pa.ListArray.from_arrays(offsets(np.tile(classes, len(vectors))), cells)
             return pa.ListArray.from_arrays(offsets(np.full(len(vectors), len(classes))), tasks)

@@ -15,10 +15,14 @@ import numpy as np
 NORMALISATION_EPSILON = 1e-3
 NORMALISATION_MOMENTUM = 0.99
 ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
+PROBABILITY_FLOOR = 1e-7
 
 # Rows per step of a forward pass, few enough for the activations to stay in the CPU cache.
 ROWS_PER_STEP = 512
 
+_BATCHES_PER_BLOCK = 16
+_NEGLIGIBLE = 1e-30
+
 
 class Layer(NamedTuple):
     """A hidden layer. ``kernel[i, j]`` weighs input i for unit j."""
@@ -107,50 +111,60 @@ class Topology:
         return np.where(is_binary, probabilities[1] >= 0.5, probabilities.argmax(axis=0))
 
 
+def cross_entropy(probabilities: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """The loss by task and row. Probabilities are kept off 0 and 1, so that it is finite."""
+    of_truth = np.take_along_axis(probabilities, actual[None], axis=0)[0].astype(np.float64)
+    return -np.log(of_truth.clip(PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR))
+
+
 class Predictor:
-    """A network prepared for scoring: no dropout, each normalisation folded into the next layer."""
+    """A network prepared for scoring, without dropout and with its moving statistics.
+
+    As ReLU(x + bias) is max(x, -bias) + bias, a layer's bias and normalisation both fold into the
+    next layer. One matrix product and one maximum per layer remain.
+    """
 
     def __init__(self, topology: Topology, weights: np.ndarray, dtype: type = np.float64) -> None:
         layers, heads = topology.views(weights.astype(np.float64))
-        grid = topology.class_grid(np.float64)
-        heads = Dense(heads.kernel @ grid.kernel, heads.bias @ grid.kernel)
         scale, shift = np.ones(topology.widths[0]), np.zeros(topology.widths[0])
-        self.topology, self.maps = topology, []
-        for layer in [*layers, heads]:
-            kernel, bias = scale[:, None] * layer.kernel, layer.bias + shift @ layer.kernel
-            self.maps.append(Dense(kernel.astype(dtype), bias.astype(dtype)))
-            if layer is not heads:
-                scale = layer.gamma / np.sqrt(layer.moving_variance + NORMALISATION_EPSILON)
-                shift = layer.beta - layer.moving_mean * scale
-        self._absent_classes = grid.bias.astype(dtype)[:, None]
+        self.topology, self.kernels, self._floors = topology, [], []
+        for layer in layers:
+            bias = layer.bias + shift @ layer.kernel
+            self.kernels.append((scale[:, None] * layer.kernel).astype(dtype))
+            self._floors.append(np.tile(-bias.astype(dtype), (ROWS_PER_STEP, 1)))
+            scale = layer.gamma / np.sqrt(layer.moving_variance + NORMALISATION_EPSILON)
+            shift = layer.beta + (bias - layer.moving_mean) * scale
+        grid = topology.class_grid(np.float64)
+        self.kernels.append((scale[:, None] * heads.kernel @ grid.kernel).astype(dtype))
+        offsets = (heads.bias + shift @ heads.kernel) @ grid.kernel + grid.bias
+        self._offsets = offsets.astype(dtype)[:, None]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Class probabilities by class, task and row, for features by row and input."""
-        first = self.maps[0]
         steps = np.split(features, range(ROWS_PER_STEP, len(features), ROWS_PER_STEP))
         with np.errstate(all="ignore"):
-            return np.dstack([self.finish(rows @ first.kernel + first.bias) for rows in steps])
+            return np.dstack([self.finish(rows @ self.kernels[0]) for rows in steps])
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
-        """As ``probabilities``, from the sums of the first layer, which it overwrites."""
-        for kernel, bias in self.maps[1:]:
-            sums = np.maximum(sums, 0, out=sums) @ kernel
-            sums += bias
+        """As ``probabilities``, from one step's product with the first kernel, which is lost."""
+        for floor, kernel in zip(self._floors, self.kernels[1:]):
+            sums = np.maximum(sums, floor[: len(sums)], out=sums) @ kernel
         logits = np.ascontiguousarray(sums.T)
         if not np.isfinite(logits).all():
             logits = np.nan_to_num(logits)
-        return self.topology.softmax(logits + self._absent_classes)
+        return self.topology.softmax(logits + self._offsets)
 
 
 class Learner:
     """Mini-batch Adam on the sum of the tasks' mean cross-entropies.
 
-    ``state`` has three rows, the weights and Adam's two moments, and is updated in place.
+    ``state`` has three rows, the weights and Adam's two moments, and is updated in place. Batches
+    are so small that allocations and calls cost more than arithmetic, hence the in-place style.
     """
 
     def __init__(self, topology: Topology, state: np.ndarray, steps: int, dropout: float) -> None:
         self.topology, self.state, self.steps, self.dropout = topology, state, steps, dropout
-        self.gradient = np.zeros_like(state[0])
+        self.gradient, self._spare = np.zeros_like(state[:2])
         self._layers, self._heads = topology.views(state[0])
         self._layer_slopes, self._head_slopes = topology.views(self.gradient)
         self._grid = topology.class_grid(state.dtype)
@@ -165,58 +179,90 @@ class Learner:
     ) -> None:
         """Learn from every row once, in random order."""
         order = random.permutation(len(features))
-        for first in range(0, len(order), batch_size):
-            rows = order[first : first + batch_size]
-            self.differentiate(features[rows], targets[rows], random)
-            self._descend(learning_rate)
-
-    def differentiate(
-        self, features: np.ndarray, targets: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
-        """Set ``gradient`` for one batch, track its statistics, and return its probabilities."""
-        size, keep = len(features), 1 - self.dropout
-        averaging = np.full(size, 1 / size, features.dtype)
+        block_size = batch_size * _BATCHES_PER_BLOCK
+        for start in range(0, len(order), block_size):
+            rows = order[start : start + block_size]
+            block = features[rows], *self.prepare(targets[rows], random)
+            for first in range(0, len(rows), batch_size):
+                self.differentiate(*[part[first : first + batch_size] for part in block])
+                self._descend(learning_rate)
+            # The moments of idle weights decay into subnormal numbers, on which CPUs crawl.
+            self.state *= np.abs(self.state) > _NEGLIGIBLE
+
+    def prepare(self, targets: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+        """The targets as marks on the class grid, then each layer's inverted dropout factors."""
+        dtype, keep = self.state.dtype.type, 1 - self.dropout
+        marks = np.arange(max(self.topology.classes))[:, None] == targets[:, None]
+        prepared = [marks.reshape(len(targets), -1).astype(dtype)]
+        for units in self.topology.widths[1:]:
+            cells = len(targets) * units
+            draws = random.bit_generator.random_raw(cells // 4 + 1).view(np.uint16)[:cells]
+            kept = (draws <= round(keep * 2**16) - 1).astype(dtype)
+            kept *= dtype(1 / keep)
+            prepared.append(kept.reshape(-1, units))
+        return prepared
+
+    def differentiate(self, signal: np.ndarray, truth: np.ndarray, *kept: np.ndarray) -> np.ndarray:
+        """Set ``gradient`` for one prepared batch and return the batch's probabilities."""
+        size = len(signal)
+        adding = np.ones(size, signal.dtype)
+        averaging = adding / size
         # Until there are enough batches for the momentum, moving statistics are plain means.
         pull = max(1 - NORMALISATION_MOMENTUM, 1 / (self.steps + 1))
-        signal, trace = features, []
-        for layer in self._layers:
-            active = np.maximum(signal @ layer.kernel + layer.bias, 0)
-            mean = averaging @ active
-            normalised = active - mean
-            variance = averaging @ (normalised * normalised)
-            layer.moving_mean[:] += pull * (mean - layer.moving_mean)
-            layer.moving_variance[:] += pull * (variance - layer.moving_variance)
+        trace = []
+        for layer, factors in zip(self._layers, kept):
+            units = signal @ layer.kernel
+            units += layer.bias
+            is_active = (units > 0).astype(units.dtype)
+            units *= is_active
+            mean = averaging @ units
+            units -= mean
+            variance = averaging @ np.square(units)
+            for moving, current in (layer.moving_mean, mean), (layer.moving_variance, variance):
+                moving += pull * (current - moving)
             inverse_sd = 1 / np.sqrt(variance + NORMALISATION_EPSILON)
-            normalised *= inverse_sd
-            kept = (random.random(active.shape, np.float32) < keep) * features.dtype.type(1 / keep)
-            trace.append((signal, active > 0, normalised, inverse_sd, kept))
-            signal = (normalised * layer.gamma + layer.beta) * kept
+            gain = layer.gamma * inverse_sd
+            trace.append((signal, is_active, units, inverse_sd, gain, factors))
+            signal = units * gain
+            signal += layer.beta
+            signal *= factors
 
         logits = (signal @ self._heads.kernel + self._heads.bias) @ self._grid.kernel
         probabilities = self.topology.softmax((logits + self._grid.bias).T.copy())
-        truth = np.arange(len(probabilities))[:, None, None] == targets.T
-        slope = (self._grid.kernel @ (probabilities - truth).reshape(-1, size)).T / size
+        slope = (probabilities.reshape(-1, size).T - truth) @ self._grid.kernel.T
+        slope /= size
 
         above, above_slopes = self._heads, self._head_slopes
         for layer, slopes in zip(reversed(self._layers), reversed(self._layer_slopes)):
             np.matmul(signal.T, slope, out=above_slopes.kernel)
-            slope.sum(axis=0, out=above_slopes.bias)
-            signal, was_active, normalised, inverse_sd, kept = trace.pop()
-            slope = (slope @ above.kernel.T) * kept
-            shift, stretch = averaging @ slope, averaging @ (slope * normalised)
-            slopes.beta[:], slopes.gamma[:] = shift * size, stretch * size
-            slope = (slope - shift - normalised * stretch) * (layer.gamma * inverse_sd) * was_active
+            np.matmul(adding, slope, out=above_slopes.bias)
+            signal, is_active, centred, inverse_sd, gain, factors = trace.pop()
+            slope = slope @ above.kernel.T
+            slope *= factors
+            np.matmul(adding, slope, out=slopes.beta)
+            np.multiply(adding @ (slope * centred), inverse_sd, out=slopes.gamma)
+            centred *= slopes.gamma * inverse_sd / size
+            slope -= centred
+            slope -= slopes.beta / size
+            slope *= gain
+            slope *= is_active
             above, above_slopes = layer, slopes
         np.matmul(signal.T, slope, out=above_slopes.kernel)
-        slope.sum(axis=0, out=above_slopes.bias)
+        np.matmul(adding, slope, out=above_slopes.bias)
         return probabilities
 
     def _descend(self, learning_rate: float) -> None:
-        weights, first, second = self.state
+        """One Adam step. The moments are kept as decayed sums, and the step size makes up for it."""
+        (weights, first, second), spare = self.state, self._spare
         self.steps += 1
         first *= ADAM_BETA_1
-        first += (1 - ADAM_BETA_1) * self.gradient
+        first += self.gradient
         second *= ADAM_BETA_2
-        second += (1 - ADAM_BETA_2) * np.square(self.gradient)
-        unbiasing = math.sqrt(1 - ADAM_BETA_2**self.steps) / (1 - ADAM_BETA_1**self.steps)
-        weights -= (learning_rate * unbiasing) * (first / (np.sqrt(second) + ADAM_EPSILON))
+        second += np.square(self.gradient, out=spare)
+        first_scale = (1 - ADAM_BETA_1) / (1 - ADAM_BETA_1**self.steps)
+        second_scale = math.sqrt((1 - ADAM_BETA_2) / (1 - ADAM_BETA_2**self.steps))
+        np.sqrt(second, out=spare)
+        spare += ADAM_EPSILON / second_scale
+        np.divide(first, spare, out=spare)
+        spare *= learning_rate * first_scale / second_scale
+        weights -= spare

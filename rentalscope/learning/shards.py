@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope.domain import LABELS, RENTAL_ID
-from rentalscope.learning.network import Learner, Predictor, Topology
+from rentalscope.learning.network import Learner, Predictor, Topology, cross_entropy
 from rentalscope.operators.encoding import FEATURES, TARGETS
 from rentalscope.operators.sampling import FIT, SUBSET, TEST, VALIDATION, Split, SplitSizes
 from rentalscope.runtime import scratch_folder
@@ -30,8 +30,6 @@ MOST_FIT_ROWS_PER_SHARD = 100_000
 # No task, and no collection of results, adds up the states of more shards than this.
 FAN_IN = 32
 
-PROBABILITY_FLOOR = 1e-7
-
 _SUBSETS = (FIT, VALIDATION, TEST)
 _SHARD_SCHEMA = "shard bigint, fit binary, validation binary, test binary"
 _SUMS_SCHEMA = "part bigint, order_no bigint, state binary, tallies binary"
@@ -168,8 +166,7 @@ def _work(
 
 def _tally(predictor: Predictor, features: np.ndarray, targets: np.ndarray) -> tuple:
     probabilities = predictor.probabilities(features)
-    of_truth = np.take_along_axis(probabilities, targets.T[None], axis=0).astype(np.float64)
-    loss = -np.log(of_truth.clip(PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)).sum()
+    loss = cross_entropy(probabilities, targets.T).sum()
     hits = (predictor.topology.predicted(probabilities) == targets.T).sum()
     return len(features), loss, hits / len(LABELS)
 

@@ -165,6 +165,22 @@ class Distributions:
         """The least-squares line through each variable's Q-Q points."""
         return fit_qq_lines(self._qq_points())
 
+    def qq_curve(self, points: int = CURVE_POINTS) -> DataFrame:
+        """A Q-Q plot of fixed size: the value at each of ``points`` evenly spaced probabilities."""
+
+        def points_up_to(rentals: Column) -> Column:
+            return F.floor(rentals / F.col(TOTAL) * points + 0.5).cast("int")
+
+        first, end = points_up_to(F.col(BEFORE)), points_up_to(F.col(BEFORE) + F.col(RENTALS))
+        theoretical = normal.quantile(F.col("probability")).alias("theoretical")
+        return (
+            self._cumulative()
+            .where(first < end)
+            .withColumn("point", F.explode(F.sequence(first, end - 1)))
+            .withColumn("probability", (F.col("point") + 0.5) / points)
+            .select(VARIABLE, "point", "probability", theoretical, F.col(VALUE).alias("observed"))
+        )
+
     def _cumulative(self) -> DataFrame:
         return running_total(self.counts, [VALUE], F.col(RENTALS), [VARIABLE])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rentalscope import domain as d
 from rentalscope.functions import labels
 from rentalscope.operators import history
+from rentalscope.operators.distributions import Distributions, summarise_values
 from rentalscope.operators.history import ACTOR, APPEARANCES, RENTALS
 from rentalscope.operators.lookup import Lookup
 from rentalscope.operators.ordering import with_position
@@ -42,11 +43,10 @@ def _with_billing_key(rows: DataFrame) -> DataFrame:
     return rows.withColumns({half: F.xxhash64(F.lit(half), d.FILM, d.CAST) for half in _BILLING_KEY})
 
 
-def film_and_cast_popularity(rentals: DataFrame) -> Step:
-    """Adds the film's number of rentals and the mean appearances of the row's own cast.
+def _billings(rentals: DataFrame) -> DataFrame:
+    """Per billing, a distinct pair of film and cast: its rentals, the film's, and the cast's mean.
 
-    Both are worked out per billing, a distinct pair of film and cast. Casts are thus exploded once
-    per billing instead of once per rental, and the rentals are joined once for both features.
+    Casts are thus exploded once per billing instead of once per rental.
     """
     billings = checkpoint(_with_billing_key(history.count_rentals(rentals, d.FILM, d.CAST)))
     credits = billings.withColumn(ACTOR, F.explode_outer(d.CAST)).fillna({ACTOR: ""})
@@ -61,13 +61,18 @@ def film_and_cast_popularity(rentals: DataFrame) -> Step:
         partial(totals, credits, ACTOR, APPEARANCES),
     )
     appearances = F.when(F.col(ACTOR) != "", F.col(APPEARANCES)).otherwise(0)
-    per_billing = (
+    return (
         actors.attach(credits, spread_by=_BILLING_KEY[0])
         .groupBy(*_BILLING_KEY, d.FILM, RENTALS)
         .agg((F.sum(appearances) / F.count("*")).alias(d.CAST_POPULARITY))
         .transform(films.attach, spread_by=_BILLING_KEY[0])
     )
-    lookup = Lookup(per_billing, _BILLING_KEY, [d.FILM_RENTALS, d.CAST_POPULARITY], weight=RENTALS)
+
+
+def film_and_cast_popularity(rentals: DataFrame) -> Step:
+    """Adds, in one join, the film's rentals and the mean appearances of the row's own cast."""
+    values = [d.FILM_RENTALS, d.CAST_POPULARITY]
+    lookup = Lookup(_billings(rentals), _BILLING_KEY, values, weight=RENTALS)
     return lambda rows: lookup.attach(_with_billing_key(rows)).drop(*_BILLING_KEY)
 
 
@@ -142,6 +147,29 @@ def with_predictors(rentals: DataFrame) -> DataFrame:
     return enrich(rentals, film_and_cast_popularity, customer_counts)
 
 
+def predictor_distributions(rentals: DataFrame) -> Distributions:
+    """The distributions of ``with_predictors``, without shuffling or joining a single rental.
+
+    A customer's or billing's features occur once for each of its rentals, so their counts follow
+    from the aggregates alone.
+    """
+    of_customers = d.CUSTOMER_RENTALS, d.GENRE_VARIETY
+    of_billings = d.FILM_RENTALS, d.CAST_POPULARITY
+    own = [name for name in d.PREDICTORS if name not in of_customers + of_billings]
+
+    def count(summarise: Step, variables: Sequence[str], weight: Column) -> DataFrame:
+        weighed = F.sum(weight).alias(RENTALS)
+        return checkpoint(summarise_values(summarise(rentals), variables, weighed))
+
+    counts = concurrently(
+        rentals.sparkSession,
+        partial(count, _billings, of_billings, F.col(RENTALS)),
+        partial(count, history.customer_rental_counts, of_customers, F.col(d.CUSTOMER_RENTALS)),
+        partial(count, lambda rows: rows, own, F.lit(1)),
+    )
+    return Distributions(reduce(DataFrame.unionByName, counts))
+
+
 def with_labels(rentals: DataFrame, *also: Enrichment) -> DataFrame:
     """Clean rentals with all ten predictors, all eight labels and any further enrichments."""
     enriched = enrich(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentalscope.domain import PREDICTORS, ZSCORE
 from rentalscope.errors import NoRentalsError
+from rentalscope.operators.distributions import Distributions
 
 FROM_DATA, FROM_BOUNDS = "data", "bounds"
 SCALE_SCHEMA = "variable string, kind string, center double, spread double, origin string"
@@ -33,22 +34,31 @@ def predictors_scaled_by(kind: str) -> list[str]:
 
 
 def fit_scales(dataset: DataFrame, variables: Iterable[str] = PREDICTORS) -> list[Scale]:
-    """Fit all ``variables`` in one pass. A constant column gets spread 1, so it scales to 0."""
+    """Fit all ``variables`` in one pass over ``dataset``."""
     summaries = [
-        F.array(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name)).alias(name)
+        F.array(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)).alias(name)
         for name in variables
     ]
-    scales = []
-    for name, (low, high, mean, sd) in dataset.agg(*summaries).first().asDict().items():
-        kind = PREDICTORS[name].scaling
-        if low is None:
-            raise NoRentalsError(f"There is no value of {name} to fit a scaler on.")
-        if low == high:
-            center, spread = low, 1.0
-        else:
-            center, spread = (mean, sd) if kind == ZSCORE else (low, high - low)
-        scales.append(Scale(name, kind, center, spread, FROM_DATA))
-    return scales
+    fitted = dataset.agg(*summaries).first().asDict()
+    return [_scale(name, *summary) for name, summary in fitted.items()]
+
+
+def scales_of(distributions: Distributions) -> list[Scale]:
+    """Fit all predictors on their counted values."""
+    fits = distributions.normal_fit().drop("n").collect()
+    summaries = {variable: summary for variable, *summary in fits}
+    return [_scale(name, *summaries.get(name, [None] * 4)) for name in PREDICTORS]
+
+
+def _scale(name: str, mean: float | None, sd: float, low: float, high: float) -> Scale:
+    """A constant column gets spread 1, so that it scales to 0."""
+    if mean is None:
+        raise NoRentalsError(f"There is no value of {name} to fit a scaler on.")
+    kind = PREDICTORS[name].scaling
+    if low == high:
+        return Scale(name, kind, low, 1.0, FROM_DATA)
+    center, spread = (mean, sd) if kind == ZSCORE else (low, high - low)
+    return Scale(name, kind, center, spread, FROM_DATA)
 
 
 def scales_from_bounds() -> list[Scale]:

@@ -3,19 +3,20 @@
 Sketches are built where the rows are read and have a bounded size, so only sketches are shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
-from rentalscope.functions import normal
 from rentalscope.functions.numeric import choose
-from rentalscope.operators.classes import CLASS_ID, LABEL, QUARTILES
-from rentalscope.operators.distributions import CURVE_POINTS, VARIABLE
+from rentalscope.operators.classes import BOX, CLASS_ID, LABEL, QUARTILES
+from rentalscope.operators.distributions import VARIABLE
 
 # 2^16 registers give a standard error of 0.4%.
 _DISTINCT_SKETCH_BITS = 16
+# A KLL sketch of this size has a rank error below 0.0014 in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 2048
 
 
 def _accuracy(rank_error: float) -> int:
@@ -26,7 +27,7 @@ def _accuracy(rank_error: float) -> int:
 def label_thresholds(rentals: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimates of the revenue threshold of each genre and of the overall median of days kept."""
 
-    def estimate(variable: str, scope, quantile: float) -> DataFrame:
+    def estimate(variable: str, scope: Column, quantile: float) -> DataFrame:
         threshold = F.percentile_approx(variable, quantile, _accuracy(rank_error)).cast("double")
         return rentals.groupBy(
             F.lit(variable).alias(VARIABLE), scope.alias("scope"), F.lit(quantile).alias("quantile")
@@ -39,7 +40,7 @@ def label_thresholds(rentals: DataFrame, rank_error: float = 0.001) -> DataFrame
 def distinct_entities(rentals: DataFrame) -> DataFrame:
     """How often customers, films and actors occur, and about how many different ones there are."""
 
-    def estimate(entity: str, name) -> DataFrame:
+    def estimate(entity: str, name: Column) -> DataFrame:
         # The sketch skips empty strings, which are names here, so it is given their hashes.
         sketch = F.hll_sketch_agg(F.xxhash64("name"), _DISTINCT_SKETCH_BITS)
         return rentals.select(name.alias("name")).agg(
@@ -55,61 +56,42 @@ def distinct_entities(rentals: DataFrame) -> DataFrame:
     )
 
 
-def box_quartiles(
-    dataset: DataFrame, variables: Iterable[str] = d.PREDICTORS, rank_error: float = 0.005
-) -> DataFrame:
-    """Exact size and range and estimated quartiles of every variable within every label class."""
-    fractions = list(QUARTILES.values())
-    summaries = [
-        F.struct(
-            F.lit(name).alias(VARIABLE),
-            F.count(name).alias("n"),
-            F.min(name).cast("double").alias("minimum"),
-            F.percentile_approx(name, fractions, _accuracy(rank_error))
-            .cast("array<double>")
-            .alias("quartiles"),
-            F.max(name).cast("double").alias("maximum"),
-        )
-        for name in variables
-    ]
-    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return (
-        dataset.select("*", F.posexplode(F.array(*d.LABELS)).alias(LABEL, CLASS_ID))
-        .groupBy(LABEL, CLASS_ID)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(choose(d.LABELS, F.col(LABEL)).alias(LABEL), CLASS_ID, F.inline("summaries"))
-        .select(LABEL, CLASS_ID, VARIABLE, "n", "minimum", *quartiles, "maximum")
-    )
+def box_quartiles(dataset: DataFrame, variables: Iterable[str] = d.PREDICTORS) -> DataFrame:
+    """Exact size and range and estimated quartiles of every variable within every label class.
+
+    A value is not put into a sketch per label. It goes into one for its combination of binary
+    classes and one for its combination of the others, and those are merged into the classes.
+    """
 
+    def combination(labels: Sequence[str]) -> Column:
+        return F.array(*[F.col(label) if label in labels else F.lit(None) for label in d.LABELS])
 
-def qq_curve(
-    dataset: DataFrame,
-    variables: Iterable[str] = d.PREDICTORS,
-    points: int = CURVE_POINTS,
-    rank_error: float = 0.001,
-) -> DataFrame:
-    """A Q-Q curve of ``points`` evenly spaced probabilities per variable."""
-    grid = F.expr(f"array({', '.join(f'{(point + 0.5) / points!r}D' for point in range(points))})")
-    curves = [
-        F.struct(
+    def summary(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
             F.lit(name).alias(VARIABLE),
-            F.percentile_approx(F.col(name).cast("double"), grid, _accuracy(rank_error)).alias(
-                "curve"
-            ),
+            F.min(value).alias("minimum"),
+            F.max(value).alias("maximum"),
+            F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        for name in variables
+
+    combinations = F.array(combination(d.BINARY_LABELS), combination(d.MULTICLASS_LABELS))
+    quartiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name)
+        for name, p in QUARTILES.items()
     ]
-    probability = F.col("probability")
     return (
-        dataset.agg(F.array(*curves).alias("curves"))
-        .select(F.inline("curves"))
-        .select(VARIABLE, F.posexplode("curve").alias("point", "observed"))
-        .withColumn("probability", (F.col("point") + 0.5) / points)
-        .select(
-            VARIABLE,
-            "point",
-            probability,
-            normal.quantile(probability).alias("theoretical"),
-            "observed",
+        dataset.withColumn("classes", F.explode(combinations))
+        .groupBy("classes")
+        .agg(F.array(*map(summary, variables)).alias("summaries"))
+        .select("classes", F.inline("summaries"))
+        .select("*", F.posexplode("classes").alias(LABEL, CLASS_ID))
+        .where(F.col(CLASS_ID).isNotNull())
+        .groupBy(choose(d.LABELS, F.col(LABEL)).alias(LABEL), CLASS_ID, VARIABLE)
+        .agg(
+            F.min("minimum").alias("minimum"),
+            F.max("maximum").alias("maximum"),
+            F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .select(*BOX, F.kll_sketch_get_n_double("sketch").alias("n"), "minimum", *quartiles, "maximum")
     )

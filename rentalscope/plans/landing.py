@@ -25,7 +25,7 @@ EXPORTS = {table.name: table for table in _CLEANERS}
 def read_clean(spark: SparkSession, export: str, location: str) -> DataFrame:
     """The rentals of one kind of export, named as in ``EXPORTS``, in the clean schema."""
     table = EXPORTS[export]
-    return _CLEANERS[table](table.read(spark, location, spread=table is tables.RENTAL_DOCS))
+    return _CLEANERS[table](table.read(spark, location))
 
 
 def land(spark: SparkSession, locations: Mapping[str, str], output: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentalscope import domain as d
 from rentalscope.operators import features
-from rentalscope.runtime import materialize
+from rentalscope.runtime import materialize, spread
 from rentalscope.sources.datasets import BASE_TYPES
 from rentalscope.sources.versioned import VersionedTable, latest_by
 
@@ -62,7 +62,7 @@ class RefreshedDataset:
         )
         # The old labels ride along with each row, which spares a join of two full datasets.
         rebuilt = features.base_dataset(merged, keep=[change.alias(CHANGE)])
-        self.table.commit_snapshot(0 if version is None else version + 1, rebuilt)
+        self.table.commit_snapshot(0 if version is None else version + 1, spread(rebuilt))
         return True
 
 

@@ -103,7 +103,7 @@ def score_requests(
     checked before anything is scored or replaced.
     """
     serving = load_serving_model(spark, model)
-    posted = tables.SCORE_REQUESTS.read(spark, source, source_format, spread=True)
+    posted = tables.SCORE_REQUESTS.read(spark, source, source_format)
     responses = scoring.respond(requests.validate(posted).distinct(), serving)
     responses.write.json(output, mode="overwrite")
     return read_responses(spark, output)

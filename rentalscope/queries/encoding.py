@@ -14,20 +14,21 @@ from rentalscope.runtime import local_frame, materialize, scratch_folder
 from rentalscope.sources.models import ModelStore
 
 
-def _scaled(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _scaled(rentals: DataFrame, kind: str, film_features: features.Enrichment) -> DataFrame:
     variables = scaling.predictors_scaled_by(kind)
-    values = materialize(inputs.predictors(spark, data_dir).select(d.RENTAL_ID, *variables))
+    enriched = features.enrich(rentals, film_features, features.customer_counts)
+    values = materialize(enriched.select(d.RENTAL_ID, *variables))
     return scaling.apply_scales(values, scaling.fit_scales(values, variables))
 
 
 def zscore_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five unbounded predictors at mean 0 and population standard deviation 1."""
-    return _scaled(spark, data_dir, d.ZSCORE)
+    return _scaled(inputs.rentals(spark, data_dir), d.ZSCORE, features.film_counts)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five bounded predictors on the range from 0 to 1."""
-    return _scaled(spark, data_dir, d.MINMAX)
+    return _scaled(inputs.rentals(spark, data_dir), d.MINMAX, features.film_and_cast_popularity)
 
 
 def scale_from_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def encode_fixed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base dataset as networks learn from it: scaled predictors, indicators, same labels."""
-    base = materialize(features.base_dataset(inputs.rentals(spark, data_dir)))
+    base = materialize(inputs.base_dataset(spark, data_dir))
     return Encoder.fit(base).model_dataset(base)
 
 

@@ -8,27 +8,27 @@ from rentalscope.learning.evaluation import MODEL_NO
 from rentalscope.operators import requests, sampling
 from rentalscope.plans import training
 from rentalscope.queries import inputs
-from rentalscope.runtime import scratch_folder
+from rentalscope.runtime import scratch_folder, spread
 from rentalscope.sources.models import ModelStore
 
 
-def _serving_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _serving_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.serving_model(spark, data_dir)
-    return evaluation.predict_history(inputs.labelled(spark, data_dir), [model])
+    return evaluation.confusion(inputs.labelled(spark, data_dir), [model])
 
 
 def predict_rental_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight classes that the serving model predicts for every rental."""
     model = inputs.serving_model(spark, data_dir)
-    scored = scoring.score(requests.from_rentals(inputs.predictors(spark, data_dir)), model)
+    rentals = spread(inputs.predictors(spark, data_dir))
+    scored = scoring.score(requests.from_rentals(rentals), model)
     return scored.select(RENTAL_ID, *scoring.predicted_classes())
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's accuracy and cross-entropy, per task and in total."""
     models = inputs.saved_models(spark, data_dir)
-    predictions = evaluation.predict_history(inputs.labelled(spark, data_dir), models)
-    return evaluation.task_scores(evaluation.confusion(predictions))
+    return evaluation.task_scores(evaluation.confusion(inputs.labelled(spark, data_dir), models))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +42,21 @@ def overfit_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's accuracy on the fit and test rows of the standard split, and the gap."""
     models = inputs.saved_models(spark, data_dir)
     split = sampling.plan_split(inputs.rentals(spark, data_dir))
-    rentals = inputs.labelled(spark, data_dir).select("*", split.subset)
-    predictions = evaluation.predict_history(rentals, models, sampling.SUBSET)
-    return evaluation.overfitting(evaluation.confusion(predictions, sampling.SUBSET))
+    cells = evaluation.confusion(inputs.labelled(spark, data_dir), models, split.subset)
+    return evaluation.overfitting(cells)
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, how many rentals of each class the serving model takes for which class."""
-    return evaluation.confusion(_serving_predictions(spark, data_dir)).drop(MODEL_NO, "total_loss")
+    return _serving_confusion(spark, data_dir).drop(MODEL_NO, sampling.SUBSET, "total_loss")
 
 
 def class_f1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's precision, recall and F1 per class, and its macro F1 per task."""
-    cells = evaluation.confusion(_serving_predictions(spark, data_dir))
-    return evaluation.class_scores(cells).drop(MODEL_NO)
+    return evaluation.class_scores(_serving_confusion(spark, data_dir)).drop(MODEL_NO)
 
 
 def binary_task_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's area under the ROC curve for each binary task."""
-    return evaluation.binary_auc(_serving_predictions(spark, data_dir)).drop(MODEL_NO)
+    model = inputs.serving_model(spark, data_dir)
+    return evaluation.binary_auc(evaluation.binary_scores(inputs.labelled(spark, data_dir), model))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentalscope.learning.model import Model
 from rentalscope.operators import cleaning, features, requests
+from rentalscope.runtime import spread
 from rentalscope.sources import models, tables
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rental documents."""
-    return tables.RENTAL_DOCS.load(spark, data_dir, spread=True)
+    return tables.RENTAL_DOCS.load(spark, data_dir)
 
 
 def rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,14 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_labels(rentals(spark, data_dir))
 
 
+def base_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base dataset, in enough partitions for all cores to share in saving it."""
+    return spread(features.base_dataset(rentals(spark, data_dir)))
+
+
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request once, accepted or rejected."""
-    return requests.validate(tables.SCORE_REQUESTS.load(spark, data_dir, spread=True)).distinct()
+    return requests.validate(tables.SCORE_REQUESTS.load(spark, data_dir)).distinct()
 
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:

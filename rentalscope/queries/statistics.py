@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentalscope.domain import RENTAL_ID
 from rentalscope.operators import classes, distributions, features, matrices, sampling, sketches
 from rentalscope.operators.classes import Boxes
 from rentalscope.operators.distributions import VALUE, Distributions
-from rentalscope.domain import RENTAL_ID
 from rentalscope.plans import exploration
 from rentalscope.queries import inputs
-from rentalscope.runtime import concurrently, scratch_folder
+from rentalscope.runtime import concurrently, scratch_folder, spread
 from rentalscope.sources.datasets import PARQUET, DatasetStore
 
 
@@ -19,7 +19,7 @@ def _matrices(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
 
 
 def _distributions(spark: SparkSession, data_dir: str) -> Distributions:
-    return Distributions.of(inputs.predictors(spark, data_dir))
+    return features.predictor_distributions(inputs.rentals(spark, data_dir))
 
 
 def covariance_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def qq_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box with whiskers for each predictor within each class of each label."""
-    return Boxes.of(inputs.labelled(spark, data_dir)).summaries()
+    return Boxes.of(spread(inputs.labelled(spark, data_dir))).summaries()
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values beyond the whiskers of each box, with their counts."""
-    return Boxes.of(inputs.labelled(spark, data_dir)).outliers()
+    return Boxes.of(spread(inputs.labelled(spark, data_dir))).outliers()
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the base dataset, run the exploration job on it, and return the index of figures."""
     store = DatasetStore(spark, scratch_folder(spark, "datasets"), PARQUET)
-    store.write_base(features.base_dataset(inputs.rentals(spark, data_dir)))
+    store.write_base(inputs.base_dataset(spark, data_dir))
     return exploration.explore(store, scratch_folder(spark, "exploration")).read()
 
 
@@ -100,9 +100,9 @@ def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_box_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of every box, to a rank error of 0.005."""
-    return sketches.box_quartiles(inputs.labelled(spark, data_dir))
+    return sketches.box_quartiles(spread(inputs.labelled(spark, data_dir)))
 
 
 def approx_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Q-Q curve of 200 points for each predictor, to a rank error of 0.001."""
-    return sketches.qq_curve(inputs.predictors(spark, data_dir))
+    """A Q-Q curve of 200 points for each predictor, however many rentals there are."""
+    return _distributions(spark, data_dir).qq_curve()

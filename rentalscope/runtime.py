@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rentalscope.domain import RENTAL_ID
 from rentalscope.errors import RentalScopeError
+from rentalscope.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -87,6 +89,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def spread(frame: DataFrame, key: str = RENTAL_ID) -> DataFrame:
+    """Ahead of costly work per row, deal a small input over all cores. A large one stays as it is.
+
+    A lone Parquet row group cannot be split, so without this it is the work of a single task.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if files.is_small_input(frame, cores) else frame
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order.
 

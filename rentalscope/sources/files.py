@@ -3,11 +3,15 @@
 import json
 import re
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rentalscope.errors import MissingInputError
 
+# Spark's default amount of input per scan task.
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -37,19 +41,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def first_file_sizes(spark: SparkSession, pattern: str, limit: int) -> list[int]:
-    """The sizes of up to ``limit`` data files under ``pattern``, without listing the rest."""
-    file_system, path = _locate(spark, pattern)
-    sizes = []
-    for root in file_system.globStatus(path) or []:
-        found = file_system.listFiles(root.getPath(), True)
-        while found.hasNext():
-            status = found.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                sizes.append(status.getLen())
-            if len(sizes) >= limit:
-                return sizes
-    return sizes
+def is_small_input(frame: DataFrame, tasks: int) -> bool:
+    """Whether ``frame`` reads too few files and bytes for its scans to make ``tasks`` tasks."""
+    # The JVM's own list, so that a large table's file names are counted but never transferred.
+    paths = frame._jdf.inputFiles()
+    if not 0 < len(paths) < tasks:
+        return False
+    located = [_locate(frame.sparkSession, unquote(path)) for path in paths]
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return size < tasks * _BYTES_PER_TASK
 
 
 def write_json(spark: SparkSession, location: str, content: Any) -> None:

@@ -5,11 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalscope.domain import RENTAL_ID, REQUEST_ID
+from rentalscope.runtime import spread
 from rentalscope.sources import files
 
-# Spark's default amount of input per scan task.
-_BYTES_PER_TASK = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Table:
@@ -18,31 +16,21 @@ class Table:
     name: str
     key: str
     schema: str
+    holds_json: bool = False
 
     def location(self, data_dir: str) -> str:
         """Where the table lies in a folder that holds all source tables."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(
-        self, spark: SparkSession, location: str, file_format: str = "parquet", spread: bool = False
-    ) -> DataFrame:
-        """The table at ``location``, as Parquet, JSON Lines or any other Spark file format.
-
-        Set ``spread`` when costly work per row follows. A source of too few and too small files to
-        occupy the cluster is then dealt over all cores; a larger one is left as it is.
-        """
+    def read(self, spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+        """The table at ``location``, as Parquet, JSON Lines or any other Spark file format."""
         files.require(spark, location, f"{self.name} source")
         frame = spark.read.schema(self.schema).format(file_format).load(location)
-        cores = spark.sparkContext.defaultParallelism
-        if spread:
-            sizes = files.first_file_sizes(spark, location, limit=cores)
-            if len(sizes) < cores and sum(sizes) < cores * _BYTES_PER_TASK:
-                return frame.repartition(cores, self.key)
-        return frame
+        return spread(frame, self.key) if self.holds_json else frame
 
-    def load(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table from a folder that holds all source tables."""
-        return self.read(spark, self.location(data_dir), spread=spread)
+        return self.read(spark, self.location(data_dir))
 
     def stream(
         self,
@@ -78,9 +66,14 @@ NESTED_RENTALS = Table(
     categoria struct<nombre string>, tiempo struct<fecha timestamp_ntz>,
     ingreso double, duracion_alquiler int""",
 )
-RENTAL_DOCS = Table("rental_docs", RENTAL_ID, "rental_id bigint, stored_at timestamp, doc string")
+RENTAL_DOCS = Table(
+    "rental_docs", RENTAL_ID, "rental_id bigint, stored_at timestamp, doc string", holds_json=True
+)
 SCORE_REQUESTS = Table(
-    "score_requests", REQUEST_ID, "request_id bigint, received_at timestamp, body string"
+    "score_requests",
+    REQUEST_ID,
+    "request_id bigint, received_at timestamp, body string",
+    holds_json=True,
 )
 FORM_REQUESTS = Table(
     "form_requests",

@@ -1,6 +1,7 @@
 """The shared session and data folders."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -11,16 +12,15 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            # Far from UTC and with summer time, to expose any dependence on the time zone.
-            "spark.sql.session.timeZone": "America/Santiago",
-            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
-        },
-    )
+    test_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # Far from UTC and with summer time, to expose any dependence on the time zone.
+        "spark.sql.session.timeZone": "America/Santiago",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    # Started elsewhere, the Python workers cannot import the package, as on a bare cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = start_session("local[*]", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from rentalscope import domain as d
 from rentalscope.learning import explanation, scoring
@@ -226,9 +225,8 @@ def test_auc_equals_the_share_of_ordered_pairs(spark, as_if_large, odd_dir, mode
 
 
 def test_auc_is_null_with_a_single_class(spark):
-    schema = "model_no int, task string, actual int, probabilities array<double>"
-    predictions = local_frame(spark, [(1, d.WEEKEND, 1, [0.4, 0.6])], schema)
-    assert tuple(binary_auc(predictions).first()) == (1, d.WEEKEND, 1, 0, None)
+    scores = local_frame(spark, [(d.WEEKEND, 1, 0.6)], "task string, actual int, score double")
+    assert tuple(binary_auc(scores).first()) == (d.WEEKEND, 1, 0, None)
 
 
 def test_shapley_values_follow_their_definition(spark, odd_dir, models, accepted):

@@ -47,7 +47,8 @@ def test_gradients_match_finite_differences():
 
     def loss_and_gradient(nudge):
         learner = Learner(topology, state + nudge, steps=0, dropout=0.25)
-        probabilities = learner.differentiate(inputs, targets, np.random.default_rng(1))
+        prepared = learner.prepare(targets, np.random.default_rng(1))
+        probabilities = learner.differentiate(inputs, *prepared)
         of_truth = np.take_along_axis(probabilities, targets.T[None], axis=0)
         return -np.log(of_truth).sum() / len(inputs), learner.gradient
 
