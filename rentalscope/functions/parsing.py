@@ -1,5 +1,7 @@
 """Readers for hand-entered numbers, money, dates and casts. Unusable input gives null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,9 +65,13 @@ def parse_money(text: Column) -> Column:
     return _finite(_matched(plain, _DECIMAL, padding=""))
 
 
-def parse_wall_time(text: Column) -> Column:
-    """An ISO date or date and time, kept as written: a trailing 'Z' shifts nothing."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+def parse_wall_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """An ISO date or date and time, kept as written: a trailing 'Z' shifts nothing.
+
+    ``other_formats`` are date patterns to try next, such as 'dd/MM/yyyy'.
+    """
+    iso = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.coalesce(iso, *[F.try_to_date(text, f).cast("timestamp_ntz") for f in other_formats])
 
 
 def sorted_names(names: Column) -> Column:

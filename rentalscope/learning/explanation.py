@@ -1,12 +1,10 @@
 """Shapley values: how far each request field moves a prediction from the default request's.
 
 The worth of a set of fields is the probability of the class predicted for the whole request when
-only those fields keep their values. All sets are evaluated, so nothing is sampled. That is
-affordable because a field at its default changes no worth and can be left out, and because the
-first layer is linear: its sums for a set are the sum of one contribution per field.
+only those fields keep their values. A field at its default changes no worth and is left out, and as
+the first layer is linear, its sums for a set are the sum of one contribution per field.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,15 +19,23 @@ from rentalscope.operators.encoding import FEATURES, RATING_PREFIX, request_feat
 from rentalscope.runtime import local_frame
 
 FIELDS = tuple(d.REQUEST_DEFAULTS)
+ALL_SETS = 2 ** len(FIELDS)
 
 _COLUMNS = {d.REQUEST_ID: "bigint", "field": "string", **dict.fromkeys(d.LABELS, "double")}
 
 # Up to this size of a first-layer sum, single precision keeps a probability to about 1e-6.
 _SINGLE_PRECISION_LIMIT = 100.0
 
+Game = tuple[np.ndarray, np.ndarray]
 
-def explain(requests: DataFrame, model: Model) -> DataFrame:
-    """One row per valid request and field, with the field's Shapley value for every task."""
+
+def explain(requests: DataFrame, model: Model, sets_per_request: int = 256) -> DataFrame:
+    """One row per valid request and field, with the field's Shapley value for every task.
+
+    Values are exact for a request with no more sets than ``sets_per_request``, and so for every
+    request with ``ALL_SETS``. The others are estimates, at the default typically within 0.0001.
+    Either way, a request's values add up to its worth less the default request's.
+    """
     features = request_features(model.inputs).alias(FEATURES)
     default_request = local_frame(
         requests.sparkSession, [d.REQUEST_DEFAULTS.values()], requests[list(FIELDS)].schema.toDDL()
@@ -39,6 +45,7 @@ def explain(requests: DataFrame, model: Model) -> DataFrame:
         _explain_batches,
         model.topology,
         model.weights,
+        [_game(players, sets_per_request) for players in range(len(FIELDS) + 1)],
         np.array(default_request.select(features).first()[0]),
         np.array([[owner == field for owner in owners] for field in FIELDS]),
     )
@@ -52,26 +59,44 @@ def _field_of(feature: str) -> str:
     return d.REQUEST_RATING if feature.startswith(RATING_PREFIX) else d.REQUEST_GENRE
 
 
-def _game(players: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every set of ``players``, from empty to full, and the weight of its worth in each value.
+def _game(players: int, budget: int) -> Game:
+    """The sets to evaluate, the empty one first and the full one last, and their worths' weights.
 
-    A set has one more member, always present, which stands for the default request.
+    The weights solve the Kernel SHAP regression (Lundberg and Lee 2017) once for all requests. Each
+    set comes with its complement (Covert and Lee 2021), and the sizes that matter most come first.
+    Every set has an extra member in front, which stands for the default request.
     """
     members = (np.arange(2**players)[:, None] >> np.arange(players)) & 1
-    others = members.sum(axis=1, keepdims=True) - members
-    chance = np.array([1 / (players * math.comb(players - 1, k)) for k in range(players)])
-    return np.insert(np.float32(members), 0, 1, axis=1), (2 * members - 1) * chance[others]
+    sizes, full = members.sum(axis=1), 2**players - 1
+    random = np.random.default_rng(d.SEED)
+    halves = np.arange(1, players // 2 + 1)
+    masses = np.where(2 * halves < players, 1, 0.5) / (halves * (players - halves))
+    chosen, importance = [], []
+    for size, mass in zip(halves, masses, strict=True):
+        (pairs,) = ((sizes == size) & ((2 * size < players) | (members[:, 0] == 1))).nonzero()
+        affordable = (budget - 2 - len(chosen)) / 2 * mass / masses[size - 1 :].sum()
+        drawn = random.permutation(pairs)[: len(pairs) if full < budget else round(affordable)]
+        chosen += [*drawn, *(full - drawn)]
+        importance += [mass / len(drawn) for _ in range(2 * len(drawn))]
+
+    equal_share = 1 / max(players, 1)
+    filled = sizes[chosen] * equal_share
+    design = members[chosen] - filled[:, None]
+    weighted = design * np.array(importance)[:, None]
+    inner = weighted @ np.linalg.pinv(design.T @ weighted, rcond=1e-10)
+    weights = np.vstack([-equal_share - (1 - filled) @ inner, inner, equal_share - filled @ inner])
+    return np.insert(np.float32(members[[0, *chosen, full]]), 0, 1, axis=1), weights
 
 
 def _explain_batches(
     topology: Topology,
     weights: np.ndarray,
+    games: list[Game],
     default: np.ndarray,
     slots_of_field: np.ndarray,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     precise, quick = Predictor(topology, weights), Predictor(topology, weights, np.float32)
-    games = [_game(players) for players in range(len(FIELDS) + 1)]
     tasks = np.arange(len(topology.classes))
     by_default = precise.probabilities(default[None])[..., 0]
 
@@ -81,7 +106,7 @@ def _explain_batches(
         predicted = topology.predicted(probabilities)
         values = np.zeros((len(tasks), len(features), len(FIELDS)))
         for row, vector in enumerate(features):
-            changes = slots_of_field * (vector - default)
+            changes = np.where(slots_of_field, vector - default, 0)
             (players,) = changes.any(axis=1).nonzero()
             sets, shares = games[len(players)]
             contributions = np.vstack([default, changes[players]]) @ precise.kernels[0]

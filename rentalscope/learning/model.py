@@ -26,7 +26,7 @@ def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """All that scoring needs. ``inputs`` holds the input order, scalers and vocabularies at once."""
+    """All that scoring needs. ``inputs`` holds the input order, scalers and vocabularies."""
 
     number: int
     name: str

@@ -252,7 +252,7 @@ class Learner:
         return probabilities
 
     def _descend(self, learning_rate: float) -> None:
-        """One Adam step. The moments are kept as decayed sums, and the step size makes up for it."""
+        """One Adam step. The moments are kept as decayed sums; the step size makes up for it."""
         (weights, first, second), spare = self.state, self._spare
         self.steps += 1
         first *= ADAM_BETA_1

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalscope.domain import LABELS, RENTAL_ID
@@ -22,12 +22,13 @@ from rentalscope.learning.network import Learner, Predictor, Topology, cross_ent
 from rentalscope.operators.encoding import FEATURES, TARGETS
 from rentalscope.operators.sampling import FIT, SUBSET, TEST, VALIDATION, Split, SplitSizes
 from rentalscope.runtime import scratch_folder
+from rentalscope.sources import files
 
 # Smaller shards take too few steps between averages to learn well. Larger ones drift too far apart.
 FEWEST_FIT_ROWS_PER_SHARD = 3_000
 MOST_FIT_ROWS_PER_SHARD = 100_000
 
-# No task, and no collection of results, adds up the states of more shards than this.
+# States are added up in a tree with about this many at each node, the last one included.
 FAN_IN = 32
 
 _SUBSETS = (FIT, VALIDATION, TEST)
@@ -70,7 +71,8 @@ class Outcome(NamedTuple):
 class Shards:
     """The packed examples of one split."""
 
-    table: DataFrame
+    spark: SparkSession
+    folder: str
     sizes: SplitSizes
     width: int
     waves: int
@@ -94,39 +96,38 @@ class Shards:
         per_wave = per_wave or max(min(cores, rows // FEWEST_FIT_ROWS_PER_SHARD), 2)
         waves = waves or max(math.ceil(rows / (per_wave * MOST_FIT_ROWS_PER_SHARD)), 1)
         shard = F.pmod(F.xxhash64(F.lit("shard"), RENTAL_ID), F.lit(per_wave * waves))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         values = F.concat(FEATURES, F.col(TARGETS).cast("array<float>"))
         packed = (
             examples.select(shard.alias("shard"), RENTAL_ID, split.subset, values.alias("values"))
-            .repartition(per_wave * waves, "shard")
+            .repartition(min(per_wave * waves, max(per_wave, partitions)), "shard")
             .groupBy("shard")
             .applyInArrow(_pack_shard, _SHARD_SCHEMA)
-            .withColumn("wave", (F.col("shard") % waves).cast("int"))
+            .withColumn("wave", F.floor(F.col("shard") / per_wave))
         )
         folder = scratch_folder(spark, "shards")
         packed.write.option("maxRecordsPerFile", 1).partitionBy("wave").parquet(folder)
-        table = spark.read.schema(packed.schema).parquet(folder)
-        return cls(table, split.sizes, width, waves, per_wave)
+        return cls(spark, folder, split.sizes, width, waves, per_wave)
 
     def run_wave(self, wave: int, orders: Sequence[Order], subsets: Sequence[str]) -> list[Outcome]:
         """Carry out all ``orders`` in one Spark job, measuring on ``subsets``.
 
         Only the subsets in use are read, so test rows cannot reach training by mistake.
         """
+        location = f"{self.folder}/wave={wave}"
+        if not files.exists(self.spark, location):
+            return [Outcome(None, 0, np.zeros((len(subsets), 3))) for _ in orders]
         learns = any(order.lesson for order in orders)
         needed = [name for name in _SUBSETS if name in subsets or (learns and name == FIT)]
-        shards = self.table.where(F.col("wave") == wave).select("shard", *needed)
+        shards = self.spark.read.schema(_SHARD_SCHEMA).parquet(location).select("shard", *needed)
         sums = shards.mapInArrow(partial(_work, orders, subsets, self.width), _SUMS_SCHEMA)
-        parts, stride = self.per_wave, self.waves
+        parts = self.per_wave
         while parts > FAN_IN:
-            merged_part = F.floor(F.col("part") / (FAN_IN * stride))
-            grouped = sums.withColumn("part", merged_part).groupBy("part", "order_no")
-            sums = grouped.applyInArrow(_add_up, _SUMS_SCHEMA)
-            parts, stride = math.ceil(parts / FAN_IN), 1
+            branches = sums.withColumn("branch", F.floor(F.col("part") / FAN_IN))
+            sums = branches.groupBy("branch", "order_no").applyInArrow(_add_up, _SUMS_SCHEMA)
+            parts = math.ceil(parts / FAN_IN)
         collected = sums.toArrow()
-        return [
-            _outcome(collected.filter(pc.field("order_no") == number), len(subsets))
-            for number in range(len(orders))
-        ]
+        return [_outcome(collected.filter(pc.field("order_no") == n)) for n in range(len(orders))]
 
 
 def _pack_shard(examples: pa.Table) -> pa.Table:
@@ -184,13 +185,11 @@ def _totals(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_up(sums: pa.Table) -> pa.Table:
-    row = _sums_row(sums["part"][0].as_py(), sums["order_no"][0].as_py(), *_totals(sums))
+    row = _sums_row(sums["branch"][0].as_py(), sums["order_no"][0].as_py(), *_totals(sums))
     return pa.Table.from_batches([row])
 
 
-def _outcome(sums: pa.Table, subsets: int) -> Outcome:
-    if not sums.num_rows:
-        return Outcome(None, 0, np.zeros((subsets, 3)))
+def _outcome(sums: pa.Table) -> Outcome:
     state, tallies = _totals(sums)
     (rows, steps, _), *measured = tallies.reshape(-1, 3)
     if not rows:

@@ -128,7 +128,8 @@ def unify_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS)
 def triage_documents(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS) -> DataFrame:
     """Every row of a batch or stream, either cleaned or, if not ``READABLE``, with its ``doc``."""
     set_aside = F.when(~F.col(READABLE), F.col("doc")).alias("doc")
-    return _raw_values(raw, fields).select(d.RENTAL_ID, *_clean_columns(fields), set_aside, READABLE)
+    cleaned = _clean_columns(fields)
+    return _raw_values(raw, fields).select(d.RENTAL_ID, *cleaned, set_aside, READABLE)
 
 
 def audit_field_sources(raw: DataFrame, fields: Mapping[str, Field] = RENTAL_FIELDS) -> DataFrame:

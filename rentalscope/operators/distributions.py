@@ -72,7 +72,10 @@ class Distributions:
         low, high = F.min(value), F.max(value)
         mean = F.when(low == high, low).otherwise(F.sum(value * weight) / F.sum(weight))
         location = self.counts.groupBy(VARIABLE).agg(
-            F.sum(weight).alias("n"), mean.alias("mean"), low.alias("minimum"), high.alias("maximum")
+            F.sum(weight).alias("n"),
+            mean.alias("mean"),
+            low.alias("minimum"),
+            high.alias("maximum"),
         )
         variance = F.sum(weight * (value - F.col("mean")) ** 2) / F.sum(weight)
         return (
@@ -119,7 +122,9 @@ class Distributions:
         grids = (
             self.counts.groupBy(VARIABLE)
             .agg(
-                (low - margin).alias("low"), (high + margin).alias("high"), F.sum(RENTALS).alias("n")
+                (low - margin).alias("low"),
+                (high + margin).alias("high"),
+                F.sum(RENTALS).alias("n"),
             )
             .withColumn("width", (F.col("high") - F.col("low")) / bins)
             .withColumn("edges", F.array_append(left_edges, F.col("high")))

@@ -78,7 +78,8 @@ def _indicators(value: Column, vocabulary: Sequence[str]) -> Column:
     # A sliding window over 0..0 1 0..0 costs one copy per row, however many values there are.
     size = len(vocabulary)
     zeros = F.array_repeat(F.lit(0), size)
-    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), size + 2 - _place(value, vocabulary), size)
+    start = size + 2 - _place(value, vocabulary)
+    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), start, size)
 
 
 def cast_as_text(names: Column) -> Column:

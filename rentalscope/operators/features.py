@@ -39,8 +39,9 @@ def film_counts(rentals: DataFrame) -> Step:
 
 
 def _with_billing_key(rows: DataFrame) -> DataFrame:
-    """Add a 128-bit digest of film and cast, which joins in their place at a fraction of the size."""
-    return rows.withColumns({half: F.xxhash64(F.lit(half), d.FILM, d.CAST) for half in _BILLING_KEY})
+    """Add a 128-bit digest of film and cast, a far smaller join key than the two themselves."""
+    halves = {half: F.xxhash64(F.lit(half), d.FILM, d.CAST) for half in _BILLING_KEY}
+    return rows.withColumns(halves)
 
 
 def _billings(rentals: DataFrame) -> DataFrame:
@@ -170,14 +171,19 @@ def predictor_distributions(rentals: DataFrame) -> Distributions:
     return Distributions(reduce(DataFrame.unionByName, counts))
 
 
-def with_labels(rentals: DataFrame, *also: Enrichment) -> DataFrame:
-    """Clean rentals with all ten predictors, all eight labels and any further enrichments."""
-    enriched = enrich(
-        rentals, film_and_cast_popularity, customer_habits, high_revenue, long_rental, *also
-    )
+def with_labels(rentals: DataFrame, *others: Enrichment) -> DataFrame:
+    """Clean rentals with all eight labels. ``others``, if any, must add the film's rentals."""
+    needed = customer_habits, high_revenue, long_rental
+    enriched = enrich(rentals, *(others or [film_counts]), *needed)
     return enriched.transform(with_own_labels).transform(with_tier_labels)
 
 
+def with_predictors_and_labels(rentals: DataFrame) -> DataFrame:
+    """Clean rentals with all ten predictors and all eight labels."""
+    return with_labels(rentals, film_and_cast_popularity)
+
+
 def base_dataset(rentals: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """The analysis table: clean columns, history features, genre code, labels, and then ``keep``."""
-    return with_labels(rentals, dense_codes(d.GENRE, d.GENRE_CODE)).select(*d.BASE_COLUMNS, *keep)
+    """The analysis table: clean columns, history features, genre code, labels, then ``keep``."""
+    labelled = with_labels(rentals, film_and_cast_popularity, dense_codes(d.GENRE, d.GENRE_CODE))
+    return labelled.select(*d.BASE_COLUMNS, *keep)

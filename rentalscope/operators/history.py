@@ -36,14 +36,15 @@ def customer_rental_counts(rentals: DataFrame) -> DataFrame:
     )
 
 
-def customer_genre_counts(rentals: DataFrame) -> DataFrame:
+def customer_genre_counts(rentals: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Rentals per customer and genre, beside the customer's total, variety and mean per genre.
 
     The window runs over counts, so the busiest customer brings one row per genre into it.
     """
     customer = Window.partitionBy(d.CUSTOMER)
     return (
-        count_rentals(rentals, d.CUSTOMER, d.GENRE, name=GENRE_RENTALS)
+        rentals.groupBy(d.CUSTOMER, d.GENRE)
+        .agg(F.count("*").alias(GENRE_RENTALS), *more_aggregates)
         .withColumns(
             {
                 d.CUSTOMER_RENTALS: F.sum(GENRE_RENTALS).over(customer),

@@ -21,7 +21,7 @@ def _column_of(path: str) -> str:
 
 
 def value_at(path: str) -> Column:
-    """What ``parse_objects`` found at a dotted path: null if absent, else a variant, null or not."""
+    """The variant that ``parse_objects`` found at a dotted path, or null if it is absent."""
     return F.col(_column_of(path))
 
 

@@ -15,6 +15,8 @@ from rentalscope.runtime import checkpoint_and_measure
 _SLICE_SHARE = 1 / 16
 # Keys with fewer rows than this are never worth slicing.
 _SMALLEST_SLICE = 256
+# The most that one task is asked to hold as a hash table.
+_HASHED_BYTES = 32 * 1024 * 1024
 
 _DEMAND, _HASH, _SLICES, _SLICE = "_demand", "_key_hash", "_slices", "_slice"
 
@@ -69,9 +71,11 @@ class Lookup:
             return rows.join(F.broadcast(table), self._keys, "left")
 
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Hashing the table spares sorting the rows, but only a merge join can spill.
+        strategy = "shuffle_hash" if self._size_in_bytes / partitions <= _HASHED_BYTES else "merge"
         slice_rows = max(math.ceil(self._total_weight / partitions * _SLICE_SHARE), _SMALLEST_SLICE)
         if self._heaviest <= slice_rows:
-            return rows.join(table.hint("merge"), self._keys, "left")
+            return rows.join(table.hint(strategy), self._keys, "left")
 
         # Fewer than partitions / _SLICE_SHARE keys can outweigh a slice, at 16 bytes each. Both
         # sides find their slice count by hash, so a hash collision cannot lose a match.
@@ -89,7 +93,7 @@ class Lookup:
 
         dealt = sliced(rows, F.pmod(F.xxhash64(spread_by), slices))
         repeated = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return dealt.join(repeated.hint("merge"), [*self._keys, _SLICE], "left").drop(_SLICE)
+        return dealt.join(repeated.hint(strategy), [*self._keys, _SLICE], "left").drop(_SLICE)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -1,14 +1,15 @@
 """Business and data quality reports over the rental history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
 from rentalscope.functions import labels
+from rentalscope.operators import history
 from rentalscope.operators.distributions import VALUE, VARIABLE
 from rentalscope.operators.history import RENTALS, count_rentals
-from rentalscope.operators.ordering import BEFORE, TOTAL, running_total
 from rentalscope.operators.lookup import Lookup
+from rentalscope.operators.ordering import BEFORE, TOTAL, running_total
 from rentalscope.runtime import checkpoint
 
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy", "all": "'all'"}
@@ -37,16 +38,26 @@ def revenue_by_period(rentals: DataFrame) -> DataFrame:
 
 
 def genre_profitability(labelled: DataFrame) -> DataFrame:
-    """Each genre's revenue, and the part of it from high-revenue rentals by its own fans."""
-    is_high = F.col(d.HIGH_REVENUE) == 1
-    by_a_fan = is_high & (F.col(d.PREFERS_GENRE) == 1)
+    """Each genre's revenue, and the part of it from high-revenue rentals by its own fans.
+
+    ``labelled`` needs only the revenue label. Preferences are worked out on the sums per customer
+    and genre, so the rentals are not joined with their customers.
+    """
+    is_high = F.col(d.HIGH_REVENUE)
+    is_fan = labels.prefers_genre(F.col(history.GENRE_RENTALS), F.col(history.CUSTOMER_MEAN))
+    by_customer = history.customer_genre_counts(
+        labelled,
+        F.sum(d.REVENUE).alias("revenue"),
+        F.sum(is_high).alias("high_rentals"),
+        F.sum(is_high * F.col(d.REVENUE)).alias("high_revenue"),
+    )
     genres = checkpoint(
-        labelled.groupBy(d.GENRE).agg(
-            F.count("*").alias(RENTALS),
-            F.sum(d.REVENUE).alias("revenue"),
-            F.count_if(is_high).alias("high_rentals"),
-            F.count_if(by_a_fan).alias("high_preferred_rentals"),
-            F.sum(F.when(by_a_fan, F.col(d.REVENUE)).otherwise(0)).alias("high_preferred_revenue"),
+        by_customer.groupBy(d.GENRE).agg(
+            F.sum(history.GENRE_RENTALS).alias(RENTALS),
+            F.sum("revenue").alias("revenue"),
+            F.sum("high_rentals").alias("high_rentals"),
+            F.sum(is_fan * F.col("high_rentals")).alias("high_preferred_rentals"),
+            F.sum(is_fan * F.col("high_revenue")).alias("high_preferred_revenue"),
         )
     )
     share = F.try_divide(F.col("revenue"), genres.agg(F.sum("revenue")).scalar())
@@ -66,7 +77,8 @@ def customer_value(labelled: DataFrame) -> DataFrame:
     ties = count_rentals(customers, "revenue", name="customers")
     places = running_total(ties, [F.desc("revenue")], F.col("customers"))
     places = places.withColumn("place", F.col(BEFORE) + 1)
-    placed = Lookup(places, ["revenue"], ["place"], weight="customers").attach(customers, d.CUSTOMER)
+    lookup = Lookup(places, ["revenue"], ["place"], weight="customers")
+    placed = lookup.attach(customers, spread_by=d.CUSTOMER)
     return placed.select(*customers.columns, "place")
 
 
@@ -116,7 +128,7 @@ def balanced_tier_edges(rentals: DataFrame) -> DataFrame:
     # A value is at or below an edge exactly if the smaller values alone do not reach that third.
     in_low, up_to_mid = (3 * F.col(BEFORE) < thirds * F.col(TOTAL) for thirds in (1, 2))
 
-    def rentals_where(condition):
+    def rentals_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(RENTALS)).otherwise(0))
 
     return (

@@ -1,7 +1,7 @@
 """Z-score and min-max scaling of the predictors, as ``(value - center) / spread``.
 
 MLlib's scalers do not fit here: one uses the sample standard deviation, and the other maps a
-constant column to 0.5.
+constant column to 0.5. A predictor without a single value gets the scale of its business bounds.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope.domain import PREDICTORS, ZSCORE
-from rentalscope.errors import NoRentalsError
 from rentalscope.operators.distributions import Distributions
 
 FROM_DATA, FROM_BOUNDS = "data", "bounds"
@@ -47,28 +46,27 @@ def scales_of(distributions: Distributions) -> list[Scale]:
     """Fit all predictors on their counted values."""
     fits = distributions.normal_fit().drop("n").collect()
     summaries = {variable: summary for variable, *summary in fits}
-    return [_scale(name, *summaries.get(name, [None] * 4)) for name in PREDICTORS]
-
-
-def _scale(name: str, mean: float | None, sd: float, low: float, high: float) -> Scale:
-    """A constant column gets spread 1, so that it scales to 0."""
-    if mean is None:
-        raise NoRentalsError(f"There is no value of {name} to fit a scaler on.")
-    kind = PREDICTORS[name].scaling
-    if low == high:
-        return Scale(name, kind, low, 1.0, FROM_DATA)
-    center, spread = (mean, sd) if kind == ZSCORE else (low, high - low)
-    return Scale(name, kind, center, spread, FROM_DATA)
+    return [_scale(name, *summaries.get(name, ())) for name in PREDICTORS]
 
 
 def scales_from_bounds() -> list[Scale]:
     """The scales that fitting on just each predictor's two business bounds would give."""
-    return [
-        Scale(name, kind, (low + high) / 2, (high - low) / 2, FROM_BOUNDS)
-        if kind == ZSCORE
-        else Scale(name, kind, low, high - low, FROM_BOUNDS)
-        for name, (kind, low, high, _) in PREDICTORS.items()
-    ]
+    return [_scale(name) for name in PREDICTORS]
+
+
+def _scale(name: str, *summary: float | None) -> Scale:
+    """A scale from mean, deviation, minimum and maximum, or without them from the bounds.
+
+    A constant column gets spread 1, so that it scales to 0.
+    """
+    kind, low, high, _ = PREDICTORS[name]
+    mean, sd, origin = (low + high) / 2, (high - low) / 2, FROM_BOUNDS
+    if summary and None not in summary:
+        (mean, sd, low, high), origin = summary, FROM_DATA
+    if low == high:
+        return Scale(name, kind, low, 1.0, origin)
+    center, spread = (mean, sd) if kind == ZSCORE else (low, high - low)
+    return Scale(name, kind, center, spread, origin)
 
 
 def rescale(value: Column, center: float, spread: float) -> Column:

@@ -13,8 +13,9 @@ from rentalscope.functions.numeric import choose
 from rentalscope.operators.classes import BOX, CLASS_ID, LABEL, QUARTILES
 from rentalscope.operators.distributions import VARIABLE
 
-# 2^16 registers give a standard error of 0.4%.
-_DISTINCT_SKETCH_BITS = 16
+# A theta sketch keeps the 2^15 lowest hashes, which gives a standard error of 0.55% and an estimate
+# that neither repeats nor the order of the rows can change.
+_DISTINCT_SKETCH_BITS = 15
 # A KLL sketch of this size has a rank error below 0.0014 in 99 cases of 100.
 _QUANTILE_SKETCH_SIZE = 2048
 
@@ -42,11 +43,11 @@ def distinct_entities(rentals: DataFrame) -> DataFrame:
 
     def estimate(entity: str, name: Column) -> DataFrame:
         # The sketch skips empty strings, which are names here, so it is given their hashes.
-        sketch = F.hll_sketch_agg(F.xxhash64("name"), _DISTINCT_SKETCH_BITS)
+        sketch = F.theta_sketch_agg(F.xxhash64("name"), _DISTINCT_SKETCH_BITS)
         return rentals.select(name.alias("name")).agg(
             F.lit(entity).alias("entity"),
             F.count("*").alias("occurrences"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
     return (
@@ -93,5 +94,6 @@ def box_quartiles(dataset: DataFrame, variables: Iterable[str] = d.PREDICTORS) -
             F.max("maximum").alias("maximum"),
             F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .select(*BOX, F.kll_sketch_get_n_double("sketch").alias("n"), "minimum", *quartiles, "maximum")
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .select(*BOX, "n", "minimum", *quartiles, "maximum")
     )

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from rentalscope import domain as d
 from rentalscope.operators import features
 from rentalscope.runtime import materialize, spread
-from rentalscope.sources.datasets import BASE_TYPES
+from rentalscope.sources.datasets import BASE_SCHEMA
 from rentalscope.sources.versioned import VersionedTable, latest_by
 
 CHANGE = "change"
 NEW, RELABELLED, SAME = "new", "relabelled", "same"
 
-_SCHEMA = ", ".join([*[f"{name} {BASE_TYPES[name]}" for name in d.BASE_COLUMNS], f"{CHANGE} string"])
+_SCHEMA = f"{BASE_SCHEMA}, {CHANGE} string"
 _OLD_LABELS = "old_labels"
 
 
 @dataclass(frozen=True)
 class RefreshedDataset:
-    """A base dataset in ``folder`` that grows by merges and notes what the last one did to each row.
+    """A base dataset in ``folder`` that grows by merges and notes what the last did to each row.
 
     Counts, genre codes and thresholds cover the whole history, so a few new rentals move nearly
     every row. A merge therefore writes the next version in full, beside the one that it reads.
@@ -68,7 +68,9 @@ class RefreshedDataset:
 
 def _new_or_corrected(rentals: DataFrame, saved: DataFrame) -> DataFrame:
     """The rentals that are not saved as they are now, with their old labels if they have any."""
-    known = saved.select(d.RENTAL_ID, F.struct(*d.CLEAN_COLUMNS).alias("old"), _OLD_LABELS)
+    # Narrowed first, so that a small arrival does not have the whole saved dataset shuffled.
+    known = saved.join(rentals.select(d.RENTAL_ID), d.RENTAL_ID, "left_semi")
+    known = known.select(d.RENTAL_ID, F.struct(*d.CLEAN_COLUMNS).alias("old"), _OLD_LABELS)
     return (
         rentals.select(*d.CLEAN_COLUMNS)
         .join(known, d.RENTAL_ID, "left")

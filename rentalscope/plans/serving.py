@@ -19,6 +19,8 @@ from rentalscope.sources.models import load_serving_model
 
 log = logging.getLogger(__name__)
 
+RESPONSES = "responses"
+
 _ENTRY_SCHEMA = """listing string, entity_id bigint, position bigint, display_name string,
     rentals bigint, record string"""
 
@@ -69,7 +71,9 @@ class Listings:
             log.warning("The film and customer lookups are unavailable: %s", failure)
             return False
         concurrently(
-            self.spark, partial(self._write, FILMS, films), partial(self._write, CUSTOMERS, customers)
+            self.spark,
+            partial(self._write, FILMS, films),
+            partial(self._write, CUSTOMERS, customers),
         )
         return True
 
@@ -105,10 +109,10 @@ def score_requests(
     serving = load_serving_model(spark, model)
     posted = tables.SCORE_REQUESTS.read(spark, source, source_format)
     responses = scoring.respond(requests.validate(posted).distinct(), serving)
-    responses.write.json(output, mode="overwrite")
+    responses.write.json(f"{output}/{RESPONSES}", mode="overwrite")
     return read_responses(spark, output)
 
 
-def read_responses(spark: SparkSession, location: str) -> DataFrame:
-    """The responses that a batch or streaming scoring job wrote."""
-    return spark.read.json(location, scoring.RESPONSE_SCHEMA, mode="FAILFAST")
+def read_responses(spark: SparkSession, output: str) -> DataFrame:
+    """The responses that a batch or streaming scoring job wrote to ``output``."""
+    return spark.read.json(f"{output}/{RESPONSES}", scoring.RESPONSE_SCHEMA, mode="FAILFAST")

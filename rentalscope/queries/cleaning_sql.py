@@ -8,6 +8,8 @@ SELECT rental_id, doc FROM (SELECT DISTINCT rental_id, doc FROM rental_docs)
 WHERE CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END
 """
 
+UNREADABLE_DOCUMENTS = f"SELECT rental_id, doc FROM rental_docs EXCEPT ({READABLE_DOCUMENTS})"
+
 # One row per document and field, with the winning path and every reading of its value.
 FIELD_READINGS = rf"""
 WITH fields(field, paths) AS (VALUES
@@ -65,7 +67,8 @@ WITH fields(field, paths) AS (VALUES
         WHEN bare LIKE '%.%.%' THEN
             array_to_string(string_split(bare, '.')[:-2], '') || '.' || string_split(bare, '.')[-1]
         ELSE bare END AS numeral,
-        CASE kind WHEN 'ARRAY' THEN json_extract(value, '$[*]') WHEN 'OBJECT' THEN members END AS items
+        CASE kind WHEN 'ARRAY' THEN json_extract(value, '$[*]') WHEN 'OBJECT' THEN members
+        END AS items
     FROM stripped
 )
 SELECT rental_id, field, origin, text,
@@ -142,7 +145,8 @@ WITH listed AS (
     QUALIFY row_number() OVER (PARTITION BY pelicula_ref ORDER BY rental_id) = 1
 )
 SELECT * EXCLUDE (rental_id),
-    row_number() OVER (ORDER BY nullif(pelicula_titulo, 'None') NULLS FIRST, pelicula_ref) AS position
+    row_number() OVER (ORDER BY nullif(pelicula_titulo, 'None') NULLS FIRST, pelicula_ref)
+        AS position
 FROM listed
 """
 
@@ -166,11 +170,11 @@ FROM ({FIELD_READINGS}) WHERE field NOT LIKE 'listed%' GROUP BY 1, 2
 """
 
 EXTRACTION_SUMMARY = f"""
-SELECT 'rentals' AS table_name, count(*) AS row_count, 14 AS column_count FROM ({READABLE_DOCUMENTS})
+SELECT 'rentals' AS table_name, count(*) AS row_count, 14 AS column_count
+    FROM ({READABLE_DOCUMENTS})
 UNION ALL SELECT 'films', count(*), 4 FROM ({FILM_CATALOG})
 UNION ALL SELECT 'customers', count(*), 2 FROM ({CUSTOMER_DIRECTORY})
-UNION ALL SELECT 'unreadable', count(DISTINCT rental_id), 2
-    FROM rental_docs ANTI JOIN ({READABLE_DOCUMENTS}) USING (rental_id)
+UNION ALL SELECT 'unreadable', count(*), 2 FROM ({UNREADABLE_DOCUMENTS})
 """
 
 
@@ -204,7 +208,8 @@ SELECT rental_id, id_cliente, id_pelicula, ingreso, duracion_alquiler,
     coalesce(cliente.nombre_completo, cliente.nombre) AS cliente_nombre_completo,
     pelicula.titulo AS pelicula_titulo, categoria.nombre AS categoria_nombre,
     tiempo.fecha AS tiempo_fecha, pelicula.duracion AS pelicula_duracion,
-    pelicula.precio_renta AS pelicula_precio_renta, pelicula.clasificacion AS pelicula_clasificacion,
+    pelicula.precio_renta AS pelicula_precio_renta,
+    pelicula.clasificacion AS pelicula_clasificacion,
     pelicula.costo_reposicion AS pelicula_costo_reposicion,
     [coalesce(nullif(a.nombre_actor, ''), a.nombre) FOR a IN pelicula.actores] AS pelicula_actores,
     pelicula.cantidad_actores AS pelicula_cantidad_actores

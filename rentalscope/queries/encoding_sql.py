@@ -55,7 +55,8 @@ SELECT rental_id, categoria_nombre, pelicula_clasificacion,
     [(genre = categoria_nombre)::INT FOR genre IN list_sort(genres)] AS genre_flags,
     [(rating = pelicula_clasificacion)::INT FOR rating IN list_sort(ratings)] AS rating_flags
 FROM (
-    SELECT *, (SELECT list(DISTINCT coalesce(categoria_nombre, 'Sin categoria')) FROM rentals) genres,
+    SELECT *,
+        (SELECT list(DISTINCT coalesce(categoria_nombre, 'Sin categoria')) FROM rentals) genres,
         (SELECT list(DISTINCT coalesce(pelicula_clasificacion, 'G')) FROM rentals) ratings
     FROM ({CLEAN_TYPED_RENTALS})
 )

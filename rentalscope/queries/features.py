@@ -49,7 +49,8 @@ def customer_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rental with its film's rentals and its customer's rentals and genre variety."""
-    counted = enrich(inputs.rentals(spark, data_dir), features.film_counts, features.customer_counts)
+    rentals = inputs.rentals(spark, data_dir)
+    counted = enrich(rentals, features.film_counts, features.customer_counts)
     return counted.select(d.RENTAL_ID, *_HISTORY_COUNTS)
 
 
@@ -108,7 +109,7 @@ def base_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that occur in each label, with their names and shares."""
-    return classes.class_balance(inputs.labelled(spark, data_dir))
+    return classes.class_balance(features.with_labels(inputs.rentals(spark, data_dir)))
 
 
 def balanced_tier_edges(spark: SparkSession, data_dir: str) -> DataFrame:

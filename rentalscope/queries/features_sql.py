@@ -18,7 +18,8 @@ WITH clean AS ({clean_rentals}), casts AS (
     SELECT clean.*,
         count(*) OVER (PARTITION BY pelicula_ref) AS veces_alquilada_pelicula,
         count(*) OVER (PARTITION BY cliente_ref) AS alquileres_por_cliente,
-        count(DISTINCT categoria_nombre) OVER (PARTITION BY cliente_ref) AS variedad_generos_cliente,
+        count(DISTINCT categoria_nombre) OVER (PARTITION BY cliente_ref)
+            AS variedad_generos_cliente,
         count(*) OVER (PARTITION BY cliente_ref, categoria_nombre) AS genre_rentals,
         dense_rank() OVER (ORDER BY categoria_nombre) - 1 AS id_genero,
         coalesce(popularity, 0) AS pelicula_popularidad_actores,

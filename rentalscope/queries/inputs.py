@@ -25,7 +25,7 @@ def predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rentals with their ten predictors and eight labels."""
-    return features.with_labels(rentals(spark, data_dir))
+    return features.with_predictors_and_labels(rentals(spark, data_dir))
 
 
 def base_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

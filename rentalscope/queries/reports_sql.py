@@ -59,6 +59,8 @@ WHERE name IS NOT NULL GROUP BY entity, name HAVING ids >= 2
 DOUBLE_ENTRIES = f"""
 SELECT list_min(ids) AS first_rental_id, list_max(ids) AS last_rental_id, cliente_ref, pelicula_ref,
     tiempo_fecha, len(ids) AS entries, (len(ids) - 1) * ingreso AS repeated_revenue
-FROM (SELECT * EXCLUDE (rental_id), list(rental_id) AS ids FROM ({CLEAN_TYPED_RENTALS}) GROUP BY ALL)
+FROM (
+    SELECT * EXCLUDE (rental_id), list(rental_id) AS ids FROM ({CLEAN_TYPED_RENTALS}) GROUP BY ALL
+)
 WHERE len(ids) > 1
 """

@@ -18,7 +18,8 @@ SELECT id_pelicula, coalesce(pelicula.titulo, '') AS titulo,
     if(isfinite(pelicula.precio_renta), pelicula.precio_renta, 2.99) AS precio_renta,
     if(isfinite(pelicula.costo_reposicion), pelicula.costo_reposicion, 19.99) AS costo_reposicion,
     coalesce(pelicula.cantidad_actores, 5)::BIGINT AS cantidad_actores,
-    coalesce(categoria.nombre, 'Comedia') AS categoria, coalesce(popularity, 0) AS popularidad_actores,
+    coalesce(categoria.nombre, 'Comedia') AS categoria,
+    coalesce(popularity, 0) AS popularidad_actores,
     count(*) OVER (PARTITION BY id_pelicula) AS veces_alquilada
 FROM nested_rentals LEFT JOIN casts USING (rental_id) WHERE id_pelicula IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id_pelicula ORDER BY rental_id) = 1
@@ -26,8 +27,8 @@ QUALIFY row_number() OVER (PARTITION BY id_pelicula ORDER BY rental_id) = 1
 
 CUSTOMER_PROFILES = """
 SELECT id_cliente,
-    coalesce(nullif(first(cliente.nombre_completo ORDER BY rental_id), ''), 'Cliente ' || id_cliente)
-        AS nombre_completo,
+    coalesce(nullif(first(cliente.nombre_completo ORDER BY rental_id), ''),
+        'Cliente ' || id_cliente) AS nombre_completo,
     count(*) AS alquileres, count(DISTINCT coalesce(categoria.nombre, '')) AS variedad_generos
 FROM nested_rentals WHERE id_cliente IS NOT NULL GROUP BY id_cliente
 """
@@ -93,7 +94,8 @@ SELECT request_id, [
     FOR slot IN inputs
 ] AS features
 FROM (
-    SELECT *, list_sort([i.feature FOR i IN inputs IF starts_with(i.feature, 'cat_')]) AS genre_inputs
+    SELECT *,
+        list_sort([i.feature FOR i IN inputs IF starts_with(i.feature, 'cat_')]) AS genre_inputs
     FROM (
         SELECT *, (SELECT arg_min(inputs, model_no) FROM saved_models) AS inputs
         FROM ({VALIDATE_REQUESTS}) WHERE accepted

@@ -76,7 +76,9 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sample of rentals in all 24 scatter plots, with features from the whole history."""
     rentals = inputs.rentals(spark, data_dir)
     labelled, is_drawn = concurrently(
-        spark, lambda: features.with_labels(rentals), lambda: sampling.plan_sample(rentals)
+        spark,
+        lambda: features.with_predictors_and_labels(rentals),
+        lambda: sampling.plan_sample(rentals),
     )
     return classes.scatter_points(labelled.where(is_drawn))
 

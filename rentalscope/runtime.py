@@ -4,7 +4,6 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -27,6 +26,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -61,8 +61,8 @@ def _single_machine_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location on shared storage."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location on shared storage, in a new folder that ends with the application."""
+    return f"{files.temporary_folder(spark, checkpoint_folder(spark))}/{purpose}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

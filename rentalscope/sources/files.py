@@ -1,7 +1,8 @@
-"""Small file operations on any Hadoop-compatible storage. Nothing here deletes anything."""
+"""Small file operations on any Hadoop-compatible storage."""
 
 import json
 import re
+import uuid
 from typing import Any
 from urllib.parse import unquote
 
@@ -41,6 +42,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``, to be removed when the application ends."""
+    location = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return location
+
+
 def is_small_input(frame: DataFrame, tasks: int) -> bool:
     """Whether ``frame`` reads too few files and bytes for its scans to make ``tasks`` tasks."""
     # The JVM's own list, so that a large table's file names are counted but never transferred.

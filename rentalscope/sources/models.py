@@ -39,7 +39,7 @@ def load_models(spark: SparkSession, location: str) -> list[Model]:
     """All models of a table, by number."""
     models = _load(_ordered_models(spark, location).limit(MOST_MODELS_AT_ONCE + 1), location)
     if len(models) > MOST_MODELS_AT_ONCE:
-        raise RentalScopeError(f"{location} has over {MOST_MODELS_AT_ONCE} models; split the table.")
+        raise RentalScopeError(f"{location} has over {MOST_MODELS_AT_ONCE} models; divide it up.")
     return models
 
 

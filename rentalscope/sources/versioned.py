@@ -18,11 +18,13 @@ from rentalscope.sources import files
 
 VERSION = "version"
 
+MergeRule = Callable[[DataFrame], DataFrame]
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _COMPLETE = re.compile(rf"(.*/{VERSION}=(\d+)/kind=(\w+))/_SUCCESS")
 
 
-def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def latest_by(*keys: str) -> MergeRule:
     """The merge rule of an upsert: for each key, the row of the highest version."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ class VersionedTable:
 
     spark: SparkSession
     folder: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: MergeRule
     schema: StructType | str | None = None
     changes_per_snapshot: int = 20
 

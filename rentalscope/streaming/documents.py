@@ -29,7 +29,8 @@ class CleanDocumentStream:
         """Start or resume."""
         rows = feed.once_each(triage_documents(feed.read(self.spark, RENTAL_DOCS)), RENTAL_ID)
         writer = rows.writeStream.format("parquet").partitionBy(READABLE)
-        return feed.start(self.spark, writer.option("path", f"{self.output}/documents"), self.output)
+        writer = writer.option("path", f"{self.output}/documents")
+        return feed.start(self.spark, writer, self.output)
 
     def read(self) -> DataFrame:
         """The clean rentals so far."""

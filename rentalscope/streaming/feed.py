@@ -29,7 +29,8 @@ class Feed:
     Without an ``interval`` such as '1 minute', a job works off what has arrived and stops; starting
     it again resumes from there. Ids are remembered for good, so a copy is recognised however late
     it comes. If copies are known to come within some time, such as '30 days', set ``remember_for``
-    to bound that state.
+    to bound that state. ``state_partitions`` replaces the session's shuffle partitions, which may
+    be far too many for small batches; Spark fixes the number at the first start.
     """
 
     inbox: str
@@ -37,6 +38,7 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
     remember_for: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving rows, with the declared schema of ``table``."""
@@ -52,10 +54,13 @@ class Feed:
         return watermarked.dropDuplicatesWithinWatermark([key]).drop("arrived_at")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        """Start a query whose progress is kept inside ``output``, with the tables that it matches."""
+        """Start a query whose progress is kept inside ``output``, beside the tables it writes."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint")
-        with _state_defaults(spark):
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _while_starting(spark, settings):
             return writer.start()
 
 
@@ -77,14 +82,17 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> Data
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back afterwards."""
     with _settings_lock:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -17,16 +17,21 @@ from rentalscope.operators import profiles
 from rentalscope.operators.history import ACTOR
 from rentalscope.runtime import checkpoint, concurrently
 from rentalscope.sources.tables import NESTED_RENTALS
-from rentalscope.sources.versioned import VersionedTable, latest_by
+from rentalscope.sources.versioned import MergeRule, VersionedTable, latest_by
 from rentalscope.streaming.feed import Feed, each_batch
 
 
-def _add_tallies(folder: str, merge, tallies: DataFrame, batch_no: int) -> VersionedTable:
+def _add(tallies: DataFrame, merge: MergeRule, folder: str, batch_no: int) -> VersionedTable:
+    """Add a batch's ``tallies`` to the table in ``folder``, and return that table."""
     table = VersionedTable(tallies.sparkSession, folder, merge, tallies.schema)
     table.commit(batch_no, tallies)
     return table
 
 
+def _distinct_credits(credits: DataFrame) -> DataFrame:
+    return credits.select(d.FILM_ID, ACTOR).distinct()
+
+
 @dataclass(frozen=True)
 class CustomerProfileStream:
     """Keeps every customer's profile and loyalty tier in ``output``."""
@@ -38,7 +43,8 @@ class CustomerProfileStream:
     def table(self) -> VersionedTable:
         """The stored profiles."""
         schema = f"{profiles.CUSTOMER_PROFILE_SCHEMA}, {d.LOYALTY} int"
-        return VersionedTable(self.spark, f"{self.output}/profiles", latest_by(d.CUSTOMER_ID), schema)
+        folder = f"{self.output}/profiles"
+        return VersionedTable(self.spark, folder, latest_by(d.CUSTOMER_ID), schema)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume."""
@@ -51,12 +57,10 @@ class CustomerProfileStream:
         return self.table.read()
 
     def absorb(self, rentals: DataFrame, batch_no: int) -> None:
-        """Take in one batch of unseen rentals. Doing so again for the same batch changes nothing."""
+        """Take in one batch of unseen rentals. Repeating a batch changes nothing."""
         arrived = profiles.customer_tallies(rentals)
-        tallies = _add_tallies(
-            f"{self.output}/tallies", profiles.merge_customer_tallies, arrived, batch_no
-        )
-        changed = profiles.finish_customer_profiles(tallies.read(rentals.select(d.CUSTOMER_ID).distinct()))
+        tallies = _add(arrived, profiles.merge_customer_tallies, f"{self.output}/tallies", batch_no)
+        changed = profiles.finish_customer_profiles(tallies.read(arrived.select(d.CUSTOMER_ID)))
         tier = labels.loyalty(F.col("alquileres"))
         self.table.commit(batch_no, changed.withColumn(d.LOYALTY, tier))
 
@@ -65,7 +69,8 @@ class CustomerProfileStream:
 class FilmProfileStream:
     """Keeps every film's profile in ``output``.
 
-    A rental also changes the cast popularity of all other films that share one of its actors.
+    A rental also changes the cast popularity of all other films that share one of its actors. They
+    are found through the stored credits: each film with every actor that it was ever listed with.
     """
 
     spark: SparkSession
@@ -75,7 +80,8 @@ class FilmProfileStream:
     def table(self) -> VersionedTable:
         """The stored profiles."""
         folder = f"{self.output}/profiles"
-        return VersionedTable(self.spark, folder, latest_by(d.FILM_ID), profiles.FILM_PROFILE_SCHEMA)
+        schema = profiles.FILM_PROFILE_SCHEMA
+        return VersionedTable(self.spark, folder, latest_by(d.FILM_ID), schema)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume."""
@@ -88,19 +94,18 @@ class FilmProfileStream:
         return self.table.read()
 
     def absorb(self, rentals: DataFrame, batch_no: int) -> None:
-        """Take in one batch of unseen rentals. Doing so again for the same batch changes nothing."""
-
-        def totals(name: str, merge, arrived: DataFrame) -> DataFrame:
-            return checkpoint(_add_tallies(f"{self.output}/{name}", merge, arrived, batch_no).read())
-
-        films, actors = concurrently(
+        """Take in one batch of unseen rentals. Repeating a batch changes nothing."""
+        rented, seen = profiles.film_tallies(rentals), profiles.actor_tallies(rentals)
+        additions = {
+            "films": (rented, profiles.merge_film_tallies),
+            "actors": (seen, profiles.merge_actor_tallies),
+            "credits": (profiles.film_credits(rented), _distinct_credits),
+        }
+        films, actors, credits = concurrently(
             rentals.sparkSession,
-            partial(totals, "films", profiles.merge_film_tallies, profiles.film_tallies(rentals)),
-            partial(totals, "actors", profiles.merge_actor_tallies, profiles.actor_tallies(rentals)),
+            *[partial(_add, *new, f"{self.output}/{n}", batch_no) for n, new in additions.items()],
         )
-        # A few busy actors tie most films together, so all profiles are finished from the tallies,
-        # which are far smaller than the rentals, and those that differ are stored.
-        current = profiles.finish_film_profiles(films, actors)
-        if self.table.latest_version() is not None:
-            current = current.join(self.read(), current.columns, "left_anti")
-        self.table.commit(batch_no, current)
+        sharing_an_actor = credits.read(seen.select(ACTOR)).select(d.FILM_ID)
+        affected = films.read(rented.select(d.FILM_ID).union(sharing_an_actor).distinct())
+        changed = profiles.finish_film_profiles(checkpoint(affected), actors.read())
+        self.table.commit(batch_no, changed)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentalscope.domain import REQUEST_ID
 from rentalscope.learning.scoring import respond
 from rentalscope.operators.requests import validate
-from rentalscope.plans.serving import read_responses
+from rentalscope.plans.serving import RESPONSES, read_responses
 from rentalscope.sources.models import load_serving_model
 from rentalscope.sources.tables import SCORE_REQUESTS
 from rentalscope.streaming.feed import Feed
@@ -16,7 +16,7 @@ from rentalscope.streaming.feed import Feed
 
 @dataclass(frozen=True)
 class ScoringStream:
-    """Appends one JSON response per request to ``output``, with the expressions of the batch job."""
+    """Appends one JSON response per request to ``output``, just as the batch job would give it."""
 
     spark: SparkSession
     output: str
@@ -27,8 +27,9 @@ class ScoringStream:
         serving = load_serving_model(self.spark, self.model)
         requests = feed.once_each(validate(feed.read(self.spark, SCORE_REQUESTS)), REQUEST_ID)
         writer = respond(requests, serving).writeStream.format("json")
-        return feed.start(self.spark, writer.option("path", f"{self.output}/responses"), self.output)
+        writer = writer.option("path", f"{self.output}/{RESPONSES}")
+        return feed.start(self.spark, writer, self.output)
 
     def read(self) -> DataFrame:
         """The responses so far."""
-        return read_responses(self.spark, f"{self.output}/responses")
+        return read_responses(self.spark, self.output)

@@ -2,8 +2,10 @@
 
 import json
 from datetime import datetime
+from functools import partial
 
 from rentalscope import domain as d
+from rentalscope.functions import parsing
 from rentalscope.operators import catalog, cleaning
 from tests.support import column, documents, records
 
@@ -163,6 +165,14 @@ def test_dates_are_kept_as_written(spark):
     assert_cleans(spark, d.RENTED_AT, readable + [(value, None) for value in junk])
 
 
+def test_a_caller_can_read_more_date_formats_and_more_money_columns(spark):
+    day_first = partial(parsing.parse_wall_time, other_formats=["dd/MM/yyyy"])
+    kinds = {d.RENTED_AT: cleaning.WALL_TIME._replace(parse=day_first), d.PRICE: cleaning.MONEY}
+    fields = {name: cleaning.RENTAL_FIELDS[name]._replace(kind=k) for name, k in kinds.items()}
+    raw = documents(spark, json.dumps({d.RENTED_AT: "31/01/2024", d.PRICE: "$2.99"}))
+    assert tuple(cleaning.unify_documents(raw, fields).first()) == (1, datetime(2024, 1, 31), 2.99)
+
+
 def test_casts(spark):
     cases = [
         (["B", "A", "A", ""], ["A", "A", "B"]),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
-from rentalscope.errors import NoRentalsError, RentalScopeError
+from rentalscope.errors import RentalScopeError
 from rentalscope.functions import labels
 from rentalscope.learning import selection
 from rentalscope.operators import encoding, features, scaling
@@ -79,9 +79,8 @@ def test_new_values_are_not_clipped(spark):
     assert tuple(scaling.apply_scales(request, scales).first()) == pytest.approx((-0.43, 2.0))
 
 
-def test_scalers_need_rows(base):
-    with pytest.raises(NoRentalsError):
-        scaling.fit_scales(base.limit(0))
+def test_scalers_without_rows_are_those_of_the_bounds(base):
+    assert scaling.fit_scales(base.limit(0)) == scaling.scales_from_bounds()
 
 
 def test_serving_rebuilds_the_training_vector_from_raw_values(base):

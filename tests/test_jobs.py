@@ -59,13 +59,10 @@ def test_a_whole_run_reports_what_it_wrote(spark, finished, small_dir):
 
 
 def test_extraction_writes_the_listings_and_sets_unreadable_documents_aside(finished, small_dir):
-    unreadable = (
-        f"SELECT rental_id, doc FROM rental_docs EXCEPT ({cleaning_sql.READABLE_DOCUMENTS})"
-    )
     for table, sql in (
         (extraction.FILMS, cleaning_sql.FILM_CATALOG),
         (extraction.CUSTOMERS, cleaning_sql.CUSTOMER_DIRECTORY),
-        (extraction.UNREADABLE, unreadable),
+        (extraction.UNREADABLE, cleaning_sql.UNREADABLE_DOCUMENTS),
     ):
         assert_same_rows(finished[0].extraction.read(table), run_sql(small_dir, sql))
 
@@ -97,7 +94,7 @@ def test_the_main_model_serves_from_the_command_line(finished, small_dir, tmp_pa
     requests, model = tables.SCORE_REQUESTS.location(small_dir), finished[0].models.main_model
     command = ["score", "--source", requests, "--model", model, "--output", str(tmp_path)]
     assert cli.main(command) == cli.main(command) == 0
-    responses = json_lines(tmp_path)
+    responses = json_lines(tmp_path / serving.RESPONSES)
     assert len(responses) == len(run_sql(small_dir, serving_sql.VALIDATE_REQUESTS))
     answered = next(response for response in responses if response["accepted"])
     assert set(answered[d.WEEKEND]) == {"probabilidad", "etiqueta"}
@@ -105,7 +102,7 @@ def test_the_main_model_serves_from_the_command_line(finished, small_dir, tmp_pa
 
     command[command.index(model)] = str(tmp_path / "no model")
     assert cli.main(command) == 1
-    assert json_lines(tmp_path) == responses
+    assert json_lines(tmp_path / serving.RESPONSES) == responses
 
 
 def test_a_run_goes_on_from_saved_datasets_when_the_source_is_gone(finished, tmp_path, caplog):
@@ -136,7 +133,8 @@ def test_a_source_without_rentals_fails_and_replaces_nothing(spark, finished, tm
 
 def test_scalers_fall_back_on_the_business_bounds(spark, tmp_path, bad_source, caplog):
     store = ModelStore(spark, str(tmp_path / "models"))
-    datasets.save_production_scalers(partial(landing.read_clean, spark, "rentals", bad_source), store)
+    read_rentals = partial(landing.read_clean, spark, "rentals", bad_source)
+    datasets.save_production_scalers(read_rentals, store)
     assert store.load_scales() == scales_from_bounds()
     assert "business bounds" in caplog.text
 
@@ -165,23 +163,26 @@ def test_listings_are_unavailable_without_failing(spark, tmp_path, bad_source, c
 
 def test_landing_a_source_again_replaces_only_its_rows(spark, small_dir, medium_dir, tmp_path):
     exports = tables.RENTALS, tables.NESTED_RENTALS
-    landing.land(spark, {table.name: table.location(medium_dir) for table in exports}, str(tmp_path))
+    locations = {table.name: table.location(medium_dir) for table in exports}
+    landing.land(spark, locations, str(tmp_path))
     table = landing.land(spark, {"rentals": tables.RENTALS.location(small_dir)}, str(tmp_path))
-    assert dict(table.groupBy("source").count().collect()) == {"rentals": 1000, "nested_rentals": 2500}
+    sizes = dict(table.groupBy("source").count().collect())
+    assert sizes == {"rentals": 1000, "nested_rentals": 2500}
 
 
 def test_a_refresh_inserts_updates_and_can_be_repeated(spark, tmp_path):
     dataset = RefreshedDataset(spark, str(tmp_path))
     assert dataset.merge(clean_rentals(spark))
-    assert dataset.merge(clean_rentals(spark, {d.DAYS: 1}, {d.DAYS: 2}, {d.DAYS: 3, d.RENTED_AT: None}))
+    undated = {d.DAYS: 3, d.RENTED_AT: None}
+    assert dataset.merge(clean_rentals(spark, {d.DAYS: 1}, {d.DAYS: 2}, undated))
 
     # The remains of a refresh that stopped midway: files without a success marker.
     unfinished = tmp_path / "version=2" / "kind=snapshot"
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_text("cut off")
 
-    corrected, unchanged = {d.DAYS: 1, d.PRICE: 9.0}, {d.DAYS: 3, d.RENTED_AT: None}
-    rentals = clean_rentals(spark, corrected, {d.DAYS: 2}, unchanged, {d.DAYS: 8}, {d.DAYS: 9})
+    corrected = {d.DAYS: 1, d.PRICE: 9.0}
+    rentals = clean_rentals(spark, corrected, {d.DAYS: 2}, undated, {d.DAYS: 8}, {d.DAYS: 9})
     assert dataset.merge(rentals.where("rental_id <> 2"))
     assert not dataset.merge(rentals)
     assert column(dataset.read(), CHANGE) == ["relabelled", "same", "relabelled", "new", "new"]

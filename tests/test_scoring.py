@@ -13,7 +13,7 @@ from rentalscope.learning import explanation, scoring
 from rentalscope.learning.evaluation import binary_auc, rank_models
 from rentalscope.operators.requests import validate
 from rentalscope.queries import encoding, evaluation, features_sql, inputs, serving, serving_sql
-from rentalscope.runtime import local_frame
+from rentalscope.runtime import checkpoint, local_frame
 from tests.support import assert_same_rows, records, run_sql
 
 
@@ -78,7 +78,9 @@ def outputs(models, accepted):
     return [
         (request[d.REQUEST_ID], task, p, winner)
         for task, rows in forward(models[0], accepted).items()
-        for request, p, winner in zip(accepted, rows.tolist(), classes_of(rows).tolist(), strict=True)
+        for request, p, winner in zip(
+            accepted, rows.tolist(), classes_of(rows).tolist(), strict=True
+        )
     ]
 
 
@@ -199,13 +201,15 @@ def test_confusion_and_f1(spark, odd_dir, models, history, truth):
     for task, p in forward(models[0], history).items():
         pairs = Counter(zip(truth[task].tolist(), classes_of(p).tolist(), strict=True))
         for (actual, predicted), rentals in pairs.items():
-            cells.append({"task": task, "actual": actual, "predicted": predicted, "rentals": rentals})
+            cell = {"task": task, "actual": actual, "predicted": predicted}
+            cells.append(cell | {"rentals": rentals})
         rows = []
         for k in range(p.shape[1]):
             actual, predicted = int((truth[task] == k).sum()), int((classes_of(p) == k).sum())
             hits = pairs[k, k]
             rows.append(
-                {"task": task, "class_id": k, "actual": actual, "predicted": predicted, "hits": hits}
+                {"task": task, "class_id": k}
+                | {"actual": actual, "predicted": predicted, "hits": hits}
                 | {"precision": hits / (predicted or 1), "recall": hits / (actual or 1)}
                 | {"f1": 2 * hits / (actual + predicted or 1)}
             )
@@ -233,8 +237,9 @@ def test_shapley_values_follow_their_definition(spark, odd_dir, models, accepted
     fields = list(d.REQUEST_DEFAULTS)
     sets = list(itertools.product((0, 1), repeat=len(fields)))
     chosen = accepted[-3:]
-    rows = inputs.accepted_requests(spark, odd_dir).where(f"request_id >= {chosen[0]['request_id']}")
-    result = explanation.explain(rows, inputs.serving_model(spark, odd_dir))
+    is_chosen = f"request_id >= {chosen[0]['request_id']}"
+    rows = inputs.accepted_requests(spark, odd_dir).where(is_chosen)
+    result = explanation.explain(rows, inputs.serving_model(spark, odd_dir), explanation.ALL_SETS)
 
     expected = []
     for request in chosen:
@@ -255,13 +260,23 @@ def test_shapley_values_follow_their_definition(spark, odd_dir, models, accepted
     assert_same_rows(result, expected, tolerance=1e-6)
 
 
+def test_estimated_shapley_values_are_close_to_the_exact_ones(spark, small_dir):
+    rows = checkpoint(inputs.accepted_requests(spark, small_dir))
+    for model in inputs.saved_models(spark, small_dir)[:2]:
+        every_set = explanation.explain(rows, model, explanation.ALL_SETS)
+        results = explanation.explain(rows, model), every_set
+        estimated, exact = (pd.DataFrame(records(r, d.REQUEST_ID, "field")) for r in results)
+        assert np.abs(estimated[[*d.LABELS]] - exact[[*d.LABELS]]).to_numpy().mean() < 0.0004
+
+
 def test_shapley_values_add_up_and_ignore_defaults(spark, odd_dir, models, accepted, outputs):
     values = pd.DataFrame(records(serving.explain_predictions(spark, odd_dir)))
     values = values.set_index([d.REQUEST_ID, "field"])
     assert len(values) == 12 * len(accepted)
     totals, baseline = values.groupby(d.REQUEST_ID).sum(), forward(models[0], [d.REQUEST_DEFAULTS])
     for request, task, p, winner in outputs:
-        assert totals[task][request] == pytest.approx(p[winner] - baseline[task][0, winner], abs=1e-9)
+        gain = p[winner] - baseline[task][0, winner]
+        assert totals[task][request] == pytest.approx(gain, abs=1e-9)
     at_default = [
         (request[d.REQUEST_ID], field)
         for request in accepted

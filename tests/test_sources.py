@@ -18,7 +18,7 @@ from rentalscope.operators.encoding import Encoder
 from rentalscope.queries import inputs
 from rentalscope.runtime import local_frame, materialize
 from rentalscope.sources.datasets import CSV, PARQUET, DatasetStore
-from rentalscope.sources.documents import read_documents
+from rentalscope.sources.documents import as_documents, read_documents
 from rentalscope.sources.models import ModelStore, load_models
 from rentalscope.sources.sinks import replace_partition
 from rentalscope.sources.versioned import VersionedTable, latest_by
@@ -29,7 +29,8 @@ from tests.support import assert_same_rows, clean_rentals, column, records
 @pytest.fixture(scope="module")
 def odd_base(spark):
     texts = [
-        {d.CUSTOMER: text, d.TITLE: text, d.GENRE: text[:20], d.RATING: text[:3], d.CAST: [f"{text}."]}
+        {d.CUSTOMER: text, d.TITLE: text, d.CAST: [f"{text}."]}
+        | {d.GENRE: text[:20], d.RATING: text[:3]}
         for text in [*ODD_TEXTS, "drama", "Drama "]
     ]
     others = [
@@ -96,6 +97,17 @@ def test_a_dump_is_numbered_in_storage_order(spark, tmp_path):
     assert column(rentals, d.REVENUE) == [4, 3, 2, 0, 1]
 
 
+def test_a_connector_frame_becomes_documents(spark):
+    collection = spark.range(2).selectExpr(
+        "string(9 - id) AS _id",
+        "named_struct('titulo', concat('F', id)) AS pelicula",
+        "named_struct('fecha', timestamp'2024-01-02T03:04:05Z') AS tiempo",
+    )
+    rentals = cleaning.unify_documents(as_documents(collection))
+    assert column(rentals, d.TITLE) == ["F1", "F0"]
+    assert column(rentals, d.RENTED_AT) == [datetime(2024, 1, 2, 3, 4, 5)] * 2
+
+
 def test_models_read_back_exactly_and_the_main_model_is_replaced(spark, tmp_path, small_dir):
     base, _, _, fast, _ = inputs.saved_models(spark, small_dir)
     store = ModelStore(spark, str(tmp_path))

@@ -50,9 +50,9 @@ def output(tmp_path):
 
 def test_clean_documents(spark, deliver, output, odd_dir):
     job = CleanDocumentStream(spark, output)
-    assert_same_rows(deliver(job, tables.RENTAL_DOCS), run_sql(odd_dir, cleaning_sql.EXTRACT_RENTALS))
-    unreadable = f"SELECT rental_id, doc FROM rental_docs EXCEPT ({cleaning_sql.READABLE_DOCUMENTS})"
-    assert_same_rows(job.unreadable(), run_sql(odd_dir, unreadable))
+    cleaned = deliver(job, tables.RENTAL_DOCS)
+    assert_same_rows(cleaned, run_sql(odd_dir, cleaning_sql.EXTRACT_RENTALS))
+    assert_same_rows(job.unreadable(), run_sql(odd_dir, cleaning_sql.UNREADABLE_DOCUMENTS))
 
 
 def test_film_profiles(spark, deliver, output, odd_dir):

@@ -96,11 +96,13 @@ def test_measures_cover_exactly_the_rows_of_each_subset(trainer, tiny_run):
     examples = trainer.examples.select("*", trainer.split.subset).toArrow().to_pandas()
     (scores,) = trainer.measure([model], [FIT, VALIDATION, TEST])
     for subset, rows in examples.groupby("subset"):
-        probabilities = Predictor(model.topology, model.weights).probabilities(np.stack(rows.features))
+        predictor = Predictor(model.topology, model.weights)
+        probabilities = predictor.probabilities(np.stack(rows.features))
         targets = np.stack(rows.targets).T
         of_truth = np.take_along_axis(probabilities, targets[None], axis=0).clip(1e-7)
         accuracy = (model.topology.predicted(probabilities) == targets).mean()
-        assert scores[subset] == pytest.approx((-np.log(of_truth).sum() / len(rows), accuracy), 1e-5)
+        loss = -np.log(of_truth).sum() / len(rows)
+        assert scores[subset] == pytest.approx((loss, accuracy), rel=1e-5)
 
 
 def test_results_depend_on_neither_row_order_nor_other_networks(encoded, tiny_run):
