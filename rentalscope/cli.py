@@ -48,8 +48,16 @@ OPTIONS = {
     "--interval": {"help": "such as '1 minute'; without it, stop once the source is worked off"},
     "--files-per-batch": {"type": int},
     "--remember-for": {"help": "how long to recognise copies, such as '30 days'; default: always"},
+    "--state-partitions": {"type": int, "help": "default: the session's shuffle partitions"},
 }
-_FEED = "--source", "--source-format", "--interval", "--files-per-batch", "--remember-for"
+_FEED = (
+    "--source",
+    "--source-format",
+    "--interval",
+    "--files-per-batch",
+    "--remember-for",
+    "--state-partitions",
+)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +141,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def _feed(args: Namespace) -> Feed:
     return Feed(
-        args.source, args.source_format, args.files_per_batch, args.interval, args.remember_for
+        args.source,
+        args.source_format,
+        args.files_per_batch,
+        args.interval,
+        args.remember_for,
+        args.state_partitions,
     )
 
 
