@@ -171,19 +171,22 @@ def predictor_distributions(rentals: DataFrame) -> Distributions:
     return Distributions(reduce(DataFrame.unionByName, counts))
 
 
-def with_labels(rentals: DataFrame, *others: Enrichment) -> DataFrame:
-    """Clean rentals with all eight labels. ``others``, if any, must add the film's rentals."""
-    needed = customer_habits, high_revenue, long_rental
-    enriched = enrich(rentals, *(others or [film_counts]), *needed)
+def _labelled(rentals: DataFrame, film_features: Enrichment, *others: Enrichment) -> DataFrame:
+    enriched = enrich(rentals, film_features, customer_habits, high_revenue, long_rental, *others)
     return enriched.transform(with_own_labels).transform(with_tier_labels)
 
 
+def with_labels(rentals: DataFrame) -> DataFrame:
+    """Clean rentals with all eight labels, none of which needs the cast."""
+    return _labelled(rentals, film_counts)
+
+
 def with_predictors_and_labels(rentals: DataFrame) -> DataFrame:
     """Clean rentals with all ten predictors and all eight labels."""
-    return with_labels(rentals, film_and_cast_popularity)
+    return _labelled(rentals, film_and_cast_popularity)
 
 
 def base_dataset(rentals: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The analysis table: clean columns, history features, genre code, labels, then ``keep``."""
-    labelled = with_labels(rentals, film_and_cast_popularity, dense_codes(d.GENRE, d.GENRE_CODE))
+    labelled = _labelled(rentals, film_and_cast_popularity, dense_codes(d.GENRE, d.GENRE_CODE))
     return labelled.select(*d.BASE_COLUMNS, *keep)

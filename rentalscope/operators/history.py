@@ -57,7 +57,8 @@ def customer_genre_counts(rentals: DataFrame, *more_aggregates: Column) -> DataF
 
 def actor_frequency(rentals: DataFrame, cast: str = d.CAST) -> DataFrame:
     """How often each name occurs in the lists in ``cast``. Null and empty names are ignored."""
-    names = rentals.select(F.explode(cast).alias(ACTOR)).where(F.col(ACTOR) != "")
+    # An inner explode would make Catalyst add a filter that builds each list a second time.
+    names = rentals.select(F.explode_outer(cast).alias(ACTOR)).where(F.col(ACTOR) != "")
     return count_rentals(names, ACTOR, name=APPEARANCES)
 
 

@@ -4,8 +4,6 @@ A profile is finished from tallies. Tallies of separate sets of rentals can be m
 stream keep them current and still finish its profiles with the same code as a batch run.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from rentalscope import domain as d
 from rentalscope.functions.numeric import finite_or
 from rentalscope.operators.history import ACTOR, APPEARANCES, RENTALS, actor_frequency
 from rentalscope.operators.lookup import Lookup
-from rentalscope.runtime import checkpoint, concurrently
+from rentalscope.runtime import checkpoint
 
 FILM_PROFILE_SCHEMA = """id_pelicula bigint, titulo string, duracion bigint, clasificacion string,
     precio_renta double, costo_reposicion double, cantidad_actores bigint, categoria string,
@@ -95,21 +93,19 @@ def actor_tallies(nested: DataFrame) -> DataFrame:
     return actor_frequency(nested, "pelicula.actores.nombre_actor")
 
 
-def film_credits(films: DataFrame) -> DataFrame:
-    """One row per film tally and name in its cast."""
-    credits = films.select(d.FILM_ID, F.explode(f"{FIRST}.actores").alias(ACTOR))
-    return credits.where(F.col(ACTOR) != "")
+def credits_with_appearances(films: DataFrame, actors: DataFrame) -> DataFrame:
+    """One row per film tally and name in its cast, with that actor's tally if there is one."""
+    names = films.select(d.FILM_ID, F.explode(f"{FIRST}.actores").alias(ACTOR))
+    credits = names.where(F.col(ACTOR) != "")
+    return Lookup.as_asked_for(credits, actors, ACTOR).attach(credits, spread_by=d.FILM_ID)
 
 
 def finish_film_profiles(films: DataFrame, actors: DataFrame) -> DataFrame:
     """Profiles from film and actor tallies. ``films`` is read thrice, so pass a computed table."""
-    credits = film_credits(films)
-    mean_appearances = F.sum(APPEARANCES) / F.count("*")
     popularity = (
-        Lookup.as_asked_for(credits, actors, ACTOR)
-        .attach(credits, spread_by=d.FILM_ID)
+        credits_with_appearances(films, actors)
         .groupBy(d.FILM_ID)
-        .agg(F.bround(mean_appearances, 2).alias("popularity"))
+        .agg(F.bround(F.sum(APPEARANCES) / F.count("*"), 2).alias("popularity"))
     )
     return (
         films.join(popularity, d.FILM_ID, "left")
@@ -136,9 +132,7 @@ def finish_customer_profiles(tallies: DataFrame) -> DataFrame:
 
 def film_profiles(nested: DataFrame) -> DataFrame:
     """One profile per film id: first-seen attributes, rentals and cast popularity."""
-    tallies = film_tallies(nested), actor_tallies(nested)
-    computed = concurrently(nested.sparkSession, *[partial(checkpoint, t) for t in tallies])
-    return finish_film_profiles(*computed)
+    return finish_film_profiles(checkpoint(film_tallies(nested)), actor_tallies(nested))
 
 
 def customer_profiles(nested: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ _DISTINCT_SKETCH_BITS = 15
 _QUANTILE_SKETCH_SIZE = 2048
 
 
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Each task adds a sketch to the final merge, so their number must not grow with the data."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _accuracy(rank_error: float) -> int:
     """Spark's accuracy setting for ``rank_error``, with a factor of two to spare for merging."""
     return int(2 / rank_error)
@@ -30,9 +35,10 @@ def label_thresholds(rentals: DataFrame, rank_error: float = 0.001) -> DataFrame
 
     def estimate(variable: str, scope: Column, quantile: float) -> DataFrame:
         threshold = F.percentile_approx(variable, quantile, _accuracy(rank_error)).cast("double")
-        return rentals.groupBy(
+        scopes = _in_long_tasks(rentals).groupBy(
             F.lit(variable).alias(VARIABLE), scope.alias("scope"), F.lit(quantile).alias("quantile")
-        ).agg(F.count("*").alias("n"), threshold.alias("threshold"))
+        )
+        return scopes.agg(F.count("*").alias("n"), threshold.alias("threshold"))
 
     revenue = estimate(d.REVENUE, F.col(d.GENRE), d.HIGH_REVENUE_QUANTILE)
     return revenue.unionByName(estimate(d.DAYS, F.lit("all"), 0.5))
@@ -44,7 +50,8 @@ def distinct_entities(rentals: DataFrame) -> DataFrame:
     def estimate(entity: str, name: Column) -> DataFrame:
         # The sketch skips empty strings, which are names here, so it is given their hashes.
         sketch = F.theta_sketch_agg(F.xxhash64("name"), _DISTINCT_SKETCH_BITS)
-        return rentals.select(name.alias("name")).agg(
+        names = _in_long_tasks(rentals).select(name.alias("name")).dropna()
+        return names.agg(
             F.lit(entity).alias("entity"),
             F.count("*").alias("occurrences"),
             F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
@@ -53,7 +60,7 @@ def distinct_entities(rentals: DataFrame) -> DataFrame:
     return (
         estimate("clientes", F.col(d.CUSTOMER))
         .unionByName(estimate("peliculas", F.col(d.FILM)))
-        .unionByName(estimate("actores", F.explode(d.CAST)))
+        .unionByName(estimate("actores", F.explode_outer(d.CAST)))
     )
 
 
@@ -82,7 +89,8 @@ def box_quartiles(dataset: DataFrame, variables: Iterable[str] = d.PREDICTORS) -
         for name, p in QUARTILES.items()
     ]
     return (
-        dataset.withColumn("classes", F.explode(combinations))
+        _in_long_tasks(dataset)
+        .withColumn("classes", F.explode(combinations))
         .groupBy("classes")
         .agg(F.array(*map(summary, variables)).alias("summaries"))
         .select("classes", F.inline("summaries"))

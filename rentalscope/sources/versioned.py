@@ -62,19 +62,26 @@ class VersionedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key columns match a row of ``only``."""
         current = self._current()
-        if not current:
-            raise MissingInputError(f"Nothing has been written to {self.folder} yet.")
-        reader = self.spark.read.option("basePath", self.folder)
-        rows = reader.load(list(current), "parquet", self.schema).drop("kind")
+        rows = self._scan(current)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         return self.merge(rows) if len(current) > 1 else rows.drop(VERSION)
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows that ``read`` would merge. Takes no shuffle, but a key may come repeatedly."""
+        return self._scan(self._current())
+
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to clear."""
         current = self._current()
         return [location for _, _, location in self._complete() if location not in current]
 
+    def _scan(self, locations: Sequence[str]) -> DataFrame:
+        if not locations:
+            raise MissingInputError(f"Nothing has been written to {self.folder} yet.")
+        reader = self.spark.read.option("basePath", self.folder)
+        return reader.load(list(locations), "parquet", self.schema).drop("kind")
+
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         location = f"{self.folder}/{VERSION}={version}/kind={kind}"
         if not files.exists(self.spark, f"{location}/_SUCCESS"):

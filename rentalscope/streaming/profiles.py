@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentalscope import domain as d
 from rentalscope.functions import labels
 from rentalscope.operators import profiles
-from rentalscope.operators.history import ACTOR
+from rentalscope.operators.history import APPEARANCES
 from rentalscope.runtime import checkpoint, concurrently
 from rentalscope.sources.tables import NESTED_RENTALS
 from rentalscope.sources.versioned import MergeRule, VersionedTable, latest_by
@@ -28,10 +28,6 @@ def _add(tallies: DataFrame, merge: MergeRule, folder: str, batch_no: int) -> Ve
     return table
 
 
-def _distinct_credits(credits: DataFrame) -> DataFrame:
-    return credits.select(d.FILM_ID, ACTOR).distinct()
-
-
 @dataclass(frozen=True)
 class CustomerProfileStream:
     """Keeps every customer's profile and loyalty tier in ``output``."""
@@ -69,8 +65,7 @@ class CustomerProfileStream:
 class FilmProfileStream:
     """Keeps every film's profile in ``output``.
 
-    A rental also changes the cast popularity of all other films that share one of its actors. They
-    are found through the stored credits: each film with every actor that it was ever listed with.
+    A rental also changes the cast popularity of all other films that share one of its actors.
     """
 
     spark: SparkSession
@@ -96,16 +91,16 @@ class FilmProfileStream:
     def absorb(self, rentals: DataFrame, batch_no: int) -> None:
         """Take in one batch of unseen rentals. Repeating a batch changes nothing."""
         rented, seen = profiles.film_tallies(rentals), profiles.actor_tallies(rentals)
-        additions = {
-            "films": (rented, profiles.merge_film_tallies),
-            "actors": (seen, profiles.merge_actor_tallies),
-            "credits": (profiles.film_credits(rented), _distinct_credits),
-        }
-        films, actors, credits = concurrently(
+        films, actors = concurrently(
             rentals.sparkSession,
-            *[partial(_add, *new, f"{self.output}/{n}", batch_no) for n, new in additions.items()],
+            partial(_add, rented, profiles.merge_film_tallies, f"{self.output}/films", batch_no),
+            partial(_add, seen, profiles.merge_actor_tallies, f"{self.output}/actors", batch_no),
+        )
+        sharing_an_actor = (
+            profiles.credits_with_appearances(films.read_unmerged(), seen)
+            .where(F.col(APPEARANCES).isNotNull())
+            .select(d.FILM_ID)
         )
-        sharing_an_actor = credits.read(seen.select(ACTOR)).select(d.FILM_ID)
         affected = films.read(rented.select(d.FILM_ID).union(sharing_an_actor).distinct())
         changed = profiles.finish_film_profiles(checkpoint(affected), actors.read())
         self.table.commit(batch_no, changed)
