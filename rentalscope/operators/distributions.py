@@ -186,6 +186,38 @@ class Distributions:
             .select(VARIABLE, "point", "probability", theoretical, F.col(VALUE).alias("observed"))
         )
 
+    def drift(self, recent: "Distributions") -> DataFrame:
+        """How far ``recent`` values of each variable are from these.
+
+        ``ks_distance`` is the greatest gap between the two distribution functions, and
+        ``outside_share`` the share of recent values beyond the range seen here.
+        """
+        value, known, new = F.col(VALUE), F.col("known"), F.col("recent")
+        sides = self.counts.withColumnRenamed(RENTALS, "known").unionByName(
+            recent.counts.withColumnRenamed(RENTALS, "recent"), allowMissingColumns=True
+        )
+        both = (
+            sides.fillna(0)
+            .groupBy(VARIABLE, VALUE)
+            .agg(F.sum(known).alias("known"), F.sum(new).alias("recent"))
+        )
+        totals = both.groupBy(VARIABLE).agg(
+            F.sum(known).alias("n_known"),
+            F.sum(new).alias("n_recent"),
+            F.min(F.when(known > 0, value)).alias("minimum"),
+            F.max(F.when(known > 0, value)).alias("maximum"),
+        )
+        step = F.try_divide(known, F.col("n_known")) - F.try_divide(new, F.col("n_recent"))
+        outside = F.when(value.between(F.col("minimum"), F.col("maximum")), 0).otherwise(new)
+        return (
+            running_total(_beside(both, totals), [VALUE], step, [VARIABLE])
+            .groupBy(VARIABLE, "n_known", "n_recent")
+            .agg(
+                F.max(F.abs(F.col(BEFORE) + step)).alias("ks_distance"),
+                F.try_divide(F.sum(outside), F.sum(new)).alias("outside_share"),
+            )
+        )
+
     def _cumulative(self) -> DataFrame:
         return running_total(self.counts, [VALUE], F.col(RENTALS), [VARIABLE])
 

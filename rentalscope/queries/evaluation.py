@@ -60,3 +60,9 @@ def binary_task_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's area under the ROC curve for each binary task."""
     model = inputs.serving_model(spark, data_dir)
     return evaluation.binary_auc(evaluation.binary_scores(inputs.labelled(spark, data_dir), model))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the percentages in the serving model's yes-or-no answers can be taken literally."""
+    model = inputs.serving_model(spark, data_dir)
+    return evaluation.calibration(evaluation.binary_scores(inputs.labelled(spark, data_dir), model))

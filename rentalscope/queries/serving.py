@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rentalscope import domain as d
 from rentalscope.learning import explanation, scoring
-from rentalscope.operators import profiles, requests
+from rentalscope.operators import features, profiles, requests
+from rentalscope.operators.distributions import Distributions
 from rentalscope.operators.encoding import FEATURES, request_features
 from rentalscope.operators.requests import ACCEPTED, CUSTOMER_FOUND, ERROR, FILM_FOUND
 from rentalscope.plans import serving
 from rentalscope.queries import inputs
-from rentalscope.runtime import scratch_folder
+from rentalscope.runtime import concurrently, scratch_folder
 from rentalscope.sources import tables
 
 
@@ -49,6 +50,16 @@ def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predictor, how far the valid requests are from the rentals that networks learn from."""
+    known, recent = concurrently(
+        spark,
+        lambda: features.predictor_distributions(inputs.rentals(spark, data_dir)),
+        lambda: Distributions.of(inputs.accepted_requests(spark, data_dir)),
+    )
+    return known.drift(recent).withColumnsRenamed({"n_known": "rentals", "n_recent": "requests"})
+
+
 def prepare_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request as the serving model's input vector."""
     vector = request_features(inputs.serving_model(spark, data_dir).inputs)

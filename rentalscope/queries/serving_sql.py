@@ -2,6 +2,7 @@
 
 from rentalscope.queries.cleaning_sql import DECIMAL_PATTERN
 from rentalscope.queries.encoding_sql import PREDICTOR_LIST, hundredths_half_even
+from rentalscope.queries.statistics_sql import OBSERVED_VALUES
 
 FILM_PROFILES = f"""
 WITH credits AS (
@@ -83,6 +84,25 @@ SELECT error, count(*) AS requests, min(request_id) AS first_request_id
 FROM ({PARSED_REQUESTS}) WHERE error IS NOT NULL GROUP BY error
 """
 
+REQUEST_DRIFT = f"""
+WITH pooled AS (
+    SELECT variable, value, 0 AS asked FROM ({OBSERVED_VALUES})
+    UNION ALL SELECT variable, value, 1
+    FROM (UNPIVOT ({VALIDATE_REQUESTS}) ON {PREDICTOR_LIST} INTO NAME variable VALUE value)
+), placed AS (
+    SELECT *,
+        sum(asked) OVER up_to / sum(asked) OVER whole
+            - sum(1 - asked) OVER up_to / sum(1 - asked) OVER whole AS gap,
+        value NOT BETWEEN min(value) FILTER (asked = 0) OVER whole
+            AND max(value) FILTER (asked = 0) OVER whole AS is_outside
+    FROM pooled
+    WINDOW whole AS (PARTITION BY variable), up_to AS (PARTITION BY variable ORDER BY value)
+)
+SELECT variable, count(*) FILTER (asked = 0) AS rentals, count(*) FILTER (asked = 1) AS requests,
+    max(abs(gap)) AS ks_distance, avg(is_outside::INT) FILTER (asked = 1) AS outside_share
+FROM placed GROUP BY variable
+"""
+
 _RAW_NUMBERS = " ".join(f"WHEN '{key}' THEN {key}" for key in _NUMERIC_DEFAULTS)
 
 PREPARE_REQUEST_FEATURES = f"""

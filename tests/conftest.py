@@ -9,6 +9,8 @@ from rentalscope.runtime import CHECKPOINT_SETTING, start_session
 from tests import odd_tables
 from tests.support import settings
 
+ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +22,7 @@ def spark(tmp_path_factory):
     }
     # Started elsewhere, the Python workers cannot import the package, as on a bare cluster.
     with chdir(tmp_path_factory.mktemp("session")):
-        session = start_session("local[*]", test_settings)
+        session = start_session(f"local[*,{ATTEMPTS_PER_TASK}]", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

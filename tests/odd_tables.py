@@ -103,12 +103,27 @@ def derive(source: str, target: Path) -> None:
     hot = "cliente_nombre_completo", "pelicula_titulo", "categoria_nombre", "pelicula_actores"
     rewrite("rentals", damage(*hot))
     rewrite("nested_rentals", damage("id_cliente", "id_pelicula"))
-    rewrite("rental_docs", add_and_repeat("rental_id", "doc", ODD_DOCUMENTS))
+    documents = ODD_DOCUMENTS + [_scribbled_document(chance) for _ in range(400)]
+    rewrite("rental_docs", add_and_repeat("rental_id", "doc", documents))
     rewrite("score_requests", add_and_repeat("request_id", "body", ODD_BODIES))
     rewrite("form_requests", lambda rows: rows + rows[::3])
     rewrite("saved_models", lambda rows: [_rearranged(row, chance) for row in rows])
 
 
+def _scribbled_document(chance: random.Random) -> str:
+    """A document whose numbers and date are random strings of plausible pieces."""
+
+    def scribble() -> str:
+        pieces = [*"1250..,, $€-+d\t", "Euro"]
+        return "".join(chance.choices(pieces, k=chance.randint(0, 6)))
+
+    day = f"2023-{chance.randint(1, 13):02}-{chance.randint(27, 31)}"
+    clock = chance.choice(["", "T23:59:59", " 24:00:00", "T12:60:00"])
+    moment = day + clock + chance.choice(["", "", ".5", "Z", ".123456Z", " "])
+    fields = "ingreso", "pelicula_duracion", "duracion_alquiler"
+    return json.dumps({"tiempo_fecha": moment, **{field: scribble() for field in fields}})
+
+
 def _rearranged(model: dict, chance: random.Random) -> dict:
     """The model with its own input order, head order and scaling, under another number."""
     inputs = [{**slot, "center": slot["center"] + chance.random() / 4} for slot in model["inputs"]]

@@ -41,6 +41,7 @@ QUERIES_WITH_LARGE_PATHS = [
     statistics.box_stats,
     reports.customer_value,
     serving.fill_form_requests,
+    serving.request_drift,
 ]
 WIDEST_QUERIES = [
     cleaning.unify_rental_sources,

@@ -228,6 +228,20 @@ def test_auc_equals_the_share_of_ordered_pairs(spark, as_if_large, odd_dir, mode
     assert_same_rows(evaluation.binary_task_auc(spark, odd_dir), expected)
 
 
+def test_calibration(spark, odd_dir, models, history, truth):
+    expected = []
+    for task in d.BINARY_LABELS:
+        scores = forward(models[0], history)[task][:, 1]
+        bands = np.digitize(scores, np.arange(1, 10) / 10)
+        for band, rentals in Counter(bands.tolist()).items():
+            expected.append(
+                {"task": task, "band": band, "rentals": rentals}
+                | {"mean_probability": scores[bands == band].mean()}
+                | {"positive_share": truth[task][bands == band].mean()}
+            )
+    assert_same_rows(evaluation.probability_calibration(spark, odd_dir), expected)
+
+
 def test_auc_is_null_with_a_single_class(spark):
     scores = local_frame(spark, [(d.WEEKEND, 1, 0.6)], "task string, actual int, score double")
     assert tuple(binary_auc(scores).first()) == (d.WEEKEND, 1, 0, None)
