@@ -1,18 +1,28 @@
 """Failures that an operator of the jobs is expected to act on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 
+# The two forms in which a failure inside the JVM arrives.
+SPARK_FAILURES = (CapturedException, Py4JJavaError)
+
 
 class RentalScopeError(Exception):
     """Base class of the library's own errors."""
 
 
-class MissingInputError(RentalScopeError, FileNotFoundError):
+class InputError(RentalScopeError):
+    """An input is absent, empty or unreadable."""
+
+
+class MissingInputError(InputError, FileNotFoundError):
     """A source, dataset, model or report is not where a job expects it."""
 
 
-class NoRentalsError(RentalScopeError, ValueError):
+class NoRentalsError(InputError, ValueError):
     """The input holds too few rentals for the job."""
 
 
@@ -20,5 +30,16 @@ class InvalidModelError(RentalScopeError, ValueError):
     """A saved model is incomplete or its parts do not fit together."""
 
 
-# What reading an absent, empty or damaged source can raise, as opposed to a mistake in the code.
-SOURCE_FAILURES = (MissingInputError, NoRentalsError, CapturedException, Py4JJavaError)
+@contextmanager
+def reading_input() -> Iterator[None]:
+    """Turn Spark's failure to read a file into an ``InputError``, and let any other failure pass.
+
+    A job that has a fallback for bad input must not take it because, say, memory ran out.
+    """
+    try:
+        yield
+    except SPARK_FAILURES as failure:
+        causes = [line for line in str(failure).splitlines() if "FAILED_READ_FILE" in line]
+        if not causes:
+            raise
+        raise InputError(causes[0].strip(": ")) from failure

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from rentalscope.domain import LABELS, RENTAL_ID
 from rentalscope.learning.network import Learner, Predictor, Topology, cross_entropy
 from rentalscope.operators.encoding import FEATURES, TARGETS
-from rentalscope.operators.sampling import FIT, SUBSET, TEST, VALIDATION, Split, SplitSizes
+from rentalscope.operators.sampling import FIT, SUBSET, TEST, VALIDATION, Split
 from rentalscope.runtime import scratch_folder
 from rentalscope.sources import files
 
 # Smaller shards take too few steps between averages to learn well. Larger ones drift too far apart.
 FEWEST_FIT_ROWS_PER_SHARD = 3_000
 MOST_FIT_ROWS_PER_SHARD = 100_000
+# Keeps a shard near 50 MB when large vocabularies make the rows wide.
+MOST_FIT_VALUES_PER_SHARD = 8_000_000
 
 # States are added up in a tree with about this many at each node, the last one included.
 FAN_IN = 32
@@ -73,7 +75,6 @@ class Shards:
 
     spark: SparkSession
     folder: str
-    sizes: SplitSizes
     width: int
     waves: int
     per_wave: int
@@ -94,7 +95,8 @@ class Shards:
         spark, rows = examples.sparkSession, split.sizes.fit
         cores = spark.sparkContext.defaultParallelism
         per_wave = per_wave or max(min(cores, rows // FEWEST_FIT_ROWS_PER_SHARD), 2)
-        waves = waves or max(math.ceil(rows / (per_wave * MOST_FIT_ROWS_PER_SHARD)), 1)
+        most_rows = min(MOST_FIT_ROWS_PER_SHARD, MOST_FIT_VALUES_PER_SHARD / width)
+        waves = waves or max(math.ceil(rows / (per_wave * most_rows)), 1)
         shard = F.pmod(F.xxhash64(F.lit("shard"), RENTAL_ID), F.lit(per_wave * waves))
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         values = F.concat(FEATURES, F.col(TARGETS).cast("array<float>"))
@@ -107,7 +109,7 @@ class Shards:
         )
         folder = scratch_folder(spark, "shards")
         packed.write.option("maxRecordsPerFile", 1).partitionBy("wave").parquet(folder)
-        return cls(spark, folder, split.sizes, width, waves, per_wave)
+        return cls(spark, folder, width, waves, per_wave)
 
     def run_wave(self, wave: int, orders: Sequence[Order], subsets: Sequence[str]) -> list[Outcome]:
         """Carry out all ``orders`` in one Spark job, measuring on ``subsets``.

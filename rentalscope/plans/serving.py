@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
-from rentalscope.errors import SOURCE_FAILURES, NoRentalsError
+from rentalscope.errors import InputError, NoRentalsError, reading_input
 from rentalscope.learning import scoring
 from rentalscope.operators import profiles, requests
 from rentalscope.operators.ordering import with_position
@@ -34,6 +34,10 @@ class Listing(NamedTuple):
     display_name: str
     rentals: str
 
+    def numbered(self, entries: DataFrame) -> DataFrame:
+        """Profiles with their position: by name in code point order, and namesakes by id."""
+        return with_position(entries, [self.display_name, self.entity_id])
+
 
 FILMS = Listing("peliculas", profiles.FILM_PROFILE_SCHEMA, d.FILM_ID, "titulo", "veces_alquilada")
 CUSTOMERS = Listing(
@@ -54,20 +58,10 @@ class Listings:
         Requests can be scored without the listings, so an empty or unreadable source is no error:
         it is reported, earlier listings stay, and the result is False.
         """
-
-        def numbered(listing: Listing, build) -> DataFrame:
-            return with_position(build(nested), [listing.display_name, listing.entity_id])
-
         try:
-            nested = tables.NESTED_RENTALS.read(self.spark, source)
-            if nested.isEmpty():
-                raise NoRentalsError(f"There is no rental in {source}.")
-            films, customers = concurrently(
-                self.spark,
-                partial(numbered, FILMS, profiles.film_profiles),
-                partial(numbered, CUSTOMERS, profiles.customer_profiles),
-            )
-        except SOURCE_FAILURES as failure:
+            with reading_input():
+                films, customers = self._numbered_profiles(source)
+        except InputError as failure:
             log.warning("The film and customer lookups are unavailable: %s", failure)
             return False
         concurrently(
@@ -94,6 +88,16 @@ class Listings:
                 entries = entries.union(listed.select(F.lit(listing.name), *shown, record))
         return entries
 
+    def _numbered_profiles(self, source: str) -> list[DataFrame]:
+        nested = tables.NESTED_RENTALS.read(self.spark, source)
+        if nested.isEmpty():
+            raise NoRentalsError(f"There is no rental in {source}.")
+        return concurrently(
+            self.spark,
+            lambda: FILMS.numbered(profiles.film_profiles(nested)),
+            lambda: CUSTOMERS.numbered(profiles.customer_profiles(nested)),
+        )
+
     def _write(self, listing: Listing, numbered: DataFrame) -> None:
         numbered.orderBy("position").write.json(f"{self.folder}/{listing.name}", mode="overwrite")
 

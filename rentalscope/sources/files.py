@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentalscope.errors import MissingInputError
+from rentalscope.errors import SPARK_FAILURES, InputError, MissingInputError
 
 # Spark's default amount of input per scan task.
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -32,7 +32,11 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 def require(spark: SparkSession, location: str, what: str, advice: str = "") -> None:
     """Fail with a message that names ``what`` is missing, unless ``location`` exists."""
-    if not exists(spark, location):
+    try:
+        found = exists(spark, location)
+    except SPARK_FAILURES as failure:
+        raise InputError(f"The {what} at {location} cannot be reached.") from failure
+    if not found:
         raise MissingInputError(f"No {what} at {location}. {advice}".strip())
 
 

@@ -6,6 +6,8 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from rentalscope import cli
 from rentalscope import domain as d
@@ -30,8 +32,10 @@ def finished(spark, small_dir, tmp_path_factory):
     return project, project.run(tables.RENTAL_DOCS.location(small_dir))
 
 
-@pytest.fixture(params=["absent", "empty", "damaged"])
+@pytest.fixture(params=["absent", "empty", "damaged", "unreachable"])
 def bad_source(request, tmp_path):
+    if request.param == "unreachable":
+        return "nosuchstorage://rentals"
     folder = tmp_path / "source"
     if request.param != "absent":
         folder.mkdir()
@@ -139,6 +143,14 @@ def test_scalers_fall_back_on_the_business_bounds(spark, tmp_path, bad_source, c
     assert "business bounds" in caplog.text
 
 
+def test_a_failure_of_the_job_itself_saves_no_fallback_scalers(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    failing = clean_rentals(spark, {}).withColumn(d.REVENUE, F.col(d.REVENUE) / 0)
+    with pytest.raises(ArithmeticException):
+        datasets.save_production_scalers(lambda: failing, store)
+    assert not list(tmp_path.iterdir())
+
+
 def test_listings_are_files_in_order(spark, as_if_large, odd_dir, tmp_path):
     listings = serving.Listings(spark, str(tmp_path))
     assert listings.publish(tables.NESTED_RENTALS.location(odd_dir))
