@@ -1,5 +1,6 @@
 """The exact statistics that DuckDB SQL can state. It has no normal distribution function."""
 
+from rentalscope.domain import SCATTER_PAIRS
 from rentalscope.queries.encoding_sql import PREDICTOR_LIST
 from rentalscope.queries.features_sql import BASE_DATASET, LABEL_LIST
 
@@ -79,3 +80,24 @@ BOX_OUTLIERS = f"""
 SELECT label, class_id, variable, value, side, count(*) AS rentals
 FROM ({_FENCED_VALUES}) WHERE side IS NOT NULL GROUP BY ALL
 """
+
+_SCATTER_FIGURES = [
+    f"scatter__{label}__{x}__vs__{y}" for label, pairs in SCATTER_PAIRS.items() for x, y in pairs
+]
+
+EXPLORE_DATASET = f"""
+WITH marks(folder, figure, value) AS (
+    SELECT '01_matrices_correlacion', 'covarianza_' || variable_set, value
+    FROM ({COVARIANCE_MATRICES})
+    UNION ALL SELECT '01_matrices_correlacion', 'correlacion_' || variable_set, value
+    FROM ({CORRELATION_MATRICES})
+    UNION ALL SELECT '02_distribuciones', 'dist_' || variable, density FROM ({DENSITY_HISTOGRAMS})
+    UNION ALL SELECT '03_qqplots_normalidad', 'qq_' || variable, value FROM ({OBSERVED_VALUES})
+    UNION ALL SELECT '04_boxplots_por_etiqueta', concat_ws('__', 'boxplot', label, variable),
+        whisker_high
+    FROM ({BOX_STATS})
+    UNION ALL SELECT '05_dispersiones_bivariadas', unnest({_SCATTER_FIGURES}), NULL
+    FROM (SELECT rental_id FROM rentals LIMIT 5000)
+)
+SELECT folder, figure, count(*) AS marks, max(value) AS peak FROM marks GROUP BY ALL
+"""
