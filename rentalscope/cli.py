@@ -84,7 +84,7 @@ def build_datasets(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge newly stored rentals into a saved base dataset."""
-    rentals = landing.read_clean(spark, args.export, args.source)
+    rentals = landing.read_history(spark, args.export, args.source)
     if not RefreshedDataset(spark, args.output).merge(rentals):
         log.info("All rentals were known; the dataset is unchanged.")
 
@@ -96,7 +96,7 @@ def explore(spark: SparkSession, args: Namespace) -> None:
 
 def save_scalers(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the scalers, from the business bounds if there is no data."""
-    read_rentals = partial(landing.read_clean, spark, args.export, args.source)
+    read_rentals = partial(landing.read_history, spark, args.export, args.source)
     datasets.save_production_scalers(read_rentals, ModelStore(spark, args.output))
 
 

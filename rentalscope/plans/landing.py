@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentalscope.domain import CLEAN_COLUMNS
 from rentalscope.operators import cleaning
-from rentalscope.runtime import concurrently
+from rentalscope.runtime import concurrently, materialize
 from rentalscope.sources import tables
 from rentalscope.sources.datasets import CLEAN_SCHEMA
 from rentalscope.sources.sinks import replace_partition
@@ -28,6 +28,12 @@ def read_clean(spark: SparkSession, export: str, location: str) -> DataFrame:
     return _CLEANERS[table](table.read(spark, location))
 
 
+def read_history(spark: SparkSession, export: str, location: str) -> DataFrame:
+    """As ``read_clean``, for callers that make several passes: JSON is parsed only once."""
+    rentals = read_clean(spark, export, location)
+    return materialize(rentals) if EXPORTS[export].holds_json else rentals
+
+
 def land(spark: SparkSession, locations: Mapping[str, str], output: str) -> DataFrame:
     """Load each export in ``locations`` in place of its earlier rows and return the whole table.
 

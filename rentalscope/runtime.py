@@ -88,13 +88,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def spread(frame: DataFrame, key: str = RENTAL_ID) -> DataFrame:
+def spread(frame: DataFrame, keys: Sequence[str] = (RENTAL_ID,)) -> DataFrame:
     """Ahead of costly work per row, deal a small input over all cores. A large one stays as it is.
 
-    A lone Parquet row group cannot be split, so without this it is the work of a single task.
+    A lone Parquet row group cannot be split, so without this it is the work of a single task. Where
+    ``keys`` would not be unique, pass none, and the rows are dealt in turn.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if files.is_small_input(frame, cores) else frame
+    return frame.repartition(cores, *keys) if files.is_small_input(frame, cores) else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

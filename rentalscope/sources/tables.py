@@ -11,7 +11,7 @@ from rentalscope.sources import files
 
 @dataclass(frozen=True)
 class Table:
-    """A source table. The schema is declared, so no read has to infer one."""
+    """A source table with a declared schema. One that ``holds_json`` is costly to read per row."""
 
     name: str
     key: str
@@ -26,7 +26,7 @@ class Table:
         """The table at ``location``, as Parquet, JSON Lines or any other Spark file format."""
         files.require(spark, location, f"{self.name} source")
         frame = spark.read.schema(self.schema).format(file_format).load(location)
-        return spread(frame, self.key) if self.holds_json else frame
+        return spread(frame, keys=()) if self.holds_json else frame
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table from a folder that holds all source tables."""

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,6 +48,7 @@ class Feed:
 
     def once_each(self, rows: DataFrame, key: str) -> DataFrame:
         """The first arrival of each ``key``."""
+        rows = _without_nearby_copies(rows, key)
         if self.remember_for is None:
             return rows.dropDuplicates([key])
         # The watermark follows the time of arrival, so that no row is ever dropped for being late.
@@ -81,6 +84,20 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> Data
     return rows.writeStream.outputMode("update").foreachBatch(run)
 
 
+def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch.
+
+    A stream's deduplication combines nothing before its shuffle, so without this a retry storm of
+    one row would land on a single task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 @contextmanager
 def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back afterwards."""

@@ -137,7 +137,7 @@ def test_a_source_without_rentals_fails_and_replaces_nothing(spark, finished, tm
 
 def test_scalers_fall_back_on_the_business_bounds(spark, tmp_path, bad_source, caplog):
     store = ModelStore(spark, str(tmp_path / "models"))
-    read_rentals = partial(landing.read_clean, spark, "rentals", bad_source)
+    read_rentals = partial(landing.read_history, spark, "rentals", bad_source)
     datasets.save_production_scalers(read_rentals, store)
     assert store.load_scales() == scales_from_bounds()
     assert "business bounds" in caplog.text
@@ -201,6 +201,26 @@ def test_a_refresh_inserts_updates_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(dataset.read().drop(CHANGE), features.base_dataset(rentals))
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "written"),
+    [
+        ("extract", tables.RENTAL_DOCS, "films/*.parquet"),
+        ("land --export nested_rentals", tables.NESTED_RENTALS, "source=nested_rentals/*.parquet"),
+        ("build-datasets --dataset-format parquet", tables.RENTAL_DOCS, "dataset=model/*.parquet"),
+        ("refresh --export rental_docs", tables.RENTAL_DOCS, "version=0/*/*.parquet"),
+        ("save-scalers", tables.RENTALS, "scalers.json"),
+        ("publish-profiles", tables.NESTED_RENTALS, "clientes/*.json"),
+        ("stream --table revenue --state-partitions 2", tables.RENTALS, "daily_revenue/version=0"),
+    ],
+)
+def test_commands_write_where_they_are_told(small_dir, tmp_path, command, table, written):
+    bystander = tmp_path / "notes.txt"
+    bystander.write_text("not the job's to remove")
+    locations = "--source", table.location(small_dir), "--output", str(tmp_path)
+    assert cli.main([*command.split(), *locations]) == 0
+    assert list(tmp_path.glob(written)) and bystander.exists()
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS, ids=lambda command: command.__name__)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit):

@@ -14,7 +14,7 @@ from rentalscope.streaming.feed import Feed
 from rentalscope.streaming.profiles import CustomerProfileStream, FilmProfileStream
 from rentalscope.streaming.revenue import DailyRevenueStream
 from rentalscope.streaming.scoring import ScoringStream
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, column, run_sql
 
 
 @pytest.fixture
@@ -78,6 +78,17 @@ def test_scoring(spark, deliver, output, odd_dir, tmp_path):
     assert_same_rows(responses, score_requests(spark, requests, model, str(tmp_path / "batch")))
 
 
+def test_a_retry_storm_is_thinned_out_before_the_shuffle(spark, output, tmp_path):
+    storm = spark.range(30_000).selectExpr(f"if(id < 10, id, {2**62 + 1}) rental_id", "'{}' doc")
+    storm.write.parquet(str(tmp_path / "inbox"))
+    job = CleanDocumentStream(spark, output)
+    query = job.start(Feed(str(tmp_path / "inbox")))
+    query.awaitTermination()
+    assert column(job.read(), d.RENTAL_ID) == [*range(10), 2**62 + 1]
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 300
+
+
 def test_scoring_does_not_start_without_a_model(spark, output, tmp_path):
     with pytest.raises(MissingInputError):
         ScoringStream(spark, output, str(tmp_path / "no model")).start(Feed(str(tmp_path)))
