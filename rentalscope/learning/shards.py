@@ -8,7 +8,7 @@ Every task is a pure function of its shard and its orders, so a lost one is simp
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -99,11 +99,13 @@ class Shards:
         waves = waves or max(math.ceil(rows / (per_wave * most_rows)), 1)
         shard = F.pmod(F.xxhash64(F.lit("shard"), RENTAL_ID), F.lit(per_wave * waves))
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        packers = min(per_wave * waves, max(per_wave, partitions))
         values = F.concat(FEATURES, F.col(TARGETS).cast("array<float>"))
         packed = (
             examples.select(shard.alias("shard"), RENTAL_ID, split.subset, values.alias("values"))
-            .repartition(min(per_wave * waves, max(per_wave, partitions)), "shard")
-            .groupBy("shard")
+            .withColumn("packer", (F.col("shard") % packers).cast("int"))
+            .repartitionById(packers, "packer")
+            .groupBy("packer", "shard")
             .applyInArrow(_pack_shard, _SHARD_SCHEMA)
             .withColumn("wave", F.floor(F.col("shard") / per_wave))
         )
@@ -116,12 +118,11 @@ class Shards:
 
         Only the subsets in use are read, so test rows cannot reach training by mistake.
         """
-        location = f"{self.folder}/wave={wave}"
-        if not files.exists(self.spark, location):
-            return [Outcome(None, 0, np.zeros((len(subsets), 3))) for _ in orders]
         learns = any(order.lesson for order in orders)
         needed = [name for name in _SUBSETS if name in subsets or (learns and name == FIT)]
-        shards = self.spark.read.schema(_SHARD_SCHEMA).parquet(location).select("shard", *needed)
+        shards = _read_wave(self.spark, f"{self.folder}/wave={wave}", *needed)
+        if shards is None:
+            return [Outcome(None, 0, np.zeros((len(subsets), 3))) for _ in orders]
         sums = shards.mapInArrow(partial(_work, orders, subsets, self.width), _SUMS_SCHEMA)
         parts = self.per_wave
         while parts > FAN_IN:
@@ -132,6 +133,14 @@ class Shards:
         return [_outcome(collected.filter(pc.field("order_no") == n)) for n in range(len(orders))]
 
 
+@lru_cache(maxsize=8)
+def _read_wave(spark: SparkSession, location: str, *subsets: str) -> DataFrame | None:
+    """A wave's shards, or None if it got no example. They never change, so epochs share a plan."""
+    if not files.exists(spark, location):
+        return None
+    return spark.read.schema(_SHARD_SCHEMA).parquet(location).select("shard", *subsets)
+
+
 def _pack_shard(examples: pa.Table) -> pa.Table:
     ordered = examples.sort_by(RENTAL_ID)
 
@@ -145,7 +154,10 @@ def _pack_shard(examples: pa.Table) -> pa.Table:
 def _work(
     orders: Sequence[Order], subsets: Sequence[str], width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per shard and order: the learned state weighted by fit rows, and the measured tallies."""
+    """Per shard and order: the learned state times the fit rows, and tallies that add up too.
+
+    The first tally holds the fit rows and the steps times those rows. One per subset follows.
+    """
 
     def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
         values = np.frombuffer(packed, np.float32).reshape(-1, width + len(LABELS))

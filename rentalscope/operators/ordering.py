@@ -1,6 +1,7 @@
 """Running totals, positions and exact quantiles without gathering a group in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,15 +32,18 @@ def running_total(
     ranged = checkpoint(
         frame.repartitionByRange(*groups, *order_by).withColumn(_RANGE, F.spark_partition_id())
     )
-    within = _with_sums(ranged, [_RANGE, *groups], order_by, weight, BEFORE, TOTAL)
-    if ranged.rdd.getNumPartitions() <= 1:
-        return within.drop(_RANGE)
+    sum_within = partial(_with_sums, [_RANGE, *groups], order_by, weight, BEFORE, TOTAL)
+    ranges = ranged.rdd.getNumPartitions()
+    if ranges <= 1:
+        return sum_within(ranged).drop(_RANGE)
 
+    # Left to itself, the window would hash the range numbers and give some tasks several ranges.
+    within = sum_within(ranged.repartitionById(ranges, _RANGE))
     # Only the first and last group of a range can reach into another: two rows per range at most.
     pieces = ranged.groupBy(_RANGE, *groups).agg(F.sum(weight).alias("_piece"))
     shifts = (
-        _with_sums(pieces, groups, [_RANGE], F.col("_piece"), "_earlier", "_whole")
-        .where(F.col("_whole") != F.col("_piece"))
+        _with_sums(groups, [_RANGE], F.col("_piece"), "_earlier", "_whole", pieces)
+        .where((F.col("_earlier") != 0) | (F.col("_whole") != F.col("_piece")))
         .drop("_piece")
     )
     return within.join(F.broadcast(shifts), [_RANGE, *groups], "left").select(
@@ -50,13 +54,14 @@ def running_total(
 
 
 def _with_sums(
-    frame: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column | str],
     weight: Column,
     before: str,
     total: str,
+    frame: DataFrame,
 ) -> DataFrame:
+    """Add the weight ahead of each row and the weight of its whole window, under these names."""
     ordered = Window.partitionBy(*partition_by).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

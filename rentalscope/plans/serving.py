@@ -13,7 +13,7 @@ from rentalscope.errors import InputError, NoRentalsError, reading_input
 from rentalscope.learning import scoring
 from rentalscope.operators import profiles, requests
 from rentalscope.operators.ordering import with_position
-from rentalscope.runtime import concurrently, local_frame
+from rentalscope.runtime import concurrently, local_frame, spread
 from rentalscope.sources import files, tables
 from rentalscope.sources.models import load_serving_model
 
@@ -112,7 +112,8 @@ def score_requests(
     """
     serving = load_serving_model(spark, model)
     posted = tables.SCORE_REQUESTS.read(spark, source, source_format)
-    responses = scoring.respond(requests.validate(posted).distinct(), serving)
+    validated = spread(requests.validate(posted).distinct(), [d.REQUEST_ID])
+    responses = scoring.respond(validated, serving)
     responses.write.json(f"{output}/{RESPONSES}", mode="overwrite")
     return read_responses(spark, output)
 

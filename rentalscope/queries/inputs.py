@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentalscope.domain import REQUEST_ID
 from rentalscope.learning.model import Model
 from rentalscope.operators import cleaning, features, requests
 from rentalscope.runtime import spread
@@ -39,8 +40,8 @@ def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid logged request once."""
-    return validated_requests(spark, data_dir).where(requests.ACCEPTED)
+    """Each valid logged request once, in enough partitions for all cores to share in scoring."""
+    return spread(validated_requests(spark, data_dir).where(requests.ACCEPTED), [REQUEST_ID])
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> Model:
