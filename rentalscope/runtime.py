@@ -4,8 +4,10 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -64,6 +66,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{files.temporary_folder(spark, checkpoint_folder(spark))}/{purpose}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage for tables that nothing reads after the block."""
+    with files.short_lived_folder(spark, checkpoint_folder(spark)) as folder:
+        yield folder
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, onto shared storage, keeping its partitions as they are."""
     checkpoint_folder(frame.sparkSession)
@@ -77,13 +107,14 @@ def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFr
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, space: str | None = None) -> DataFrame:
     """Compute ``frame`` now, into a scratch Parquet table.
 
     Preferable to a checkpoint for rental-sized frames, as later passes read only their columns.
+    The table lasts as long as ``space``, a ``scratch_space``, or else as long as the application.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = f"{space}/table-{uuid.uuid4().hex}" if space else scratch_folder(spark, "table")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -3,12 +3,14 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentalscope.errors import SPARK_FAILURES, InputError, MissingInputError
+from rentalscope.errors import SPARK_FAILURES, InputError, MissingInputError, RentalScopeError
 
 # Spark's default amount of input per scan task.
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -55,6 +57,18 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent``, and remove it when the block ends."""
+    location = temporary_folder(spark, parent)
+    try:
+        yield location
+    finally:
+        file_system, path = _locate(spark, location)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def is_small_input(frame: DataFrame, tasks: int) -> bool:
     """Whether ``frame`` reads too few files and bytes for its scans to make ``tasks`` tasks."""
     # The JVM's own list, so that a large table's file names are counted but never transferred.
@@ -77,11 +91,26 @@ def write_json(spark: SparkSession, location: str, content: Any) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, location: str, content: Any) -> None:
+    """Write a new JSON document that readers see whole or not at all."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_json(spark, draft, content)
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, draft)[1], path):
+        raise RentalScopeError(f"Another writer has published {location} in the meantime.")
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read a document written by ``write_json``."""
+    return json.loads(read_bytes(spark, location))
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of one small file."""
     file_system, path = _locate(spark, location)
     stream = file_system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
