@@ -1,12 +1,12 @@
 """A quality classifier that asks which of two dictionaries compresses a text better.
 
 One Zstandard dictionary is built from good text and one from bad. A text's margin is the bytes that
-the good dictionary saves over the bad one, per byte of text. A logistic curve (Platt, 1999), fitted
-to margins of examples that the dictionaries had not seen, turns it into a probability.
+the good dictionary saves over the bad one, per byte of text. Isotonic regression (Zadrozny and
+Elkan, 2002) on margins of examples that the dictionaries had not seen turns it into a probability.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,19 @@ _LEVEL = 3
 _FOLDS = 3
 # The dictionary builder wants many small samples, so it gets each text in pieces of this size.
 _PIECE_BYTES = 1024
+# A few bytes more or less say little about a short text, so every text is scored as if it also had
+# this many bytes of the usual margin.
+_PRIOR_BYTES = 64
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and of good text, and the curve from margin to probability."""
+    """The dictionaries of bad and of good text, and points on the curve from margin to score."""
 
     dictionaries: tuple[bytes, bytes]
-    slope: float
-    intercept: float
+    usual_margin: float
+    margins: tuple[float, ...]
+    scores: tuple[float, ...]
 
     @classmethod
     def fit(
@@ -53,28 +57,36 @@ class QualityModel:
         texts = texts_of(identified(documents))
         examples, class_sizes = _sample(texts, labels, label, max_examples, max_example_bytes)
         if not all(examples):
-            return cls((b"", b""), 0.0, float(np.log((class_sizes[1] + 1) / (class_sizes[0] + 1))))
+            return cls((b"", b""), 0.0, (0.0,), ((class_sizes[1] + 1) / (sum(class_sizes) + 2),))
 
-        unseen_margins = [[], []]
+        unseen = []
         for fold in range(_FOLDS):
             others = [[t for n, t in enumerate(group) if n % _FOLDS != fold] for group in examples]
             dictionaries = _dictionaries(others, dictionary_bytes)
-            for found, group in zip(unseen_margins, examples, strict=True):
-                found.extend(_margins(dictionaries, group[fold::_FOLDS]))
-        curve = _logistic_fit(unseen_margins, class_sizes)
-        return cls(_dictionaries(examples, dictionary_bytes), *curve)
+            for value, group in enumerate(examples):
+                unseen += [(value, *sizes) for sizes in _savings(dictionaries, group[fold::_FOLDS])]
+        values, saved, lengths = np.transpose(unseen)
+        counts = np.bincount(values)
+        weights = np.divide(class_sizes, counts)[values]
+        plain = saved / np.maximum(lengths, 1)
+        usual = float(np.quantile(plain, 0.5, weights=weights, method="inverted_cdf"))
+        # Targets are softened as by Platt (1999), so that a small sample claims no certainty.
+        targets = np.array([1 / (counts[0] + 2), 1 - 1 / (counts[1] + 2)])[values]
+        curve = _isotonic_fit(_margins(saved, lengths, usual), targets, weights)
+        return cls(_dictionaries(examples, dictionary_bytes), usual, *curve)
 
     def score(self, documents: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
         """``documents`` with ``score``, the probability of being good, and ``predicted``, 0 or 1.
 
-        The whole text is the only input, and every row stays. A null or empty text has margin 0.
+        The whole text is the only input, and every row stays. A null or empty text scores 0.
         """
-        dictionaries, slope, intercept = self.dictionaries, self.slope, self.intercept
+        dictionaries, usual, *curve = astuple(self)
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            margins = _margins(dictionaries, (text.as_py() for text in texts))
-            return pa.array(_sigmoid(slope * margins + intercept))
+            sizes = _savings(dictionaries, (text.as_py() for text in texts))
+            saved, lengths = np.reshape(sizes, (-1, 2)).T
+            return pa.array(np.interp(_margins(saved, lengths, usual), *curve) * (lengths > 0))
 
         # Declared so, or Spark would compress every text twice under a filter on the score.
         score = probability.asNondeterministic()(text_or_empty().cast("binary"))
@@ -124,38 +136,30 @@ def _dictionaries(examples: Sequence[Sequence[bytes]], most_bytes: int) -> tuple
         return b"".join(examples[0])[:size], b"".join(examples[1])[:size]
 
 
-def _margins(dictionaries: tuple[bytes, bytes], texts: Iterable[bytes]) -> np.ndarray:
+def _savings(dictionaries: tuple[bytes, bytes], texts: Iterable[bytes]) -> list[tuple[int, int]]:
+    """For each text, the bytes that the good dictionary saves over the bad one, and its length."""
     bad, good = (
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
         ).compress
         for content in dictionaries
     )
-    return np.array([(len(bad(t)) - len(good(t))) / max(len(t), 1) for t in texts], float)
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
-def _logistic_fit(margins: Sequence[Sequence[float]], sizes: Sequence[int]) -> tuple[float, float]:
-    """Slope and intercept by damped Newton steps. Softened targets keep them finite."""
-    counts = [len(group) for group in margins]
-    inputs = np.column_stack([np.concatenate(margins), np.ones(sum(counts))])
-    targets = np.repeat([1 / (counts[0] + 2), (counts[1] + 1) / (counts[1] + 2)], counts)
-    weights = np.repeat(np.divide(sizes, counts) / sum(sizes), counts)
-
-    def loss(curve: np.ndarray) -> float:
-        logits = inputs @ curve
-        return weights @ (np.logaddexp(0, logits) - targets * logits)
-
-    curve = np.zeros(2)
-    for _ in range(50):
-        predicted = _sigmoid(inputs @ curve)
-        curvature = (inputs.T * weights * predicted * (1 - predicted)) @ inputs
-        step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (predicted - targets))
-        curve = min((curve - step / 4**shrink for shrink in range(5)), key=loss)
-    if curve[0] <= 0:
-        # Examples too few to show that a higher margin is better leave only the share of good ones.
-        return 0.0, float(np.log(sizes[1] / sizes[0]))
-    return float(curve[0]), float(curve[1])
+    return [(len(bad(text)) - len(good(text)), len(text)) for text in texts]
+
+
+def _margins(saved: np.ndarray, lengths: np.ndarray, usual: float) -> np.ndarray:
+    return (saved + usual * _PRIOR_BYTES) / (lengths + _PRIOR_BYTES)
+
+
+def _isotonic_fit(margins: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> list[tuple]:
+    """Margins and scores of a rising curve: the centres of adjacent examples pooled until it rises."""
+    distinct, place = np.unique(margins, return_inverse=True)
+    masses, hits = np.bincount(place, weights), np.bincount(place, weights * targets)
+    pools = []
+    for pool in np.column_stack([masses, masses * distinct, hits]):
+        while pools and pools[-1][2] / pools[-1][0] >= pool[2] / pool[0] - 1e-12:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    mass, moment, good = np.transpose(pools)
+    lowest, highest = float(distinct[0] - 1), float(distinct[-1] + 1)
+    return [(lowest, *(moment / mass).tolist(), highest), (0.0, *(good / mass).tolist(), 1.0)]
