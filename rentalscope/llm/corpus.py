@@ -23,8 +23,12 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Text per call of a NumPy kernel, which keeps its temporary arrays near the processor's cache.
 _SLICE_BYTES = 1 << 20
 _FIRST_DERIVED_ID = 1 << 62
+# A bitmap of ids has this many bits for each, and never more than this many words of 64 bits.
+_BITS_PER_ID, _MOST_WORDS = 32, 1 << 22
 
+# Sizes estimated from compressed files prove nothing, so only measured tables are broadcast.
 _STAGING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -61,7 +65,39 @@ def texts_of(documents: DataFrame) -> DataFrame:
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     """``documents`` with the columns of their row in ``results``, or nulls if they have none."""
     added = [name for name in results.columns if name != DOC_ID]
-    return documents.drop(*added).join(results, DOC_ID, "left")
+    return documents.drop(*added).join(results.hint("merge"), DOC_ID, "left")
+
+
+def matched_with(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The inner join on the id with a staged table. Most other documents are never shuffled."""
+    suspects, _ = _sift(documents, rows)
+    return suspects.join(rows.hint("merge"), DOC_ID)
+
+
+def without(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose id is not in a staged table. Most of them are never shuffled."""
+    suspects, others = _sift(documents, rows)
+    return others.unionByName(suspects.join(rows.hint("merge"), DOC_ID, "left_anti"))
+
+
+def _sift(documents: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id may be in ``rows``, and those whose id surely is not.
+
+    A bitmap of hashed ids decides. It has a bounded size, so with hundreds of millions of ids it
+    fills up and the join behind it does all the work.
+    """
+    words = min(rows.count() * _BITS_PER_ID // 64 + 1, _MOST_WORDS)
+
+    def place(frame: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(frame[DOC_ID])
+        return F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
+
+    word, bit = place(rows)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = rows.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    word, bit = place(documents)
+    is_set = (bitmap["word"] == word) & (F.bit_get(bitmap["bits"], bit) == 1)
+    return tuple(documents.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
 
 
 def staged(frame: DataFrame, space: str | None = None) -> DataFrame:

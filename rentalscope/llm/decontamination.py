@@ -27,6 +27,7 @@ from rentalscope.llm.corpus import (
     map_texts,
     staged,
     texts_of,
+    without,
 )
 from rentalscope.llm.symbols import Words
 from rentalscope.llm.wand import BlockMaxIndex
@@ -109,8 +110,7 @@ def drop_contaminated(
     documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The documents that no item has leaked into, with all their columns."""
-    leaked = find_leaks(documents, items, rules).select(DOC_ID)
-    return identified(documents).join(leaked, DOC_ID, "left_anti")
+    return without(identified(documents), find_leaks(documents, items, rules))
 
 
 def _tokenized(items: DataFrame) -> DataFrame:

@@ -9,7 +9,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentalscope.llm.corpus import DOC_ID, WHITE_SPACE, identified, staged, text_or_empty, texts_of
+from rentalscope.llm.corpus import (
+    DOC_ID,
+    WHITE_SPACE,
+    identified,
+    matched_with,
+    staged,
+    text_or_empty,
+    texts_of,
+    without,
+)
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import scratch_space
 
@@ -39,8 +48,8 @@ def duplicate_groups(documents: DataFrame, hash_bits: int = 128) -> DataFrame:
 
     with scratch_space(texts.sparkSession) as space:
         suspects = staged(suspects.where("holders IS NOT NULL"), space)
-        contents = texts.join(suspects, DOC_ID).select(*hashed.columns, _content().alias("content"))
-        verified = staged(_groups_by_bytes(staged(contents, space)))
+        contents = matched_with(texts, suspects).withColumn("content", _content())
+        verified = staged(_groups_by_bytes(staged(contents[[*hashed.columns, "content"]], space)))
 
     keep_id = F.coalesce("keep_id", DOC_ID)
     return digests.join(verified, DOC_ID, "left").select(
@@ -54,8 +63,8 @@ def duplicate_groups(documents: DataFrame, hash_bits: int = 128) -> DataFrame:
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that ``duplicate_groups`` keeps, with all their columns."""
-    copies = duplicate_groups(documents).where("NOT kept").select(DOC_ID)
-    return identified(documents).join(copies, DOC_ID, "left_anti")
+    copies = staged(duplicate_groups(documents).where("NOT kept").select(DOC_ID))
+    return without(identified(documents), copies)
 
 
 def _content() -> Column:
