@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalscope.llm import line_dedup, mixing, queries
-from rentalscope.llm.corpus import DOC_ID, TEXT, identified, staged
+from rentalscope.llm.corpus import DOC_ID, TEXT, identified, matched_with, staged
 from rentalscope.llm.decontamination import drop_contaminated
 from rentalscope.llm.similarity_join import ChosenPathJoin
 from rentalscope.runtime import scratch_space
@@ -43,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the mixture: the chosen documents, with topic, tokens and probability."""
     drawn = mixing.sample_to_targets(mixing.document_profiles(docs), queries.MARGINS)
-    chosen = drawn.where("selected").select(DOC_ID, "topic", "tokens", "probability")
-    return identified(docs).select(*COLUMNS).join(chosen, DOC_ID)
+    chosen = staged(drawn.where("selected").select(DOC_ID, "topic", "tokens", "probability"))
+    return matched_with(identified(docs).select(*COLUMNS), chosen)
 
 
 STAGES = [
