@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rentalscope.llm import brute_force, shingles
 from rentalscope.llm.components import smallest_connected
-from rentalscope.llm.corpus import DOC_ID, identified, staged, texts_of
+from rentalscope.llm.corpus import DOC_ID, identified, matched_with, staged, texts_of, without
 from rentalscope.llm.shingles import TOKENS
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import scratch_space
@@ -84,7 +84,7 @@ class ChosenPathJoin:
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
         """The document with the smallest id of every class, with all its columns."""
         others = self.classes(documents).where(F.col(DOC_ID) != F.col("class_id"))
-        return identified(documents).join(staged(others.select(DOC_ID)), DOC_ID, "left_anti")
+        return without(identified(documents), others)
 
     def runs(self) -> int:
         """The fewest runs that find a pair at the threshold often enough, even at the last depth."""
@@ -119,13 +119,13 @@ class ChosenPathJoin:
         copies = Lookup(folded, ["digest"], ["copy_of", "copies"], weight="copies")
         members = copies.attach(signatures.select(DOC_ID, "digest"), DOC_ID).drop("digest")
         members = staged(members, space)
-        sets = signatures.join(members.where(F.col(DOC_ID) == F.col("copy_of")), DOC_ID)
+        sets = without(signatures, members.where(F.col(DOC_ID) != F.col("copy_of")))
 
         places = self._leaves(sets, space).groupBy(DOC_ID)
         placed = places.agg(F.collect_list(F.struct("path", "sides")).alias("leaves"))
-        tiles = brute_force.tiles(placed.join(sets.select(DOC_ID, "copies", "sketch"), DOC_ID))
+        tiles = brute_force.tiles(placed.join(members, DOC_ID).join(signatures, DOC_ID))
         likely = staged(brute_force.with_likely_partner(tiles, self._least_agreement()), space)
-        return members, likely.join(texts, DOC_ID)
+        return members, matched_with(texts, likely)
 
     def _leaves(self, sets: DataFrame, space: str) -> DataFrame:
         """Each set's final buckets that hold others too, and into how many sides each is cut."""
@@ -144,7 +144,7 @@ class ChosenPathJoin:
             if not placed.where(crowded).count():
                 break
             paths = placed.where(crowded).groupBy(DOC_ID).agg(F.collect_list("path").alias("paths"))
-            splitting = staged(splitting.drop("paths").join(paths, DOC_ID), space)
+            splitting = staged(matched_with(splitting.drop("paths"), staged(paths, space)), space)
         return reduce(DataFrame.unionByName, leaves)
 
     def _split(self, sets: DataFrame) -> DataFrame:
