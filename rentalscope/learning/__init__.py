@@ -1,8 +1 @@
 """Multi-task networks: data-parallel training, scoring, evaluation and explanation."""
-
-from pyspark import cloudpickle
-
-import rentalscope
-
-# Tasks receive the code they run with their closure, so executors need not have this package.
-cloudpickle.register_pickle_by_value(rentalscope)

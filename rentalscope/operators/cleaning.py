@@ -93,7 +93,7 @@ def _raw_values(raw: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     winners = {n: variants.first_present([*map(value_at, f.paths)]) for n, f in fields.items()}
     kinds = {name: field.kind for name, field in fields.items()}
     return (
-        parse_objects(raw, "doc", paths)
+        parse_objects(raw, "doc", paths, extended=True)
         .withColumns({READABLE: F.col(IS_OBJECT) & F.col(d.RENTAL_ID).isNotNull(), **winners})
         .withColumns({n: variants.unwrap(F.col(n), k.wrappers) for n, k in kinds.items()})
         .withColumns({name: kind.read(F.col(name)) for name, kind in kinds.items()})

@@ -1,7 +1,16 @@
-"""Parsing JSON text once, into one variant column for each path that a caller needs."""
+"""Parsing JSON text once, into one variant column for each path that a caller needs.
 
+Spark's parser refuses some valid objects: those with a repeated key, a very long key or number, or
+very deep nesting. So the texts that it refuses, and only those, get a second opinion in Python,
+which rewrites the valid ones into a form that Spark takes.
+"""
+
+import hashlib
+import json
+import re
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +22,13 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    "maxStringLen": str(2**31 - 1),
 }
 
+# Keys and numbers up to this length, and nesting up to this depth, are rewritten as they are.
+_LONGEST_LITERAL, _DEEPEST_LEVEL = 900, 32
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])')
+
 
 def _column_of(path: str) -> str:
     return "at/" + path.replace(".", "/")
@@ -34,32 +48,113 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_objects(frame: DataFrame, text: str, paths: Collection[str]) -> DataFrame:
+def parse_objects(
+    frame: DataFrame, text: str, paths: Collection[str], extended: bool = False
+) -> DataFrame:
     """Add ``IS_OBJECT``, whether ``text`` is one JSON object, and ``value_at`` of all ``paths``.
 
-    Members that no path leads into are skipped unbuilt, and the others may have any type. Spark
-    ignores whatever follows a first value, so the text is parsed as the only item of a list.
+    Members that no path leads into are skipped unbuilt, and the others may have any type. Of a
+    repeated key the last value counts. In ``extended`` JSON, an integer too long for Spark keeps
+    its digits inside a ``$numberDecimal`` wrapper; otherwise it is infinite.
     """
-    members = ", ".join(f"`{key}` variant" for key in sorted({p.split(".")[0] for p in paths}))
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}')),
-        f"items array<struct<{members}>>, complete boolean, damaged string",
-        _STRICT_JSON,
-    )
-    is_intact = F.col("envelope.complete") & F.col("envelope.damaged").isNull()
-    items = F.col("envelope.items")
+    keys = sorted({path.split(".")[0] for path in paths})
+
+    @F.arrow_udf("string")
+    def rewritten(refused: pa.Array) -> pa.Array:
+        plain = [_rewrite(data, keys, extended) for data in refused.drop_null().to_pylist()]
+        is_refused = refused.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array([None, *plain], pa.string()).take(is_refused.cumsum() * is_refused)
 
     def found_at(path: str) -> Column:
         key, _, inside = path.partition(".")
         value = F.col("object")[key]
         return member(value, inside) if inside else value
 
+    refused = F.when(F.col("at_once").isNull(), F.col(text).cast("binary"))
     return (
-        frame.withColumn("envelope", envelope)
-        .withColumn("object", evaluated_once(F.when(is_intact & (F.size(items) == 1), items[0])))
+        frame.withColumn("envelope", _envelope(F.col(text), keys))
+        .withColumn("at_once", evaluated_once(_content(F.col(text))))
+        .withColumn("rewritten", rewritten(refused))
+        .withColumn("envelope", _envelope(F.col("rewritten"), keys))
+        .withColumn("object", evaluated_once(F.coalesce("at_once", _content(F.col("rewritten")))))
         .select(
             *frame.columns,
             F.col("object").isNotNull().alias(IS_OBJECT),
             *[found_at(path).alias(_column_of(path)) for path in paths],
         )
     )
+
+
+def _envelope(text: Column, keys: Collection[str]) -> Column:
+    """``text`` parsed as the middle item of a list, as Spark ignores what follows a first value.
+
+    The items around it hold its hash, so a text that closes the list cannot supply them itself.
+    """
+    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    members = ", ".join(f"`{key}` variant" for key in keys)
+    return F.from_json(
+        F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+        f"items array<struct<{members}, _seal bigint>>, damaged string",
+        _STRICT_JSON,
+    )
+
+
+def _content(text: Column) -> Column:
+    """The object in the column ``envelope``, or null unless ``text`` was just that object."""
+    items = F.col("envelope.items")
+    first, last = (F.get(items, place)["_seal"] == F.xxhash64(text) for place in (0, 2))
+    is_intact = F.col("envelope.damaged").isNull() & (F.size(items) == 3) & first & last
+    return F.when(is_intact, items[1])
+
+
+def _rewrite(data: bytes, keys: Collection[str], extended: bool) -> str | None:
+    """The members ``keys`` of a JSON object as text within Spark's limits; None for any other."""
+
+    def write(value: object) -> str:
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{name(k)}:{write(v)}" for k, v in value.items()) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(write, value)) + "]"
+        return numeral(value.decode()) if isinstance(value, bytes) else json.dumps(value)
+
+    def name(key: str) -> str:
+        quoted = json.dumps(key)
+        is_long = len(quoted) > _LONGEST_LITERAL
+        return f'"{hashlib.sha256(quoted.encode()).hexdigest()}"' if is_long else quoted
+
+    def numeral(digits: str) -> str:
+        if len(digits) <= _LONGEST_LITERAL:
+            return digits
+        if extended and digits.lstrip("-").isdigit():
+            return write({"$numberDecimal": digits})
+        return repr(float(digits)).replace("inf", "1e999")
+
+    try:
+        document = _loads(_shallow(data.decode()))
+    except ValueError:
+        return None
+    if not isinstance(document, dict):
+        return None
+    return write({key: document[key] for key in keys if key in document})
+
+
+def _loads(text: str) -> object:
+    """Strict JSON, with each number left as the bytes that it was written with."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+
+
+def _shallow(text: str) -> str:
+    """``text`` with whatever is nested too deeply checked, innermost first, and then emptied."""
+    depth, open_parts = 0, [[]]
+    for token in _STRING_OR_BRACKET.split(text):
+        if token in ("[", "{") and (depth := depth + 1) > _DEEPEST_LEVEL:
+            open_parts.append([])
+        open_parts[-1].append(token)
+        if token in ("]", "}") and (depth := depth - 1) >= _DEEPEST_LEVEL:
+            _loads("".join(open_parts.pop()))
+            open_parts[-1].append("[]")
+    return "".join(open_parts[0])

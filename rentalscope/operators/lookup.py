@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from rentalscope.domain import RENTAL_ID
-from rentalscope.runtime import checkpoint_and_measure
+from rentalscope.runtime import checkpoint_and_measure, shuffle_partitions
 
 # A hot key is cut into slices of at most this share of an average shuffle partition.
 _SLICE_SHARE = 1 / 16
@@ -30,17 +30,23 @@ class Lookup:
     later step depends on its partitioning.
 
     ``values`` are the columns to attach, and ``weight`` is the column that says how many rows will
-    ask for each key. A null key matches nothing.
+    ask for each key. A null key matches nothing. The table is kept in ``space`` if one is given.
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        values: Sequence[str],
+        weight: str,
+        space: str | None = None,
     ) -> None:
         self._keys = list(keys)
         self._columns = [*keys, *values]
         self._weight = F.col(weight)
         self._table, measured = checkpoint_and_measure(
             table.select(*dict.fromkeys([*self._columns, weight])),
+            space,
             size=F.sum(_row_bytes(table.select(self._columns).schema)),
             total=F.sum(weight),
             heaviest=F.max(weight),
@@ -50,14 +56,16 @@ class Lookup:
         self._heaviest = measured["heaviest"] or 0
 
     @classmethod
-    def as_asked_for(cls, rows: DataFrame, table: DataFrame, key: str) -> "Lookup":
+    def as_asked_for(
+        cls, rows: DataFrame, table: DataFrame, key: str, space: str | None = None
+    ) -> "Lookup":
         """The part of ``table`` that ``rows`` ask for, weighed by how often they do.
 
         A key that ``table`` lacks, null included, is weighed like any other and gets null values.
         """
         demand = rows.groupBy(key).agg(F.count("*").alias(_DEMAND))
         values = [name for name in table.columns if name != key]
-        return cls(demand.join(table, key, "left"), [key], values, weight=_DEMAND)
+        return cls(demand.join(table, key, "left"), [key], values, _DEMAND, space)
 
     def attach(self, rows: DataFrame, spread_by: str = RENTAL_ID) -> DataFrame:
         """``rows`` with the values of their key, or nulls where the key is not in the table.
@@ -70,7 +78,7 @@ class Lookup:
         if self._size_in_bytes <= broadcast_limit(spark):
             return rows.join(F.broadcast(table), self._keys, "left")
 
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         # Hashing the table spares sorting the rows, but only a merge join can spill.
         strategy = "shuffle_hash" if self._size_in_bytes / partitions <= _HASHED_BYTES else "merge"
         slice_rows = max(math.ceil(self._total_weight / partitions * _SLICE_SHARE), _SMALLEST_SLICE)

@@ -100,11 +100,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``frame`` and evaluate the aggregates ``measures`` in the same pass."""
+def checkpoint_and_measure(
+    frame: DataFrame, space: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Checkpoint ``frame`` and evaluate the aggregates ``measures`` in the same pass.
+
+    Given a ``scratch_space``, it is written there instead, so that its files go with that space.
+    """
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(frame.observe(observation, *named)), observation.get
+    observed = frame.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    return materialize(observed, space) if space else checkpoint(observed), observation.get
 
 
 def materialize(frame: DataFrame, space: str | None = None) -> DataFrame:

@@ -5,9 +5,8 @@ from contextlib import chdir
 
 import pytest
 
-from rentalscope.runtime import CHECKPOINT_SETTING, start_session
+from rentalscope.runtime import CHECKPOINT_SETTING, session_settings, start_session
 from tests import odd_tables
-from tests.support import settings
 
 ATTEMPTS_PER_TASK = 2
 
@@ -34,7 +33,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield
 
 

@@ -3,10 +3,13 @@
 import inspect
 import math
 import os
-from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rentalscope import domain as d
 from rentalscope.runtime import local_frame
@@ -49,6 +52,13 @@ def documents(spark, *texts):
     return local_frame(spark, enumerate(texts, start=1), "rental_id bigint, doc string")
 
 
+def write_table(table, data_dir, rows):
+    """Write a source table from dicts, with keys from 1 and nulls for whatever is not given."""
+    keyed = [{table.key: key, **row} for key, row in enumerate(rows, start=1)]
+    schema = to_arrow_schema(StructType.fromDDL(table.schema))
+    pq.write_table(pa.Table.from_pylist(keyed, schema), table.location(data_dir))
+
+
 def records(frame, *order_by):
     """The rows of a frame as dicts, ordered by the given columns."""
     return sorted(frame.toArrow().to_pylist(), key=lambda row: [row[name] for name in order_by])
@@ -59,22 +69,6 @@ def column(frame, name, order_by=d.RENTAL_ID):
     return [row[name] for row in records(frame, order_by)]
 
 
-@contextmanager
-def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def physical_plan(frame):
     """The plan that a frame would run, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
