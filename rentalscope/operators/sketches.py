@@ -1,11 +1,12 @@
 """One-pass estimates with bounded error, for histories too large to wait for exact figures.
 
 Sketches are built where the rows are read and have a bounded size, so only sketches are shuffled.
+They are merged in two levels, so that no task receives a sketch from every other.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
@@ -16,29 +17,32 @@ from rentalscope.operators.distributions import VARIABLE
 # A theta sketch keeps the 2^15 lowest hashes, which gives a standard error of 0.55% and an estimate
 # that neither repeats nor the order of the rows can change.
 _DISTINCT_SKETCH_BITS = 15
-# A KLL sketch of this size has a rank error below 0.0014 in 99 cases of 100.
-_QUANTILE_SKETCH_SIZE = 2048
+# KLL sketches of these sizes have a rank error below 0.0014 and 0.0004 in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE, _THRESHOLD_SKETCH_SIZE = 2048, 8192
+# With this many branches, no merge takes more than a thousand sketches of half a million tasks.
+_BRANCHES = 512
 
 
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Each task adds a sketch to the final merge, so their number must not grow with the data."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def _by_branch(rows: DataFrame, *keys: str) -> GroupedData:
+    """``rows`` grouped by ``keys`` and by the branch to which their task sends its sketches."""
+    return rows.withColumn("branch", F.spark_partition_id() % _BRANCHES).groupBy("branch", *keys)
 
 
-def _accuracy(rank_error: float) -> int:
-    """Spark's accuracy setting for ``rank_error``, with a factor of two to spare for merging."""
-    return int(2 / rank_error)
-
-
-def label_thresholds(rentals: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def label_thresholds(rentals: DataFrame) -> DataFrame:
     """Estimates of the revenue threshold of each genre and of the overall median of days kept."""
 
     def estimate(variable: str, scope: Column, quantile: float) -> DataFrame:
-        threshold = F.percentile_approx(variable, quantile, _accuracy(rank_error)).cast("double")
-        scopes = _in_long_tasks(rentals).groupBy(
-            F.lit(variable).alias(VARIABLE), scope.alias("scope"), F.lit(quantile).alias("quantile")
+        values = rentals.select(scope.alias("scope"), F.col(variable).cast("double").alias("value"))
+        sketch = F.kll_sketch_agg_double("value", _THRESHOLD_SKETCH_SIZE).alias("sketch")
+        merged = F.kll_merge_agg_double("sketch", _THRESHOLD_SKETCH_SIZE).alias("sketch")
+        scopes = _by_branch(values, "scope").agg(sketch).groupBy("scope").agg(merged)
+        return scopes.select(
+            F.lit(variable).alias(VARIABLE),
+            "scope",
+            F.lit(quantile).alias("quantile"),
+            F.kll_sketch_get_n_double("sketch").alias("n"),
+            F.kll_sketch_get_quantile_double("sketch", F.lit(quantile)).alias("threshold"),
         )
-        return scopes.agg(F.count("*").alias("n"), threshold.alias("threshold"))
 
     revenue = estimate(d.REVENUE, F.col(d.GENRE), d.HIGH_REVENUE_QUANTILE)
     return revenue.unionByName(estimate(d.DAYS, F.lit("all"), 0.5))
@@ -49,12 +53,13 @@ def distinct_entities(rentals: DataFrame) -> DataFrame:
 
     def estimate(entity: str, name: Column) -> DataFrame:
         # The sketch skips empty strings, which are names here, so it is given their hashes.
-        sketch = F.theta_sketch_agg(F.xxhash64("name"), _DISTINCT_SKETCH_BITS)
-        names = _in_long_tasks(rentals).select(name.alias("name")).dropna()
-        return names.agg(
+        sketch = F.theta_sketch_agg(F.xxhash64("name"), _DISTINCT_SKETCH_BITS).alias("sketch")
+        names = rentals.select(name.alias("name")).dropna()
+        merged = F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS)
+        return (_by_branch(names).agg(sketch, F.count("*").alias("n"))).agg(
             F.lit(entity).alias("entity"),
-            F.count("*").alias("occurrences"),
-            F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("occurrences"),
+            F.theta_sketch_estimate(merged).alias("distinct_estimate"),
         )
 
     return (
@@ -89,9 +94,7 @@ def box_quartiles(dataset: DataFrame, variables: Iterable[str] = d.PREDICTORS) -
         for name, p in QUARTILES.items()
     ]
     return (
-        _in_long_tasks(dataset)
-        .withColumn("classes", F.explode(combinations))
-        .groupBy("classes")
+        _by_branch(dataset.withColumn("classes", F.explode(combinations)), "classes")
         .agg(F.array(*map(summary, variables)).alias("summaries"))
         .select("classes", F.inline("summaries"))
         .select("*", F.posexplode("classes").alias(LABEL, CLASS_ID))
