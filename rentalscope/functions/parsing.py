@@ -83,14 +83,16 @@ def sorted_names(names: Column) -> Column:
     return F.slice(ordered, first_name, F.array_size(ordered))
 
 
-def parse_cast(value: Column) -> Column:
-    """The sorted names in a variant list or map whose items are strings or actor objects."""
+def parse_cast(value: Column, given_names: bool = True) -> Column:
+    """The sorted names in a variant list or map whose items are strings or actor objects.
+
+    With ``given_names``, an object's ``nombre`` stands in for a missing ``nombre_actor``.
+    """
 
     def name(item: Column) -> Column:
+        fallback = F.coalesce(variants.member(item, "nombre"), item) if given_names else item
         has_stage_name = variants.member(item, "nombre_actor", "string") != ""
-        return F.when(has_stage_name, variants.member(item, "nombre_actor")).otherwise(
-            F.coalesce(variants.member(item, "nombre"), item)
-        )
+        return F.when(has_stage_name, variants.member(item, "nombre_actor")).otherwise(fallback)
 
     names = F.transform(F.transform(variants.items(value), name), variants.string_value)
     return F.sort_array(F.filter(names, lambda text: text != ""))

@@ -1,14 +1,18 @@
 """Film and customer profiles for serving, keyed by id, from rentals with subdocuments.
 
-A profile is finished from tallies. Tallies of separate sets of rentals can be merged, which lets a
-stream keep them current and still finish its profiles with the same code as a batch run.
+A film's profile is finished from tallies. Tallies of separate sets of rentals can be merged, which
+lets a stream keep them current and still finish its profiles with the same code as a batch run.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
+from rentalscope.functions import parsing
 from rentalscope.functions.numeric import finite_or
+from rentalscope.operators.cleaning import NAMES, NUMBER, TEXT, Field, unify_documents
 from rentalscope.operators.history import ACTOR, APPEARANCES, RENTALS, actor_frequency
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import checkpoint
@@ -23,54 +27,67 @@ CUSTOMER_PROFILE_SCHEMA = (
 # What a tally keeps of the row with the lowest rental id.
 FIRST = "first"
 
+# What profiles read of a raw document's film.
+_FILM_MEMBERS = {
+    **dict.fromkeys(["titulo", "clasificacion"], TEXT),
+    **dict.fromkeys(["duracion", "precio_renta", "costo_reposicion", "cantidad_actores"], NUMBER),
+    "actores": NAMES._replace(parse=partial(parsing.parse_cast, given_names=False)),
+}
+
+
+def from_documents(raw: DataFrame) -> DataFrame:
+    """Each readable raw document once, as a rental with subdocuments.
+
+    Only its objects pelicula, categoria and cliente are read. Ids become text, numbers keep their
+    fractions, and whatever is absent or unusable is null.
+    """
+    paths = {f"pelicula.{name}": kind for name, kind in {d.FILM_ID: TEXT, **_FILM_MEMBERS}.items()}
+    paths |= {f"cliente.{d.CUSTOMER_ID}": TEXT, "cliente.nombre_completo": TEXT}
+    paths |= {"categoria.nombre": TEXT}
+    fields = {path.split(".")[1]: Field(kind, (path,), default=None) for path, kind in paths.items()}
+    cast = F.transform("actores", lambda name: F.struct(name.alias("nombre_actor")))
+    return (unify_documents(raw, fields).withColumn("actores", cast)).select(
+        d.RENTAL_ID,
+        d.CUSTOMER_ID,
+        d.FILM_ID,
+        F.struct("nombre_completo").alias("cliente"),
+        F.struct(*_FILM_MEMBERS).alias("pelicula"),
+        F.struct("nombre").alias("categoria"),
+    )
+
 
-def _film_attributes() -> Column:
+def _film_attributes(nested: DataFrame) -> Column:
     """A rental's view of its film. Gaps get the values that a request would default to."""
-    defaults = d.REQUEST_DEFAULTS
+    defaults, types = d.REQUEST_DEFAULTS, dict(nested.select("pelicula.*").dtypes)
 
     def text(name: str, default: str) -> Column:
         return F.coalesce(f"pelicula.{name}", F.lit(default)).alias(name)
 
-    def amount(name: str, default: float, data_type: str = "double") -> Column:
+    def amount(name: str, default: float) -> Column:
+        data_type = "double" if types[name] == "double" else "bigint"
         return finite_or(F.col(f"pelicula.{name}"), default).cast(data_type).alias(name)
 
     return F.struct(
         text("titulo", ""),
-        amount("duracion", defaults[d.LENGTH], "bigint"),
+        amount("duracion", defaults[d.LENGTH]),
         text("clasificacion", defaults[d.REQUEST_RATING]),
         amount("precio_renta", defaults[d.PRICE]),
         amount("costo_reposicion", defaults[d.REPLACEMENT_COST]),
-        amount("cantidad_actores", defaults[d.CAST_SIZE], "bigint"),
+        amount("cantidad_actores", defaults[d.CAST_SIZE]),
         F.coalesce("categoria.nombre", F.lit(defaults[d.REQUEST_GENRE])).alias("categoria"),
         F.col("pelicula.actores.nombre_actor").alias("actores"),
     )
 
 
-def _merge(tallies: DataFrame, *keys: str) -> DataFrame:
-    return tallies.groupBy(*keys).agg(
+def merge_film_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per film from any number of them."""
+    return tallies.groupBy(d.FILM_ID).agg(
         F.sum(RENTALS).alias(RENTALS),
         F.min(d.RENTAL_ID).alias(d.RENTAL_ID),
         F.min_by(FIRST, d.RENTAL_ID).alias(FIRST),
     )
 
 
-def _single_tallies(nested: DataFrame, first: Column, key: str, *more_keys: Column) -> DataFrame:
-    """A tally of one for each rental that has the id ``key``."""
-    return nested.where(F.col(key).isNotNull()).select(
-        key, *more_keys, F.lit(1).alias(RENTALS), d.RENTAL_ID, first.alias(FIRST)
-    )
-
-
-def merge_film_tallies(tallies: DataFrame) -> DataFrame:
-    """One tally per film from any number of them."""
-    return _merge(tallies, d.FILM_ID)
-
-
-def merge_customer_tallies(tallies: DataFrame) -> DataFrame:
-    """One tally per customer and genre from any number of them."""
-    return _merge(tallies, d.CUSTOMER_ID, d.GENRE)
-
-
 def merge_actor_tallies(tallies: DataFrame) -> DataFrame:
     """One tally per actor from any number of them."""
     return tallies.groupBy(ACTOR).agg(F.sum(APPEARANCES).alias(APPEARANCES))
@@ -78,14 +95,8 @@ def merge_actor_tallies(tallies: DataFrame) -> DataFrame:
 
 def film_tallies(nested: DataFrame) -> DataFrame:
     """Per film id: its rentals, and its attributes and cast as first seen."""
-    return merge_film_tallies(_single_tallies(nested, _film_attributes(), d.FILM_ID))
-
-
-def customer_tallies(nested: DataFrame) -> DataFrame:
-    """Per customer id and genre: the rentals, and the customer's name as first seen."""
-    name = F.col("cliente.nombre_completo")
-    genre = F.coalesce("categoria.nombre", F.lit("")).alias(d.GENRE)
-    return merge_customer_tallies(_single_tallies(nested, name, d.CUSTOMER_ID, genre))
+    single = d.FILM_ID, F.lit(1).alias(RENTALS), d.RENTAL_ID, _film_attributes(nested).alias(FIRST)
+    return merge_film_tallies(nested.where(F.col(d.FILM_ID).isNotNull()).select(*single))
 
 
 def actor_tallies(nested: DataFrame) -> DataFrame:
@@ -93,17 +104,18 @@ def actor_tallies(nested: DataFrame) -> DataFrame:
     return actor_frequency(nested, "pelicula.actores.nombre_actor")
 
 
-def credits_with_appearances(films: DataFrame, actors: DataFrame) -> DataFrame:
-    """One row per film tally and name in its cast, with that actor's tally if there is one."""
+def film_credits(films: DataFrame) -> DataFrame:
+    """One row per film tally and name in its cast."""
     names = films.select(d.FILM_ID, F.explode(f"{FIRST}.actores").alias(ACTOR))
-    credits = names.where(F.col(ACTOR) != "")
-    return Lookup.as_asked_for(credits, actors, ACTOR).attach(credits, spread_by=d.FILM_ID)
+    return names.where(F.col(ACTOR) != "")
 
 
-def finish_film_profiles(films: DataFrame, actors: DataFrame) -> DataFrame:
+def finish_film_profiles(films: DataFrame, actors: DataFrame, space: str | None = None) -> DataFrame:
     """Profiles from film and actor tallies. ``films`` is read thrice, so pass a computed table."""
+    credits = film_credits(films)
     popularity = (
-        credits_with_appearances(films, actors)
+        Lookup.as_asked_for(credits, actors, ACTOR, space)
+        .attach(credits, spread_by=d.FILM_ID)
         .groupBy(d.FILM_ID)
         .agg(F.bround(F.sum(APPEARANCES) / F.count("*"), 2).alias("popularity"))
     )
@@ -119,22 +131,22 @@ def finish_film_profiles(films: DataFrame, actors: DataFrame) -> DataFrame:
     )
 
 
-def finish_customer_profiles(tallies: DataFrame) -> DataFrame:
-    """Profiles from customer tallies. A customer first seen without a name is named by id."""
-    name = F.min_by(FIRST, d.RENTAL_ID)
-    by_id = F.concat(F.lit("Cliente "), F.col(d.CUSTOMER_ID).cast("string"))
-    return tallies.groupBy(d.CUSTOMER_ID).agg(
-        F.when(name != "", name).otherwise(by_id).alias("nombre_completo"),
-        F.sum(RENTALS).alias("alquileres"),
-        F.count("*").alias("variedad_generos"),
-    )
-
-
 def film_profiles(nested: DataFrame) -> DataFrame:
     """One profile per film id: first-seen attributes, rentals and cast popularity."""
     return finish_film_profiles(checkpoint(film_tallies(nested)), actor_tallies(nested))
 
 
 def customer_profiles(nested: DataFrame) -> DataFrame:
-    """One profile per customer id: first-seen name, rentals and genre variety."""
-    return finish_customer_profiles(customer_tallies(nested))
+    """One profile per customer id: first-seen name, rentals and genre variety.
+
+    A customer first seen without a name is named by id. This is a single aggregation, so it works
+    on a stream too. Its only list is that of a customer's distinct genres.
+    """
+    name = F.min_by("cliente.nombre_completo", d.RENTAL_ID)
+    by_id = F.concat(F.lit("Cliente "), F.col(d.CUSTOMER_ID).cast("string"))
+    genres = F.collect_set(F.coalesce("categoria.nombre", F.lit("")))
+    return (nested.where(F.col(d.CUSTOMER_ID).isNotNull()).groupBy(d.CUSTOMER_ID)).agg(
+        F.when(name != "", name).otherwise(by_id).alias("nombre_completo"),
+        F.count("*").alias("alquileres"),
+        F.size(genres).cast("bigint").alias("variedad_generos"),
+    )

@@ -50,6 +50,7 @@ def validate(posted: DataFrame) -> DataFrame:
     numbers = F.zip_with(F.array(*map(value_at, d.PREDICTORS)), defaults, number)
     fields = {name: F.col("numbers")[index] for index, name in enumerate(d.PREDICTORS)}
     error = F.coalesce(
+        F.when(F.col(d.REQUEST_ID).isNull(), "The log entry is damaged or has no request_id."),
         F.when(~F.col(IS_OBJECT), "The body is not a JSON object."),
         *[F.when(fields[name].isNull(), f"{name} is not a finite number.") for name in fields],
         F.when(
@@ -79,6 +80,8 @@ def from_rentals(rentals: DataFrame) -> DataFrame:
 
 def fill_forms(forms: DataFrame, films: DataFrame, customers: DataFrame) -> DataFrame:
     """Complete forms from the profiles of their film and customer, or else from the defaults."""
+    id_types = {d.FILM_ID: dict(films.dtypes), d.CUSTOMER_ID: dict(customers.dtypes)}
+    forms = forms.withColumns({key: F.col(key).cast(types[key]) for key, types in id_types.items()})
     film_lookup, customer_lookup = concurrently(
         forms.sparkSession,
         partial(Lookup.as_asked_for, forms, films.drop("titulo"), d.FILM_ID),

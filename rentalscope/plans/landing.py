@@ -31,7 +31,7 @@ def read_clean(spark: SparkSession, export: str, location: str) -> DataFrame:
 def read_history(spark: SparkSession, export: str, location: str) -> DataFrame:
     """As ``read_clean``, for callers that make several passes: JSON is parsed only once."""
     rentals = read_clean(spark, export, location)
-    return materialize(rentals) if EXPORTS[export].holds_json else rentals
+    return materialize(rentals) if EXPORTS[export].payload else rentals
 
 
 def land(spark: SparkSession, locations: Mapping[str, str], output: str) -> DataFrame:

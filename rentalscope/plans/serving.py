@@ -1,28 +1,37 @@
 """Serving in batch: the published film and customer listings, and responses to logged requests."""
 
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
 from rentalscope.errors import InputError, NoRentalsError, reading_input
 from rentalscope.learning import scoring
 from rentalscope.operators import profiles, requests
+from rentalscope.operators.copies import without_copies
 from rentalscope.operators.ordering import with_position
-from rentalscope.runtime import concurrently, local_frame, spread
+from rentalscope.runtime import concurrently, local_frame, materialize, spread
 from rentalscope.sources import files, tables
+from rentalscope.sources.documents import read_documents
 from rentalscope.sources.models import load_serving_model
 
 log = logging.getLogger(__name__)
 
 RESPONSES = "responses"
 
-_ENTRY_SCHEMA = """listing string, entity_id bigint, position bigint, display_name string,
-    rentals bigint, record string"""
+# What an entry of either listing has.
+ENTRY = ("listing", "entity_id", "position", "display_name", "rentals")
+
+# The columns whose type differs in profiles of raw documents.
+_DOCUMENT_TYPES = {
+    **dict.fromkeys([d.FILM_ID, d.CUSTOMER_ID], "string"),
+    **dict.fromkeys(["duracion", "cantidad_actores"], "double"),
+}
 
 
 class Listing(NamedTuple):
@@ -58,48 +67,79 @@ class Listings:
         Requests can be scored without the listings, so an empty or unreadable source is no error:
         it is reported, earlier listings stay, and the result is False.
         """
+        return self._publish(lambda: tables.NESTED_RENTALS.read(self.spark, source))
+
+    def read(self, listing: Listing) -> DataFrame:
+        """The profiles of one listing, each with its ``position``; none if it is unavailable."""
+        location = f"{self.folder}/{listing.name}"
+        if not files.exists(self.spark, location):
+            return local_frame(self.spark, [], self._schema(listing))
+        return self.spark.read.json(location, self._schema(listing), mode="FAILFAST")
+
+    def entries(self) -> DataFrame:
+        """Both listings in one table, each profile as a JSON record and in columns of its own."""
+
+        def entries_of(listing: Listing) -> DataFrame:
+            listed = self.read(listing)
+            common = listing.entity_id, "position", listing.display_name, listing.rentals
+            return listed.select(
+                F.lit(listing.name).alias("listing"),
+                *[F.col(own).alias(name) for own, name in zip(common, ENTRY[1:], strict=True)],
+                F.to_json(F.struct(*listed.drop("position").columns)).alias("record"),
+                *listed.drop(*common).columns,
+            )
+
+        return entries_of(FILMS).unionByName(entries_of(CUSTOMERS), allowMissingColumns=True)
+
+    def fill_forms(self, forms: DataFrame) -> DataFrame:
+        """Complete forms from the published profiles, or from the defaults where there is none."""
+        films, customers = (self.read(listing).drop("position") for listing in (FILMS, CUSTOMERS))
+        return requests.fill_forms(forms, films, customers)
+
+    def _schema(self, listing: Listing) -> str:
+        return f"position bigint, {listing.schema}"
+
+    def _publish(self, read_rentals: Callable[[], DataFrame]) -> bool:
         try:
             with reading_input():
-                films, customers = self._numbered_profiles(source)
+                nested = read_rentals()
+                if nested.isEmpty():
+                    raise NoRentalsError("The source has no readable rental.")
+                films, customers = concurrently(
+                    self.spark,
+                    lambda: FILMS.numbered(profiles.film_profiles(nested)),
+                    lambda: CUSTOMERS.numbered(profiles.customer_profiles(nested)),
+                )
         except InputError as failure:
             log.warning("The film and customer lookups are unavailable: %s", failure)
             return False
-        concurrently(
-            self.spark,
-            partial(self._write, FILMS, films),
-            partial(self._write, CUSTOMERS, customers),
-        )
+        writes = partial(self._write, FILMS, films), partial(self._write, CUSTOMERS, customers)
+        log.info("Published %d films and %d customers", *concurrently(self.spark, *writes))
         return True
 
-    def read(self, listing: Listing) -> DataFrame:
-        """The profiles of one listing, each with its ``position``."""
-        location = f"{self.folder}/{listing.name}"
-        files.require(self.spark, location, "published listing", "Publish the profiles first.")
-        return self.spark.read.json(location, f"position bigint, {listing.schema}", mode="FAILFAST")
+    def _write(self, listing: Listing, numbered: DataFrame) -> int:
+        written = Observation()
+        ordered = numbered.orderBy("position").observe(written, F.count("*").alias("entries"))
+        ordered.write.json(f"{self.folder}/{listing.name}", mode="overwrite")
+        return written.get["entries"]
 
-    def entries(self) -> DataFrame:
-        """The entries of whatever is published, in one table, each profile as a JSON record."""
-        entries = local_frame(self.spark, [], _ENTRY_SCHEMA)
-        for listing in (FILMS, CUSTOMERS):
-            if files.exists(self.spark, f"{self.folder}/{listing.name}"):
-                listed = self.read(listing)
-                record = F.to_json(F.struct(*listed.drop("position").columns))
-                shown = listing.entity_id, "position", listing.display_name, listing.rentals
-                entries = entries.union(listed.select(F.lit(listing.name), *shown, record))
-        return entries
-
-    def _numbered_profiles(self, source: str) -> list[DataFrame]:
-        nested = tables.NESTED_RENTALS.read(self.spark, source)
-        if nested.isEmpty():
-            raise NoRentalsError(f"There is no rental in {source}.")
-        return concurrently(
-            self.spark,
-            lambda: FILMS.numbered(profiles.film_profiles(nested)),
-            lambda: CUSTOMERS.numbered(profiles.customer_profiles(nested)),
-        )
-
-    def _write(self, listing: Listing, numbered: DataFrame) -> None:
-        numbered.orderBy("position").write.json(f"{self.folder}/{listing.name}", mode="overwrite")
+
+class DocumentListings(Listings):
+    """Listings of the raw documents that training reads. Ids are text and numbers have fractions."""
+
+    def publish(
+        self,
+        source: str | None = None,
+        source_format: str = "parquet",
+        source_options: Mapping[str, str] | None = None,
+    ) -> bool:
+        """As for nested rentals, from any source that ``read_documents`` takes."""
+        read = partial(read_documents, self.spark, source, source_format, source_options)
+        return self._publish(lambda: materialize(profiles.from_documents(read())))
+
+    def _schema(self, listing: Listing) -> str:
+        columns = map(str.split, super()._schema(listing).split(","))
+        return ", ".join(f"{name} {_DOCUMENT_TYPES.get(name, usual)}" for name, usual in columns)
 
 
 def score_requests(
@@ -112,7 +152,7 @@ def score_requests(
     """
     serving = load_serving_model(spark, model)
     posted = tables.SCORE_REQUESTS.read(spark, source, source_format)
-    validated = spread(requests.validate(posted).distinct(), [d.REQUEST_ID])
+    validated = spread(without_copies(requests.validate(posted), d.REQUEST_ID), [d.REQUEST_ID])
     responses = scoring.respond(validated, serving)
     responses.write.json(f"{output}/{RESPONSES}", mode="overwrite")
     return read_responses(spark, output)

@@ -1,32 +1,50 @@
 """The source tables, with their declared schemas, for batch and streaming reads."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rentalscope.domain import RENTAL_ID, REQUEST_ID
 from rentalscope.runtime import spread
 from rentalscope.sources import files
 
+JSON_LINES = "json"
+
+_DAMAGED = "_damaged_line"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A source table with a declared schema. One that ``holds_json`` is costly to read per row."""
+    """A source table with a declared schema.
+
+    ``payload`` names the column that holds JSON text, if one does. Such a table is costly to read
+    per row, and a damaged line of its JSON Lines export becomes a row without a key whose payload
+    is that line, so that jobs can set it aside.
+    """
 
     name: str
     key: str
     schema: str
-    holds_json: bool = False
+    payload: str | None = None
 
     def location(self, data_dir: str) -> str:
         """Where the table lies in a folder that holds all source tables."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        location: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """The table at ``location``, as Parquet, JSON Lines or any other Spark file format."""
         files.require(spark, location, f"{self.name} source")
-        frame = spark.read.schema(self.schema).format(file_format).load(location)
-        return spread(frame, keys=()) if self.holds_json else frame
+        frame = self._load(spark.read.options(**options or {}), location, file_format)
+        return spread(frame, keys=()) if self.payload else frame
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table from a folder that holds all source tables."""
@@ -40,10 +58,21 @@ class Table:
         files_per_batch: int | None = None,
     ) -> DataFrame:
         """The rows of the files that arrive in ``inbox`` or its subfolders."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.format(file_format).load(inbox)
+        return self._load(reader, inbox, file_format)
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, location: str, file_format: str
+    ) -> DataFrame:
+        if file_format != JSON_LINES or not self.payload:
+            return reader.load(location, file_format, self.schema)
+        schema = f"{self.key} bigint, {self.payload} string, {_DAMAGED} string"
+        return reader.load(location, JSON_LINES, schema, columnNameOfCorruptRecord=_DAMAGED).select(
+            F.when(F.col(_DAMAGED).isNull(), F.col(self.key)).alias(self.key),
+            F.coalesce(_DAMAGED, self.payload).alias(self.payload),
+        )
 
 
 RENTALS = Table(
@@ -67,13 +96,13 @@ NESTED_RENTALS = Table(
     ingreso double, duracion_alquiler int""",
 )
 RENTAL_DOCS = Table(
-    "rental_docs", RENTAL_ID, "rental_id bigint, stored_at timestamp, doc string", holds_json=True
+    "rental_docs", RENTAL_ID, "rental_id bigint, stored_at timestamp, doc string", payload="doc"
 )
 SCORE_REQUESTS = Table(
     "score_requests",
     REQUEST_ID,
     "request_id bigint, received_at timestamp, body string",
-    holds_json=True,
+    payload="body",
 )
 FORM_REQUESTS = Table(
     "form_requests",

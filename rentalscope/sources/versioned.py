@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,15 @@ MergeRule = Callable[[DataFrame], DataFrame]
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _COMPLETE = re.compile(rf"(.*/{VERSION}=(\d+)/kind=(\w+))/_SUCCESS")
 
+_BUCKET, _BUCKETS = "key_bucket", 16_384
+# Row groups are what a reader can skip, so they are kept small.
+_ROWS_PER_GROUP = 4096
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The merge rule of a set."""
+    return rows.drop(VERSION).distinct()
+
 
 def latest_by(*keys: str) -> MergeRule:
     """The merge rule of an upsert: for each key, the row of the highest version."""
@@ -37,13 +46,18 @@ def latest_by(*keys: str) -> MergeRule:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with a single writer. ``merge`` combines rows of several versions by their key."""
+    """A table with a single writer. ``merge`` combines rows of several versions by their key.
+
+    With a ``lookup_key``, rows are stored in the order of that column's hash bucket, and reading
+    some keys skips the row groups of all other buckets.
+    """
 
     spark: SparkSession
     folder: str
     merge: MergeRule
     schema: StructType | str | None = None
     changes_per_snapshot: int = 20
+    lookup_key: str | None = None
 
     def latest_version(self) -> int | None:
         """The highest complete version, or None for a table that was never written."""
@@ -64,13 +78,14 @@ class VersionedTable:
         current = self._current()
         rows = self._scan(current)
         if only is not None:
+            if self.lookup_key:
+                # The buckets are a fixed number, so they can be listed in a filter for the scan.
+                wanted = [row[0] for row in only.select(self._bucket()).distinct().collect()]
+                rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, wanted)) or 'NULL'})")
             rows = rows.join(only, only.columns, "left_semi")
+        rows = rows.drop(_BUCKET)
         return self.merge(rows) if len(current) > 1 else rows.drop(VERSION)
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows that ``read`` would merge. Takes no shuffle, but a key may come repeatedly."""
-        return self._scan(self._current())
-
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to clear."""
         current = self._current()
@@ -79,14 +94,26 @@ class VersionedTable:
     def _scan(self, locations: Sequence[str]) -> DataFrame:
         if not locations:
             raise MissingInputError(f"Nothing has been written to {self.folder} yet.")
+        schema = self.schema.toDDL() if isinstance(self.schema, StructType) else self.schema
+        if schema and self.lookup_key:
+            schema += f", {_BUCKET} int"
         reader = self.spark.read.option("basePath", self.folder)
-        return reader.load(list(locations), "parquet", self.schema).drop("kind")
+        return reader.load(list(locations), "parquet", schema).drop("kind")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.lookup_key), F.lit(_BUCKETS)).cast("int").alias(_BUCKET)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         location = f"{self.folder}/{VERSION}={version}/kind={kind}"
-        if not files.exists(self.spark, f"{location}/_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(location, mode="overwrite")
+        if files.exists(self.spark, f"{location}/_SUCCESS"):
+            return
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.lookup_key:
+            # Unlike a repartition, a rebalance splits the partition of a hot key.
+            bucketed = rows.select("*", self._bucket()).hint("rebalance", _BUCKET)
+            rows = bucketed.sortWithinPartitions(_BUCKET)
+            options["parquet.block.row.count.limit"] = _ROWS_PER_GROUP
+        rows.write.options(**options).parquet(location, mode="overwrite")
 
     def _complete(self) -> list[tuple[int, str, str]]:
         """Version, kind and location of the finished writes, a snapshot after its own changes."""

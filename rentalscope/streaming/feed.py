@@ -2,7 +2,6 @@
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rentalscope.runtime import session_settings
 from rentalscope.sources.tables import Table
 
 # Seen ids outgrow any heap, so state goes to RocksDB unless the session has chosen otherwise.
@@ -47,14 +47,16 @@ class Feed:
         return table.stream(spark, self.inbox, self.file_format, self.files_per_batch)
 
     def once_each(self, rows: DataFrame, key: str) -> DataFrame:
-        """The first arrival of each ``key``."""
-        rows = _without_nearby_copies(rows, key)
+        """The first arrival of each ``key``, and every row that has none."""
+        stand_in = F.when(F.col(key).isNull(), F.expr("uuid()"))
+        rows = _without_nearby_copies(rows, key).withColumn("stand_in", stand_in)
+        keys = [key, "stand_in"]
         if self.remember_for is None:
-            return rows.dropDuplicates([key])
+            return rows.dropDuplicates(keys).drop("stand_in")
         # The watermark follows the time of arrival, so that no row is ever dropped for being late.
         stamped = rows.withColumn("arrived_at", F.current_timestamp())
         watermarked = stamped.withWatermark("arrived_at", self.remember_for)
-        return watermarked.dropDuplicatesWithinWatermark([key]).drop("arrived_at")
+        return watermarked.dropDuplicatesWithinWatermark(keys).drop("stand_in", "arrived_at")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start a query whose progress is kept inside ``output``, beside the tables it writes."""
@@ -63,7 +65,8 @@ class Feed:
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _while_starting(spark, settings):
+        # A query copies the settings when it starts, so they can be put back afterwards.
+        with _settings_lock, session_settings(spark, settings):
             return writer.start()
 
 
@@ -93,23 +96,8 @@ def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            yield batch.take(pc.index_in(pc.unique(batch[key]).drop_null(), batch[key]))
+            if batch[key].null_count:
+                yield batch.filter(batch[key].is_null())
 
     return rows.mapInArrow(first_of_each, rows.schema)
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back afterwards."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

@@ -1,7 +1,7 @@
 """Film and customer profiles, kept current as rentals arrive.
 
-Each batch adds its tallies to stored ones and then finishes anew just the profiles that it affects.
-Tallies merge in any order, so a late rental with a lower id still decides what was seen first.
+A batch costs what it changes, not what is stored. Counts and first-seen values merge in any order,
+so a late rental with a lower id still decides what was seen first.
 """
 
 from dataclasses import dataclass
@@ -14,23 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from rentalscope import domain as d
 from rentalscope.functions import labels
 from rentalscope.operators import profiles
-from rentalscope.operators.history import APPEARANCES
-from rentalscope.runtime import checkpoint, concurrently
+from rentalscope.operators.history import ACTOR
+from rentalscope.runtime import concurrently, materialize, scratch_space
 from rentalscope.sources.tables import NESTED_RENTALS
-from rentalscope.sources.versioned import MergeRule, VersionedTable, latest_by
+from rentalscope.sources.versioned import MergeRule, VersionedTable, distinct_rows, latest_by
 from rentalscope.streaming.feed import Feed, each_batch
 
 
-def _add(tallies: DataFrame, merge: MergeRule, folder: str, batch_no: int) -> VersionedTable:
-    """Add a batch's ``tallies`` to the table in ``folder``, and return that table."""
-    table = VersionedTable(tallies.sparkSession, folder, merge, tallies.schema)
-    table.commit(batch_no, tallies)
-    return table
-
-
 @dataclass(frozen=True)
 class CustomerProfileStream:
-    """Keeps every customer's profile and loyalty tier in ``output``."""
+    """Keeps every customer's profile and loyalty tier in ``output``.
+
+    The running profiles are keyed stream state, so a batch touches only its own customers.
+    """
 
     spark: SparkSession
     output: str
@@ -46,17 +42,15 @@ class CustomerProfileStream:
         """Start or resume."""
         needed = d.RENTAL_ID, d.CUSTOMER_ID, "cliente", "categoria"
         rentals = feed.once_each(feed.read(self.spark, NESTED_RENTALS).select(*needed), d.RENTAL_ID)
-        return feed.start(self.spark, each_batch(rentals, self.absorb), self.output)
+        return feed.start(
+            self.spark, each_batch(profiles.customer_profiles(rentals), self._upsert), self.output
+        )
 
     def read(self) -> DataFrame:
         """The profiles so far."""
         return self.table.read()
 
-    def absorb(self, rentals: DataFrame, batch_no: int) -> None:
-        """Take in one batch of unseen rentals. Repeating a batch changes nothing."""
-        arrived = profiles.customer_tallies(rentals)
-        tallies = _add(arrived, profiles.merge_customer_tallies, f"{self.output}/tallies", batch_no)
-        changed = profiles.finish_customer_profiles(tallies.read(arrived.select(d.CUSTOMER_ID)))
+    def _upsert(self, changed: DataFrame, batch_no: int) -> None:
         tier = labels.loyalty(F.col("alquileres"))
         self.table.commit(batch_no, changed.withColumn(d.LOYALTY, tier))
 
@@ -66,6 +60,8 @@ class FilmProfileStream:
     """Keeps every film's profile in ``output``.
 
     A rental also changes the cast popularity of all other films that share one of its actors.
+    An index from actor to film finds those, and the tallies are stored by key, so that a batch
+    reads only the parts that hold its films and their casts.
     """
 
     spark: SparkSession
@@ -90,17 +86,25 @@ class FilmProfileStream:
 
     def absorb(self, rentals: DataFrame, batch_no: int) -> None:
         """Take in one batch of unseen rentals. Repeating a batch changes nothing."""
+        spark = rentals.sparkSession
+
+        def add(name: str, rows: DataFrame, merge: MergeRule, key: str) -> VersionedTable:
+            table = VersionedTable(spark, f"{self.output}/{name}", merge, rows.schema, lookup_key=key)
+            table.commit(batch_no, rows)
+            return table
+
         rented, seen = profiles.film_tallies(rentals), profiles.actor_tallies(rentals)
-        films, actors = concurrently(
-            rentals.sparkSession,
-            partial(_add, rented, profiles.merge_film_tallies, f"{self.output}/films", batch_no),
-            partial(_add, seen, profiles.merge_actor_tallies, f"{self.output}/actors", batch_no),
-        )
-        sharing_an_actor = (
-            profiles.credits_with_appearances(films.read_unmerged(), seen)
-            .where(F.col(APPEARANCES).isNotNull())
-            .select(d.FILM_ID)
+        # The index may name a film whose first-seen cast is another; it is just finished once more.
+        credited = profiles.film_credits(rented).distinct()
+        films, actors, credits = concurrently(
+            spark,
+            partial(add, "films", rented, profiles.merge_film_tallies, d.FILM_ID),
+            partial(add, "actors", seen, profiles.merge_actor_tallies, ACTOR),
+            partial(add, "credits", credited, distinct_rows, ACTOR),
         )
-        affected = films.read(rented.select(d.FILM_ID).union(sharing_an_actor).distinct())
-        changed = profiles.finish_film_profiles(checkpoint(affected), actors.read())
-        self.table.commit(batch_no, changed)
+        sharing_an_actor = credits.read(seen.select(ACTOR)).select(d.FILM_ID)
+        with scratch_space(spark) as space:
+            ids = materialize(rented.select(d.FILM_ID).union(sharing_an_actor).distinct(), space)
+            affected = materialize(films.read(ids), space)
+            casts = actors.read(profiles.film_credits(affected).select(ACTOR).distinct())
+            self.table.commit(batch_no, profiles.finish_film_profiles(affected, casts, space))

@@ -1,14 +1,18 @@
 """Streams end up with the batch results, whatever the order, the copies and the restarts."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from rentalscope import domain as d
 from rentalscope.errors import MissingInputError
 from rentalscope.operators import reports
+from rentalscope.plans import extraction
 from rentalscope.plans.serving import score_requests
 from rentalscope.queries import cleaning_sql, inputs, serving_sql
-from rentalscope.sources import tables
+from rentalscope.runtime import checkpoint_folder, materialize, session_settings
+from rentalscope.sources import files, tables
 from rentalscope.streaming.documents import CleanDocumentStream
 from rentalscope.streaming.feed import Feed
 from rentalscope.streaming.profiles import CustomerProfileStream, FilmProfileStream
@@ -89,6 +93,63 @@ def test_a_retry_storm_is_thinned_out_before_the_shuffle(spark, output, tmp_path
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 300
 
 
+def test_stream_and_batch_set_aside_the_same_damaged_lines(spark, small_dir, output, tmp_path):
+    # The lines after the first two are damaged on purpose.
+    damaged = ['{"rental_id": 2, "doc": {"ingr', "junk", "junk", '{"request_id": "x", "rental_id": ""}']
+    intact = '{"rental_id": 1, "doc": {}, "request_id": 1, "body": {}}'
+    inbox = str(tmp_path / "inbox")
+    Path(inbox).mkdir()
+    Path(inbox, "export.json").write_text("\n".join([intact, intact, *damaged]))
+
+    documents = CleanDocumentStream(spark, output)
+    documents.start(Feed(inbox, "json")).awaitTermination()
+    extracted = extraction.extract(spark, inbox, str(tmp_path / "batch"), "json")
+    assert column(documents.unreadable(), "doc", "doc") == sorted(damaged)
+    assert_same_rows(documents.unreadable(), extracted.read(extraction.UNREADABLE))
+
+    model = tables.SAVED_MODELS.location(small_dir)
+    scoring = ScoringStream(spark, str(tmp_path / "answers"), model)
+    scoring.start(Feed(inbox, "json")).awaitTermination()
+    assert column(scoring.read(), "accepted", "accepted") == [False] * 4 + [True]
+    assert_same_rows(scoring.read(), score_requests(spark, inbox, model, output, "json"))
+
+
+def test_a_small_batch_reads_little_of_a_large_film_store(spark, output):
+    def rentals(first, last):
+        film = """named_struct('titulo', md5(string(id % 200000)), 'duracion', 90,
+            'clasificacion', 'G', 'precio_renta', 1d, 'costo_reposicion', 9d, 'cantidad_actores', 1,
+            'actores', array(named_struct('nombre_actor', md5(string(id % 100000)))))"""
+        columns = "id % 200000 AS id_pelicula", "named_struct('nombre', 'Drama') AS categoria"
+        return spark.range(first, last).selectExpr("id AS rental_id", f"{film} pelicula", *columns)
+
+    def bytes_read():
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    job = FilmProfileStream(spark, output)
+    job.absorb(materialize(rentals(0, 200_000)), 0)
+    stored = sum(path.stat().st_size for path in Path(output).glob("[acf]*/*/*/*.parquet"))
+    leftovers = f"{checkpoint_folder(spark)}/*"
+    folders, before = set(files.matching(spark, leftovers)), bytes_read()
+    # Vectored reads would bypass the file system's statistics.
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        job.absorb(rentals(200_007, 200_008), 1)
+    assert stored / 200 < bytes_read() - before < stored / 5
+    assert set(files.matching(spark, leftovers)) <= folders
+    changed = job.read().where("popularidad_actores != 2")
+    assert column(changed, "veces_alquilada", d.FILM_ID) == [2, 1]
+
+
+def test_a_batch_updates_only_its_own_customers(spark, small_dir, output, tmp_path):
+    rentals, inbox = tables.NESTED_RENTALS.load(spark, small_dir), str(tmp_path / "inbox")
+    job = CustomerProfileStream(spark, output)
+    one_more = rentals.dropna(subset=d.CUSTOMER_ID).limit(1)
+    for rows in (rentals, one_more.withColumn(d.RENTAL_ID, -1 - one_more[d.RENTAL_ID])):
+        rows.write.parquet(inbox, mode="append")
+        query = job.start(Feed(inbox))
+        query.awaitTermination()
+    assert [state["numRowsUpdated"] for state in query.lastProgress["stateOperators"]] == [1, 1]
+
+
 def test_scoring_does_not_start_without_a_model(spark, output, tmp_path):
     with pytest.raises(MissingInputError):
         ScoringStream(spark, output, str(tmp_path / "no model")).start(Feed(str(tmp_path)))
