@@ -5,6 +5,7 @@ only those fields keep their values. A field at its default changes no worth and
 the first layer is linear, its sums for a set are the sum of one contribution per field.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,22 +20,17 @@ from rentalscope.operators.encoding import FEATURES, RATING_PREFIX, request_feat
 from rentalscope.runtime import local_frame
 
 FIELDS = tuple(d.REQUEST_DEFAULTS)
-ALL_SETS = 2 ** len(FIELDS)
 
 _COLUMNS = {d.REQUEST_ID: "bigint", "field": "string", **dict.fromkeys(d.LABELS, "double")}
 
-# Up to this size of a first-layer sum, single precision keeps a probability to about 1e-6.
-_SINGLE_PRECISION_LIMIT = 100.0
+# Requests are stacked until they have this many sets of fields together, which bounds the memory.
+_SETS_PER_BLOCK = 2**16
 
-Game = tuple[np.ndarray, np.ndarray]
 
+def explain(requests: DataFrame, model: Model) -> DataFrame:
+    """One row per valid request and field, with the field's exact Shapley value for every task.
 
-def explain(requests: DataFrame, model: Model, sets_per_request: int = 256) -> DataFrame:
-    """One row per valid request and field, with the field's Shapley value for every task.
-
-    Values are exact for a request with no more sets than ``sets_per_request``, and so for every
-    request with ``ALL_SETS``. The others are estimates, at the default typically within 0.0001.
-    Either way, a request's values add up to its worth less the default request's.
+    Every set of a request's changed fields is scored, in double precision: 4,096 at the most.
     """
     features = request_features(model.inputs).alias(FEATURES)
     default_request = local_frame(
@@ -45,7 +41,6 @@ def explain(requests: DataFrame, model: Model, sets_per_request: int = 256) -> D
         _explain_batches,
         model.topology,
         model.weights,
-        [_game(players, sets_per_request) for players in range(len(FIELDS) + 1)],
         np.array(default_request.select(features).first()[0]),
         np.array([[owner == field for owner in owners] for field in FIELDS]),
     )
@@ -59,74 +54,54 @@ def _field_of(feature: str) -> str:
     return d.REQUEST_RATING if feature.startswith(RATING_PREFIX) else d.REQUEST_GENRE
 
 
-def _game(players: int, budget: int) -> Game:
-    """The sets to evaluate, the empty one first and the full one last, and their worths' weights.
+def _game(players: int) -> tuple[np.ndarray, np.ndarray]:
+    """The members of every set, and by set and player the weight of the set's worth.
 
-    The weights solve the Kernel SHAP regression (Lundberg and Lee 2017) once for all requests. Each
-    set comes with its complement (Covert and Lee 2021), and the sizes that matter most come first.
     Every set has an extra member in front, which stands for the default request.
     """
     members = (np.arange(2**players)[:, None] >> np.arange(players)) & 1
-    sizes, full = members.sum(axis=1), 2**players - 1
-    random = np.random.default_rng(d.SEED)
-    halves = np.arange(1, players // 2 + 1)
-    masses = np.where(2 * halves < players, 1, 0.5) / (halves * (players - halves))
-    chosen, importance = [], []
-    for size, mass in zip(halves, masses, strict=True):
-        (pairs,) = ((sizes == size) & ((2 * size < players) | (members[:, 0] == 1))).nonzero()
-        affordable = (budget - 2 - len(chosen)) / 2 * mass / masses[size - 1 :].sum()
-        drawn = random.permutation(pairs)[: len(pairs) if full < budget else round(affordable)]
-        chosen += [*drawn, *(full - drawn)]
-        importance += [mass / len(drawn) for _ in range(2 * len(drawn))]
-
-    equal_share = 1 / max(players, 1)
-    filled = sizes[chosen] * equal_share
-    design = members[chosen] - filled[:, None]
-    weighted = design * np.array(importance)[:, None]
-    inner = weighted @ np.linalg.pinv(design.T @ weighted, rcond=1e-10)
-    weights = np.vstack([-equal_share - (1 - filled) @ inner, inner, equal_share - filled @ inner])
-    return np.insert(np.float32(members[[0, *chosen, full]]), 0, 1, axis=1), weights
+    others = members.sum(axis=1, keepdims=True) - members
+    shares = np.array([1 / (players * math.comb(players - 1, size)) for size in range(players)])
+    return np.insert(np.float64(members), 0, 1, axis=1), (2 * members - 1) * shares[others]
 
 
 def _explain_batches(
     topology: Topology,
     weights: np.ndarray,
-    games: list[Game],
     default: np.ndarray,
     slots_of_field: np.ndarray,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    precise, quick = Predictor(topology, weights), Predictor(topology, weights, np.float32)
-    tasks = np.arange(len(topology.classes))
-    by_default = precise.probabilities(default[None])[..., 0]
+    predictor = Predictor(topology, weights)
+    games = [_game(players) for players in range(len(FIELDS) + 1)]
 
     for ids, vectors in (batch.columns for batch in batches):
         features = as_matrix(vectors, len(default))
-        probabilities = precise.probabilities(features)
-        predicted = topology.predicted(probabilities)
-        values = np.zeros((len(tasks), len(features), len(FIELDS)))
-        for row, vector in enumerate(features):
-            changes = np.where(slots_of_field, vector - default, 0)
-            (players,) = changes.any(axis=1).nonzero()
-            sets, shares = games[len(players)]
-            contributions = np.vstack([default, changes[players]]) @ precise.kernels[0]
-            is_moderate = np.abs(contributions).max() < _SINGLE_PRECISION_LIMIT
-            cells = predicted[:, row], tasks
-            worth = _worth(quick if is_moderate else precise, sets, contributions, cells)
-            # With both ends in double precision, the values add up to their exact difference.
-            worth[:, 0], worth[:, -1] = by_default[cells], probabilities[..., row][cells]
-            values[:, row, players] = worth @ shares
+        predicted = topology.predicted(predictor.probabilities(features))
+        is_changed = (features != default) @ slots_of_field.T
+        values = np.zeros((*predicted.shape, len(FIELDS)))
+        for size, (sets, shares) in enumerate(games):
+            alike = np.flatnonzero(is_changed.sum(axis=1) == size)
+            per_block = min(_SETS_PER_BLOCK // len(sets), ROWS_PER_STEP)
+            for rows in (alike[at : at + per_block] for at in range(0, len(alike), per_block)):
+                players = is_changed[rows].nonzero()[1].reshape(len(rows), size)
+                changes = slots_of_field[players] * (features[rows] - default)[:, None]
+                contributions = np.insert(changes, 0, default, axis=1) @ predictor.kernels[0]
+                worth = _worth(predictor, sets, contributions, predicted[:, rows])
+                values[:, rows[:, None], players] = worth @ shares
         keys = np.repeat(ids.to_numpy(), len(FIELDS)), pa.array(FIELDS * len(ids), pa.string())
-        yield pa.record_batch([*keys, *values.reshape(len(tasks), -1)], names=list(_COLUMNS))
+        yield pa.record_batch([*keys, *values.reshape(len(values), -1)], names=list(_COLUMNS))
 
 
 def _worth(
-    predictor: Predictor, sets: np.ndarray, contributions: np.ndarray, cells: tuple
+    predictor: Predictor, sets: np.ndarray, contributions: np.ndarray, predicted: np.ndarray
 ) -> np.ndarray:
-    """By task and set of fields, the probability of the class that ``cells`` picks."""
-    contributions = contributions.astype(predictor.kernels[0].dtype)
-    worth = np.empty((len(cells[1]), len(sets)))
-    for first in range(0, len(sets), ROWS_PER_STEP):
-        step = slice(first, first + ROWS_PER_STEP)
-        worth[:, step] = predictor.finish(sets[step] @ contributions)[cells]
+    """By task, request and set of fields, the probability of the ``predicted`` class."""
+    tasks, requests = np.indices(predicted.shape)
+    worth = np.empty((*predicted.shape, len(sets)))
+    per_step = ROWS_PER_STEP // len(contributions)
+    for step in (slice(at, at + per_step) for at in range(0, len(sets), per_step)):
+        sums = sets[step] @ contributions
+        grid = predictor.finish(sums.reshape(-1, sums.shape[2]))
+        worth[..., step] = grid.reshape(len(grid), *predicted.shape, -1)[predicted, tasks, requests]
     return worth
