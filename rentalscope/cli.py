@@ -5,13 +5,17 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from rentalscope.errors import RentalScopeError
+from rentalscope.learning.shards import Layout
+from rentalscope.operators.encoding import MAX_INDICATORS
 from rentalscope.operators.sampling import TEST, VALIDATION
 from rentalscope.plans import datasets, exploration, extraction, landing, serving, training
+from rentalscope.plans.backtest import ACCURACY, Backtest
 from rentalscope.plans.refresh import RefreshedDataset
 from rentalscope.plans.stages import STAGES, Project
 from rentalscope.runtime import start_session
@@ -38,9 +42,20 @@ OPTIONS = {
     "--datasets": {"required": True, "help": "the folder with the saved datasets"},
     "--models": {"required": True, "help": "the output folder of a training job"},
     "--model": {"required": True, "help": "a saved model, or a table whose lowest number serves"},
-    "--documents": {"help": "where the raw documents lie; only the extraction stage needs them"},
+    "--documents --source": {"help": "where the raw documents lie; a connector may need no path"},
+    "--source-option": {
+        "action": "append",
+        "default": [],
+        "type": lambda pair: pair.partition("=")[::2],
+        "metavar": "KEY=VALUE",
+        "help": "an option for Spark's reader of the documents; may be given repeatedly",
+    },
+    "--max-indicators": {"type": int, "default": MAX_INDICATORS, "help": "genres plus ratings"},
+    "--fit-rows-per-shard": {"type": int, "default": Layout().fit_rows_per_shard},
+    "--shards-per-wave": {"type": int, "default": Layout().shards_per_wave},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "in UTC unless stated"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
-    "--source-format": {"default": PARQUET, "help": "parquet, json, or dump for bare documents"},
+    "--source-format": {"default": PARQUET, "help": "a Spark format, or dump for bare documents"},
     "--dataset-format": {"choices": (CSV, PARQUET), "default": CSV},
     "--export": {"choices": landing.EXPORTS, "default": "rentals", "help": "the source's layout"},
     "--select-on": {"choices": (TEST, VALIDATION), "default": TEST},
@@ -50,6 +65,8 @@ OPTIONS = {
     "--remember-for": {"help": "how long to recognise copies, such as '30 days'; default: always"},
     "--state-partitions": {"type": int, "help": "default: the session's shuffle partitions"},
 }
+_DOCUMENTS = ("--documents --source", "--source-format", "--source-option")
+_LAYOUT = ("--fit-rows-per-shard", "--shards-per-wave")
 _FEED = (
     "--source",
     "--source-format",
@@ -62,13 +79,14 @@ _FEED = (
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run extraction, dataset building, exploration and training, or some of them."""
-    project = Project(spark, args.output, args.dataset_format)
-    project.run(args.documents, args.stages, args.source_format).to_frame(spark).show()
+    settings = {"layout": _layout(args), "max_indicators": args.max_indicators}
+    project = Project(spark, args.output, args.dataset_format, **settings)
+    project.run(args.documents, args.stages, *_reader(args)).to_frame(spark).show()
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Clean raw documents into the rentals, the film catalog and the customer directory."""
-    extraction.extract(spark, args.source, args.output, args.source_format)
+    extraction.extract(spark, args.documents, args.output, *_reader(args))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +97,7 @@ def land(spark: SparkSession, args: Namespace) -> None:
 def build_datasets(spark: SparkSession, args: Namespace) -> None:
     """Go from raw documents to the base dataset and the scaled and encoded dataset."""
     store = DatasetStore(spark, args.output, args.dataset_format)
-    datasets.build_from_documents(args.source, store, args.source_format)
+    datasets.build_from_documents(args.documents, store, *_reader(args), args.max_indicators)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -91,7 +109,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Write the statistics of a saved base dataset."""
-    exploration.explore(DatasetStore(spark, args.datasets, args.dataset_format), args.output)
+    exploration.explore(DatasetStore(spark, args.datasets), args.output)
 
 
 def save_scalers(spark: SparkSession, args: Namespace) -> None:
@@ -102,16 +120,24 @@ def save_scalers(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the five networks on a saved model dataset and keep the best as the main model."""
-    store = DatasetStore(spark, args.datasets, args.dataset_format)
+    store = DatasetStore(spark, args.datasets)
     models = ModelStore(spark, args.output)
-    training.train_and_select(store, models, select_on=args.select_on)
+    training.train_and_select(store, models, layout=_layout(args), select_on=args.select_on)
     training.read_leaderboard(models).drop("location").show(truncate=False)
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
     """Search hyperparameters on a saved model dataset and keep the best as the main model."""
-    store = DatasetStore(spark, args.datasets, args.dataset_format)
-    training.search_and_keep(store, ModelStore(spark, args.output)).show(truncate=False)
+    store = DatasetStore(spark, args.datasets)
+    trials = training.search_and_keep(store, ModelStore(spark, args.output), _layout(args))
+    trials.show(truncate=False)
+
+
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Train on the rentals stored before a cut-off time and predict the later ones."""
+    job = Backtest(spark, args.output)
+    job.run(args.source, args.cutoff, layout=_layout(args))
+    job.read(ACCURACY).show(truncate=False)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +150,11 @@ def publish_profiles(spark: SparkSession, args: Namespace) -> None:
     serving.Listings(spark, args.output).publish(args.source)
 
 
+def publish_document_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Publish the film and customer listings from raw documents."""
+    serving.DocumentListings(spark, args.output).publish(args.documents, *_reader(args))
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Answer a log of prediction requests."""
     serving.score_requests(spark, args.source, args.model, args.output, args.source_format)
@@ -139,6 +170,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     TABLE_STREAMS[args.table](spark, args.output).start(_feed(args)).awaitTermination()
 
 
+def _reader(args: Namespace) -> tuple[str, dict[str, str]]:
+    return args.source_format, dict(args.source_option)
+
+
+def _layout(args: Namespace) -> Layout:
+    return Layout(args.fit_rows_per_shard, args.shards_per_wave)
+
+
 def _feed(args: Namespace) -> Feed:
     return Feed(
         args.source,
@@ -151,17 +190,19 @@ def _feed(args: Namespace) -> Feed:
 
 
 COMMANDS = {
-    run: ("--documents", "--output", "--stages", "--source-format", "--dataset-format"),
-    extract: ("--source", "--output", "--source-format"),
+    run: (*_DOCUMENTS, "--output", "--stages", "--dataset-format", "--max-indicators", *_LAYOUT),
+    extract: (*_DOCUMENTS, "--output"),
     land: ("--source", "--output", "--export"),
-    build_datasets: ("--source", "--output", "--source-format", "--dataset-format"),
+    build_datasets: (*_DOCUMENTS, "--output", "--dataset-format", "--max-indicators"),
     refresh: ("--source", "--output", "--export"),
-    explore: ("--datasets", "--output", "--dataset-format"),
+    explore: ("--datasets", "--output"),
     save_scalers: ("--source", "--output", "--export"),
-    train: ("--datasets", "--output", "--dataset-format", "--select-on"),
-    search: ("--datasets", "--output", "--dataset-format"),
+    train: ("--datasets", "--output", "--select-on", *_LAYOUT),
+    search: ("--datasets", "--output", *_LAYOUT),
+    backtest: ("--source", "--cutoff", "--output", *_LAYOUT),
     report: ("--models",),
     publish_profiles: ("--source", "--output"),
+    publish_document_profiles: (*_DOCUMENTS, "--output"),
     score: ("--source", "--model", "--output", "--source-format"),
     score_stream: (*_FEED, "--model", "--output"),
     stream: (*_FEED, "--table", "--output"),
@@ -177,7 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            subparser.add_argument(*option.split(), **OPTIONS[option])
     return parser
 
 

@@ -13,6 +13,9 @@ from rentalscope.errors import InvalidModelError
 from rentalscope.learning.network import Layer, Predictor, Topology
 from rentalscope.operators.encoding import InputSlot
 
+# Models travel to every task that scores with them, so they are handled this many at a time.
+MODELS_PER_GROUP = 25
+
 
 def topology_for(inputs: int, hidden_layers: Sequence[int]) -> Topology:
     """The shape of a network that predicts all labels."""

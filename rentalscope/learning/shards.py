@@ -21,14 +21,14 @@ from rentalscope.domain import LABELS, RENTAL_ID
 from rentalscope.learning.network import Learner, Predictor, Topology, cross_entropy
 from rentalscope.operators.encoding import FEATURES, TARGETS
 from rentalscope.operators.sampling import FIT, SUBSET, TEST, VALIDATION, Split
-from rentalscope.runtime import scratch_folder
+from rentalscope.runtime import scratch_folder, shuffle_partitions
 from rentalscope.sources import files
 
-# Smaller shards take too few steps between averages to learn well. Larger ones drift too far apart.
-FEWEST_FIT_ROWS_PER_SHARD = 3_000
-MOST_FIT_ROWS_PER_SHARD = 100_000
-# Keeps a shard near 50 MB when large vocabularies make the rows wide.
+# Keeps a shard below about 50 MB when large vocabularies make the rows wide.
 MOST_FIT_VALUES_PER_SHARD = 8_000_000
+_SHARDS_PER_FILE = 64
+# A row group per shard, so that Spark can still give the shards of one file to several tasks.
+_ROW_GROUP_PER_ROW = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 
 # States are added up in a tree with about this many at each node, the last one included.
 FAN_IN = 32
@@ -38,6 +38,24 @@ _SHARD_SCHEMA = "shard bigint, fit binary, validation binary, test binary"
 _SUMS_SCHEMA = "part bigint, order_no bigint, state binary, tallies binary"
 
 
+class Layout(NamedTuple):
+    """How training is divided. With the data and the seed, this alone decides the weights.
+
+    Each shard takes its mini-batch steps on its own, and then up to ``shards_per_wave`` of them
+    are averaged. Smaller shards take too few steps between averages to learn well, and larger ones
+    drift apart. A wave is one Spark job, so on a very large history raise both.
+    """
+
+    fit_rows_per_shard: int = 10_000
+    shards_per_wave: int = 4096
+
+    def divide(self, fit_rows: int, width: int) -> tuple[int, int]:
+        """The number of waves and of shards in each, for rows of ``width`` inputs."""
+        shards = fit_rows / min(self.fit_rows_per_shard, MOST_FIT_VALUES_PER_SHARD / width)
+        waves = math.ceil(shards / self.shards_per_wave)
+        return waves, max(math.ceil(shards / waves), 2)
+
+
 class Lesson(NamedTuple):
     """Where a network starts from and how it learns on each shard."""
 
@@ -80,37 +98,28 @@ class Shards:
     per_wave: int
 
     @classmethod
-    def pack(
-        cls,
-        examples: DataFrame,
-        split: Split,
-        width: int,
-        per_wave: int | None = None,
-        waves: int | None = None,
-    ) -> "Shards":
+    def pack(cls, examples: DataFrame, split: Split, width: int, layout: Layout) -> "Shards":
         """Shuffle the result of ``assemble_features`` into shards, once for all networks.
 
-        By default a wave occupies all cores, and there are as many waves as keep shards bounded.
+        The cluster decides only which shards share a file, and that changes no result.
         """
-        spark, rows = examples.sparkSession, split.sizes.fit
-        cores = spark.sparkContext.defaultParallelism
-        per_wave = per_wave or max(min(cores, rows // FEWEST_FIT_ROWS_PER_SHARD), 2)
-        most_rows = min(MOST_FIT_ROWS_PER_SHARD, MOST_FIT_VALUES_PER_SHARD / width)
-        waves = waves or max(math.ceil(rows / (per_wave * most_rows)), 1)
+        spark = examples.sparkSession
+        waves, per_wave = layout.divide(split.sizes.fit, width)
         shard = F.pmod(F.xxhash64(F.lit("shard"), RENTAL_ID), F.lit(per_wave * waves))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        packers = min(per_wave * waves, max(per_wave, partitions))
+        cores = spark.sparkContext.defaultParallelism
+        per_file = min(max(per_wave // cores, waves), _SHARDS_PER_FILE)
+        packers = min(math.ceil(per_wave * waves / per_file), max(cores, shuffle_partitions(spark)))
         values = F.concat(FEATURES, F.col(TARGETS).cast("array<float>"))
         packed = (
             examples.select(shard.alias("shard"), RENTAL_ID, split.subset, values.alias("values"))
-            .withColumn("packer", (F.col("shard") % packers).cast("int"))
+            .withColumn("packer", (F.floor(F.col("shard") / per_file) % packers).cast("int"))
             .repartitionById(packers, "packer")
             .groupBy("packer", "shard")
             .applyInArrow(_pack_shard, _SHARD_SCHEMA)
             .withColumn("wave", F.floor(F.col("shard") / per_wave))
         )
         folder = scratch_folder(spark, "shards")
-        packed.write.option("maxRecordsPerFile", 1).partitionBy("wave").parquet(folder)
+        packed.write.options(**_ROW_GROUP_PER_ROW).partitionBy("wave").parquet(folder)
         return cls(spark, folder, width, waves, per_wave)
 
     def run_wave(self, wave: int, orders: Sequence[Order], subsets: Sequence[str]) -> list[Outcome]:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from rentalscope import domain as d
 from rentalscope.errors import InvalidModelError, RentalScopeError
+from rentalscope.operators import features
+from rentalscope.operators.history import RENTALS
+from rentalscope.operators.lookup import Lookup
 from rentalscope.operators.scaling import Scale, apply_scales, fit_scales, rescale
 from rentalscope.runtime import concurrently
 
@@ -28,8 +31,8 @@ MODEL_COLUMNS = (
     RATING_FLAGS,
 )
 
-# Every row carries an indicator per value, so a column with more values is no category.
-LARGEST_VOCABULARY = 100_000
+# The default bound on the indicators of a network, which needs a row of weights for each.
+MAX_INDICATORS = 100_000
 
 
 class InputSlot(NamedTuple):
@@ -40,31 +43,45 @@ class InputSlot(NamedTuple):
     spread: float = 1.0
 
 
+def one_hot(rentals: DataFrame) -> DataFrame:
+    """Add an indicator for every genre and rating that occurs, however many there are.
+
+    No value is collected. ``features.vocabulary`` lists them in the order of their indicators.
+    """
+
+    def flags(column: str, name: str, rows: DataFrame) -> features.Step:
+        codes = features.vocabulary(rows, column, name)
+        lookup, size = Lookup(codes, [column], [name], weight=RENTALS), codes.count()
+        place = F.coalesce(F.col(name) + 1, F.lit(0)).cast("int")
+        return lambda rows: lookup.attach(rows).withColumn(name, _indicators(place, size))
+
+    steps = partial(flags, d.GENRE, GENRE_FLAGS), partial(flags, d.RATING, RATING_FLAGS)
+    return features.enrich(rentals, *steps).select(*rentals.columns, GENRE_FLAGS, RATING_FLAGS)
+
+
 class Vocabularies(NamedTuple):
-    """The genres and ratings that get an indicator, in code point order."""
+    """The genres and ratings that a network has an indicator for, in code point order."""
 
     genres: tuple[str, ...]
     ratings: tuple[str, ...]
 
     @classmethod
-    def fit(cls, rentals: DataFrame) -> "Vocabularies":
-        """Collect every value that occurs, however rare. Too many values are an error."""
+    def fit(cls, rentals: DataFrame, max_indicators: int = MAX_INDICATORS) -> "Vocabularies":
+        """Collect every value that occurs, however rare. Over ``max_indicators`` are an error."""
         values = rentals.select(F.posexplode(F.array(d.GENRE, d.RATING))).distinct()
-        found = values.orderBy("pos", "col").take(LARGEST_VOCABULARY + 1)
-        if len(found) > LARGEST_VOCABULARY:
+        found = values.orderBy("pos", "col").take(max_indicators + 1)
+        if len(found) > max_indicators:
             raise RentalScopeError(
-                f"{d.GENRE} and {d.RATING} have over {LARGEST_VOCABULARY} distinct values, "
-                "too many for an indicator each. Check that they hold categories."
+                f"{d.GENRE} and {d.RATING} have over {max_indicators} distinct values, too many "
+                "for a network input each. Check that they are categories, or raise max_indicators."
             )
         return cls(*[tuple(value for pos, value in found if pos == column) for column in (0, 1)])
 
     def encode(self, rentals: DataFrame) -> DataFrame:
         """Add both lists of indicators. A value outside its vocabulary sets none."""
+        known = {GENRE_FLAGS: (d.GENRE, self.genres), RATING_FLAGS: (d.RATING, self.ratings)}
         return rentals.withColumns(
-            {
-                GENRE_FLAGS: _indicators(F.col(d.GENRE), self.genres),
-                RATING_FLAGS: _indicators(F.col(d.RATING), self.ratings),
-            }
+            {name: _indicators(_place(F.col(c), v), len(v)) for name, (c, v) in known.items()}
         )
 
 
@@ -74,12 +91,10 @@ def _place(value: Column, vocabulary: Sequence[str]) -> Column:
     return F.coalesce(F.array_position(known, value), F.lit(0)).cast("int")
 
 
-def _indicators(value: Column, vocabulary: Sequence[str]) -> Column:
+def _indicators(place: Column, size: int) -> Column:
     # A sliding window over 0..0 1 0..0 costs one copy per row, however many values there are.
-    size = len(vocabulary)
     zeros = F.array_repeat(F.lit(0), size)
-    start = size + 2 - _place(value, vocabulary)
-    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), start, size)
+    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), size + 2 - place, size)
 
 
 def cast_as_text(names: Column) -> Column:
@@ -87,6 +102,17 @@ def cast_as_text(names: Column) -> Column:
     return F.concat_ws(", ", names)
 
 
+def model_dataset(base: DataFrame) -> DataFrame:
+    """Scaled predictors, indicators and the cast as text. Labels and the genre code stay."""
+    fits = partial(fit_scales, base), partial(one_hot, base)
+    scales, encoded = concurrently(base.sparkSession, *fits)
+    return _model_columns(apply_scales(encoded, scales))
+
+
+def _model_columns(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn(d.CAST, cast_as_text(F.col(d.CAST))).select(*MODEL_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Everything fitted on a base dataset that new rows must be encoded with."""
@@ -95,15 +121,14 @@ class Encoder:
     vocabularies: Vocabularies
 
     @classmethod
-    def fit(cls, base: DataFrame) -> "Encoder":
+    def fit(cls, base: DataFrame, max_indicators: int = MAX_INDICATORS) -> "Encoder":
         """Fit on all rows given. Pass only training rows to keep held-out rows unseen."""
-        fits = partial(fit_scales, base), partial(Vocabularies.fit, base)
+        fits = partial(fit_scales, base), partial(Vocabularies.fit, base, max_indicators)
         return cls(*concurrently(base.sparkSession, *fits))
 
     def model_dataset(self, base: DataFrame) -> DataFrame:
-        """Scaled predictors, indicators and the cast as text. Labels and the genre code stay."""
-        encoded = self.vocabularies.encode(apply_scales(base, self.scales))
-        return encoded.withColumn(d.CAST, cast_as_text(F.col(d.CAST))).select(*MODEL_COLUMNS)
+        """As the function ``model_dataset``, but with these scales and vocabularies."""
+        return _model_columns(self.vocabularies.encode(apply_scales(base, self.scales)))
 
     @property
     def inputs(self) -> tuple[InputSlot, ...]:

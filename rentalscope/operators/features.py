@@ -97,12 +97,16 @@ def customer_habits(rentals: DataFrame) -> Step:
     return lambda rows: lookup.attach(rows).withColumn(d.PREFERS_GENRE, preferred)
 
 
+def vocabulary(rentals: DataFrame, column: str, code: str = "code") -> DataFrame:
+    """The distinct values of ``column``, each with its rentals and its zero-based place."""
+    return with_position(history.count_rentals(rentals, column), [column], code, start=0)
+
+
 def dense_codes(column: str, code: str) -> Enrichment:
     """Adds ``code``: the zero-based place of the value in ``column`` among all distinct values."""
 
     def fit(rentals: DataFrame) -> Step:
-        codes = with_position(history.count_rentals(rentals, column), [column], code, start=0)
-        return Lookup(codes, [column], [code], weight=RENTALS).attach
+        return Lookup(vocabulary(rentals, column, code), [column], [code], weight=RENTALS).attach
 
     return fit
 
@@ -148,6 +152,31 @@ def with_predictors(rentals: DataFrame) -> DataFrame:
     return enrich(rentals, film_and_cast_popularity, customer_counts)
 
 
+def with_predictors_as_known(rentals: DataFrame, known: DataFrame) -> DataFrame:
+    """Clean rentals with the predictors that serving would give them from the history ``known``.
+
+    An unseen film or customer gets the defaults of a request, and an unseen actor counts as 0.
+    """
+
+    def cast_lookup() -> Lookup:
+        billings = checkpoint(_with_billing_key(history.count_rentals(rentals, d.FILM, d.CAST)))
+        credits = billings.withColumn(ACTOR, F.explode_outer(d.CAST))
+        actors = Lookup.as_asked_for(credits, history.actor_frequency(known), ACTOR)
+        mean = F.avg(F.coalesce(APPEARANCES, F.lit(0))).alias(d.CAST_POPULARITY)
+        casts = actors.attach(credits, _BILLING_KEY[0]).groupBy(*_BILLING_KEY, RENTALS).agg(mean)
+        return Lookup(casts, _BILLING_KEY, [d.CAST_POPULARITY], weight=RENTALS)
+
+    lookups = concurrently(
+        rentals.sparkSession,
+        cast_lookup,
+        partial(Lookup.as_asked_for, rentals, history.film_rental_counts(known), d.FILM),
+        partial(Lookup.as_asked_for, rentals, history.customer_rental_counts(known), d.CUSTOMER),
+    )
+    enriched = reduce(lambda rows, lookup: lookup.attach(rows), lookups, _with_billing_key(rentals))
+    counts = d.FILM_RENTALS, d.CUSTOMER_RENTALS, d.GENRE_VARIETY
+    return enriched.drop(*_BILLING_KEY).fillna({n: int(d.REQUEST_DEFAULTS[n]) for n in counts})
+
+
 def predictor_distributions(rentals: DataFrame) -> Distributions:
     """The distributions of ``with_predictors``, without shuffling or joining a single rental.
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rentalscope import domain as d
 from rentalscope.learning import selection
 from rentalscope.operators import encoding, features, sampling, scaling
-from rentalscope.operators.encoding import Encoder, Vocabularies
 from rentalscope.plans import datasets
 from rentalscope.queries import inputs
 from rentalscope.runtime import local_frame, materialize, scratch_folder
@@ -47,7 +46,7 @@ def save_production_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rental's genre and rating, with an indicator for each value that occurs."""
     categories = inputs.rentals(spark, data_dir).select(d.RENTAL_ID, d.GENRE, d.RATING)
-    return Vocabularies.fit(categories).encode(categories)
+    return encoding.one_hot(categories)
 
 
 def encode_fixed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +59,7 @@ def encode_fixed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base dataset as networks learn from it: scaled predictors, indicators, same labels."""
-    base = materialize(inputs.base_dataset(spark, data_dir))
-    return Encoder.fit(base).model_dataset(base)
+    return encoding.model_dataset(materialize(inputs.base_dataset(spark, data_dir)))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,14 +38,6 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.promote_best(inputs.labelled(spark, data_dir), models, store)
 
 
-def overfit_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved model's accuracy on the fit and test rows of the standard split, and the gap."""
-    models = inputs.saved_models(spark, data_dir)
-    split = sampling.plan_split(inputs.rentals(spark, data_dir))
-    cells = evaluation.confusion(inputs.labelled(spark, data_dir), models, split.subset)
-    return evaluation.overfitting(cells)
-
-
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, how many rentals of each class the serving model takes for which class."""
     return _serving_confusion(spark, data_dir).drop(MODEL_NO, sampling.SUBSET, "total_loss")

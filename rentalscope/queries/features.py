@@ -121,7 +121,7 @@ def build_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw documents to both CSV datasets and return the base dataset as read back."""
     store = DatasetStore(spark, scratch_folder(spark, "datasets"))
     build_from_documents(tables.RENTAL_DOCS.location(data_dir), store)
-    return store.read_base()
+    return store.current().read_base()
 
 
 def refresh_base_dataset(

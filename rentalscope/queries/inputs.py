@@ -49,6 +49,6 @@ def serving_model(spark: SparkSession, data_dir: str) -> Model:
     return models.load_serving_model(spark, tables.SAVED_MODELS.location(data_dir))
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> list[Model]:
+def saved_models(spark: SparkSession, data_dir: str) -> models.SavedModels:
     """All saved models."""
-    return models.load_models(spark, tables.SAVED_MODELS.location(data_dir))
+    return models.SavedModels(spark, tables.SAVED_MODELS.location(data_dir))

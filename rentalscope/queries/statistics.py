@@ -72,6 +72,11 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Boxes.of(spread(inputs.labelled(spark, data_dir))).outliers()
 
 
+def predictor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each predictor alone separates the classes of each label, from 0 to 1."""
+    return classes.separation(spread(inputs.labelled(spark, data_dir)))
+
+
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sample of rentals in all 24 scatter plots, with features from the whole history."""
     rentals = inputs.rentals(spark, data_dir)
@@ -86,7 +91,8 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the base dataset, run the exploration job on it, and return the index of figures."""
     store = DatasetStore(spark, scratch_folder(spark, "datasets"), PARQUET)
-    store.write_base(inputs.base_dataset(spark, data_dir))
+    with store.new_version() as datasets:
+        datasets.write_base(inputs.base_dataset(spark, data_dir))
     return exploration.explore(store, scratch_folder(spark, "exploration")).read()
 
 

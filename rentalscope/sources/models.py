@@ -4,48 +4,48 @@ A saved network is a one-row Parquet table in the layout of the saved models tab
 that serves from that table can also serve from a training job's main model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentalscope.errors import MissingInputError, RentalScopeError
-from rentalscope.learning.model import Model
+from rentalscope.errors import MissingInputError
+from rentalscope.learning.model import MODELS_PER_GROUP, Model
 from rentalscope.operators.scaling import Scale
 from rentalscope.runtime import concurrently, local_frame
 from rentalscope.sources import files
 from rentalscope.sources.tables import SAVED_MODELS
 
-# Loaded models travel to every scoring task, so their number has to be bounded.
-MOST_MODELS_AT_ONCE = 100
-
 _ADVICE = "Run the 'training' stage first."
 
 
-def _ordered_models(spark: SparkSession, location: str) -> DataFrame:
-    files.require(spark, location, "saved model", _ADVICE)
-    return SAVED_MODELS.read(spark, location).orderBy(SAVED_MODELS.key)
-
-
-def _load(table: DataFrame, location: str) -> list[Model]:
-    models = [Model.from_record(record) for record in table.toArrow().to_pylist()]
-    if not models:
-        raise MissingInputError(f"No saved model at {location}. {_ADVICE}")
-    return models
-
+@dataclass(frozen=True)
+class SavedModels:
+    """The models of a table, by number. Iterating fetches ``per_fetch`` of them at a time."""
 
-def load_models(spark: SparkSession, location: str) -> list[Model]:
-    """All models of a table, by number."""
-    models = _load(_ordered_models(spark, location).limit(MOST_MODELS_AT_ONCE + 1), location)
-    if len(models) > MOST_MODELS_AT_ONCE:
-        raise RentalScopeError(f"{location} has over {MOST_MODELS_AT_ONCE} models; divide it up.")
-    return models
+    spark: SparkSession
+    location: str
+    per_fetch: int = MODELS_PER_GROUP
+
+    def __iter__(self) -> Iterator[Model]:
+        files.require(self.spark, self.location, "saved model", _ADVICE)
+        table, number = SAVED_MODELS.read(self.spark, self.location), SAVED_MODELS.key
+        remaining = table
+        while True:
+            records = remaining.orderBy(number).limit(self.per_fetch).toArrow().to_pylist()
+            if not records and remaining is table:
+                raise MissingInputError(f"No saved model at {self.location}. {_ADVICE}")
+            yield from map(Model.from_record, records)
+            if len(records) < self.per_fetch:
+                return
+            remaining = table.where(table[number] > records[-1][number])
 
 
 def load_serving_model(spark: SparkSession, location: str) -> Model:
     """The model with the lowest number in a table."""
-    return _load(_ordered_models(spark, location).limit(1), location)[0]
+    return next(iter(SavedModels(spark, location, per_fetch=1)))
 
 
 def save_model(spark: SparkSession, model: Model, location: str) -> None:
@@ -70,11 +70,12 @@ class ModelStore:
         """The location of a candidate, after its number and name."""
         return f"{self.folder}/modelo_v{model.number}_{files.safe_name(model.name.lower())}"
 
-    def promote(self, winner: Model, candidates: Sequence[Model] = ()) -> None:
-        """Save the candidates, and the winner as the main model."""
-        targets = {self.main_model: winner, **{self.candidate(m): m for m in candidates}}
-        saves = [partial(save_model, self.spark, m, location) for location, m in targets.items()]
-        concurrently(self.spark, *saves)
+    def promote(self, winner: Model, candidates: Iterable[Model] = ()) -> None:
+        """Save the candidates, and then the winner as the main model."""
+        for group in batched(candidates, MODELS_PER_GROUP):
+            saves = [partial(save_model, self.spark, m, self.candidate(m)) for m in group]
+            concurrently(self.spark, *saves)
+        save_model(self.spark, winner, self.main_model)
 
     def load_main(self) -> Model:
         """The main model."""

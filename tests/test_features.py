@@ -98,10 +98,27 @@ def test_an_unknown_or_null_category_sets_no_indicator(spark):
     assert column(encoded, "genre_flags") == [[0, 0, 1], [0, 0, 0], [0, 0, 0], [1, 0, 0]]
 
 
-def test_a_vocabulary_that_is_too_large_is_refused_not_cut(base, monkeypatch):
-    monkeypatch.setattr(encoding, "LARGEST_VOCABULARY", 6)
+def test_a_network_vocabulary_that_is_too_large_is_refused_not_cut(base):
     with pytest.raises(RentalScopeError, match="too many"):
-        Vocabularies.fit(base)
+        Vocabularies.fit(base, max_indicators=6)
+
+
+def test_indicators_have_no_limit(spark):
+    size = encoding.MAX_INDICATORS + 5
+    rentals = spark.range(size).selectExpr(
+        "id AS rental_id", f"lpad(string(id), 6, '0') AS {d.GENRE}", f"'G' AS {d.RATING}"
+    )
+    (row,) = records(encoding.one_hot(rentals).where(f"rental_id = {size - 2}"))
+    assert (row["genre_flags"], row["rating_flags"]) == ([0] * (size - 2) + [1, 0], [1])
+
+
+def test_later_rentals_get_only_the_known_history(spark):
+    known = clean_rentals(spark, {d.CAST: ["X", "Y"]}, {d.GENRE: "Acción"}, {d.CUSTOMER: "Bo"})
+    unseen = {d.CUSTOMER: "Cy", d.FILM: "F9", d.CAST: []}
+    later = clean_rentals(spark, {d.CAST: ["New", "X", "X", "Y"]}, unseen, unseen)
+    names = d.FILM_RENTALS, d.CUSTOMER_RENTALS, d.GENRE_VARIETY, d.CAST_POPULARITY
+    rows = records(features.with_predictors_as_known(later, known), d.RENTAL_ID)
+    assert [[row[n] for n in names] for row in rows] == [[3, 2, 2, 1.75]] + [[15, 25, 8, 0]] * 2
 
 
 @pytest.mark.parametrize(("rentals", "coverage"), [(16_044, 2.51), (800, 0.12), (2400, 0.38)])

@@ -20,6 +20,7 @@ from rentalscope.plans.refresh import CHANGE, RefreshedDataset
 from rentalscope.plans.stages import DATASETS, EXPLORATION, EXTRACTION, Project
 from rentalscope.queries import cleaning_sql, features_sql, serving_sql
 from rentalscope.sources import tables
+from rentalscope.sources.datasets import CSV, PARQUET, Datasets, DatasetStore
 from rentalscope.sources.models import ModelStore
 from tests.support import assert_same_rows, clean_rentals, column, documents, records, run_sql
 
@@ -85,7 +86,7 @@ def test_the_index_describes_every_figure(finished, small_dir):
 
 def test_the_winner_is_saved_with_the_scalers_it_was_trained_on(finished):
     project, _ = finished
-    encoder, report = project.datasets.read_encoder(), project.models.load_report()
+    encoder, report = project.datasets.current().read_encoder(), project.models.load_report()
     main = project.models.load_main()
     assert (main.name, main.inputs) == (report["mejor_modelo"], encoder.inputs)
     assert project.models.load_scales() == encoder.scales
@@ -132,7 +133,35 @@ def test_a_source_without_rentals_fails_and_replaces_nothing(spark, finished, tm
     with pytest.raises(NoRentalsError):
         datasets.build_from_documents(source, project.datasets)
     saved = report.results[DATASETS].produced
-    assert project.extraction.read().count() == project.datasets.read_base().count() == saved
+    assert project.extraction.read().count() == project.datasets.current().read_base().count() == saved
+
+
+@pytest.mark.parametrize(
+    ("file_format", "failing"), [(CSV, "write_base"), (CSV, "write_model"), (PARQUET, "write_model")]
+)
+def test_a_failed_write_leaves_both_datasets_and_the_encoder(
+    spark, finished, monkeypatch, file_format, failing
+):
+    project, report = finished
+    encoder = project.datasets.current().read_encoder()
+    monkeypatch.setattr(Datasets, failing, lambda *_: spark.sql("SELECT 1 / 0").collect())
+    store = DatasetStore(spark, project.datasets.folder, file_format)
+    with pytest.raises(ArithmeticException):
+        datasets.build_datasets(clean_rentals(spark, {}, {}), store)
+    kept = store.current()
+    assert kept.read_base().count() == kept.read_model().count() == report.results[DATASETS].produced
+    assert kept.read_encoder() == encoder
+
+
+def test_a_search_after_training_replaces_the_report(spark, finished, tmp_path):
+    project, models = finished[0], ModelStore(spark, str(tmp_path))
+    training.train_and_select(project.datasets, models, project.architectures[:1])
+    training.search_and_keep(project.datasets, models, trials=3, first_epochs=1, max_epochs=2)
+    report = models.load_report()
+    assert [model["model_name"] for model in report["modelos"]] == ["Prueba1", "Prueba2", "Prueba3"]
+    assert report["mejor_modelo"] == models.load_main().name
+    assert report["method"]["layout"] == project.layout._asdict()
+    assert all(Path(model["location"]).is_dir() for model in report["modelos"])
 
 
 def test_scalers_fall_back_on_the_business_bounds(spark, tmp_path, bad_source, caplog):
@@ -166,13 +195,18 @@ def test_listings_are_files_in_order(spark, as_if_large, odd_dir, tmp_path):
         assert [json.loads(entry["record"]) for entry in own] == profiles
 
 
-def test_listings_are_unavailable_without_failing(spark, tmp_path, bad_source, caplog):
-    listings = serving.Listings(spark, str(tmp_path / "listings"))
+@pytest.mark.parametrize("kind", [serving.Listings, serving.DocumentListings])
+def test_listings_are_unavailable_without_failing(spark, tmp_path, bad_source, caplog, kind):
+    listings = kind(spark, str(tmp_path / "listings"))
     assert not listings.publish(bad_source)
     assert "unavailable" in caplog.text
     assert listings.entries().collect() == []
 
 
+def test_listings_are_unavailable_without_their_connector(spark, tmp_path):
+    assert not serving.DocumentListings(spark, str(tmp_path)).publish(source_format="no.such.source")
+
+
 def test_landing_a_source_again_replaces_only_its_rows(spark, small_dir, medium_dir, tmp_path):
     exports = tables.RENTALS, tables.NESTED_RENTALS
     locations = {table.name: table.location(medium_dir) for table in exports}
@@ -206,10 +240,12 @@ def test_a_refresh_inserts_updates_and_can_be_repeated(spark, tmp_path):
     [
         ("extract", tables.RENTAL_DOCS, "films/*.parquet"),
         ("land --export nested_rentals", tables.NESTED_RENTALS, "source=nested_rentals/*.parquet"),
-        ("build-datasets --dataset-format parquet", tables.RENTAL_DOCS, "dataset=model/*.parquet"),
+        ("build-datasets --dataset-format parquet", tables.RENTAL_DOCS, "version-*/model/*.parquet"),
         ("refresh --export rental_docs", tables.RENTAL_DOCS, "version=0/*/*.parquet"),
         ("save-scalers", tables.RENTALS, "scalers.json"),
         ("publish-profiles", tables.NESTED_RENTALS, "clientes/*.json"),
+        ("publish-document-profiles --source-option a=b", tables.RENTAL_DOCS, "peliculas/*.json"),
+        ("backtest --cutoff 2024-01-01 --shards-per-wave 2", tables.RENTALS, "accuracy/*.parquet"),
         ("stream --table revenue --state-partitions 2", tables.RENTALS, "daily_revenue/version=0"),
     ],
 )

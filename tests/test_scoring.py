@@ -2,19 +2,22 @@
 
 import itertools
 import math
+import shutil
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rentalscope import domain as d
-from rentalscope.learning import explanation, scoring
+from rentalscope.learning import scoring
 from rentalscope.learning.evaluation import binary_auc, rank_models
 from rentalscope.operators.requests import validate
-from rentalscope.queries import encoding, evaluation, features_sql, inputs, serving, serving_sql
-from rentalscope.runtime import checkpoint, local_frame
-from tests.support import assert_same_rows, records, run_sql
+from rentalscope.queries import evaluation, features_sql, inputs, serving, serving_sql
+from rentalscope.runtime import local_frame
+from rentalscope.sources import tables
+from tests.support import assert_same_rows, records, run_sql, write_table
 
 
 def forward(model, requests):
@@ -185,15 +188,13 @@ def test_the_lower_number_wins_a_tie(spark):
     assert [row["model_no"] for row in records(rank_models(table), "place")] == [3, 7, 1]
 
 
-def test_accuracy_gaps(spark, odd_dir, models, history, truth):
-    split = records(encoding.split_rentals(spark, odd_dir), d.RENTAL_ID)
-    subsets = np.array([row["subset"] for row in split])
-    diagnoses = records(evaluation.overfit_diagnosis(spark, odd_dir), "model_no")
-    for model, row in zip(models, diagnoses, strict=True):
-        hits = hits_of(model, history, truth)
-        train, test = hits[:, subsets == "fit"].mean(), hits[:, subsets == "test"].mean()
-        assert (row["train_accuracy"], row["test_accuracy"]) == pytest.approx((train, test))
-        assert row["gap_pp"] == pytest.approx(100 * (train - test), abs=0.0051)
+def test_any_number_of_models_is_evaluated(spark, small_dir, tmp_path):
+    (small,) = run_sql(small_dir, "SELECT * EXCLUDE (model_no) FROM saved_models WHERE model_no = 4")
+    write_table(tables.SAVED_MODELS, tmp_path, [small] * 101)
+    shutil.copy(tables.RENTALS.location(small_dir), tmp_path)
+    totals = records(evaluation.evaluate_saved_models(spark, str(tmp_path)).where("task = 'total'"))
+    assert sorted(row["model_no"] for row in totals) == list(range(1, 102))
+    assert [row["accuracy"] for row in totals] == pytest.approx([totals[0]["accuracy"]] * 101)
 
 
 def test_confusion_and_f1(spark, odd_dir, models, history, truth):
@@ -250,10 +251,11 @@ def test_auc_is_null_with_a_single_class(spark):
 def test_shapley_values_follow_their_definition(spark, odd_dir, models, accepted):
     fields = list(d.REQUEST_DEFAULTS)
     sets = list(itertools.product((0, 1), repeat=len(fields)))
-    chosen = accepted[-3:]
-    is_chosen = f"request_id >= {chosen[0]['request_id']}"
-    rows = inputs.accepted_requests(spark, odd_dir).where(is_chosen)
-    result = explanation.explain(rows, inputs.serving_model(spark, odd_dir), explanation.ALL_SETS)
+    by_changes = {sum(r[f] != v for f, v in d.REQUEST_DEFAULTS.items()): r for r in accepted}
+    assert {0, 9, 10, 11, 12} < set(by_changes)
+    chosen = by_changes.values()
+    is_chosen = F.col(d.REQUEST_ID).isin([request[d.REQUEST_ID] for request in chosen])
+    result = serving.explain_predictions(spark, odd_dir).where(is_chosen)
 
     expected = []
     for request in chosen:
@@ -271,16 +273,7 @@ def test_shapley_values_follow_their_definition(spark, odd_dir, models, accepted
             )
             tasks = dict(zip(d.LABELS, values, strict=True))
             expected.append({"request_id": request[d.REQUEST_ID], "field": field, **tasks})
-    assert_same_rows(result, expected, tolerance=1e-6)
-
-
-def test_estimated_shapley_values_are_close_to_the_exact_ones(spark, small_dir):
-    rows = checkpoint(inputs.accepted_requests(spark, small_dir))
-    for model in inputs.saved_models(spark, small_dir)[:2]:
-        every_set = explanation.explain(rows, model, explanation.ALL_SETS)
-        results = explanation.explain(rows, model), every_set
-        estimated, exact = (pd.DataFrame(records(r, d.REQUEST_ID, "field")) for r in results)
-        assert np.abs(estimated[[*d.LABELS]] - exact[[*d.LABELS]]).to_numpy().mean() < 0.0004
+    assert_same_rows(result, expected)
 
 
 def test_shapley_values_add_up_and_ignore_defaults(spark, odd_dir, models, accepted, outputs):

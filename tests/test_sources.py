@@ -17,9 +17,9 @@ from rentalscope.operators import cleaning, features
 from rentalscope.operators.encoding import Encoder
 from rentalscope.queries import inputs
 from rentalscope.runtime import local_frame, materialize
-from rentalscope.sources.datasets import CSV, PARQUET, DatasetStore
+from rentalscope.sources.datasets import CSV, PARQUET, Datasets, DatasetStore
 from rentalscope.sources.documents import as_documents, read_documents
-from rentalscope.sources.models import ModelStore, load_models
+from rentalscope.sources.models import ModelStore, SavedModels
 from rentalscope.sources.sinks import replace_partition
 from rentalscope.sources.versioned import VersionedTable, latest_by
 from tests.odd_tables import ODD_TEXTS
@@ -44,17 +44,20 @@ def odd_base(spark):
 @pytest.mark.parametrize("file_format", [CSV, PARQUET])
 def test_datasets_read_back_exactly(spark, tmp_path, odd_base, file_format):
     store, encoder = DatasetStore(spark, str(tmp_path), file_format), Encoder.fit(odd_base)
-    store.write_base(odd_base.limit(2))
-    assert store.write_base(odd_base) == store.write_model(odd_base, encoder) == odd_base.count()
-    assert store.read_encoder() == encoder
-    pairs = (store.read_base(), odd_base), (store.read_model(), encoder.model_dataset(odd_base))
+    with store.new_version() as old:
+        old.write_base(odd_base.limit(2))
+    with store.new_version() as new:
+        assert new.write_base(odd_base) == new.write_model(odd_base, encoder) == odd_base.count()
+    assert store.current() == new and store.superseded() == [f"file:{old.folder}"]
+    assert new.read_encoder() == encoder
+    pairs = (new.read_base(), odd_base), (new.read_model(), encoder.model_dataset(odd_base))
     for saved, original in pairs:
         assert saved.dtypes == original.dtypes
         assert_same_rows(saved, original, tolerance=0)
 
 
 def test_other_tools_can_read_the_csv(spark, tmp_path, odd_base):
-    DatasetStore(spark, str(tmp_path)).write_base(odd_base)
+    Datasets(spark, str(tmp_path)).write_base(odd_base)
     titles = {}
     for path in tmp_path.glob("*/*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
@@ -97,6 +100,25 @@ def test_a_dump_is_numbered_in_storage_order(spark, tmp_path):
     assert column(rentals, d.REVENUE) == [4, 3, 2, 0, 1]
 
 
+def test_only_an_id_proves_that_a_dumped_document_is_a_copy(spark, tmp_path):
+    lines = ['{"ingreso": 1}'] * 3 + ['{"_id": 5, "ingreso": 2}'] * 2
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    rentals = cleaning.unify_documents(read_documents(spark, str(tmp_path), "dump"))
+    assert column(rentals, d.REVENUE) == [2, 1, 1, 1]
+
+
+def test_reader_options_are_passed_on_and_may_hold_the_path(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("rental_id|stored_at|doc\n4||{\"ingreso\": 3}")
+    options = {"path": str(tmp_path / "export.csv"), "sep": "|", "header": "true"}
+    table = read_documents(spark, file_format="csv", options=options)
+    assert records(table) == [{d.RENTAL_ID: 4, "doc": '{"ingreso": 3}'}]
+
+    (tmp_path / "export.xml").write_text("<r><_id>1</_id><pelicula><titulo>F</titulo></pelicula></r>")
+    options = {"path": str(tmp_path / "export.xml"), "rowTag": "r"}
+    collection = read_documents(spark, file_format="xml", options=options)
+    assert column(cleaning.unify_documents(collection), d.TITLE) == ["F"]
+
+
 def test_a_connector_frame_becomes_documents(spark):
     collection = spark.range(2).selectExpr(
         "string(9 - id) AS _id",
@@ -113,7 +135,7 @@ def test_models_read_back_exactly_and_the_main_model_is_replaced(spark, tmp_path
     store = ModelStore(spark, str(tmp_path))
     store.promote(base)
     store.promote(fast, [base, fast])
-    (main,) = load_models(spark, store.main_model)
+    (main,) = SavedModels(spark, store.main_model)
     assert (main.number, main.name, main.inputs) == (4, "Rapida", fast.inputs)
     np.testing.assert_array_equal(main.weights, fast.weights)
     names = sorted(path.name for path in tmp_path.iterdir())
@@ -141,7 +163,8 @@ def test_an_incomplete_model_is_refused(spark, small_dir, damage):
 
 def test_missing_outputs_name_the_stage_that_makes_them(spark, tmp_path):
     datasets, models = DatasetStore(spark, str(tmp_path)), ModelStore(spark, str(tmp_path))
-    for read in (datasets.read_base, datasets.read_model):
+    unwritten = Datasets(spark, str(tmp_path))
+    for read in (datasets.current, unwritten.read_base, unwritten.read_model):
         with pytest.raises(MissingInputError, match="'datasets' stage"):
             read()
     for read in (models.load_main, models.load_scales, models.load_report):

@@ -1,20 +1,25 @@
 """The network's gradients, the stopping rule, and what distributed training achieves."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
 from rentalscope.errors import NoRentalsError
-from rentalscope.learning import selection, shards
+from rentalscope.learning import evaluation, selection, shards
 from rentalscope.learning.network import Learner, Predictor, Topology
+from rentalscope.learning.shards import Layout
 from rentalscope.learning.training import Architecture, Trainer, best_epoch, has_stalled
 from rentalscope.operators.encoding import Encoder
 from rentalscope.operators.sampling import FIT, TEST, VALIDATION
-from rentalscope.queries import features, features_sql, serving_sql, training
+from rentalscope.plans.backtest import ACCURACY, Backtest
+from rentalscope.queries import cleaning_sql, features, features_sql, serving_sql, training
 from rentalscope.runtime import materialize
+from rentalscope.sources import files, tables
 from tests.support import records, run_sql
 
 TINY = Architecture(1, "Tiny", (16,), dropout=0.1, max_epochs=3, batch_size=16, learning_rate=0.01)
@@ -112,6 +117,38 @@ def test_results_depend_on_neither_row_order_nor_other_networks(encoded, tiny_ru
     np.testing.assert_array_equal(again.model.weights, tiny_run.model.weights)
 
 
+def test_the_weights_do_not_depend_on_the_cluster(spark, encoded, monkeypatch):
+    dataset, inputs = encoded
+    copies = dataset.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(49))))
+    large = materialize(copies.withColumn(d.RENTAL_ID, F.col(d.RENTAL_ID) * 50 + F.col("copy")))
+    weights, file_counts = [], []
+    for cores in (2, 24):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        trainer = Trainer(large, inputs)
+        weights.append(trainer.train(replace(TINY, max_epochs=1))[0].model.weights)
+        file_counts.append(len(files.matching(spark, f"{trainer.shards.folder}/*/*.parquet")))
+    np.testing.assert_array_equal(*weights)
+    assert file_counts == [2, 4]
+
+
+def test_a_network_that_learns_its_rows_by_heart_is_diagnosed(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    # With every epoch taken for the best so far, early stopping no longer protects the network.
+    monkeypatch.setattr("rentalscope.learning.training.best_epoch", len)
+    few = tables.RENTALS.load(spark, small_dir).orderBy(d.RENTAL_ID).limit(300)
+    few.write.parquet(tables.RENTALS.location(tmp_path))
+    base = materialize(features.base_dataset(spark, str(tmp_path)))
+    encoder = Encoder.fit(base)
+    trainer = Trainer(encoder.model_dataset(base), encoder.inputs)
+    (run,) = trainer.train(replace(TINY, hidden_layers=(256,), dropout=0, max_epochs=30))
+    (scores,) = trainer.measure([run.model], [FIT, TEST])
+    cells = evaluation.confusion(base, [run.model], trainer.split.subset)
+    total = {row["task"]: row for row in records(evaluation.overfitting(cells))}["total"]
+    assert total["overfitting"] in ("LEVE", "ALTO")
+    assert total["gap_pp"] == pytest.approx(100 * (scores[FIT][1] - scores[TEST][1]), abs=0.0051)
+
+
 def test_a_paused_run_continues_as_if_never_paused(trainer, tiny_run):
     run = trainer.start(TINY)
     trainer.advance([run], last_epoch=1)
@@ -129,7 +166,7 @@ def test_held_out_rows_never_update_the_weights(encoded, trainer):
 
 
 def test_many_shards_are_added_up_in_a_tree_with_the_same_result(encoded, monkeypatch):
-    wide = Trainer(*encoded, shards_per_wave=5, waves=2)
+    wide = Trainer(*encoded, layout=Layout(fit_rows_per_shard=72, shards_per_wave=5))
     one_epoch = replace(TINY, max_epochs=1)
     (flat,) = wide.train(one_epoch)
     monkeypatch.setattr(shards, "FAN_IN", 2)
@@ -140,7 +177,7 @@ def test_many_shards_are_added_up_in_a_tree_with_the_same_result(encoded, monkey
 def test_three_rentals_are_enough_and_two_are_not(encoded):
     dataset, inputs = encoded
     few = materialize(dataset.limit(3))
-    (run,) = Trainer(few, inputs, waves=2).train(replace(TINY, max_epochs=1))
+    (run,) = Trainer(few, inputs, layout=Layout(1, 1)).train(replace(TINY, max_epochs=1))
     assert np.isfinite(run.validation_losses).all()
     with pytest.raises(NoRentalsError):
         Trainer(materialize(few.limit(2)), inputs)
@@ -177,3 +214,84 @@ def test_a_fresh_network_serves_requests_on_its_training_scale(spark, medium_dir
         for request, answer in zip(requests, answers, strict=True)
     ]
     assert np.mean(agreement, axis=0).min() > 0.93
+
+
+def test_the_five_networks_at_full_length(spark, medium_dir):
+    board = records(training.train_and_select_models(spark, medium_dir), "model_no")
+    (winner,) = [row for row in board if row["is_best"]]
+    assert [row["max_epochs"] for row in board] == [40, 50, 40, 30, 60]
+    assert all(6 <= row["epochs_run"] <= row["max_epochs"] for row in board)
+    assert {(row["n_train"], row["n_test"]) for row in board} == {(8000, 2000)}
+    assert winner["test_accuracy_pct"] == max(row["test_accuracy_pct"] for row in board) > 85
+
+
+def test_the_full_learning_curve(spark, medium_dir):
+    history = records(training.early_stopping_history(spark, medium_dir), "epoch")
+    (kept,) = [row for row in history if row["restored"]]
+    assert [row["epoch"] for row in history] == list(range(1, min(kept["epoch"] + 5, 30) + 1))
+    assert kept["restored_loss"] == kept["validation_loss"] < history[0]["validation_loss"]
+
+
+def test_the_full_search(spark, medium_dir):
+    trials = records(training.search_hyperparameters(spark, medium_dir), "validation_loss")
+    assert [trial["is_best"] for trial in trials] == [True] + [False] * 11
+    assert trials[0]["test_accuracy"] > 0.85
+
+
+def test_the_full_run(spark, odd_dir):
+    stages = records(training.run_all_stages(spark, odd_dir), "stage_no")
+    n = len(run_sql(odd_dir, cleaning_sql.EXTRACT_RENTALS))
+    (ids,) = run_sql(odd_dir, "SELECT count(DISTINCT rental_id) AS n FROM rental_docs")
+    counts = [(stage["rows_in"], stage["produced"]) for stage in stages]
+    assert counts == [(ids["n"], n), (n, n), (n, 128), (n, 5)]
+
+
+def test_the_report_has_the_last_epoch_beside_the_restored_weights(spark, small_dir):
+    report = records(training.training_report(spark, small_dir), "model_no")
+    assert [row["is_best"] for row in report].count(True) == 1
+    for row, max_epochs in zip(report, [40, 50, 40, 30, 60], strict=True):
+        best, losses, accuracies = row["best_epoch"], row["fit_losses"], row["fit_accuracies"]
+        assert (row["total_registros"], row["n_entrenamiento"], row["n_testeo"]) == (1000, 800, 200)
+        assert best == np.argmin(row["validation_losses"]) + 1
+        assert row["epochs_run"] == len(losses) == len(accuracies) == min(best + 5, max_epochs)
+        assert row["last_loss"] == round(losses[-1], 4)
+        assert row["last_accuracy_pct"] == pytest.approx(100 * accuracies[-1], abs=0.0051)
+        assert row["restored_loss"] == round(losses[best - 1], 4)
+        gap = row["last_accuracy_pct"] - row["test_accuracy_pct"]
+        assert row["last_gap_pp"] == pytest.approx(gap, abs=0.016)
+
+
+def test_the_diagnosis_covers_every_task(spark, small_dir):
+    rows = {row["task"]: row for row in records(training.overfit_diagnosis(spark, small_dir))}
+    assert set(rows) == {*d.LABELS, "total"}
+    assert rows[d.WEEKEND]["gap_pp"] > 0, "the weekend cannot be predicted, only memorised"
+    mean_gap = np.mean([rows[task]["gap_pp"] for task in d.LABELS])
+    assert rows["total"]["gap_pp"] == pytest.approx(mean_gap, abs=0.011)
+
+
+def test_the_backtest_predicts_every_later_rental(spark, medium_dir):
+    rows = records(training.backtest_later_rentals(spark, medium_dir), d.RENTAL_ID)
+    later = "SELECT rental_id FROM rentals WHERE epoch(stored_at) >= epoch(DATE '2024-07-01')"
+    sql = f"SELECT * FROM ({features_sql.BASE_DATASET}) WHERE rental_id IN ({later}) ORDER BY 1"
+    expected = [(r[d.RENTAL_ID], [r[label] for label in d.LABELS]) for r in run_sql(medium_dir, sql)]
+    assert [(row[d.RENTAL_ID], row["actual"]) for row in rows] == expected
+    hits = np.mean([np.equal(row["actual"], row["predicted"]) for row in rows], axis=0)
+    assert min(hits[d.LABELS.index(t)] for t in (d.HIGH_REVENUE, d.LONG_RENTAL, d.AUDIENCE)) > 0.85
+
+
+def test_later_rentals_reach_neither_the_backtest_network_nor_each_other(spark, small_dir, tmp_path):
+    source, cutoff = tables.RENTALS.location(small_dir), datetime(2024, 7, 1)
+    is_spared = "stored_at < timestamp'2024-07-01 00:00:00Z' OR rental_id % 2 = 0"
+    spark.read.parquet(source).where(is_spared).write.parquet(f"{tmp_path}/thinned")
+    whole, thinned = Backtest(spark, f"{tmp_path}/a"), Backtest(spark, f"{tmp_path}/b")
+    whole.run(source, cutoff, TINY)
+    thinned.run(f"{tmp_path}/thinned", cutoff, TINY)
+    spared = whole.read().where("rental_id % 2 = 0").drop("actual")
+    assert records(spared, d.RENTAL_ID) == records(thinned.read().drop("actual"), d.RENTAL_ID)
+
+    (first_task,) = records(whole.read(ACCURACY).where(F.col("task") == d.LABELS[0]))
+    hits = [row["actual"][0] == row["predicted"][0] for row in records(whole.read())]
+    assert first_task["later_accuracy"] == pytest.approx(np.mean(hits))
+    assert 0.5 < first_task["test_accuracy"] <= 1
+    with pytest.raises(NoRentalsError, match="Too few"):
+        whole.run(source, datetime(1990, 1, 1))
