@@ -8,10 +8,3 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator
 - Other columns pass through. One that has the name of a result column is replaced by it.
 - Texts are processed whole, however long. A task holds a bounded batch, or a single longer text.
 """
-
-from pyspark import cloudpickle
-
-import rentalscope
-
-# Tasks receive the code they run with their closure, so executors need not have this package.
-cloudpickle.register_pickle_by_value(rentalscope)
