@@ -44,7 +44,7 @@ def from_documents(raw: DataFrame) -> DataFrame:
     paths = {f"pelicula.{name}": kind for name, kind in {d.FILM_ID: TEXT, **_FILM_MEMBERS}.items()}
     paths |= {f"cliente.{d.CUSTOMER_ID}": TEXT, "cliente.nombre_completo": TEXT}
     paths |= {"categoria.nombre": TEXT}
-    fields = {path.split(".")[1]: Field(kind, (path,), default=None) for path, kind in paths.items()}
+    fields = {p.split(".")[1]: Field(kind, (p,), default=None) for p, kind in paths.items()}
     cast = F.transform("actores", lambda name: F.struct(name.alias("nombre_actor")))
     return (unify_documents(raw, fields).withColumn("actores", cast)).select(
         d.RENTAL_ID,
@@ -110,7 +110,9 @@ def film_credits(films: DataFrame) -> DataFrame:
     return names.where(F.col(ACTOR) != "")
 
 
-def finish_film_profiles(films: DataFrame, actors: DataFrame, space: str | None = None) -> DataFrame:
+def finish_film_profiles(
+    films: DataFrame, actors: DataFrame, space: str | None = None
+) -> DataFrame:
     """Profiles from film and actor tallies. ``films`` is read thrice, so pass a computed table."""
     credits = film_credits(films)
     popularity = (

@@ -2,6 +2,7 @@
 
 A random split flatters a network, because the history features of a test rental count rentals that
 came after it. Here each later rental is scored with just the history that serving had by then.
+The network stays with the backtest and never becomes the main model.
 """
 
 import logging
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
-from rentalscope.errors import NoRentalsError
+from rentalscope.errors import MissingInputError, NoRentalsError
 from rentalscope.learning import evaluation, scoring
 from rentalscope.learning.evaluation import ACTUAL
 from rentalscope.learning.scoring import PREDICTED, TASK
@@ -22,7 +23,8 @@ from rentalscope.operators import cleaning, features, requests
 from rentalscope.operators.encoding import Encoder
 from rentalscope.operators.sampling import TEST
 from rentalscope.runtime import concurrently, materialize, spread
-from rentalscope.sources import files, tables
+from rentalscope.sources import tables
+from rentalscope.sources.commits import CommitLog
 from rentalscope.sources.models import save_model
 
 log = logging.getLogger(__name__)
@@ -37,7 +39,7 @@ _FEWEST_RENTALS = 3
 
 @dataclass(frozen=True)
 class Backtest:
-    """A backtest's predictions, accuracies and network in ``folder``. No main model is touched."""
+    """Predictions, accuracies and network, published together in ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -66,27 +68,31 @@ class Backtest:
         encoder = Encoder.fit(base)
         trainer = Trainer(encoder.model_dataset(base), encoder.inputs, layout=layout)
         model = trainer.train(architecture)[0].model
-        save_model(self.spark, model, f"{self.folder}/{MODEL}")
+        commits = CommitLog(self.spark, self.folder)
+        run = commits.new_part("run")
+        save_model(self.spark, model, commits.location(f"{run}/{MODEL}"))
 
         scored = scoring.score(requests.from_rentals(as_known), model).select(
             d.RENTAL_ID, *_HISTORY_FEATURES, F.array(*scoring.predicted_classes()).alias(PREDICTED)
         )
         actual = in_hindsight.select(d.RENTAL_ID, F.array(*d.LABELS).alias(ACTUAL))
         columns = d.RENTAL_ID, *_HISTORY_FEATURES, ACTUAL, PREDICTED
-        self._write(PREDICTIONS, scored.join(actual, d.RENTAL_ID).select(*columns))
+        predictions = commits.location(f"{run}/{PREDICTIONS}")
+        scored.join(actual, d.RENTAL_ID).select(*columns).write.parquet(predictions)
 
-        held_out = evaluation.confusion(base.where(trainer.split.subset == TEST), [model], F.lit(TEST))
-        cells = held_out.unionByName(
-            evaluation.confusion_of_classes(self.read(), LATER), allowMissingColumns=True
+        held_out = base.where(trainer.split.subset == TEST)
+        cells = evaluation.confusion(held_out, [model], F.lit(TEST)).unionByName(
+            evaluation.confusion_of_classes(self.spark.read.parquet(predictions), LATER),
+            allowMissingColumns=True,
         )
         accuracies = [evaluation.accuracy_on(s).alias(f"{s}_accuracy") for s in (TEST, LATER)]
-        self._write(ACCURACY, cells.groupBy(TASK).agg(*accuracies))
-        log.info("Backtest from %s written to %s", cutoff, self.folder)
+        cells.groupBy(TASK).agg(*accuracies).write.parquet(commits.location(f"{run}/{ACCURACY}"))
+        commits.commit(run, {"run": run, "cutoff": cutoff.isoformat(), "layout": layout._asdict()})
+        log.info("Backtest from %s written to %s", cutoff, commits.location(run))
 
     def read(self, table: str = PREDICTIONS) -> DataFrame:
-        """``PREDICTIONS``, a row per later rental, or ``ACCURACY``, a row per task."""
-        files.require(self.spark, f"{self.folder}/{table}", f"backtest {table}", "Run it first.")
-        return self.spark.read.parquet(f"{self.folder}/{table}")
-
-    def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{table}", mode="overwrite")
+        """Of the last run: ``PREDICTIONS``, a row per later rental, or ``ACCURACY``, per task."""
+        commits = CommitLog(self.spark, self.folder)
+        if not (manifest := commits.latest()):
+            raise MissingInputError(f"No backtest at {self.folder}. Run one first.")
+        return self.spark.read.parquet(commits.location(f"{manifest['run']}/{table}"))

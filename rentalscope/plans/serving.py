@@ -125,7 +125,7 @@ class Listings:
 
 
 class DocumentListings(Listings):
-    """Listings of the raw documents that training reads. Ids are text and numbers have fractions."""
+    """Listings of the raw documents that training reads. Ids are text; numbers have fractions."""
 
     def publish(
         self,

@@ -31,7 +31,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_checkpoint_lock = threading.Lock()
+_checkpoint_lock, _settings_lock = threading.Lock(), threading.Lock()
+# Per session and overridden setting: its own value, then that of each block that is still open.
+_overrides: dict[tuple, dict] = {}
 
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -75,18 +77,29 @@ def scratch_space(spark: SparkSession) -> Iterator[str]:
 
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Session settings for the length of a block.
+
+    Blocks in several threads may overlap. The last one to end puts the earlier values back.
+    """
+    block = object()
+    with _settings_lock:
+        for key, value in values.items():
+            _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in values:
+                wanted = _overrides[spark, key]
+                del wanted[block]
+                *earlier, value = wanted.values()
+                if not earlier:
+                    del _overrides[spark, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

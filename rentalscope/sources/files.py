@@ -45,7 +45,11 @@ def require(spark: SparkSession, location: str, what: str, advice: str = "") ->
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob ``pattern``."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    if not (found := file_system.globStatus(path)):
+        return []
+    # Joined inside the JVM, so that a long listing takes one transfer and not several per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -8,6 +8,7 @@ same version anew. Now and then a snapshot saves readers from merging the whole
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The highest complete version, or None for a table that was never written."""
-        return max((version for version, _, _ in self._complete()), default=None)
+        return max((version for version, _ in self._recent()), default=None)
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Merge ``changes`` into the table. Committing a version again changes nothing."""
@@ -115,14 +116,23 @@ class VersionedTable:
             options["parquet.block.row.count.limit"] = _ROWS_PER_GROUP
         rows.write.options(**options).parquet(location, mode="overwrite")
 
-    def _complete(self) -> list[tuple[int, str, str]]:
+    def _complete(self, versions: str = "*") -> list[tuple[int, str, str]]:
         """Version, kind and location of the finished writes, a snapshot after its own changes."""
-        markers = files.matching(self.spark, f"{self.folder}/{VERSION}=*/kind=*/_SUCCESS")
+        markers = files.matching(self.spark, f"{self.folder}/{VERSION}={versions}/kind=*/_SUCCESS")
         parts = [_COMPLETE.fullmatch(marker).groups() for marker in markers]
         return sorted((int(version), kind, location) for location, version, kind in parts)
 
+    def _recent(self) -> list[tuple[int, str]]:
+        """Version and location of the writes from the last snapshot on. Older ones are skipped."""
+        folders = files.matching(self.spark, f"{self.folder}/{VERSION}=*")
+        versions = sorted((folder.rpartition("=")[2] for folder in folders), key=int, reverse=True)
+        recent = []
+        for group in batched(versions, self.changes_per_snapshot + 1):
+            for version, kind, location in reversed(self._complete("{" + ",".join(group) + "}")):
+                recent.insert(0, (version, location))
+                if kind == _SNAPSHOT:
+                    return recent
+        return recent
+
     def _current(self) -> Sequence[str]:
-        current = []
-        for _, kind, location in self._complete():
-            current = [location] if kind == _SNAPSHOT else [*current, location]
-        return current
+        return [location for _, location in self._recent()]

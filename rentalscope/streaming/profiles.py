@@ -89,7 +89,8 @@ class FilmProfileStream:
         spark = rentals.sparkSession
 
         def add(name: str, rows: DataFrame, merge: MergeRule, key: str) -> VersionedTable:
-            table = VersionedTable(spark, f"{self.output}/{name}", merge, rows.schema, lookup_key=key)
+            folder = f"{self.output}/{name}"
+            table = VersionedTable(spark, folder, merge, rows.schema, lookup_key=key)
             table.commit(batch_no, rows)
             return table
 

@@ -133,11 +133,13 @@ def test_a_source_without_rentals_fails_and_replaces_nothing(spark, finished, tm
     with pytest.raises(NoRentalsError):
         datasets.build_from_documents(source, project.datasets)
     saved = report.results[DATASETS].produced
-    assert project.extraction.read().count() == project.datasets.current().read_base().count() == saved
+    assert project.extraction.read().count() == saved
+    assert project.datasets.current().read_base().count() == saved
 
 
 @pytest.mark.parametrize(
-    ("file_format", "failing"), [(CSV, "write_base"), (CSV, "write_model"), (PARQUET, "write_model")]
+    ("file_format", "failing"),
+    [(CSV, "write_base"), (CSV, "write_model"), (PARQUET, "write_model")],
 )
 def test_a_failed_write_leaves_both_datasets_and_the_encoder(
     spark, finished, monkeypatch, file_format, failing
@@ -148,8 +150,8 @@ def test_a_failed_write_leaves_both_datasets_and_the_encoder(
     store = DatasetStore(spark, project.datasets.folder, file_format)
     with pytest.raises(ArithmeticException):
         datasets.build_datasets(clean_rentals(spark, {}, {}), store)
-    kept = store.current()
-    assert kept.read_base().count() == kept.read_model().count() == report.results[DATASETS].produced
+    kept, saved = store.current(), report.results[DATASETS].produced
+    assert kept.read_base().count() == kept.read_model().count() == saved
     assert kept.read_encoder() == encoder
 
 
@@ -204,7 +206,7 @@ def test_listings_are_unavailable_without_failing(spark, tmp_path, bad_source, c
 
 
 def test_listings_are_unavailable_without_their_connector(spark, tmp_path):
-    assert not serving.DocumentListings(spark, str(tmp_path)).publish(source_format="no.such.source")
+    assert not serving.DocumentListings(spark, str(tmp_path)).publish(source_format="no.such")
 
 
 def test_landing_a_source_again_replaces_only_its_rows(spark, small_dir, medium_dir, tmp_path):
@@ -240,12 +242,12 @@ def test_a_refresh_inserts_updates_and_can_be_repeated(spark, tmp_path):
     [
         ("extract", tables.RENTAL_DOCS, "films/*.parquet"),
         ("land --export nested_rentals", tables.NESTED_RENTALS, "source=nested_rentals/*.parquet"),
-        ("build-datasets --dataset-format parquet", tables.RENTAL_DOCS, "version-*/model/*.parquet"),
+        ("build-datasets --dataset-format parquet", tables.RENTAL_DOCS, "v*/model/*.parquet"),
         ("refresh --export rental_docs", tables.RENTAL_DOCS, "version=0/*/*.parquet"),
         ("save-scalers", tables.RENTALS, "scalers.json"),
         ("publish-profiles", tables.NESTED_RENTALS, "clientes/*.json"),
         ("publish-document-profiles --source-option a=b", tables.RENTAL_DOCS, "peliculas/*.json"),
-        ("backtest --cutoff 2024-01-01 --shards-per-wave 2", tables.RENTALS, "accuracy/*.parquet"),
+        ("backtest --cutoff 2024-01-01 --shards-per-wave 2", tables.RENTALS, "run-*/accuracy"),
         ("stream --table revenue --state-partitions 2", tables.RENTALS, "daily_revenue/version=0"),
     ],
 )

@@ -48,7 +48,8 @@ def test_every_object_and_nothing_else_is_accepted_as_a_request(spark):
 def test_awkward_members_are_read_like_any_other(spark):
     cast = f'{{"1": "A", "1": "B", "{"k" * 60_000}": "é", "2": {"1" * 1200}}}'
     text = f"""{{"pelicula_actores": {cast}, "id_cliente": {"7" * 1200}, "id_pelicula": 12,
-        "ingreso": 1.5{"0" * 1200}, "duracion_alquiler": 9007199254740993, "genero": {"1" * 1200}}}"""
+        "ingreso": 1.5{"0" * 1200}, "duracion_alquiler": 9007199254740993,
+        "genero": {"1" * 1200}}}"""
     (rental,) = records(unify_documents(documents(spark, text)))
     assert [rental[name] for name in (d.CAST, d.CUSTOMER, d.FILM, d.REVENUE, d.DAYS)] == [
         ["B", "é"],

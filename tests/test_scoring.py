@@ -189,8 +189,8 @@ def test_the_lower_number_wins_a_tie(spark):
 
 
 def test_any_number_of_models_is_evaluated(spark, small_dir, tmp_path):
-    (small,) = run_sql(small_dir, "SELECT * EXCLUDE (model_no) FROM saved_models WHERE model_no = 4")
-    write_table(tables.SAVED_MODELS, tmp_path, [small] * 101)
+    one = run_sql(small_dir, "SELECT * EXCLUDE (model_no) FROM saved_models WHERE model_no = 4")
+    write_table(tables.SAVED_MODELS, tmp_path, one * 101)
     shutil.copy(tables.RENTALS.location(small_dir), tmp_path)
     totals = records(evaluation.evaluate_saved_models(spark, str(tmp_path)).where("task = 'total'"))
     assert sorted(row["model_no"] for row in totals) == list(range(1, 102))

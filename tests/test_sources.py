@@ -113,8 +113,8 @@ def test_reader_options_are_passed_on_and_may_hold_the_path(spark, tmp_path):
     table = read_documents(spark, file_format="csv", options=options)
     assert records(table) == [{d.RENTAL_ID: 4, "doc": '{"ingreso": 3}'}]
 
-    (tmp_path / "export.xml").write_text("<r><_id>1</_id><pelicula><titulo>F</titulo></pelicula></r>")
-    options = {"path": str(tmp_path / "export.xml"), "rowTag": "r"}
+    (tmp_path / "a.xml").write_text("<r><_id>1</_id><pelicula><titulo>F</titulo></pelicula></r>")
+    options = {"path": str(tmp_path / "a.xml"), "rowTag": "r"}
     collection = read_documents(spark, file_format="xml", options=options)
     assert column(cleaning.unify_documents(collection), d.TITLE) == ["F"]
 
@@ -201,3 +201,12 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark):
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RentalScopeError, match=runtime.CHECKPOINT_SETTING):
         runtime._single_machine_folder("yarn")
+
+
+def test_overlapping_blocks_leave_the_session_as_it_was(spark):
+    first, second = (runtime.session_settings(spark, {"some.setting": v}) for v in "ab")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("some.setting") == "b"
+    assert spark.conf.get("some.setting", None) is None

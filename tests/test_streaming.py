@@ -95,7 +95,7 @@ def test_a_retry_storm_is_thinned_out_before_the_shuffle(spark, output, tmp_path
 
 def test_stream_and_batch_set_aside_the_same_damaged_lines(spark, small_dir, output, tmp_path):
     # The lines after the first two are damaged on purpose.
-    damaged = ['{"rental_id": 2, "doc": {"ingr', "junk", "junk", '{"request_id": "x", "rental_id": ""}']
+    damaged = ['{"rental_id": 2, "doc": {', "junk", "junk", '{"request_id": "x", "rental_id": ""}']
     intact = '{"rental_id": 1, "doc": {}, "request_id": 1, "body": {}}'
     inbox = str(tmp_path / "inbox")
     Path(inbox).mkdir()
@@ -123,7 +123,8 @@ def test_a_small_batch_reads_little_of_a_large_film_store(spark, output):
         return spark.range(first, last).selectExpr("id AS rental_id", f"{film} pelicula", *columns)
 
     def bytes_read():
-        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(file_system.getBytesRead() for file_system in statistics)
 
     job = FilmProfileStream(spark, output)
     job.absorb(materialize(rentals(0, 200_000)), 0)

@@ -273,13 +273,13 @@ def test_the_backtest_predicts_every_later_rental(spark, medium_dir):
     rows = records(training.backtest_later_rentals(spark, medium_dir), d.RENTAL_ID)
     later = "SELECT rental_id FROM rentals WHERE epoch(stored_at) >= epoch(DATE '2024-07-01')"
     sql = f"SELECT * FROM ({features_sql.BASE_DATASET}) WHERE rental_id IN ({later}) ORDER BY 1"
-    expected = [(r[d.RENTAL_ID], [r[label] for label in d.LABELS]) for r in run_sql(medium_dir, sql)]
+    expected = [(r[d.RENTAL_ID], [r[name] for name in d.LABELS]) for r in run_sql(medium_dir, sql)]
     assert [(row[d.RENTAL_ID], row["actual"]) for row in rows] == expected
     hits = np.mean([np.equal(row["actual"], row["predicted"]) for row in rows], axis=0)
     assert min(hits[d.LABELS.index(t)] for t in (d.HIGH_REVENUE, d.LONG_RENTAL, d.AUDIENCE)) > 0.85
 
 
-def test_later_rentals_reach_neither_the_backtest_network_nor_each_other(spark, small_dir, tmp_path):
+def test_later_rentals_reach_neither_the_network_nor_each_other(spark, small_dir, tmp_path):
     source, cutoff = tables.RENTALS.location(small_dir), datetime(2024, 7, 1)
     is_spared = "stored_at < timestamp'2024-07-01 00:00:00Z' OR rental_id % 2 = 0"
     spark.read.parquet(source).where(is_spared).write.parquet(f"{tmp_path}/thinned")
