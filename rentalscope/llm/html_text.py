@@ -1,9 +1,10 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, SIGIR 2011).
 
-Content has many characters per tag and few links; menus and notices have the opposite. Every element
-gets a link-adjusted density, and the container whose children's densities add up to the most is the
-heart of the article. The lowest density on the path from there to the body is the threshold that
-any other part of the page must reach. Pages are independent, so the job has no shuffle.
+Content has many characters per tag and few links; menus and notices have the opposite. Every
+element gets a link-adjusted density, and the container whose children's densities add up to the
+most is the heart of the article. The lowest density on the path from there to the body is the
+threshold that any other part of the page must reach. Pages are independent, so the job has no
+shuffle.
 """
 
 import math
@@ -24,8 +25,8 @@ from rentalscope.runtime import spread
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
 _INLINE = set(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr "
-    "picture q rp rt ruby s samp select small source span strike strong sub sup time tt u var "
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
+    "nobr picture q rp rt ruby s samp select small source span strike strong sub sup time tt u var "
     "wbr".split()
 )
 _PARAGRAPHS = set("br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre".split())
@@ -46,6 +47,8 @@ _FURNITURE_NAMES = set(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar sponsor sponsored subscribe".split()
 )
+# Classes such as "has-sidebar" and "tag-cookies" describe the content and mark nothing.
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -131,7 +134,9 @@ class _Page(HTMLParser):
         node.article = parent.article or (node if tag == "article" else None)
         node.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         node.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
-        node.furniture = _is_furniture(tag, attributes, in_article=parent.article is not None)
+        # Highlighted source code has classes such as "comment" too.
+        if parent.block.tag != "pre":
+            node.furniture = _is_furniture(tag, attributes, in_article=parent.article is not None)
         self.nodes.append(node)
         self._block_no += is_block
         if tag not in _VOID:
@@ -162,8 +167,8 @@ def _is_hidden(attributes: dict) -> bool:
 def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
     """Whether the markup sets an element apart. An article's own header holds its headline."""
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    marks = {part.lower() for part in _NAME_PART.findall(names)} & _FURNITURE_NAMES
-    marks |= {tag} & _FURNITURE
+    words = {part.lower() for part in _NAME_PART.findall(_DESCRIPTION.sub("", names))}
+    marks = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
     return bool(marks - {"header"} if in_article else marks)
 
 
@@ -176,9 +181,7 @@ def _measure(nodes: list[_Node]) -> None:
             parent.chars += node.chars
             parent.has_headline |= node.has_headline
     for node in others:
-        # A form or a "has-sidebar" class around the headline and most text merely wraps the page.
-        wraps_page = node.has_headline and node.tag != "header" and 2 * node.chars > body.chars
-        node.furniture = node.parent.furniture or (node.furniture and not wraps_page)
+        node.furniture = node.parent.furniture or (node.furniture and not _wraps_story(node, body))
     for node in reversed(nodes):
         if not node.furniture:
             node.linked += node.own_chars * node.in_link
@@ -198,6 +201,14 @@ def _measure(nodes: list[_Node]) -> None:
             node.density_sum += _density(node.own_chars, node.own_chars, 0, 0, link_share)
 
 
+def _wraps_story(node: _Node, body: _Node) -> bool:
+    """Whether an element that is marked as furniture evidently holds the article all the same."""
+    holds_most = 2 * node.chars > body.chars
+    if node.has_headline:
+        return node.tag in ("article", "main") or (holds_most and node.tag != "header")
+    return holds_most and node.tag == "form" and not body.has_headline
+
+
 def _density(chars: int, plain: int, tags: int, link_tags: int, page_link_share: float) -> float:
     """Composite text density. As in the paper, a count of zero is taken as one."""
     if not plain:

@@ -20,17 +20,20 @@ COMMENTS = "".join(f"<article><p>{prose(n, 120)}</p></article>" for n in range(2
 LAYOUTS = {
     "nothing is labelled": f"<div>{LINKS}</div><div>We use cookies. <a href=/ok>Fine</a></div>"
     f"<div><div>{HEADLINE}{PARAGRAPHS}</div><div>{LINKS}</div></div><div>© Example</div>",
-    "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{PARAGRAPHS}<td>{LINKS}<tr><td>© Example</table>",
+    "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{PARAGRAPHS}<td>{LINKS}<tr><td>© Us</table>",
     "headline apart": f"{LINKS}<div>{HEADLINE}<div>{PARAGRAPHS}</div></div>",
     "split by links": f"{LINKS}<div><div>{HEADLINE}<p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>{LINKS}</div>"
     f"<div>{LINKS}<div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>© Example</div>",
     "long comments": f"<header><h1>Site</h1></header><main><article><header>{HEADLINE}</header>"
     f"{PARAGRAPHS}<footer>Filed</footer></article><div id=userComments>{COMMENTS}</div></main>",
-    "clutter inside": f"<article>{HEADLINE}<div class='ad-slot'>Buy now</div><script>a='<p>'</script>"
+    "clutter inside": f"<article>{HEADLINE}<div class='ad-slot'>Buy</div><script>a='<p>'</script>"
     f"{PARAGRAPHS}{LINKS}<p hidden>Secret</p><form>Write to us<input></form><!-- x --></article>",
     "wrapped in a form": f"<form><div class='has-sidebar'><nav>{LINKS}</nav>"
     f"<div>{HEADLINE}{PARAGRAPHS}</div><aside>{prose(9, 60)}</aside></div></form>",
+    "form without a headline": f"<form>{LINKS}<div><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</div></form>",
+    "misleading classes": f"<div class='with-ads'><article class='post comments-open'>{HEADLINE}"
+    f"{PARAGRAPHS}</article></div><section class=comments>{COMMENTS}</section>",
 }
 
 
@@ -45,6 +48,10 @@ def test_references_and_white_space_are_tidied():
     assert main_text(page) == "Fish & chips é here\n1 < 2 <3"
 
 
+def test_comments_in_source_code_stay():
+    assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
+
+
 def test_broken_markup_is_survived():
     assert main_text("<div>" * 50_000 + "deep down") == "deep down"
     assert main_text("</p></div><![what]><p><b>one<br><p>two</i></body>") == "one\ntwo"
@@ -54,7 +61,8 @@ def test_broken_markup_is_survived():
 
 def test_the_query_returns_each_article(spark, small_dir):
     pages = records(queries.load(spark, small_dir, "pages"), "page_id")
-    for page, row in zip(pages, records(queries.page_texts(spark, small_dir), "page_id"), strict=True):
+    rows = records(queries.page_texts(spark, small_dir), "page_id")
+    for page, row in zip(pages, rows, strict=True):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)]
         text = "\n".join(filter(None, blocks))
