@@ -10,7 +10,7 @@ corpus is dealt into blocks of bounded size in such a way that equal windows alw
 3. Consecutive windows with one label travel as one piece to the block of that label. There a
    ``Finder`` indexes the text itself and decides, so a hash collision costs time but no accuracy.
 4. A label with more text than a block takes is dealt over several. The windows that come first in
-   each of them go round again, each as its own anchor, until all copies have met.
+   each of them take another turn, each as its own anchor, until all copies have met.
 """
 
 import math
@@ -114,16 +114,18 @@ def _pieces(search: RepeatSearch, passages: DataFrame, spacing: int) -> DataFram
 
 
 def _verdicts(search: RepeatSearch, pieces: DataFrame, turn: int) -> DataFrame:
-    """Byte ranges: without text if they are repeats, with it if they must go round again."""
+    """Byte ranges: without text if they are repeats, with it if they need another turn."""
     blocks = math.ceil((pieces.agg(F.sum("size")).first()[0] or 1) / search.block_size)
     loads = pieces.groupBy("label").agg(
         F.ceil(F.sum("size") / search.block_size).alias("slices"), F.count("*").alias("pieces")
     )
     crowded = Lookup(loads.where("slices > 1"), ["label"], ["slices"], weight="pieces")
     salt = F.pmod(F.xxhash64(F.lit(turn), DOC_ID, "start"), "slices")
+    is_slice, hashed = F.col("slices").isNotNull(), F.xxhash64("label", salt)
     placed = crowded.attach(pieces, DOC_ID).select(
-        F.pmod(F.xxhash64("label", salt), F.lit(blocks)).alias("block"),
-        F.col("slices").isNotNull().alias("provisional"),
+        # A slice fills a block on its own. The other labels share theirs.
+        F.when(is_slice, hashed).otherwise(F.pmod(hashed, F.lit(blocks))).alias("block"),
+        is_slice.alias("provisional"),
         DOC_ID,
         "start",
         TEXT,
@@ -283,7 +285,7 @@ class _Router:
         regions = -(-windows // region_size)
         owner, number = arrays.owners(regions), arrays.ranges(0, regions)
         region_starts = symbols.offsets[owner] + number * region_size
-        region_ends = np.minimum(region_starts + region_size, (symbols.offsets[:-1] + windows)[owner])
+        region_ends = region_starts + np.minimum(region_size, windows[owner] - number * region_size)
 
         changes, hashes, recurs = self._anchor_changes(symbols.codes)
         first = np.searchsorted(changes, region_starts, "right") - 1
@@ -310,7 +312,7 @@ class _Router:
             part[: len(codes) - first] = codes[first : first + len(part)]
             lane = arrays.lanes(part.view(np.uint8))
 
-            # Each window takes its leftmost gram of lowest hash; the position rides in the low bits.
+            # Each window takes its leftmost gram of lowest hash; positions ride in the low bits.
             grams = (lane[::width] << 64 - 8 * _GRAM_BYTES) * arrays.GOLDEN
             position = np.arange(len(part), dtype=np.uint32)
             lowest, covered = (grams >> 48).astype(np.uint32) << 16 | position, 1
