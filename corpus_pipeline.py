@@ -3,8 +3,12 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
 tables ``labels`` and ``benchmark``. Odd rows are treated as ``rentalscope.llm`` describes, a stage
 that is given no documents returns none, and only the columns of ``COLUMNS`` are carried along.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +16,14 @@ from rentalscope.llm import line_dedup, mixing, queries
 from rentalscope.llm.corpus import DOC_ID, TEXT, identified, matched_with, staged
 from rentalscope.llm.decontamination import drop_contaminated
 from rentalscope.llm.similarity_join import ChosenPathJoin
-from rentalscope.runtime import scratch_space
+from rentalscope.runtime import scratch_space, start_session
 
 COLUMNS = (DOC_ID, TEXT, "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects."""
-    scored = queries.quality_model(docs, sf_dir).score(docs)
+    scored = queries.quality_model(docs, sf_dir).score(identified(docs))
     return scored.where("predicted = 1").select(*COLUMNS)
 
 
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = staged(stage(spark, docs, sf_dir), space)
         return staged(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write the mixture to a folder that does not exist yet."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mixture, as Parquet")
+    args = parser.parse_args()
+    run(start_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
