@@ -1,11 +1,12 @@
 """Finding benchmark items in a training corpus, by BM25 retrieval and a check of the overlap.
 
-Items are indexed as overlapping entries of 16 words. Every document is cut into overlapping passages
-twice as long, so that any copy of an entry lies within one, and every passage is a query. All
-entries above the threshold are retrieved, and their items are then compared with the whole document.
+Items are indexed as overlapping entries of 16 words. Every document is cut into overlapping
+passages twice as long, so that any copy of an entry lies within one, and every passage is a query.
+All entries above the threshold are retrieved, and their items are then compared with the whole
+document.
 
-The index goes to the documents, which are never shuffled. A benchmark too large for one broadcast is
-cut into shards of bounded size, at one pass over the corpus each.
+The index goes to the documents, which are never shuffled. A benchmark too large for one broadcast
+is cut into shards of bounded size, at one pass over the corpus each.
 """
 
 import math
@@ -211,7 +212,8 @@ class _Shard:
 def _covered(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, int]:
     """Which of ``words`` lie in a gram that ``text`` has too, and the longest chain of such."""
     size = min(_GRAM_WORDS, len(words))
-    shared, _ = arrays.locate(np.sort(arrays.hash_grams(text, size)), arrays.hash_grams(words, size))
+    known = np.sort(arrays.hash_grams(text, size))
+    shared, _ = arrays.locate(known, arrays.hash_grams(words, size))
     starts, ends = arrays.true_runs(shared)
     longest = int((ends - starts + size - 1).max(initial=0))
     return np.convolve(shared, np.ones(size)) > 0, longest

@@ -1,9 +1,9 @@
 """Repeated lines, found through a log-structured index of line hashes.
 
-The index is a set of sorted runs, bucketed alike. A batch is merge-anti-joined with every run, which
-neither shuffles nor sorts the runs, and what is left becomes a run of level 0. When a level has
-``fan_in`` runs they are merged into one of the next level, so the number of runs stays logarithmic.
-Only native expressions run here.
+The index is a set of sorted runs, bucketed alike. A batch is merge-anti-joined with every run,
+which neither shuffles nor sorts the runs, and what is left becomes a run of level 0. When a level
+has ``fan_in`` runs they are merged into one of the next level, so the number of runs stays
+logarithmic. Only native expressions run here.
 """
 
 import string

@@ -152,7 +152,7 @@ def _margins(saved: np.ndarray, lengths: np.ndarray, usual: float) -> np.ndarray
 
 
 def _isotonic_fit(margins: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> list[tuple]:
-    """Margins and scores of a rising curve: the centres of adjacent examples pooled until it rises."""
+    """Margins and scores of a curve through pools of adjacent examples, joined until it rises."""
     distinct, place = np.unique(margins, return_inverse=True)
     masses, hits = np.bincount(place, weights), np.bincount(place, weights * targets)
     pools = []

@@ -1,9 +1,9 @@
 """Near duplicates by a chosen-path join on word shingles (Christiani, Pagh and Sivertsen, 2018).
 
-Each shingle set is embedded as 128 MinHash tokens. A run starts with all sets in one bucket and splits
-it on a few sampled tokens, again and again, so that only sets sharing a sampled token stay together.
-Small buckets are compared by brute force, first by sketch and then exactly. Runs are independent,
-and as many as the target recall needs go side by side.
+Each shingle set is embedded as 128 MinHash tokens. A run starts with all sets in one bucket and
+splits it on a few sampled tokens, again and again, so that only sets sharing a sampled token stay
+together. Small buckets are compared by brute force, first by sketch and then exactly. Runs are
+independent, and as many as the target recall needs go side by side.
 
 Nothing is capped. Copies are folded into one set beforehand, and a bucket that is still large at
 the last depth is compared in tiles of bounded size. A pair is examined only in the first bucket
@@ -31,7 +31,7 @@ _TILE_SHINGLES = 500_000
 
 @dataclass(frozen=True)
 class ChosenPathJoin:
-    """Links documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Links documents whose word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are the stretches between white space, in lower case, and shingles are compared by 64-bit
     hash. A text with fewer words than a shingle, or none, is one shingle, so it is linked only with
@@ -76,7 +76,7 @@ class ChosenPathJoin:
             )
 
     def links(self, documents: DataFrame) -> DataFrame:
-        """The linked pairs of different texts, each once: ``left_id < right_id`` and ``jaccard``."""
+        """Each linked pair of different texts once: ``left_id < right_id`` and ``jaccard``."""
         with scratch_space(documents.sparkSession) as space:
             _, tiles = self._candidates(documents, space)
             return staged(brute_force.pairs(tiles, self.shingle_words, self.threshold))
@@ -87,7 +87,7 @@ class ChosenPathJoin:
         return without(identified(documents), others)
 
     def runs(self) -> int:
-        """The fewest runs that find a pair at the threshold often enough, even at the last depth."""
+        """The fewest runs that find a pair at the threshold often enough, even at full depth."""
         similarity = np.arange(TOKENS + 1) / TOKENS
         extra, branches = math.modf(1 / self.threshold)
         together = np.ones(len(similarity))
@@ -133,9 +133,10 @@ class ChosenPathJoin:
         splitting, leaves = sets.select(DOC_ID, "size", "tokens", roots.alias("paths")), []
         for depth in range(1, self.max_depth + 1):
             children = staged(self._split(splitting), space)
-            sides = F.ceil(F.greatest(F.count("*") / self.tile_size, F.sum("size") / _TILE_SHINGLES))
+            members = F.count("*")
+            sides = F.ceil(F.greatest(members / self.tile_size, F.sum("size") / _TILE_SHINGLES))
             buckets = children.groupBy("path").agg(
-                F.count("*").alias("members"), F.least(sides, F.count("*")).alias("sides")
+                members.alias("members"), F.least(sides, members).alias("sides")
             )
             sizes = Lookup(buckets.where("members > 1"), ["path"], ["members", "sides"], "members")
             placed = staged(sizes.attach(children, DOC_ID).where("members IS NOT NULL"), space)

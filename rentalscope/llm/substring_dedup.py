@@ -45,7 +45,7 @@ class ReferenceBlock:
             ranks, order = arrays.dense_ranks(ranks * len(words) + following)
             self._names.append(ranks)
 
-        # earliest[k] is the least position among 2^k suffixes in a row. -1 stands guard at the ends.
+        # earliest[k] is the least position among 2^k suffixes in a row. -1 guards both ends.
         self._earliest = [np.concatenate([[-1], order, [-1]]).astype(np.int32)]
         for level in range(len(words).bit_length() - 1):
             least = self._earliest[-1]

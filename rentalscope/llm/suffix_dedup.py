@@ -1,9 +1,9 @@
 """Repeated byte strings, found from the common prefixes of sorted suffixes.
 
-Each block of the corpus is Burrows-Wheeler transformed. Extending suffix intervals backwards, breadth
-first, reveals the common prefixes of neighbouring suffixes in order of increasing length (Beller,
-Gog, Ohlebusch and Schnattinger, 2013). The expansion stops at the minimum length, and neighbours
-that it has not told apart by then start with the same string.
+Each block of the corpus is Burrows-Wheeler transformed. Extending suffix intervals backwards,
+breadth first, reveals the common prefixes of neighbouring suffixes in order of increasing length
+(Beller, Gog, Ohlebusch and Schnattinger, 2013). The expansion stops at the minimum length, and
+neighbours that it has not told apart by then start with the same string.
 """
 
 import numpy as np

@@ -17,7 +17,7 @@ _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
 
 class Bytes:
-    """Texts without nulls, laid end to end. Text i has the symbols ``offsets[i]:offsets[i + 1]``."""
+    """Non-null texts laid end to end. Text i has the symbols ``offsets[i]:offsets[i + 1]``."""
 
     width = 1
 

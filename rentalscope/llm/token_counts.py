@@ -1,7 +1,8 @@
 """Token totals by source, language and tokenizer version, maintained from signed changes.
 
-A ledger stores entries that add or withdraw one document and its tokens. Totals are sums of entries,
-so a batch tokenizes only its own documents and adds its own entries to the previous totals.
+A ledger stores entries that add or withdraw one document and its tokens. Totals are sums of
+entries, so a batch tokenizes only its own documents and adds its own entries to the previous
+totals.
 """
 
 import base64
@@ -130,12 +131,13 @@ class TokenLedger:
         totals = self._write("totals", _net(self.totals().union(signed), *_GROUP))
         parts = [*state["entries"], change]
         if len(parts) > self.batches_per_snapshot:
-            parts = [self._write("entries", _net(self._read(parts, _ENTRY_SCHEMA), DOC_ID, *_GROUP))]
+            current = _net(self._read(parts, _ENTRY_SCHEMA), DOC_ID, *_GROUP)
+            parts = [self._write("entries", current)]
         log.commit(batch_id, {"entries": parts, "totals": [totals]})
         return True
 
     def totals(self) -> DataFrame:
-        """Documents and tokens per source, language and tokenizer version that has any documents."""
+        """Documents and tokens per source, language and tokenizer version that has documents."""
         return self._read(self._state()["totals"], _TOTALS_SCHEMA)
 
     def document_counts(self) -> DataFrame:

@@ -52,7 +52,8 @@ class BlockMaxIndex:
         self._first_entries = self._entries[list_starts]
         self._list_max = np.maximum.reduceat(self._weights, list_starts)
 
-        blocks, sizes = arrays.runs(owner, (np.arange(len(owner)) - list_starts[owner]) // block_size)
+        place_in_list = np.arange(len(owner)) - list_starts[owner]
+        blocks, sizes = arrays.runs(owner, place_in_list // block_size)
         self._block_max = np.maximum.reduceat(self._weights, blocks)
         self._block_keys = self._keys[blocks + sizes - 1]
         self._block_last = self._entries[blocks + sizes - 1]

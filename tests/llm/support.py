@@ -1,6 +1,7 @@
 """Made-up corpora for the tests of the corpus operators."""
 
 import random
+from operator import itemgetter
 
 from rentalscope.runtime import local_frame
 from tests.support import records
@@ -32,8 +33,7 @@ def by_id(frame, *names):
     """The given columns of each document, which must have just one row."""
     rows = records(frame)
     assert len({row["doc_id"] for row in rows}) == len(rows)
-    values = [[row[name] for name in names] for row in rows]
-    return {r["doc_id"]: tuple(v) if len(v) > 1 else v[0] for r, v in zip(rows, values, strict=True)}
+    return {row["doc_id"]: itemgetter(*names)(row) for row in rows}
 
 
 PASSAGE = prose("passage", 60)

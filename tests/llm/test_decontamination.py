@@ -69,8 +69,8 @@ def test_the_query_flags_just_the_documents_that_hold_an_item(spark, medium_dir)
 
 def test_odd_rows(spark):
     documents = odd_corpus(spark)
-    passages = local_frame(spark, [(None, PASSAGE), (1, None), (2, "")], "item_id bigint, text string")
-    items = as_completions(passages)
+    passages = [(None, PASSAGE), (1, None), (2, "")]
+    items = as_completions(local_frame(spark, passages, "item_id bigint, text string"))
     kept = odd_results(drop_contaminated(documents, items), "score")
     assert kept == dict.fromkeys([3, 4, 5, 7], "score")
     assert find_leaks(documents, items.limit(0)).isEmpty()

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from rentalscope.llm import queries
 from rentalscope.llm.mixing import Margin, document_profiles, rake, sample_to_targets
@@ -76,12 +75,14 @@ def test_the_query_smooths_every_margin(spark, medium_dir):
 
 
 def test_odd_rows(spark):
-    profiled = document_profiles(odd_corpus(spark))
-    drawn = odd_results(sample_to_targets(profiled, queries.MARGINS), "tokens", "topic", "probability")
+    def mixture(documents):
+        return sample_to_targets(document_profiles(documents), queries.MARGINS)
+
+    drawn = odd_results(mixture(odd_corpus(spark)), "tokens", "topic", "probability")
     assert drawn[3] == drawn[4] == (0, 0, 0.0)
     assert drawn[1] == drawn[None] and drawn[1][:2] == drawn[2][:2]
     assert drawn[6][0] == 200_060 and all(0 < drawn[n][2] <= 1 for n in (1, 2, 6, 7))
-    assert sample_to_targets(document_profiles(odd_corpus(spark).limit(0)), queries.MARGINS).isEmpty()
+    assert mixture(odd_corpus(spark).limit(0)).isEmpty()
 
     rows = [(1, None, 8, "x", "y"), (2, None, None, "x", "y"), (3, "web", -4, "x", "y")]
     schema = "doc_id bigint, source string, tokens bigint, rate string, probability string"

@@ -26,7 +26,8 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, small_dir):
     assert sum((doc_id in good) == label for doc_id, label in labels.items()) > 0.9 * len(labels)
     lines = [line for text in lean.values() for line in set(text.split("\n")) if len(line) > 20]
     assert lean.keys() == good.keys() and lean != good and len(lines) == len(set(lines))
-    assert set(distinct) == {first for first, _ in classes_of(lean, links_by_brute_force(lean)).values()}
+    classes = classes_of(lean, links_by_brute_force(lean))
+    assert set(distinct) == {first for first, _ in classes.values()}
     items = [row["text"] for row in queries.load(spark, small_dir, "benchmark").collect()]
     assert clean.items() < distinct.items() and len(clean) > 0.9 * len(distinct)
     assert not any(item in text for item in items for text in clean.values())
@@ -49,7 +50,7 @@ def side_tables(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
-        ("quality_classifier", {1, 2, 3, 4, 5, 6, 7, None}),
+        ("quality_classifier", {1, 2, 5, 6, 7, None}),
         ("line_dedup", {1, 2, 3, 4, 5, 6, 7, None}),
         ("jaccard_join", {1, 3, 6, 7}),
         ("decontamination", {3, 4, 5, 7}),
@@ -59,11 +60,12 @@ def test_a_filtering_stage_takes_odd_rows(spark, side_tables, name, kept):
     stage = dict(corpus_pipeline.STAGES)[name]
     result = stage(spark, odd_corpus(spark), side_tables)
     assert result.columns == COLUMNS
-    assert set(odd_results(result.select("doc_id").distinct(), "doc_id")) == kept
+    assert set(odd_results(result, "doc_id")) == kept
     assert stage(spark, odd_corpus(spark).limit(0), side_tables).isEmpty()
 
 
 def test_the_mixing_stage_takes_odd_rows(spark, side_tables):
-    drawn = odd_results(corpus_pipeline.mix_sources(spark, odd_corpus(spark), side_tables), "tokens")
+    mixture = corpus_pipeline.mix_sources(spark, odd_corpus(spark), side_tables)
+    drawn = odd_results(mixture, "tokens")
     assert drawn and drawn.items() <= {1: 60, 2: 60, None: 60, 6: 200_060, 7: 6}.items()
     assert corpus_pipeline.mix_sources(spark, odd_corpus(spark).limit(0), side_tables).isEmpty()

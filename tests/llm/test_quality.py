@@ -52,7 +52,8 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, share):
 
 def test_odd_rows(spark):
     # The bad texts are deliberately corrupted for this test.
-    texts = [prose(n, 150) if n % 2 else prose(n, 150).upper().replace(" ", "$$ ") for n in range(80)]
+    texts = [prose(n, 150) for n in range(80)]
+    texts[::2] = [text.upper().replace(" ", "$$ ") for text in texts[::2]]
     model = QualityModel.fit(corpus(spark, texts), labelled(spark, [(n, n % 2) for n in range(80)]))
     documents = odd_corpus(spark)
     rows = records(model.score(documents))

@@ -15,7 +15,7 @@ from tests.llm.support import PASSAGE, by_id, corpus, edited, odd_corpus, odd_re
 def links_by_brute_force(texts):
     """The similarity of every pair of ids that reaches 0.8."""
     split = {doc_id: text.lower().split() for doc_id, text in texts.items()}
-    sets = {n: {tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))} for n, w in split.items()}
+    sets = {n: {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for n, w in split.items()}
     pairs = combinations(sorted(sets), 2)
     similarities = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
     return {pair: value for pair, value in similarities.items() if value >= 0.8}

@@ -40,7 +40,8 @@ def totals(ledger, tokenizer=BYTES):
 
 def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path), batches_per_snapshot=2)
-    first = documents(spark, (1, "abab", "web", "en"), (2, "ab", "web", "en"), (3, "abc", None, "de"))
+    rows = (1, "abab", "web", "en"), (2, "ab", "web", "en"), (3, "abc", None, "de")
+    first = documents(spark, *rows)
     assert ledger.commit("first", BYTES, first) and ledger.commit("again", PAIRS, first)
     assert totals(ledger) == {("web", "en"): (2, 6), (None, "de"): (1, 3)}
     assert totals(ledger, PAIRS) == {("web", "en"): (2, 3), (None, "de"): (1, 2)}
@@ -55,7 +56,7 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     assert counts == [(1, 2), (1, 8), (2, 1)]
 
 
-def test_a_batch_that_stops_before_its_commit_counts_once_when_retried(spark, tmp_path, monkeypatch):
+def test_a_batch_that_stops_midway_counts_once_when_retried(spark, tmp_path, monkeypatch):
     ledger, batch = TokenLedger(spark, str(tmp_path)), documents(spark, (1, "abc", "web", "en"))
     with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
         outage.setattr(CommitLog, "commit", lambda *_: 1 / 0)
