@@ -17,7 +17,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalscope.llm.corpus import DOC_ID, broadcast_with_code, identified, text_or_empty
+from rentalscope.llm.corpus import (
+    DOC_ID,
+    broadcast_with_code,
+    identified,
+    matched_with,
+    staged,
+    text_or_empty,
+)
 from rentalscope.runtime import local_frame, spread
 from rentalscope.sources import files
 from rentalscope.sources.commits import CommitLog
@@ -63,7 +70,9 @@ class Tokenizer:
         return count
 
 
-def load_tokenizer(spark: SparkSession, location: str, pattern=BYTE_BPE_PATTERN) -> Tokenizer:
+def load_tokenizer(
+    spark: SparkSession, location: str, pattern: str = BYTE_BPE_PATTERN
+) -> Tokenizer:
     """Read a rank file once. Executors are sent its content and need no access to it."""
     files.require(spark, location, "tokenizer rank file")
     return Tokenizer(PurePosixPath(location).stem, files.read_bytes(spark, location), pattern)
@@ -113,18 +122,18 @@ class TokenLedger:
         log = CommitLog(self.spark, self.folder)
         if log.find(batch_id):
             return False
-        state = self._state()
-        booked = self._read(state["entries"], _ENTRY_SCHEMA)
         entries = self._read([], _ENTRY_SCHEMA)
+        touched = self._read([], f"{DOC_ID} bigint, deleted boolean")
         if deletes is not None:
-            gone = deletes.select(DOC_ID).distinct()
-            entries = _withdrawn(booked.join(gone, DOC_ID, "left_semi"))
-            booked = booked.join(gone, DOC_ID, "left_anti")
+            touched = touched.union(deletes.select(F.col(DOC_ID).cast("bigint"), F.lit(True)))
         if upserts is not None:
             upserts = identified(upserts)
-            earlier = booked.where(F.col("tokenizer") == tokenizer.version)
-            revised = earlier.join(upserts.select(DOC_ID), DOC_ID, "left_semi")
-            entries = entries.union(_withdrawn(revised)).union(_counted(upserts, tokenizer))
+            touched = touched.union(upserts.select(DOC_ID, F.lit(False)))
+            entries = _counted(upserts, tokenizer)
+        state = self._state()
+        if state["entries"]:
+            booked = self._read(state["entries"], _ENTRY_SCHEMA)
+            entries = entries.union(_withdrawn(booked, touched, tokenizer))
 
         change = self._write("entries", entries)
         signed = self._read([change], _ENTRY_SCHEMA).drop(DOC_ID)
@@ -132,7 +141,7 @@ class TokenLedger:
         parts = [*state["entries"], change]
         if len(parts) > self.batches_per_snapshot:
             current = _net(self._read(parts, _ENTRY_SCHEMA), DOC_ID, *_GROUP)
-            parts = [self._write("entries", current)]
+            parts = [self._write("entries", current.sort(DOC_ID))]
         log.commit(batch_id, {"entries": parts, "totals": [totals]})
         return True
 
@@ -170,8 +179,13 @@ def _counted(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def _withdrawn(entries: DataFrame) -> DataFrame:
-    current = _net(entries, DOC_ID, *_GROUP)
+def _withdrawn(booked: DataFrame, touched: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Entries that cancel those of the touched documents. Files of other id ranges are skipped."""
+    touched = staged(touched.groupBy(DOC_ID).agg(F.bool_or("deleted").alias("deleted")))
+    in_range = F.col(DOC_ID).between(*touched.agg(F.min(DOC_ID), F.max(DOC_ID)).first())
+    is_outdated = F.col("deleted") | (F.col("tokenizer") == tokenizer.version)
+    outdated = matched_with(booked.where(in_range), touched).where(is_outdated)
+    current = _net(outdated, DOC_ID, *_GROUP)
     return current.withColumns({"documents": -F.col("documents"), "tokens": -F.col("tokens")})
 
 
