@@ -24,7 +24,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SLICE_BYTES = 1 << 20
 _FIRST_DERIVED_ID = 1 << 62
 # A bitmap of ids has this many bits for each, and never more than this many words of 64 bits.
-_BITS_PER_ID, _MOST_WORDS = 32, 1 << 22
+_BITS_PER_ID, _MOST_WORDS = 32, 1 << 21
 
 # Sizes estimated from compressed files prove nothing, so only measured tables are broadcast.
 _STAGING = {

@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rentalscope.llm import arrays
@@ -37,7 +37,7 @@ from rentalscope.llm.corpus import (
 )
 from rentalscope.llm.symbols import Bytes
 from rentalscope.operators.lookup import Lookup
-from rentalscope.runtime import scratch_space
+from rentalscope.runtime import scratch_space, shuffle_partitions
 
 SPANS = "removed_spans"
 
@@ -99,12 +99,12 @@ def mark_repeats(documents: DataFrame, search: RepeatSearch) -> DataFrame:
 def _pieces(search: RepeatSearch, passages: DataFrame, spacing: int) -> DataFrame:
     """The stretches of ``passages`` whose anchors occur more than once, with their labels."""
     size = passages.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0
-    cores = passages.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(size / (_CHUNK_BYTES * spacing)), cores)
+    spark = passages.sparkSession
+    parts = max(math.ceil(size / (_CHUNK_BYTES * spacing)), spark.sparkContext.defaultParallelism)
     router = _Router(search, spacing, parts, arrow_schema(_ANCHORS), arrow_schema(_PIECES))
 
-    def dealt(frame: DataFrame, key: str):
-        return frame.repartitionById(parts, key).groupBy(key)
+    def dealt(frame: DataFrame, key: str) -> GroupedData:
+        return frame.repartitionById(min(parts, shuffle_partitions(spark)), key).groupBy(key)
 
     chunked = passages.withColumn("chunk", F.pmod(F.xxhash64(DOC_ID), F.lit(parts)).cast("int"))
     offers = dealt(chunked, "chunk").applyInArrow(lambda rows: router.offer(rows), _ANCHORS)
@@ -131,8 +131,8 @@ def _verdicts(search: RepeatSearch, pieces: DataFrame, turn: int) -> DataFrame:
         TEXT,
     )
     schema = arrow_schema(_VERDICTS)
-    tasks = max(blocks // 8, pieces.sparkSession.sparkContext.defaultParallelism)
-    by_block = placed.repartition(tasks, "block").groupBy("block")
+    # A stated number of tasks, as Spark would merge these small but costly partitions.
+    by_block = placed.repartition(shuffle_partitions(pieces.sparkSession), "block").groupBy("block")
     return by_block.applyInArrow(lambda block: _judge(search, block, schema), _VERDICTS)
 
 
