@@ -50,10 +50,14 @@ _FURNITURE_NAMES = set(
 # Classes such as "has-sidebar" and "tag-cookies" describe the content and mark nothing.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A further region must have this share of the highest density sum.
+# A further region must have this share of the highest density sum, and no free-standing link.
 _REGION_SHARE = 0.3
+# What ends before the first headline is seldom the article, and its density sum counts for less.
+_WEIGHT_BEFORE_HEADLINE = 0.05
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -74,8 +78,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(markup: str) -> str:
     """The main text of one page."""
     page = _Page()
-    page.feed(markup)
-    page.close()
+    # A last tag flushes the text. ``close`` would too, but takes quadratic time on unclosed tags.
+    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", markup) + "</html>")
     _measure(page.nodes)
     _select(page.nodes)
     blocks = (
@@ -111,6 +115,17 @@ class _Node:
     def is_container(self) -> bool:
         return self.block is self and self.tag not in _PARAGRAPHS
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1" and self.plain > 0
+
+    def path(self) -> list["_Node"]:
+        """This element and those around it, up to the body."""
+        nodes = [self]
+        while nodes[-1].parent:
+            nodes.append(nodes[-1].parent)
+        return nodes
+
 
 class _Page(HTMLParser):
     """The elements of a page in document order, and its texts as (block number, element, text)."""
@@ -189,8 +204,10 @@ def _measure(nodes: list[_Node]) -> None:
         if (parent := node.parent) and not node.unseen:
             parent.plain += node.plain
             parent.linked += node.linked
-            parent.tags += node.tags + 1
-            parent.link_tags += node.link_tags + (node.in_link or node.furniture)
+            # Emphasis and links in the middle of a sentence do not break the text up.
+            stands_alone = node.block is node or parent.own_chars <= node.chars
+            parent.tags += node.tags + stands_alone
+            parent.link_tags += node.link_tags + (stands_alone and (node.in_link or node.furniture))
 
     link_share = 1 - body.plain / max(body.chars, 1)
     for node in nodes:
@@ -220,11 +237,12 @@ def _density(chars: int, plain: int, tags: int, link_tags: int, page_link_share:
 
 def _select(nodes: list[_Node]) -> None:
     """Mark the elements whose own text belongs to the article."""
+    if headline := next((node for node in nodes if node.is_headline), None):
+        for node in set(nodes[: nodes.index(headline)]) - set(headline.path()):
+            node.density_sum *= _WEIGHT_BEFORE_HEADLINE
     containers = [node for node in nodes if node.is_container and not node.furniture]
-    heart = step = max(containers, key=lambda node: node.density_sum)
-    threshold = heart.density
-    while step := step.parent:
-        threshold = min(threshold, step.density)
+    heart = max(containers, key=lambda node: node.density_sum)
+    threshold = min(node.density for node in heart.path())
 
     regions = _regions(nodes, heart, threshold)
     for node in nodes:
@@ -240,15 +258,22 @@ def _regions(nodes: list[_Node], heart: _Node, threshold: float) -> set[_Node]:
     if article := heart.article or next(dominant, None):
         return {article}
 
-    above_heart, step = set(), heart
-    while step := step.parent:
-        above_heart.add(step)
-    regions, reached = {heart}, {body}
+    story = _with_headline(nodes, heart)
+    around, regions, reached = set(story.path()), {story}, {body}
     for node in nodes[1:]:
         if node.parent in reached and node.plain and node.density >= threshold:
             reached.add(node)
             is_weighty = node.density_sum >= _REGION_SHARE * heart.density_sum
-            is_beside = node.parent is heart.parent and node.tag in _PARAGRAPHS
-            if node not in above_heart and (is_weighty or is_beside):
+            is_beside = node.parent is story.parent and node.tag in _PARAGRAPHS
+            if node not in around and not node.link_tags and (is_weighty or is_beside):
                 regions.add(node)
     return regions
+
+
+def _with_headline(nodes: list[_Node], heart: _Node) -> _Node:
+    """The smallest element short of the body around the heart and its headline, else the heart."""
+    before = [node for node in nodes[: nodes.index(heart)] if node.is_headline]
+    if heart.has_headline or not before:
+        return heart
+    around_headline = set(before[-1].path()[:-1])
+    return next((node for node in heart.path() if node in around_headline), heart)

@@ -31,6 +31,9 @@ LAYOUTS = {
     f"{PARAGRAPHS}{LINKS}<p hidden>Secret</p><form>Write to us<input></form><!-- x --></article>",
     "wrapped in a form": f"<form><div class='has-sidebar'><nav>{LINKS}</nav>"
     f"<div>{HEADLINE}{PARAGRAPHS}</div><aside>{prose(9, 60)}</aside></div></form>",
+    "sections and chatter": f"<div><p>{prose(7, 40)}</div><div><div><div>{HEADLINE}</div>"
+    f"<div><p>{BLOCKS[1]}</div><div><p>{BLOCKS[2]}</div><ul><li>{BLOCKS[3]}<li>{BLOCKS[4]}</ul>"
+    f"</div><div><div><a href=/u>Bo</a><p>{prose(8, 60)}</p><a href=/r>Reply</a></div></div></div>",
     "form without a headline": f"<form>{LINKS}<div><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</div></form>",
     "misleading classes": f"<div class='with-ads'><article class='post comments-open'>{HEADLINE}"
     f"{PARAGRAPHS}</article></div><section class=comments>{COMMENTS}</section>",
@@ -48,6 +51,11 @@ def test_references_and_white_space_are_tidied():
     assert main_text(page) == "Fish & chips é here\n1 < 2 <3"
 
 
+def test_text_above_the_headline_stays_if_it_is_in_the_article():
+    page = f"<article><p>Opinion</p>{HEADLINE}{PARAGRAPHS}</article>"
+    assert main_text(page).split("\n") == ["Opinion", *BLOCKS]
+
+
 def test_comments_in_source_code_stay():
     assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
 
@@ -55,7 +63,9 @@ def test_comments_in_source_code_stay():
 def test_broken_markup_is_survived():
     assert main_text("<div>" * 50_000 + "deep down") == "deep down"
     assert main_text("</p></div><![what]><p><b>one<br><p>two</i></body>") == "one\ntwo"
-    assert main_text("just text") == "just text"
+    assert main_text("just text &amp") == "just text &"
+    assert main_text("cut off " + "<a " * 100_000) == "cut off"
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
     assert main_text(f"<nav>{LINKS}</nav>") == ""
 
 
