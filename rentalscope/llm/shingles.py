@@ -11,9 +11,11 @@ from rentalscope.llm import arrays
 from rentalscope.llm.corpus import DOC_ID, TEXT, map_texts
 from rentalscope.llm.symbols import Words
 
-TOKENS = 128
+TOKENS, SKETCH_BITS = 128, 64
 
-_SIGNATURES = f"{DOC_ID} bigint, digest binary, size bigint, tokens array<int>, sketch binary"
+_SIGNATURES = (
+    f"{DOC_ID} bigint, digest binary, size bigint, tokens array<int>, sketch binary, bits bigint"
+)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +32,10 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def signatures(texts: DataFrame, width: int, seed: int) -> DataFrame:
-    """Per text: a digest and the number of its shingles, its MinHash tokens and their low bytes."""
+    """Per text: a ``digest`` and the number of its shingles, and its MinHash ``tokens``.
+
+    ``sketch`` has the lowest byte of every token, and ``bits`` the lowest bit of the first 64.
+    """
     factors = np.random.default_rng(seed).integers(0, 1 << 32, TOKENS, np.uint32) | 1
 
     def sign(batch: pa.RecordBatch) -> list:
@@ -43,6 +48,7 @@ def signatures(texts: DataFrame, width: int, seed: int) -> DataFrame:
             counts,
             arrays.as_lists(tokens.view(np.int32).ravel(), TOKENS * np.arange(len(batch) + 1)),
             list(map(bytes, tokens.astype(np.uint8))),
+            np.packbits(tokens[:, :SKETCH_BITS] & 1).view(np.int64),
         ]
 
     return map_texts(texts, sign, _SIGNATURES)

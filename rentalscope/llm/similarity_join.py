@@ -1,13 +1,13 @@
 """Near duplicates by a chosen-path join on word shingles (Christiani, Pagh and Sivertsen, 2018).
 
-Each shingle set is embedded as 128 MinHash tokens. A run starts with all sets in one bucket and
-splits it on a few sampled tokens, again and again, so that only sets sharing a sampled token stay
-together. Small buckets are compared by brute force, first by sketch and then exactly. Runs are
-independent, and as many as the target recall needs go side by side.
-
-Nothing is capped. Copies are folded into one set beforehand, and a bucket that is still large at
-the last depth is compared in tiles of bounded size. A pair is examined only in the first bucket
-that it shares, so links can be counted where they are found and need never become rows.
+Each shingle set is embedded as 128 MinHash tokens. A run splits all sets into buckets by a sampled
+token, and then each large bucket on further sampled tokens, recursively and as deep as it takes.
+Small buckets are compared by brute force, first by sketch and then exactly. Runs are independent,
+and as many as the target recall needs go side by side.
+
+Nothing is capped. Copies are folded into one set beforehand, and a large bucket whose members are
+too alike to be split apart is compared in tiles of bounded size. A pair is examined only in the
+first bucket that it shares, so links can be counted where they are found and never become rows.
 """
 
 import math
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from rentalscope.llm import brute_force, shingles
 from rentalscope.llm.components import smallest_connected
 from rentalscope.llm.corpus import DOC_ID, identified, matched_with, staged, texts_of, without
-from rentalscope.llm.shingles import TOKENS
+from rentalscope.llm.shingles import SKETCH_BITS, TOKENS
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import scratch_space
 
 # A side of a tile holds about this many shingles at most, however long its documents are.
 _TILE_SHINGLES = 500_000
+_MOST_TOKENS_PER_SPLIT = 8
 
 
 @dataclass(frozen=True)
@@ -36,20 +37,19 @@ class ChosenPathJoin:
     Words are the stretches between white space, in lower case, and shingles are compared by 64-bit
     hash. A text with fewer words than a shingle, or none, is one shingle, so it is linked only with
     texts of the same words. No link is false. A pair right at the threshold is found with
-    probability ``recall``, and a more similar one more surely. The other parameters shape the work.
+    probability ``recall``, and a more similar one more surely. A bucket of up to ``bucket_size``
+    sets counts as small.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.999
     bucket_size: int = 250
-    max_depth: int = 3
-    tile_size: int = 500
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0.1 <= self.threshold <= 1 and 0 < self.recall < 1 and self.max_depth >= 1):
-            raise ValueError("Give a threshold from 0.1 to 1, a recall below 1 and some depth.")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("Give a positive threshold of at most 1 and a recall below 1.")
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
@@ -87,18 +87,28 @@ class ChosenPathJoin:
         return without(identified(documents), others)
 
     def runs(self) -> int:
-        """The fewest runs that find a pair at the threshold often enough, even at full depth."""
+        """The fewest runs that find a pair at the threshold often enough, however deep they go."""
         similarity = np.arange(TOKENS + 1) / TOKENS
-        extra, branches = math.modf(1 / self.threshold)
-        together = np.ones(len(similarity))
-        for _ in range(self.max_depth):
-            lost = 1 - similarity * together
-            together = 1 - lost**branches * (1 - extra + extra * lost)
+        branches, tokens = self._branching()
+        lasting = np.ones(len(similarity))
+        for _ in range(1000):
+            lasting = 1 - (1 - similarity**tokens * lasting) ** branches
+        together = similarity * lasting
         together[: self._least_agreement()] = 0
         for runs in range(1, 1000):
             if self._agreement_odds() @ (1 - together) ** runs <= 1 - self.recall:
                 return runs
-        raise ValueError("This recall is out of reach at so low a threshold.")
+        raise ValueError("This recall is out of reach with so few tokens per set.")
+
+    def _branching(self) -> tuple[int, int]:
+        """In how many ways a large bucket is split, and on how many tokens each time.
+
+        A pair at the threshold survives a split about half the time and expects to survive two.
+        That surplus keeps its chance of being found from fading with depth.
+        """
+        sizes = range(1, _MOST_TOKENS_PER_SPLIT + 1)
+        tokens = max((size for size in sizes if self.threshold**size >= 0.5), default=1)
+        return math.ceil(2 / self.threshold**tokens), tokens
 
     def _agreement_odds(self) -> np.ndarray:
         """How likely a pair at the threshold is to share 0, 1, ... of its tokens."""
@@ -130,34 +140,46 @@ class ChosenPathJoin:
     def _leaves(self, sets: DataFrame, space: str) -> DataFrame:
         """Each set's final buckets that hold others too, and into how many sides each is cut."""
         roots = F.array(*[F.xxhash64(F.lit(self.seed), F.lit(run)) for run in range(self.runs())])
-        splitting, leaves = sets.select(DOC_ID, "size", "tokens", roots.alias("paths")), []
-        for depth in range(1, self.max_depth + 1):
-            children = staged(self._split(splitting), space)
-            members = F.count("*")
-            sides = F.ceil(F.greatest(members / self.tile_size, F.sum("size") / _TILE_SHINGLES))
-            buckets = children.groupBy("path").agg(
-                members.alias("members"), F.least(sides, members).alias("sides")
-            )
-            sizes = Lookup(buckets.where("members > 1"), ["path"], ["members", "sides"], "members")
-            placed = staged(sizes.attach(children, DOC_ID).where("members IS NOT NULL"), space)
-            crowded = (F.col("members") > self.bucket_size) & F.lit(depth < self.max_depth)
-            leaves.append(placed.where(~crowded))
-            if not placed.where(crowded).count():
-                break
-            paths = placed.where(crowded).groupBy(DOC_ID).agg(F.collect_list("path").alias("paths"))
-            splitting = staged(matched_with(splitting.drop("paths"), staged(paths, space)), space)
-        return reduce(DataFrame.unionByName, leaves)
-
-    def _split(self, sets: DataFrame) -> DataFrame:
-        """Extend every path by the set's tokens at the positions that the path samples.
-
-        A path samples 1 / threshold positions on average, so that a pair at the threshold expects
-        to stay together in one child.
+        splitting = sets.select(DOC_ID, "size", "bits", "tokens", roots.alias("paths"))
+        children, leaves = _split(splitting, branches=1, tokens=1), []
+        while True:
+            placed = self._placed(staged(children, space), space)
+            leaves.append(placed.where("splits IS NOT TRUE"))
+            deeper = placed.where("splits").groupBy(DOC_ID)
+            paths = staged(deeper.agg(F.collect_list("path").alias("paths")), space)
+            if not paths.count():
+                return reduce(DataFrame.unionByName, leaves)
+            splitting = staged(matched_with(splitting.drop("paths"), paths), space)
+            children = _split(splitting, *self._branching())
+
+    def _placed(self, children: DataFrame, space: str) -> DataFrame:
+        """The sets that share their bucket, with its number of ``sides`` and whether it ``splits``.
+
+        A bucket is split if it is large even after discounting the pairs that would stay together.
         """
-        extra, branches = math.modf(1 / self.threshold)
-        has_extra = F.pmod(F.xxhash64("parent"), F.lit(10_000)) < extra * 10_000
-        numbers = F.sequence(F.lit(1), has_extra.cast("int") + int(branches))
-        parents = sets.select("*", F.explode("paths").alias("parent"))
-        branching = parents.select("*", F.explode(numbers).alias("branch"))
-        token = F.get("tokens", F.pmod(F.xxhash64("parent", "branch"), F.lit(TOKENS)).cast("int"))
-        return branching.select(DOC_ID, "size", F.xxhash64("parent", "branch", token).alias("path"))
+        members = F.count("*")
+        sides = F.ceil(F.greatest(members / self.bucket_size, F.sum("size") / _TILE_SHINGLES))
+        buckets = children.groupBy("path").agg(
+            members.alias("members"), F.least(sides, members).alias("sides")
+        )
+        sizes = Lookup(buckets.where("members > 1"), ["path"], ["members", "sides"], "members")
+        placed = staged(sizes.attach(children, DOC_ID).where("members IS NOT NULL"), space)
+
+        # Two sets agree in a bit with probability (1 + similarity) / 2 (Li and König, 2010).
+        leanings = [2 * F.avg(F.bit_get("bits", F.lit(bit))) - 1 for bit in range(SKETCH_BITS)]
+        mean_similarity = sum(leaning**2 for leaning in leanings) / SKETCH_BITS
+        branches, tokens = self._branching()
+        splits = members * (1 - branches * mean_similarity**tokens) > self.bucket_size
+        large = placed.where(F.col("members") > self.bucket_size).groupBy("path")
+        verdicts = large.agg(splits.alias("splits"), members.alias("members"))
+        return Lookup(verdicts, ["path"], ["splits"], "members").attach(placed, DOC_ID)
+
+
+def _split(sets: DataFrame, branches: int, tokens: int) -> DataFrame:
+    """Extend every path in ``branches`` ways, each by the set's tokens at sampled positions."""
+    parents = sets.select("*", F.explode("paths").alias("parent"))
+    branching = parents.select("*", F.explode(F.lit(list(range(branches)))).alias("branch"))
+    draws = [F.xxhash64("parent", "branch", F.lit(number)) for number in range(tokens)]
+    sampled = [F.get("tokens", F.pmod(draw, F.lit(TOKENS)).cast("int")) for draw in draws]
+    path = F.xxhash64("parent", "branch", *sampled)
+    return branching.select(DOC_ID, "size", "bits", path.alias("path"))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from rentalscope.llm import queries
+from rentalscope.llm import brute_force, queries
 from rentalscope.llm.components import smallest_connected
 from rentalscope.llm.similarity_join import ChosenPathJoin
 from rentalscope.runtime import local_frame
@@ -42,17 +42,32 @@ def test_crowded_buckets_are_split_and_tiled_without_losing_a_link(spark, as_if_
     random.Random(0).shuffle(texts)
     texts = dict(enumerate(texts))
 
-    join = ChosenPathJoin(recall=1 - 1e-7, bucket_size=8, max_depth=2, tile_size=10)
+    join = ChosenPathJoin(recall=0.9999, bucket_size=8)
     found = by_id(join.classes(corpus(spark, texts)), "class_id", "n_links")
     assert found == classes_of(texts, links_by_brute_force(texts))
 
 
+def test_a_shared_template_is_split_until_the_buckets_are_small(spark, monkeypatch):
+    texts = [f"{PASSAGE} {prose(seed, 60)}" for seed in range(3000)]
+    texts += [edited(text, seed, 2) for seed, text in enumerate(texts[:50])]
+    most_sides, tiles = [], brute_force.tiles
+
+    def measured(placed):
+        most_sides.append(placed.selectExpr("max(array_max(leaves.sides))").first()[0])
+        return tiles(placed)
+
+    monkeypatch.setattr(brute_force, "tiles", measured)
+    links = ChosenPathJoin(bucket_size=20).links(corpus(spark, texts)).collect()
+    assert sorted(link[:2] for link in links) == [(n, 3000 + n) for n in range(50)]
+    assert most_sides[0] <= 2
+
+
 def test_pairs_at_the_threshold_are_found_at_the_target_recall(spark):
     texts = []
     for seed in range(400):
         words = prose(seed, 54).split()
         texts += [" ".join(words), " ".join(words[:44]), " ".join(words[11:])]
-    links = ChosenPathJoin(recall=0.9, max_depth=1).links(corpus(spark, texts)).collect()
+    links = ChosenPathJoin(recall=0.9).links(corpus(spark, texts)).collect()
     assert {(left % 3, right - left, jaccard) for left, right, jaccard in links} == {(0, 1, 0.8)}
     assert 0.9 * 400 <= len(links) == len(set(links))
     assert ChosenPathJoin(recall=0.9).runs() < ChosenPathJoin(recall=0.999).runs()
