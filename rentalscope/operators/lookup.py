@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from rentalscope.domain import RENTAL_ID
 from rentalscope.runtime import checkpoint_and_measure, shuffle_partitions
@@ -115,6 +115,6 @@ def _row_bytes(schema: StructType) -> Column:
     """Roughly what one row takes in a broadcast hash table."""
     size = F.lit(16 + 8 * len(schema)).cast("bigint")
     for field in schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return size
