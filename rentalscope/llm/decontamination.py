@@ -91,6 +91,9 @@ def find_leaks(
     A null question or answer is empty and has no overlap. An item shorter than ``rules.min_words``
     cannot be told from chance and never leaks. Repeated items count once, and an item's id may be
     null. A shard of the index holds about ``shard_words`` words, at some 150 bytes each.
+
+    Missing and repeated ids are settled by ``identified``, and other columns are ignored. A text of
+    any length is searched whole. Null and empty texts, and an empty table, give no rows.
     """
     texts = texts_of(identified(documents))
     spark, found = texts.sparkSession, []

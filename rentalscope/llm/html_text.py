@@ -65,7 +65,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Character references are decoded and white space inside a block becomes one space. Every row
     stays, repeated ones too. A null page, or one without main text, gives the empty text. Markup
-    may be broken or nested to any depth.
+    may be of any length, broken, or nested to any depth. An existing ``text`` column is replaced,
+    other columns pass through with their nulls, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

@@ -63,6 +63,7 @@ def document_profiles(documents: DataFrame, topic_bits: int = 3) -> DataFrame:
 
     Tokens are words. The topic is a short SimHash (Charikar, 2002) of the content words, so texts
     of similar vocabulary tend to share it. A text without words has no tokens and topic 0.
+    Missing and repeated ids are settled by ``identified``, and other columns are ignored.
     """
 
     def profile(batch: pa.RecordBatch) -> list:
@@ -89,7 +90,8 @@ def sample_to_targets(
     expectation the sample has ``token_share`` of all tokens, or as many as the scarcest value
     allows, since no document is drawn twice. Where the margins contradict each other, the last
     prevails. Null and negative token counts weigh nothing, and a cell without tokens is not drawn.
-    The draw depends only on id and seed, so retried tasks and repeated rows agree.
+    The draw depends only on id and seed, so retried tasks and repeated rows agree, as do all rows
+    without an id. Columns with the names of the results are replaced; an empty table gives no rows.
     """
     spark = profiles.sparkSession
     values = [margin.leading_values(profiles) for margin in margins]

@@ -78,7 +78,9 @@ class QualityModel:
     def score(self, documents: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
         """``documents`` with ``score``, the probability of being good, and ``predicted``, 0 or 1.
 
-        The whole text is the only input, and every row stays. A null or empty text scores 0.
+        The whole text, of any length, is the only input. A null or empty one scores 0, and a score
+        of just ``accept_from`` is accepted. Every row stays, also a repeated one or one without an
+        id, and columns with the names of the results are replaced. An empty table gives no rows.
         """
         dictionaries, usual, *curve = astuple(self)
 

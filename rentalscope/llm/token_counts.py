@@ -79,7 +79,10 @@ def load_tokenizer(
 
 
 def with_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``documents`` with ``tokens``. A null text has none; special tokens are ordinary text."""
+    """``documents`` with the ``tokens`` of each whole text, in place of a column of that name.
+
+    A null or empty text has none. The names of special tokens are ordinary text.
+    """
     shared = broadcast_with_code(documents.sparkSession, tokenizer)
 
     @F.arrow_udf("bigint")
@@ -117,7 +120,8 @@ class TokenLedger:
         like any other. They replace their earlier count under this tokenizer version; counts under
         other versions stay until those are committed. ``deletes`` are ids to withdraw under every
         version. Unknown, null and repeated ids there do nothing, and a document that is deleted and
-        upserted in one batch is present afterwards.
+        upserted in one batch is present afterwards. Missing and repeated ids of ``upserts`` are
+        settled by ``identified``, and other columns are ignored. An empty batch changes no total.
         """
         log = CommitLog(self.spark, self.folder)
         if log.find(batch_id):
