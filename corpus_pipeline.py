@@ -1,8 +1,9 @@
 """From raw documents to a training mixture: filter, deduplicate, decontaminate and sample.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
-tables ``labels`` and ``benchmark``. Odd rows are treated as ``rentalscope.llm`` describes, a stage
-that is given no documents returns none, and only the columns of ``COLUMNS`` are carried along.
+tables ``labels`` and ``benchmark``. In every stage, rows that share an id count as one, a row
+without an id is given one, and texts are read whole. Columns beyond ``COLUMNS`` are dropped, and a
+stage that is given no documents returns none.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
 """
@@ -22,30 +23,39 @@ COLUMNS = (DOC_ID, TEXT, "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier rejects, null and empty texts too."""
     scored = queries.quality_model(docs, sf_dir).score(identified(docs))
     return scored.where("predicted = 1").select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long line only in the first document that has it. No document is dropped."""
+    """Keep each long line only in the first document that has it.
+
+    No document is dropped, even if no line is left. A null text becomes empty.
+    """
     remains = line_dedup.drop_repeated_lines(docs)
     return remains.withColumn("n_chars", F.length(TEXT).cast("bigint")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts form one group.
+    """
     return ChosenPathJoin().drop_near_duplicates(docs).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
     items = queries.benchmark_items(spark, sf_dir)
     return drop_contaminated(docs, items).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture: the chosen documents, with topic, tokens and probability."""
+    """Draw the mixture: the chosen documents, with topic, tokens and probability.
+
+    A null source or language is a value of its own, and a text without words weighs nothing.
+    """
     drawn = mixing.sample_to_targets(mixing.document_profiles(docs), queries.MARGINS)
     chosen = staged(drawn.where("selected").select(DOC_ID, "topic", "tokens", "probability"))
     return matched_with(identified(docs).select(*COLUMNS), chosen)
