@@ -32,8 +32,8 @@ def duplicate_groups(documents: DataFrame, hash_bits: int = 128) -> DataFrame:
     same result. Groups are aggregated on the map side first and joined back in slices, so one may
     hold any share of the corpus.
 
-    Missing and repeated ids are settled by ``identified``. Other columns are ignored, texts may have
-    any length, and an empty table gives no rows.
+    Missing and repeated ids are settled by ``identified``. Other columns are ignored, texts may
+    have any length, and an empty table gives no rows.
     """
     texts = texts_of(identified(documents))
     digests = staged(

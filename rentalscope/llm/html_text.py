@@ -3,8 +3,8 @@
 Content has many characters per tag and few links; menus and notices have the opposite. Every
 element gets a link-adjusted density, and the container whose children's densities add up to the
 most is the heart of the article. The lowest density on the path from there to the body is the
-threshold that any other part of the page must reach. Pages are independent, so the job has no
-shuffle.
+threshold that any other part of the page must reach. The heart is widened to its headline, or to
+the ``article`` element around it. Pages are independent, so the job has no shuffle.
 """
 
 import math
@@ -24,12 +24,12 @@ from rentalscope.runtime import spread
 # HTML elements by the part they play.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
-_INLINE = set(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
-    "nobr picture q rp rt ruby s samp select small source span strike strong sub sup time tt u var "
-    "wbr".split()
-)
 _PARAGRAPHS = set("br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre".split())
+_BLOCKS = _PARAGRAPHS | set(
+    "address article aside blockquote center details dialog div dl fieldset figure footer form "
+    "header hgroup legend main menu nav ol section summary table tbody td tfoot th thead tr "
+    "ul".split()
+)
 _FURNITURE = set("aside button dialog footer form header menu nav select textarea".split())
 _ENDS_SIBLINGS = {
     "li": {"li"},
@@ -141,7 +141,7 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
             return
-        is_block = tag not in _INLINE and tag not in _UNSEEN
+        is_block = tag in _BLOCKS
         while is_block and self._current.block.tag in ("p", *_ENDS_SIBLINGS.get(tag, ())):
             self.handle_endtag(self._current.block.tag)
         parent, attributes = self._current, {name: value or "" for name, value in attrs}

@@ -48,8 +48,8 @@ def drop_repeated_lines(
     (their numbers, from 0). The corpus goes through a temporary ``LineIndex`` in ``batches`` ranges
     of ids, which bounds each shuffle and does not change the result.
 
-    Missing and repeated ids are settled by ``identified``. Other columns pass through unless a result
-    column replaces them. Texts may have any length, and an empty table gives no rows.
+    Missing and repeated ids are settled by ``identified``. Other columns pass through unless a
+    result replaces them. Texts may have any length, and an empty table gives no rows.
     """
     documents = identified(documents)
     spark = documents.sparkSession

@@ -29,8 +29,8 @@ def drop_repeated_passages(
     layout. A null text becomes empty. ``block_words`` sets the memory of a task, about 300 bytes a
     word, and does not change the result.
 
-    Missing and repeated ids are settled by ``identified``. Other columns pass through unless a result
-    column replaces them. A long text is dealt over many blocks, and an empty table gives no rows.
+    Missing and repeated ids are settled by ``identified``. Other columns pass through unless a
+    result replaces them. A long text is dealt over many blocks, and an empty table gives no rows.
     """
     search = RepeatSearch(Words, window, _seen_earlier, True, block_words)
     return mark_repeats(documents, search).withColumn(TEXT, kept_bytes().cast("string"))

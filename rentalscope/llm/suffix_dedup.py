@@ -27,8 +27,8 @@ def drop_repeated_bytes(
     becomes U+FFFD. A null text becomes empty. ``block_bytes`` sets the memory of a task, about a
     hundred times as much, and does not change the result.
 
-    Missing and repeated ids are settled by ``identified``. Other columns pass through unless a result
-    column replaces them. A long text is dealt over many blocks, and an empty table gives no rows.
+    Missing and repeated ids are settled by ``identified``. Other columns pass through unless a
+    result replaces them. A long text is dealt over many blocks, and an empty table gives no rows.
     """
     search = RepeatSearch(Bytes, min_length, _held_by_earlier_document, False, block_bytes)
     remains = mark_repeats(documents, search).withColumn("kept_bytes", kept_bytes())

@@ -47,7 +47,7 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_and_white_space_are_tidied():
-    page = "<div><p> Fish &amp;\n\t<b>chi</b>ps&nbsp;&#233; <a href=/>here</a> <p>1 < 2 &lt;3</div>"
+    page = "<div><p> Fish &amp;\n\t<x-y>chi</x-y>ps&nbsp;&#233; <a href=/>here</a> <p>1 < 2 &lt;3"
     assert main_text(page) == "Fish & chips é here\n1 < 2 <3"
 
 
