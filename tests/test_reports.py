@@ -158,3 +158,8 @@ def test_published_document_profiles_fill_forms(spark, data_dir, tmp_path, caplo
     assert "2 films and 1 customers" in caplog.text
     form, _ = records(listings.fill_forms(tables.FORM_REQUESTS.load(spark, data_dir)), d.REQUEST_ID)
     assert (form["film_found"], form["customer_found"], form[d.LENGTH]) == (True, False, 90.5)
+
+
+def test_documents_without_subdocuments_give_empty_listings(spark, tmp_path):
+    write_table(tables.RENTAL_DOCS, tmp_path, [{"doc": '{"ingreso": 1}'}])
+    assert serving.publish_document_profiles(spark, str(tmp_path)).isEmpty()

@@ -140,6 +140,12 @@ def test_a_small_batch_reads_little_of_a_large_film_store(spark, output):
     assert column(changed, "veces_alquilada", d.FILM_ID) == [2, 1]
 
 
+def test_the_film_store_takes_an_empty_first_batch(spark, small_dir, output):
+    job = FilmProfileStream(spark, output)
+    job.absorb(tables.NESTED_RENTALS.load(spark, small_dir).where("rental_id IS NULL"), 0)
+    assert job.read().isEmpty()
+
+
 def test_a_batch_updates_only_its_own_customers(spark, small_dir, output, tmp_path):
     rentals, inbox = tables.NESTED_RENTALS.load(spark, small_dir), str(tmp_path / "inbox")
     job = CustomerProfileStream(spark, output)

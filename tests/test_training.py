@@ -295,3 +295,5 @@ def test_later_rentals_reach_neither_the_network_nor_each_other(spark, small_dir
     assert 0.5 < first_task["test_accuracy"] <= 1
     with pytest.raises(NoRentalsError, match="Too few"):
         whole.run(source, datetime(1990, 1, 1))
+    whole.run(source, datetime(2990, 1, 1), TINY)
+    assert whole.read().isEmpty()
