@@ -59,26 +59,27 @@ class ChosenPathJoin:
         words, which stands for the document in ``links``.
         """
         with scratch_space(documents.sparkSession) as space:
-            members, tiles = self._candidates(documents, space)
+            texts = texts_of(identified(documents))
+            signatures, sets = self._sets(texts, space)
+            tiles = self._candidates(sets, texts, space)
             tallies = staged(brute_force.tallies(tiles, self.shingle_words, self.threshold), space)
             roots = smallest_connected(tallies.select(DOC_ID, "root")).toDF(DOC_ID, "root")
             degrees = tallies.groupBy(DOC_ID).agg(F.sum("n_links").alias("n_links"))
-            sets = members.where(F.col(DOC_ID) == F.col("copy_of"))
-            outcomes = sets.join(degrees, DOC_ID, "left").join(roots, DOC_ID, "left")
-            lookup = Lookup(outcomes, ["copy_of"], ["root", "n_links"], weight="copies")
-            return staged(
-                lookup.attach(members, DOC_ID).select(
-                    DOC_ID,
-                    F.coalesce("root", "copy_of").alias("class_id"),
-                    (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                    "copy_of",
-                )
+            outcomes = (sets.join(degrees, DOC_ID, "left").join(roots, DOC_ID, "left")).withColumns(
+                {
+                    "class_id": F.coalesce("root", DOC_ID),
+                    "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1,
+                    "copy_of": F.col(DOC_ID),
+                }
             )
+            lookup = Lookup(outcomes, ["digest"], ["class_id", "n_links", "copy_of"], "copies")
+            return staged(lookup.attach(signatures.select(DOC_ID, "digest"), DOC_ID).drop("digest"))
 
     def links(self, documents: DataFrame) -> DataFrame:
         """Each linked pair of different texts once: ``left_id < right_id`` and ``jaccard``."""
         with scratch_space(documents.sparkSession) as space:
-            _, tiles = self._candidates(documents, space)
+            texts = texts_of(identified(documents))
+            tiles = self._candidates(self._sets(texts, space)[1], texts, space)
             return staged(brute_force.pairs(tiles, self.shingle_words, self.threshold))
 
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
@@ -119,23 +120,22 @@ class ChosenPathJoin:
         """The sketch agreement that a candidate needs, at a hundredth of the misses allowed."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 100))
 
-    def _candidates(self, documents: DataFrame, space: str) -> tuple[DataFrame, DataFrame]:
-        """Which set each document has, and the tiles' members that have a likely partner there."""
-        texts = texts_of(identified(documents))
+    def _sets(self, texts: DataFrame, space: str) -> tuple[DataFrame, DataFrame]:
+        """Each document's signature, and the distinct ones under their smallest id."""
         signatures = staged(shingles.signatures(texts, self.shingle_words, self.seed), space)
+        alike = [F.first(name).alias(name) for name in ("size", "tokens", "sketch", "bits")]
         folded = signatures.groupBy("digest").agg(
-            F.min(DOC_ID).alias("copy_of"), F.count("*").alias("copies")
+            F.min(DOC_ID).alias(DOC_ID), F.count("*").alias("copies"), *alike
         )
-        copies = Lookup(folded, ["digest"], ["copy_of", "copies"], weight="copies")
-        members = copies.attach(signatures.select(DOC_ID, "digest"), DOC_ID).drop("digest")
-        members = staged(members, space)
-        sets = without(signatures, members.where(F.col(DOC_ID) != F.col("copy_of")))
+        return signatures, staged(folded, space)
 
+    def _candidates(self, sets: DataFrame, texts: DataFrame, space: str) -> DataFrame:
+        """The members of all tiles that have a likely partner there, with their texts."""
         places = self._leaves(sets, space).groupBy(DOC_ID)
         placed = places.agg(F.collect_list(F.struct("path", "sides")).alias("leaves"))
-        tiles = brute_force.tiles(placed.join(members, DOC_ID).join(signatures, DOC_ID))
-        likely = staged(brute_force.with_likely_partner(tiles, self._least_agreement()), space)
-        return members, matched_with(texts, likely)
+        tiles = brute_force.tiles(placed.join(sets, DOC_ID))
+        likely = brute_force.with_likely_partner(tiles, self._least_agreement())
+        return matched_with(texts, staged(likely, space))
 
     def _leaves(self, sets: DataFrame, space: str) -> DataFrame:
         """Each set's final buckets that hold others too, and into how many sides each is cut."""
@@ -143,7 +143,7 @@ class ChosenPathJoin:
         splitting = sets.select(DOC_ID, "size", "bits", "tokens", roots.alias("paths"))
         children, leaves = _split(splitting, branches=1, tokens=1), []
         while True:
-            placed = self._placed(staged(children, space), space)
+            placed = self._placed(children, space)
             leaves.append(placed.where("splits IS NOT TRUE"))
             deeper = placed.where("splits").groupBy(DOC_ID)
             paths = staged(deeper.agg(F.collect_list("path").alias("paths")), space)
