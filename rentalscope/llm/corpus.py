@@ -70,26 +70,26 @@ def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
 
 def matched_with(documents: DataFrame, rows: DataFrame) -> DataFrame:
     """The inner join on the id with a staged table. Most other documents are never shuffled."""
-    suspects, _ = _sift(documents, rows)
+    suspects, _ = sift(documents, rows)
     return suspects.join(rows.hint("merge"), DOC_ID)
 
 
 def without(documents: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents whose id is not in a staged table. Most of them are never shuffled."""
-    suspects, others = _sift(documents, rows)
+    suspects, others = sift(documents, rows)
     return others.unionByName(suspects.join(rows.hint("merge"), DOC_ID, "left_anti"))
 
 
-def _sift(documents: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose id may be in ``rows``, and those whose id surely is not.
+def sift(documents: DataFrame, rows: DataFrame, key: str = DOC_ID) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` may be in ``rows``, and those whose key surely is not.
 
-    A bitmap of hashed ids decides. It has a bounded size, so with hundreds of millions of ids it
+    A bitmap of hashed keys decides. It has a bounded size, so with hundreds of millions of keys it
     fills up and the join behind it does all the work.
     """
     words = min(rows.count() * _BITS_PER_ID // 64 + 1, _MOST_WORDS)
 
     def place(frame: DataFrame) -> tuple[Column, Column]:
-        hashed = F.xxhash64(frame[DOC_ID])
+        hashed = F.xxhash64(frame[key])
         return F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
 
     word, bit = place(rows)

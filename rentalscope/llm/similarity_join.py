@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from rentalscope.llm import brute_force, shingles
 from rentalscope.llm.components import smallest_connected
-from rentalscope.llm.corpus import DOC_ID, identified, matched_with, staged, texts_of, without
+from rentalscope.llm.corpus import DOC_ID, identified, matched_with, sift, staged, texts_of, without
 from rentalscope.llm.shingles import SKETCH_BITS, TOKENS
 from rentalscope.operators.lookup import Lookup
-from rentalscope.runtime import scratch_space
+from rentalscope.runtime import checkpoint, scratch_space
 
 # A side of a tile holds about this many shingles at most, however long its documents are.
 _TILE_SHINGLES = 500_000
@@ -72,8 +72,11 @@ class ChosenPathJoin:
                     "copy_of": F.col(DOC_ID),
                 }
             )
-            lookup = Lookup(outcomes, ["digest"], ["class_id", "n_links", "copy_of"], "copies")
-            return staged(lookup.attach(signatures.select(DOC_ID, "digest"), DOC_ID).drop("digest"))
+            alone = {"class_id": F.col(DOC_ID), "n_links": F.lit(0), "copy_of": F.col(DOC_ID)}
+            linked = Lookup(outcomes.where("n_links > 0"), ["digest"], list(alone), "copies")
+            rows = linked.attach(signatures.select(DOC_ID, "digest"), DOC_ID)
+            results = [F.coalesce(name, default).alias(name) for name, default in alone.items()]
+            return staged(rows.select(DOC_ID, *results))
 
     def links(self, documents: DataFrame) -> DataFrame:
         """Each linked pair of different texts once: ``left_id < right_id`` and ``jaccard``."""
@@ -162,8 +165,11 @@ class ChosenPathJoin:
         buckets = children.groupBy("path").agg(
             members.alias("members"), F.least(sides, members).alias("sides")
         )
-        sizes = Lookup(buckets.where("members > 1"), ["path"], ["members", "sides"], "members")
-        placed = staged(sizes.attach(children, DOC_ID).where("members IS NOT NULL"), space)
+        shared = checkpoint(buckets.where("members > 1"))
+        sizes = Lookup(shared, ["path"], ["members", "sides"], "members")
+        # Most sets are alone in their bucket and need not be shuffled to learn so.
+        suspects, _ = sift(children, shared, "path")
+        placed = staged(sizes.attach(suspects, DOC_ID).where("members IS NOT NULL"), space)
 
         # Two sets agree in a bit with probability (1 + similarity) / 2 (Li and König, 2010).
         leanings = [2 * F.avg(F.bit_get("bits", F.lit(bit))) - 1 for bit in range(SKETCH_BITS)]
