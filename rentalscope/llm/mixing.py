@@ -3,10 +3,12 @@
 Spark counts the tokens of each combination of source, language and topic, or of any other columns.
 That table is raked (Deming and Stephan, 1940): one margin after another is scaled to its targets
 until all of them hold at once. A cell's factor is the probability of drawing each of its documents.
+A small table is raked in memory and a large one by Spark, with the same steps and the same result.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from rentalscope.llm.arrays import owners
 from rentalscope.llm.corpus import DOC_ID, TEXT, identified, map_texts, staged
 from rentalscope.llm.symbols import Words
+from rentalscope.operators.lookup import Lookup
+from rentalscope.runtime import checkpoint_and_measure, scratch_space
 
 _SWEEPS = 1000
 _TOLERANCE = 1e-9
@@ -30,32 +34,23 @@ class Margin:
     """The token shares wanted for the values of one column, where null counts as ``""``.
 
     Values named in ``shares`` get those. The others divide what is left in proportion to their
-    tokens raised to ``exponent``: 1 keeps their natural mix and 0 levels it. Beyond the
-    ``most_values`` largest, they count as one value, so a column may have any number of them.
-    Shares are rescaled to add up to 1 over the values that have tokens.
+    tokens raised to ``exponent``: 1 keeps their natural mix and 0 levels it. Every value has a
+    target of its own, however many there are. Shares are rescaled to add up to 1 over the values
+    that have tokens.
     """
 
     column: str
     shares: Mapping[str, float] = field(default_factory=dict)
     exponent: float = 1.0
-    most_values: int = 100
 
     def value(self) -> Column:
         return F.coalesce(F.col(self.column).cast("string"), F.lit(""))
 
-    def leading_values(self, profiles: DataFrame) -> list[str]:
-        """The values that get a target of their own."""
-        sizes = profiles.groupBy(self.value().alias("value")).agg(F.sum(_tokens()).alias("tokens"))
-        largest = sizes.orderBy(F.desc("tokens"), "value").limit(self.most_values).collect()
-        return sorted({*self.shares, *(row["value"] for row in largest)})
-
-    def targets(self, values: Sequence[str], tokens: np.ndarray) -> np.ndarray:
-        """The share of the pooled rest and then of each of ``values``, given their tokens."""
-        named = np.array([math.nan, *(self.shares.get(value, math.nan) for value in values)])
-        free = np.where(np.isnan(named) & (tokens > 0), np.maximum(tokens, 1) ** self.exponent, 0)
-        left = max(1 - sum(self.shares.values()), 0)
-        shares = np.nan_to_num(named) * (tokens > 0) + left * free / (free.sum() or 1)
-        return shares / (shares.sum() or 1)
+    def named_share(self, value: Column) -> Column:
+        """The share that ``shares`` gives to ``value``, or null."""
+        names = F.lit(list(self.shares)).cast("array<string>")
+        shares = F.lit([float(share) for share in self.shares.values()]).cast("array<double>")
+        return F.try_element_at(F.map_from_arrays(names, shares), value)
 
 
 def document_profiles(documents: DataFrame, topic_bits: int = 3) -> DataFrame:
@@ -82,7 +77,11 @@ def document_profiles(documents: DataFrame, topic_bits: int = 3) -> DataFrame:
 
 
 def sample_to_targets(
-    profiles: DataFrame, margins: Sequence[Margin], token_share: float = 0.5, seed: int = 0
+    profiles: DataFrame,
+    margins: Sequence[Margin],
+    token_share: float = 0.5,
+    seed: int = 0,
+    local_bytes: int = 32 << 20,
 ) -> DataFrame:
     """``profiles`` with each row's ``probability`` and whether it is ``selected``.
 
@@ -92,29 +91,30 @@ def sample_to_targets(
     prevails. Null and negative token counts weigh nothing, and a cell without tokens is not drawn.
     The draw depends only on id and seed, so retried tasks and repeated rows agree, as do all rows
     without an id. Columns with the names of the results are replaced; an empty table gives no rows.
+    A table of cells is raked in memory if it measures at most ``local_bytes``, and else by Spark.
     """
-    spark = profiles.sparkSession
-    values = [margin.leading_values(profiles) for margin in margins]
-    shape = [len(known) + 1 for known in values]
-    cell = F.lit(0)
-    for margin, known in zip(margins, values, strict=True):
-        listed = F.lit(known).cast("array<string>")
-        cell = cell * (len(known) + 1) + F.array_position(listed, margin.value())
-
-    # The parameters bound the cells to the product of ``shape``, whatever the corpus.
-    sizes = profiles.groupBy(cell.alias("cell")).agg(F.sum(_tokens()).alias("tokens"))
-    table = sizes.where("tokens > 0").toArrow().sort_by("cell")
-    cells, tokens = table["cell"].to_numpy(), table["tokens"].to_numpy()
-    codes = np.unravel_index(cells, shape)
-    supplies = [np.bincount(code, tokens, size) for code, size in zip(codes, shape, strict=True)]
-    targets = [m.targets(v, s) for m, v, s in zip(margins, values, supplies, strict=True)]
-    limits = [(s[t > 0] / t[t > 0]).min(initial=math.inf) for s, t in zip(supplies, targets)]
-    budget = min(token_share * tokens.sum(), *limits)
-    rates = rake(tokens, codes, [budget * target for target in targets])
-
-    by_cell = spark.createDataFrame(pa.table({"cell": cells, "rate": rates}))
-    rows = profiles.select(F.struct("*").alias("row"), cell.alias("cell"))
-    rated = rows.join(F.broadcast(by_cell), "cell", "left")
+    keys = [f"value_{number}" for number in range(len(margins))]
+    values = [margin.value().alias(key) for margin, key in zip(margins, keys, strict=True)]
+    sizes = profiles.groupBy(*values).agg(F.sum(_tokens()).alias("tokens"), F.count("*").alias("n"))
+    row_bytes = sum((F.octet_length(key) + 12 for key in keys), F.lit(24))
+    with scratch_space(profiles.sparkSession) as space:
+        cells, measured = checkpoint_and_measure(
+            sizes.where("tokens > 0").withColumn("cell", F.xxhash64("*")),
+            space,
+            size=F.sum(row_bytes),
+            tokens=F.sum("tokens"),
+        )
+        supplies = [_Supply(cells, *pair, space) for pair in zip(margins, keys, strict=True)]
+        budget = min([token_share * (measured["tokens"] or 0), *(s.limit for s in supplies)])
+        for supply in supplies:
+            cells = supply.targets(budget).attach(cells, "cell")
+        if (measured["size"] or 0) <= local_bytes:
+            cells = _rake_in_memory(cells, keys)
+        else:
+            cells = _rake_by_joins(cells, keys, space)
+        rates = Lookup(cells, keys, ["rate"], weight="n")
+
+    rated = rates.attach(profiles.select(F.struct("*").alias("row"), DOC_ID, *values), DOC_ID)
     probability = F.coalesce("rate", F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"row.{DOC_ID}")), 11) / 2.0**53
     row = F.col("row").withField("probability", probability)
@@ -136,11 +136,84 @@ def rake(
             drawn = np.bincount(code, tokens * np.minimum(factors, 1), len(target))
             correction = np.divide(target, drawn, out=np.ones(len(target)), where=drawn > 0)
             factors = np.minimum(factors * correction[code], _LARGEST_FACTOR)
-            worst = max(worst, np.abs(correction - 1).max())
+            worst = max(worst, np.abs(correction - 1).max(initial=0))
         if worst < _TOLERANCE:
             break
     return np.minimum(factors, 1)
 
 
+class _Supply:
+    """The tokens that each value of a margin has, where ``key`` is its column in ``cells``.
+
+    ``limit`` is the largest sample in which every value can fill its share.
+    """
+
+    def __init__(self, cells: DataFrame, margin: Margin, key: str, space: str) -> None:
+        sizes = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
+        self._key, self._space, self._values = key, space, staged(sizes, space)
+        named = margin.named_share(F.col(key))
+        weight = F.when(named.isNull(), F.pow("tokens", F.lit(margin.exponent)))
+        given, weights = self._values.agg(F.sum(named), F.sum(weight)).first()
+        left = max(1 - sum(margin.shares.values()), 0) if weights else 0
+        self._share = F.coalesce(named, left * weight / (weights or 1)) / ((given or 0) + left or 1)
+        limit = self._values.agg(F.min(F.try_divide("tokens", self._share))).first()[0]
+        self.limit = limit or math.inf
+
+    def targets(self, budget: float) -> Lookup:
+        """The tokens to draw of each value, for a sample of ``budget`` tokens."""
+        name = _target(self._key)
+        table = self._values.withColumn(name, budget * self._share)
+        return Lookup(table, [self._key], [name], "n", self._space)
+
+
+def _rake_in_memory(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``cells`` with the ``rate`` that ``rake`` gives each."""
+    table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
+    codes = [table[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in keys]
+    targets = [
+        table[_target(key)].to_numpy()[np.unique(code, return_index=True)[1]]
+        for key, code in zip(keys, codes, strict=True)
+    ]
+    rates = pa.array(rake(table["tokens"].to_numpy(), codes, targets))
+    rated = table.select([*keys, "n"]).append_column("rate", rates)
+    return cells.sparkSession.createDataFrame(rated)
+
+
+def _rake_by_joins(cells: DataFrame, keys: Sequence[str], space: str) -> DataFrame:
+    """The steps of ``rake`` on a table of any size. Storage holds two sweeps at a time."""
+    rate = F.least("factor", F.lit(1.0))
+    drawn = F.sum(F.col("tokens") * rate)
+    corrected = {
+        "factor": F.least(F.col("factor") * F.col("correction"), F.lit(_LARGEST_FACTOR)),
+        "miss": F.greatest("miss", F.abs(F.col("correction") - 1)),
+    }
+
+    def sweep(cells: DataFrame, keys: Sequence[str], folder: str) -> tuple[DataFrame, float]:
+        cells = cells.withColumn("miss", F.lit(0.0))
+        for key in keys:
+            correction = F.coalesce(F.try_divide(F.max(_target(key)), drawn), F.lit(1.0))
+            table = cells.groupBy(key).agg(correction.alias("correction"), F.count("*").alias("n"))
+            cells = Lookup(table, [key], ["correction"], "n", folder).attach(cells, "cell")
+            cells = cells.withColumns(corrected).drop("correction")
+        cells, measured = checkpoint_and_measure(cells, folder, worst=F.max("miss"))
+        return cells, measured["worst"]
+
+    cells = cells.withColumn("factor", F.lit(1.0))
+    with ExitStack() as previous:
+        for _ in range(_SWEEPS):
+            with ExitStack() as current:
+                folder = current.enter_context(scratch_space(cells.sparkSession))
+                cells, worst = sweep(cells, keys, folder)
+                previous.close()
+                previous.push(current.pop_all())
+            if worst < _TOLERANCE:
+                break
+        return staged(cells.select(*keys, "n", rate.alias("rate")), space)
+
+
+def _target(key: str) -> str:
+    return f"{key}_target"
+
+
 def _tokens() -> Column:
     return F.greatest(F.col("tokens").cast("double"), F.lit(0.0))

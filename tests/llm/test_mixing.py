@@ -45,7 +45,7 @@ def test_other_cells_make_up_for_one_that_is_taken_whole():
 
 def test_the_sample_follows_all_three_margins(profiles):
     margins = [
-        Margin("source", {"web": 0.2, "absent": 0.0}, most_values=5),
+        Margin("source", {"web": 0.2, "absent": 0.0}),
         Margin("lang", exponent=0),
         Margin("topic", {"0": 0.5, "1": 0.5}),
     ]
@@ -60,6 +60,29 @@ def test_the_sample_follows_all_three_margins(profiles):
     assert by_id(again, "selected") == by_id(drawn, "selected")
 
 
+def test_a_thousand_equal_sources_are_drawn_alike(spark):
+    equal = spark.range(1000).selectExpr("id AS doc_id", "string(id) AS source", "100 AS tokens")
+    drawn = sample_to_targets(equal, [Margin("source", exponent=0.5)]).toPandas()["probability"]
+    assert [drawn.min(), drawn.max()] == pytest.approx([0.5, 0.5])
+
+
+def test_raking_by_joins_gives_each_of_many_sources_its_share(spark, as_if_large):
+    many = spark.range(1200).selectExpr(
+        "id AS doc_id",
+        "id DIV 2 AS source",
+        "id % 2 AS lang",
+        "(500 + id DIV 2) * (1 + id % 2) + pmod(hash(id), 20) AS tokens",
+    )
+    margins = [Margin("source", exponent=0.5), Margin("lang", exponent=0.5)]
+    joined = sample_to_targets(many, margins, local_bytes=0)
+    table = joined.toPandas()
+    for column in ("source", "lang"):
+        roots = table.groupby(column)["tokens"].sum() ** 0.5
+        assert shares(table, column, "probability") == pytest.approx(dict(roots / roots.sum()))
+    in_memory = by_id(sample_to_targets(many, margins), "probability")
+    assert by_id(joined, "probability") == pytest.approx(in_memory, abs=1e-12)
+
+
 def test_the_scarcest_value_limits_the_sample(profiles):
     table = sample_to_targets(profiles, [Margin("source", {"site3": 0.5})]).toPandas()
     assert shares(table, "source", "probability")["site3"] == pytest.approx(0.5)
