@@ -3,13 +3,15 @@
 Items are indexed as overlapping entries of 16 words. Every document is cut into overlapping
 passages twice as long, so that any copy of an entry lies within one, and every passage is a query.
 All entries above the threshold are retrieved, and their items are then compared with the whole
-document.
+document. A leak of few, common or scattered words can score arbitrarily low, so an item is also
+compared whenever an exact lookup of its grams finds enough of its words in the document.
 
 The index goes to the documents, which are never shuffled. A benchmark too large for one broadcast
 is cut into shards of bounded size, at one pass over the corpus each.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -64,11 +66,11 @@ def as_completions(benchmark: DataFrame) -> DataFrame:
 class LeakRules:
     """When an item counts as leaked. Words are stretches of letters and digits, in lower case.
 
-    A passage retrieves an item if its BM25 score for one of the item's entries is at least
-    ``min_score`` of that entry's score for itself. A word of the item overlaps if the document has
-    five consecutive words around it, or all of a shorter question or answer. The item has leaked if
-    at least ``min_words`` overlap, and they make up ``min_overlap`` of the question or of the
-    answer, or include ``min_run`` words in a row.
+    A word of the item overlaps if the document has five consecutive words around it, or all of a
+    shorter question or answer. The item has leaked if at least ``min_words`` overlap, and they make
+    up ``min_overlap`` of the question or of the answer, or include ``min_run`` words in a row. A
+    passage retrieves an item if its BM25 score for one of the item's entries is at least
+    ``min_score`` of that entry's score for itself. Leaks that score less are found by their grams.
     """
 
     min_score: float = 0.5
@@ -90,7 +92,7 @@ def find_leaks(
 
     A null question or answer is empty and has no overlap. An item shorter than ``rules.min_words``
     cannot be told from chance and never leaks. Repeated items count once, and an item's id may be
-    null. A shard of the index holds about ``shard_words`` words, at some 150 bytes each.
+    null. A shard of the index holds about ``shard_words`` words, at some 200 bytes each.
 
     Missing and repeated ids are settled by ``identified``, and other columns are ignored. A text of
     any length is searched whole. Null and empty texts, and an empty table, give no rows.
@@ -171,32 +173,47 @@ class _Shard:
         self._item_of_entry, self._vocabulary = names >> 32, pd.Index(vocabulary)
         weights, credit = postings["weight"].to_numpy(), _CREDIT_SHARE * rules.min_score
         self._index = BlockMaxIndex(terms, entries, weights, rules.min_score, credit)
+        self._grams = _GramIndex(self._words, self._offsets, self._question_words)
 
     def scan(self, batch: pa.RecordBatch) -> list:
         """The leaks in a batch of documents, as columns."""
         words = Words.terms(batch[TEXT])
-        document, item, scores = self._retrieve(words)
-        order = np.lexsort((-scores, item, document))
+        scores = dict.fromkeys(self._grams.overlapping(words, self._rules.min_words))
         leaks = []
-        for best in order[arrays.runs(document[order], item[order])[0]]:
-            text = words.codes[words.offsets[document[best]] : words.offsets[document[best] + 1]]
-            if overlaps := self._verify(item[best], text):
-                doc_id = batch[DOC_ID][document[best]].as_py()
-                leaks.append((doc_id, self._item_ids[item[best]], scores[best], *overlaps))
+        for (document, item), score in (scores | self._retrieve(words)).items():
+            text = words.codes[words.offsets[document] : words.offsets[document + 1]]
+            if overlaps := self._verify(item, text):
+                best = self._best_score(item, text) if score is None else score
+                doc_id = batch[DOC_ID][document].as_py()
+                leaks.append((doc_id, self._item_ids[item], best, *overlaps))
         return [[leak[column] for leak in leaks] for column in range(6)]
 
-    def _retrieve(self, words: Words) -> list[np.ndarray]:
-        """Document, item and score of everything that any passage retrieves."""
+    def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
+        """The best score of each document and item that any passage retrieves."""
+        passages, queries, terms = self._queries(words.codes, words.lengths)
+        passage, entry, scores = self._index.search(queries, terms)
+        document, item = arrays.owners(passages)[passage], self._item_of_entry[entry]
+        order = np.lexsort((-scores, item, document))
+        bests = order[arrays.runs(document[order], item[order])[0]]
+        return {(document[best], item[best]): scores[best] for best in bests}
+
+    def _best_score(self, item: int, text: np.ndarray) -> float:
+        """The best score of the passages of ``text`` for an item that none of them retrieves."""
+        _, queries, terms = self._queries(text, np.array([len(text)]))
+        entries = range(*np.searchsorted(self._item_of_entry, [item, item + 1]))
+        return self._index.best_score(queries, terms, entries)
+
+    def _queries(self, codes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """The number of passages of each text, then passage and term of every indexed word."""
         # A passage is two strides of one entry's length, so each word is in up to two passages.
-        passages = np.maximum(-(-words.lengths // _ENTRY_WORDS) - 1, 1)
-        terms = self._vocabulary.get_indexer(words.codes.view(np.int64))
+        passages = np.maximum(-(-lengths // _ENTRY_WORDS) - 1, 1)
+        terms = self._vocabulary.get_indexer(codes.view(np.int64))
         known = np.flatnonzero(terms >= 0)
-        document = arrays.owners(words.lengths)[known]
-        stride = (known - words.offsets[document]) // _ENTRY_WORDS
+        document = arrays.owners(lengths)[known]
+        stride = (known - arrays.offsets_of(lengths)[document]) // _ENTRY_WORDS
         holding = np.clip([stride - 1, stride], 0, passages[document] - 1)
         queries = (arrays.offsets_of(passages)[document] + holding).ravel()
-        passage, entry, scores = self._index.search(queries, np.tile(terms[known], 2))
-        return [arrays.owners(passages)[passage], self._item_of_entry[entry], scores]
+        return [passages, queries, np.tile(terms[known], 2)]
 
     def _verify(self, item: int, text: np.ndarray) -> tuple[float, float, int] | None:
         """Question overlap, answer overlap and longest run, if they show that the item leaked."""
@@ -212,6 +229,46 @@ class _Shard:
         return (*overlaps, longest_run) if is_telling and covered.sum() >= rules.min_words else None
 
 
+class _GramIndex:
+    """Where the items have each gram: five words in a row, or a shorter question or answer."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, question_words: np.ndarray) -> None:
+        firsts, lengths = offsets[:-1], np.diff(offsets)
+        part_starts = np.concatenate([firsts, firsts + question_words, firsts])
+        part_sizes = np.concatenate([question_words, lengths - question_words, lengths])
+        starts = {_GRAM_WORDS: arrays.ranges(firsts, np.maximum(lengths - _GRAM_WORDS + 1, 0))}
+        for size in np.intersect1d(part_sizes, range(1, _GRAM_WORDS)):
+            starts[size] = part_starts[part_sizes == size]
+        hashes = np.concatenate([arrays.hash_grams(words, size)[at] for size, at in starts.items()])
+        order = np.argsort(hashes)
+        self._offsets, self._distinct_sizes = offsets, list(starts)
+        self._starts = np.concatenate(list(starts.values()))[order]
+        self._sizes = np.repeat(list(starts), [len(at) for at in starts.values()])[order]
+        self._first_use, self._uses = arrays.runs(hashes[order])
+        self._hashes = pd.Index(hashes[order][self._first_use])
+
+    def overlapping(self, words: Words, min_words: int) -> Iterator[tuple[int, int]]:
+        """Each document with every item of which its grams cover ``min_words`` words.
+
+        A gram may run on into the next document, which can add a pair but never hide one.
+        """
+        found = []
+        for size in self._distinct_sizes:
+            grams = self._hashes.get_indexer(arrays.hash_grams(words.codes, size))
+            known = np.flatnonzero(grams >= 0)
+            document = np.searchsorted(words.offsets, known, "right") - 1
+            found.append(document * len(self._hashes) + grams[known])
+        document, grams = np.divmod(arrays.distinct(np.concatenate(found)), len(self._hashes))
+        # One document at a time, so that a phrase common to many items needs bounded memory.
+        for first, count in zip(*arrays.runs(document), strict=True):
+            held = grams[first : first + count]
+            uses = arrays.ranges(self._first_use[held], self._uses[held])
+            covered = arrays.distinct(arrays.ranges(self._starts[uses], self._sizes[uses]))
+            items = np.searchsorted(self._offsets, covered, "right") - 1
+            starts, overlaps = arrays.runs(items)
+            yield from ((document[first], item) for item in items[starts[overlaps >= min_words]])
+
+
 def _covered(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, int]:
     """Which of ``words`` lie in a gram that ``text`` has too, and the longest chain of such."""
     size = min(_GRAM_WORDS, len(words))

@@ -70,6 +70,16 @@ class BlockMaxIndex:
         scores = np.bincount(candidate, earned, len(query))
         return [column[scores >= self._threshold] for column in (query, entry, scores)]
 
+    def best_score(self, queries: np.ndarray, terms: np.ndarray, entries: range) -> float:
+        """The highest score of any query for any of ``entries``, even below the threshold."""
+        query, term = np.divmod(arrays.distinct(queries * self._n_terms + terms), self._n_terms)
+        best = 0.0
+        for entry in entries:
+            own = slice(*self._entry_offsets[entry : entry + 2])
+            weights = np.bincount(self._entry_terms[own], self._entry_weights[own], self._n_terms)
+            best = max(best, np.bincount(query, weights[term]).max(initial=0))
+        return best
+
     def _key(self, term: np.ndarray, entry: np.ndarray | int) -> np.ndarray:
         return term * (self._n_entries + 1) + entry
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rentalscope.llm import queries
-from rentalscope.llm.decontamination import as_completions, drop_contaminated, find_leaks
+from rentalscope.llm.decontamination import LeakRules, as_completions, drop_contaminated, find_leaks
 from rentalscope.llm.wand import BlockMaxIndex
 from rentalscope.runtime import local_frame
 from tests.llm.support import PASSAGE, by_id, corpus, edited, odd_corpus, odd_results, prose
@@ -58,6 +58,54 @@ def test_questions_and_answers_are_verified_apart(spark, shard_words):
     }
 
 
+def overlaps_if_leaked(question, answer, text):
+    """The default rules, applied to one item, given as lists of words, and one text."""
+    words, covered, run, longest = question + answer, set(), 0, 0
+    for start in range(len(words) - 4):
+        run = run + 1 if f" {' '.join(words[start : start + 5])} " in f" {text} " else 0
+        if run:
+            covered.update(range(start, start + 5))
+            longest = max(longest, run + 4)
+    overlaps = []
+    for start, part in ((0, question), (len(question), answer)):
+        places = set(range(start, start + len(part)))
+        if len(part) < 5 and f" {' '.join(part)} " in f" {text} ":
+            covered |= places
+        overlaps.append(len(covered & places) / len(part))
+    if len(covered) >= 8 and (max(overlaps) >= 0.5 or longest >= 13):
+        return (*overlaps, longest)
+
+
+def test_every_leak_is_found_that_comparing_all_pairs_finds(spark):
+    sizes = [(8, 8), (9, 30), (30, 8), (16, 16), (20, 20), (4, 4), (6, 2), (60, 60)] * 3
+    parts = [(prose(f"q{n}", q).split(), prose(n, a).split()) for n, (q, a) in enumerate(sizes)]
+    texts = []
+    # Made-up leaks: whole parts, stretches around the rules' bounds, and pieces that lie far apart.
+    for question, answer in parts:
+        plantings = [[question], [answer], [question, answer], [question[:5], question[-5:]]]
+        plantings += [[(question + answer)[2 : 2 + size]] for size in (7, 8, 10, 12, 13)]
+        for pieces in plantings:
+            filler = f" {prose(f'filler{len(texts)}', 40 + len(texts) % 16)} "
+            texts.append(filler + filler.join(" ".join(piece) for piece in pieces))
+    expected = {
+        (doc_id, item_id): overlaps
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(parts)
+        if (overlaps := overlaps_if_leaked(*item, text))
+    }
+
+    rows = [(n, " ".join(question), " ".join(answer)) for n, (question, answer) in enumerate(parts)]
+    items = local_frame(spark, rows, "item_id bigint, question string, answer string")
+    leaks = find_leaks(corpus(spark, texts), items).collect()
+    assert len(leaks) == len(expected) > 100
+    assert {leak[:2]: leak[3:] for leak in leaks} == expected
+
+    scores = {leak[:2]: leak["score"] for leak in leaks}
+    retrieved = find_leaks(corpus(spark, texts), items, LeakRules(min_score=0.01)).collect()
+    assert min(scores.values()) < LeakRules().min_score
+    assert scores == pytest.approx({leak[:2]: leak["score"] for leak in retrieved})
+
+
 def test_the_query_flags_just_the_documents_that_hold_an_item(spark, medium_dir):
     items = records(queries.load(spark, medium_dir, "benchmark"), "item_id")
     flagged = by_id(queries.benchmark_leaks(spark, medium_dir), "contaminated", "item_ids")
