@@ -35,8 +35,9 @@ class Margin:
 
     Values named in ``shares`` get those. The others divide what is left in proportion to their
     tokens raised to ``exponent``: 1 keeps their natural mix and 0 levels it. Every value has a
-    target of its own, however many there are. Shares are rescaled to add up to 1 over the values
-    that have tokens.
+    target of its own, however many there are. An unnamed value that cannot fill its share is taken
+    whole, and the other unnamed ones divide the shortfall. Shares are rescaled to add up to 1 over
+    the values that have tokens.
     """
 
     column: str
@@ -86,9 +87,11 @@ def sample_to_targets(
     """``profiles`` with each row's ``probability`` and whether it is ``selected``.
 
     Rows need ``doc_id``, ``tokens`` and the margins' columns, and are read several times. In
-    expectation the sample has ``token_share`` of all tokens, or as many as the scarcest value
-    allows, since no document is drawn twice. Where the margins contradict each other, the last
-    prevails. Null and negative token counts weigh nothing, and a cell without tokens is not drawn.
+    expectation the sample has ``token_share`` of all tokens. No document is drawn twice, so it has
+    fewer where the ``shares`` that a margin names could not hold otherwise. Where the margins
+    contradict each other, the last prevails.
+
+    Null and negative token counts weigh nothing, and a cell without tokens is not drawn.
     The draw depends only on id and seed, so retried tasks and repeated rows agree, as do all rows
     without an id. Columns with the names of the results are replaced; an empty table gives no rows.
     A table of cells is raked in memory if it measures at most ``local_bytes``, and else by Spark.
@@ -127,14 +130,20 @@ def rake(
     """The share, up to 1, to take of each cell so that every margin gets its target tokens.
 
     ``codes`` holds each cell's value in each margin. What a cell that is taken whole cannot supply
-    falls to the other cells of its values in the following sweeps.
+    falls to the other cells of its values. If the margins never agree, the last is fitted alone.
     """
-    factors = np.ones(len(tokens))
-    for _ in range(_SWEEPS):
+    factors, margins = np.ones(len(tokens)), list(zip(codes, targets, strict=True))
+    for number in range(2 * _SWEEPS):
+        if number == _SWEEPS:
+            factors, margins = np.minimum(factors, 1), margins[-1:]
         worst = 0.0
-        for code, target in zip(codes, targets, strict=True):
-            drawn = np.bincount(code, tokens * np.minimum(factors, 1), len(target))
-            correction = np.divide(target, drawn, out=np.ones(len(target)), where=drawn > 0)
+        for code, target in margins:
+            taken = tokens * np.minimum(factors, 1)
+            drawn = np.bincount(code, taken, len(target))
+            gap = target - drawn
+            movable = np.where(gap > 0, np.bincount(code, taken * (factors < 1), len(gap)), drawn)
+            base = np.maximum(movable, gap / _LARGEST_FACTOR)
+            correction = 1 + np.divide(gap, base, out=np.zeros(len(gap)), where=movable > 0)
             factors = np.minimum(factors * correction[code], _LARGEST_FACTOR)
             worst = max(worst, np.abs(correction - 1).max(initial=0))
         if worst < _TOLERANCE:
@@ -145,26 +154,47 @@ def rake(
 class _Supply:
     """The tokens that each value of a margin has, where ``key`` is its column in ``cells``.
 
-    ``limit`` is the largest sample in which every value can fill its share.
+    ``limit`` is the largest sample in which the shares that the margin names can hold.
     """
 
     def __init__(self, cells: DataFrame, margin: Margin, key: str, space: str) -> None:
         sizes = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
         self._key, self._space, self._values = key, space, staged(sizes, space)
         named = margin.named_share(F.col(key))
-        weight = F.when(named.isNull(), F.pow("tokens", F.lit(margin.exponent)))
-        given, weights = self._values.agg(F.sum(named), F.sum(weight)).first()
-        left = max(1 - sum(margin.shares.values()), 0) if weights else 0
-        self._share = F.coalesce(named, left * weight / (weights or 1)) / ((given or 0) + left or 1)
-        limit = self._values.agg(F.min(F.try_divide("tokens", self._share))).first()[0]
-        self.limit = limit or math.inf
+        unnamed = F.when(named.isNull(), F.col("tokens"))
+        self._weight = F.pow(unnamed, F.lit(margin.exponent))
+        given, room, others, self._weights = self._values.agg(
+            F.sum(named), F.min(F.try_divide("tokens", named)), F.sum(unnamed), F.sum(self._weight)
+        ).first()
+        left = max(1 - math.fsum(margin.shares.values()), 0) if others else 0
+        total = (given or 0) + left or 1
+        self._named, self._left = named / total, left / total
+        self.limit = total * min(room or math.inf, others / left if left else math.inf)
 
     def targets(self, budget: float) -> Lookup:
         """The tokens to draw of each value, for a sample of ``budget`` tokens."""
         name = _target(self._key)
-        table = self._values.withColumn(name, budget * self._share)
+        clipped = F.least("tokens", self._level(budget * self._left) * self._weight)
+        table = self._values.withColumn(name, F.coalesce(budget * self._named, clipped))
         return Lookup(table, [self._key], [name], "n", self._space)
 
+    def _level(self, wanted: float) -> float:
+        """The tokens per weight at which the unnamed values give ``wanted``, none more than it has.
+
+        Taking values whole raises the level for the rest, which may exhaust more of them.
+        """
+        level, exhausted = wanted / (self._weights or 1), 0
+        while True:
+            is_whole = F.col("tokens") <= level * self._weight
+            count, tokens, weights = self._values.agg(
+                F.count_if(is_whole),
+                F.sum(F.when(is_whole, F.col("tokens"))),
+                F.sum(F.when(~is_whole, self._weight)),
+            ).first()
+            if count <= exhausted or not weights:
+                return level
+            level, exhausted = (wanted - tokens) / weights, count
+
 
 def _rake_in_memory(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``cells`` with the ``rate`` that ``rake`` gives each."""
@@ -182,7 +212,7 @@ def _rake_in_memory(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _rake_by_joins(cells: DataFrame, keys: Sequence[str], space: str) -> DataFrame:
     """The steps of ``rake`` on a table of any size. Storage holds two sweeps at a time."""
     rate = F.least("factor", F.lit(1.0))
-    drawn = F.sum(F.col("tokens") * rate)
+    taken = F.col("tokens") * rate
     corrected = {
         "factor": F.least(F.col("factor") * F.col("correction"), F.lit(_LARGEST_FACTOR)),
         "miss": F.greatest("miss", F.abs(F.col("correction") - 1)),
@@ -191,19 +221,24 @@ def _rake_by_joins(cells: DataFrame, keys: Sequence[str], space: str) -> DataFra
     def sweep(cells: DataFrame, keys: Sequence[str], folder: str) -> tuple[DataFrame, float]:
         cells = cells.withColumn("miss", F.lit(0.0))
         for key in keys:
-            correction = F.coalesce(F.try_divide(F.max(_target(key)), drawn), F.lit(1.0))
+            gap = F.max(_target(key)) - F.sum(taken)
+            movable = F.when(gap > 0, F.sum(F.when(rate < 1, taken))).otherwise(F.sum(taken))
+            base = F.greatest(movable, gap / _LARGEST_FACTOR)
+            correction = 1 + F.when(movable > 0, gap / base).otherwise(0.0)
             table = cells.groupBy(key).agg(correction.alias("correction"), F.count("*").alias("n"))
             cells = Lookup(table, [key], ["correction"], "n", folder).attach(cells, "cell")
             cells = cells.withColumns(corrected).drop("correction")
         cells, measured = checkpoint_and_measure(cells, folder, worst=F.max("miss"))
         return cells, measured["worst"]
 
-    cells = cells.withColumn("factor", F.lit(1.0))
+    cells, fitted = cells.withColumn("factor", F.lit(1.0)), keys
     with ExitStack() as previous:
-        for _ in range(_SWEEPS):
+        for number in range(2 * _SWEEPS):
+            if number == _SWEEPS:
+                cells, fitted = cells.withColumn("factor", rate), keys[-1:]
             with ExitStack() as current:
                 folder = current.enter_context(scratch_space(cells.sparkSession))
-                cells, worst = sweep(cells, keys, folder)
+                cells, worst = sweep(cells, fitted, folder)
                 previous.close()
                 previous.push(current.pop_all())
             if worst < _TOLERANCE:

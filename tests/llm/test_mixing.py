@@ -89,6 +89,21 @@ def test_the_scarcest_value_limits_the_sample(profiles):
     assert table["probability"].max() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("local_bytes", [1 << 20, 0])
+def test_scarce_values_are_taken_whole_and_the_others_fill_the_budget(spark, local_bytes):
+    rows = [(1, None, 100), (2, "fr", 14_900), (3, "de", 35_000), (4, "en", 50_000)]
+    scarce = local_frame(spark, rows, "doc_id bigint, lang string, tokens bigint")
+    drawn = sample_to_targets(scarce, [Margin("lang", exponent=0)], local_bytes=local_bytes)
+    assert by_id(drawn, "probability") == pytest.approx({1: 1, 2: 1, 3: 0.5, 4: 0.35})
+
+
+def test_the_budget_holds_when_a_value_taken_whole_contradicts_the_last_margin():
+    tokens = np.array([100.0, 100, 800])
+    codes = [np.array([0, 0, 1]), np.array([0, 1, 2])]
+    rates = rake(tokens, codes, [np.array([200.0, 300]), np.array([90.0, 60, 350])])
+    assert tokens * rates == pytest.approx([90, 60, 350])
+
+
 def test_the_query_smooths_every_margin(spark, medium_dir):
     table = queries.source_mixture(spark, medium_dir).toPandas().assign(everything=1)
     for column in ("source", "lang", "topic"):
