@@ -8,6 +8,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_MATRIX_COLUMNS = 4096
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,6 +49,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def as_sets(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of lists laid end to end, the distinct values of each in ascending order, and how many."""
+    ordered = np.concatenate([np.sort(own) for own in np.split(values, np.cumsum(lengths))])
+    owner = owners(lengths)
+    firsts, _ = runs(owner, ordered)
+    return ordered[firsts], np.bincount(owner[firsts], minlength=len(lengths))
+
+
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's rank among the distinct keys, and the order that sorts the keys."""
     order = np.argsort(keys)
@@ -65,6 +74,34 @@ def locate(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ordered[places] == values, places
 
 
+def overlaps(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many distinct items each two of the lists, laid end to end in ``items``, share."""
+    size = len(counts)
+    cells = distinct(dense_ranks(items)[0] * size + owners(counts))
+    item, member = np.divmod(cells, size)
+    is_shared = np.bincount(item) > 1
+    entries = is_shared[item]
+    column, row = (np.cumsum(is_shared) - 1)[item[entries]], member[entries]
+
+    common = np.zeros((size, size))
+    for first in range(0, np.count_nonzero(is_shared), _MATRIX_COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + _MATRIX_COLUMNS]))
+        holds = np.zeros((size, column[part][-1] - first + 1), np.float32)
+        holds[row[part], column[part] - first] = 1
+        common += holds @ holds.T
+    np.fill_diagonal(common, np.bincount(member, minlength=size))
+    return common
+
+
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected to."""
+    before, roots = None, np.arange(len(linked))
+    while not np.array_equal(before, roots):
+        lowest = np.minimum(roots, np.where(linked, roots, len(linked)).min(axis=1))
+        before, roots = roots, lowest[lowest]
+    return roots
+
+
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Arrow lists of the values between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -75,6 +112,24 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
 
+def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Arrow byte strings of the bytes of ``data`` between consecutive offsets."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def pack(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Lists of these lengths as byte strings of 32-bit numbers, which Spark moves as one value."""
+    return as_binary(numbers.astype("<u4"), 4 * offsets_of(lengths)).cast(pa.binary())
+
+
+def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in the results of ``pack`` laid end to end, and the lists' lengths."""
+    strings = packed.to_numpy(zero_copy_only=False)
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) // 4
+    return np.frombuffer(b"".join(strings), "<u4").astype(np.int64), lengths
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit numbers."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]

@@ -126,20 +126,27 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Apply ``kernel``, which returns columns, to batches of about a megabyte of text."""
+    readable = rows.withColumn(TEXT, F.make_valid_utf8(text_or_empty()))
+    return map_slices(readable, kernel, schema, TEXT)
+
+
+def map_slices(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], list], schema: str, column: str
+) -> DataFrame:
+    """The same for batches with about a megabyte in any text or binary ``column``."""
     result = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, column):
                 yield pa.record_batch(kernel(part), schema=result)
 
-    readable = rows.withColumn(TEXT, F.make_valid_utf8(text_or_empty()))
-    return spread(readable, keys=()).mapInArrow(apply, schema)
+    return spread(rows, keys=()).mapInArrow(apply, schema)
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = TEXT) -> Iterator[pa.RecordBatch]:
     """``batch`` in consecutive parts of bounded size. No text is cut."""
-    sizes = pc.binary_length(batch[TEXT]).to_numpy()
+    sizes = pc.binary_length(batch[column]).to_numpy()
     part_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(part_of, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):

@@ -1,33 +1,52 @@
 """Ready-made corpus queries. Each takes a session and a folder of tables, and reads them whole."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalscope.llm import exact_dedup, line_dedup, mixing, substring_dedup, suffix_dedup
-from rentalscope.llm.corpus import DOC_ID, TEXT, WHITE_SPACE, identified, text_or_empty
+from rentalscope.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    substring_dedup,
+    suffix_dedup,
+    token_alignment,
+)
+from rentalscope.llm.corpus import DOC_ID, TEXT, WHITE_SPACE, identified, staged, text_or_empty
 from rentalscope.llm.decontamination import as_completions, find_leaks
 from rentalscope.llm.html_text import extract_main_text
+from rentalscope.llm.minhash_dedup import MinHashDedup
 from rentalscope.llm.quality import QualityModel
 from rentalscope.llm.repeats import SPANS
 from rentalscope.llm.similarity_join import ChosenPathJoin
 from rentalscope.llm.token_counts import TokenLedger, load_tokenizer
-from rentalscope.runtime import scratch_folder
+from rentalscope.llm.tokenizer_pair import TokenizerPair
+from rentalscope.llm.vector_codes import VEC_ID, ProductQuantizer
+from rentalscope.operators.lookup import Lookup
+from rentalscope.runtime import scratch_folder, scratch_space
 from rentalscope.sources import files
 
 # Square-root smoothing: large sources, languages and topics give way to small ones.
 MARGINS = tuple(mixing.Margin(column, exponent=0.5) for column in ("source", "lang", "topic"))
 RANK_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def load(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of the tables ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings``."""
     location = f"{data_dir}/{table}.parquet"
     files.require(spark, location, f"{table} table")
     return spark.read.parquet(location)
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Where a tokenizer's file lies: in ``tokenizer_dir``, or else in ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    return f"{folder}/{name}"
+
+
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark's passages as items with a question and an answer."""
     return as_completions(load(spark, data_dir, "benchmark"))
@@ -130,9 +149,8 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
     The rank file is taken from ``tokenizer_dir``, or else from the folder in ``TOKENIZER_DIR``.
     """
-    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     ledger = TokenLedger(spark, scratch_folder(spark, "ledger"))
-    tokenizer = load_tokenizer(spark, f"{folder}/{RANK_FILE}")
+    tokenizer = load_tokenizer(spark, tokenizer_file(RANK_FILE, tokenizer_dir))
     documents = identified(load(spark, data_dir))
     part = F.pmod(F.xxhash64(DOC_ID), F.lit(16))
     is_early, is_revised, is_deleted = part < 8, part == 0, part == 1
@@ -152,3 +170,44 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the one that stays of those with its text, white space aside."""
     return exact_dedup.duplicate_groups(load(spark, data_dir))
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document: how two tokenizers line up on it, how usual that is, and a digest of it."""
+    locations = [tokenizer_file(name, tokenizer_dir) for name in ALIGNED_FILES]
+    tokenizers = TokenizerPair.load(spark, *locations)
+    digest = F.when(F.length("a_ids") > 0, F.sha2(token_alignment.groups_as_text(), 256))
+    with scratch_space(spark) as space:
+        alignments = staged(token_alignment.align(load(spark, data_dir), tokenizers), space)
+        scored = token_alignment.score_links(
+            alignments.withColumn("groups_sha256", digest.otherwise("")),
+            token_alignment.link_counts(alignments),
+        )
+    return scored.select(DOC_ID, *token_alignment.SCORES, "groups_sha256")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable embedding: its code, its error and its label's, and a digest of the codebooks."""
+    embeddings = load(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.fit(embeddings)
+    # Inside a struct, a null label is a key like any other.
+    label = F.struct("label").alias("label")
+    codes = staged(quantizer.encode(embeddings).select(VEC_ID, "code", "error", label))
+    labels = codes.groupBy("label").agg(
+        F.sum("error").alias("label_error"), F.count("*").alias("n")
+    )
+    components = ",".join(map(str, quantizer.codebooks.flat))
+    return (Lookup(labels, ["label"], ["label_error"], "n").attach(codes, VEC_ID)).select(
+        VEC_ID,
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its component at 85% similarity of three-word shingles, and if it is kept."""
+    return MinHashDedup(min_percent=85, shingle_words=3).components(load(spark, data_dir))

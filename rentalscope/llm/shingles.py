@@ -19,11 +19,15 @@ _SIGNATURES = (
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of every ``width`` lower-cased words in a row, and how many each text has.
+    """The ``word_shingles`` of the texts in lower case."""
+    return word_shingles(Words(pc.utf8_lower(texts)), width)
+
+
+def word_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of every ``width`` words in a row, and how many each text has.
 
     A shorter text is padded to one shingle.
     """
-    words = Words(pc.utf8_lower(texts))
     padding = np.maximum(width - words.lengths, 0)
     codes = np.insert(words.codes, np.repeat(words.offsets[1:], padding), 0)
     counts = words.lengths + padding - width + 1

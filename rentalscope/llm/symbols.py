@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rentalscope.llm.arrays import hash_spans
+from rentalscope.llm.arrays import as_binary, hash_spans, offsets_of
 from rentalscope.llm.corpus import WHITE_SPACE
 
 # For each byte value, whether it can be part of a word.
@@ -78,7 +78,5 @@ class Words(Bytes):
 
     def exact_ids(self) -> np.ndarray:
         """Numbers that are equal just where the words are, but hold only within this batch."""
-        offsets = np.concatenate([[0], np.cumsum(self.sizes)])
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[self._inside])]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.sizes), buffers)
+        words = as_binary(self.data[self._inside], offsets_of(self.sizes))
         return words.dictionary_encode().indices.to_numpy()
