@@ -105,11 +105,24 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row.values() if not isinstance(value, (float, list))]
-    return exact, [value for value in row.values() if isinstance(value, float)]
+    """Exact values first, so that noise in a float at any depth cannot pair up the wrong rows."""
+    values = list(_leaves(row))
+    exact = [repr(value) for value in values if not isinstance(value, float)]
+    return exact, [value for value in values if isinstance(value, float)]
+
+
+def _leaves(value):
+    if isinstance(value, (dict, list)):
+        for item in value.values() if isinstance(value, dict) else value:
+            yield from _leaves(item)
+    else:
+        yield value
 
 
 def _close(got, wanted, tolerance):
+    if isinstance(got, dict) and isinstance(wanted, dict):
+        values = list(got.values()), list(wanted.values())
+        return list(got) == list(wanted) and _close(*values, tolerance)
     if isinstance(got, list) and isinstance(wanted, list):
         pairs = zip(got, wanted, strict=True)
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in pairs)
