@@ -19,8 +19,9 @@ from rentalscope.plans.backtest import ACCURACY, Backtest
 from rentalscope.plans.refresh import RefreshedDataset
 from rentalscope.plans.stages import STAGES, Project
 from rentalscope.runtime import start_session
+from rentalscope.sources.commits import Versions
 from rentalscope.sources.datasets import CSV, PARQUET, DatasetStore
-from rentalscope.sources.models import ModelStore
+from rentalscope.sources.models import ModelStore, ScalerStore
 from rentalscope.streaming.documents import CleanDocumentStream
 from rentalscope.streaming.feed import Feed
 from rentalscope.streaming.profiles import CustomerProfileStream, FilmProfileStream
@@ -41,7 +42,8 @@ OPTIONS = {
     "--output": {"required": True, "help": "the folder to write to"},
     "--datasets": {"required": True, "help": "the folder with the saved datasets"},
     "--models": {"required": True, "help": "the output folder of a training job"},
-    "--model": {"required": True, "help": "a saved model, or a table whose lowest number serves"},
+    "--model": {"required": True, "help": "a training job's output, or a table of saved models"},
+    "--store": {"required": True, "help": "a folder of versions, such as OUTPUT/models"},
     "--documents --source": {"help": "where the raw documents lie; a connector may need no path"},
     "--source-option": {
         "action": "append",
@@ -115,7 +117,7 @@ def explore(spark: SparkSession, args: Namespace) -> None:
 def save_scalers(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the scalers, from the business bounds if there is no data."""
     read_rentals = partial(landing.read_history, spark, args.export, args.source)
-    datasets.save_production_scalers(read_rentals, ModelStore(spark, args.output))
+    datasets.save_production_scalers(read_rentals, ScalerStore(spark, args.output))
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +144,8 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Print the report of a training job."""
-    print(json.dumps(ModelStore(spark, args.models).load_report(), ensure_ascii=False, indent=2))
+    content = ModelStore(spark, args.models).current().load_report()
+    print(json.dumps(content, ensure_ascii=False, indent=2))
 
 
 def publish_profiles(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +173,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     TABLE_STREAMS[args.table](spark, args.output).start(_feed(args)).awaitTermination()
 
 
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Put the models, scalers, listings or release before the current ones back into service."""
+    versions = Versions(spark, args.store)
+    versions.roll_back()
+    log.info("In service again: %s", versions.current())
+
+
 def _reader(args: Namespace) -> tuple[str, dict[str, str]]:
     return args.source_format, dict(args.source_option)
 
@@ -206,6 +216,7 @@ COMMANDS = {
     score: ("--source", "--model", "--output", "--source-format"),
     score_stream: (*_FEED, "--model", "--output"),
     stream: (*_FEED, "--table", "--output"),
+    roll_back: ("--store",),
 }
 
 

@@ -13,7 +13,7 @@ from rentalscope.errors import InvalidModelError, RentalScopeError
 from rentalscope.operators import features
 from rentalscope.operators.history import RENTALS
 from rentalscope.operators.lookup import Lookup
-from rentalscope.operators.scaling import Scale, apply_scales, fit_scales, rescale
+from rentalscope.operators.scaling import FROM_MODEL, Scale, apply_scales, fit_scales, rescale
 from rentalscope.runtime import concurrently
 
 GENRE_FLAGS, RATING_FLAGS = "genre_flags", "rating_flags"
@@ -161,6 +161,15 @@ def vocabularies_of(inputs: Sequence[InputSlot]) -> Vocabularies:
     return Vocabularies(values(GENRE_PREFIX), values(RATING_PREFIX))
 
 
+def scales_in(inputs: Sequence[InputSlot]) -> list[Scale]:
+    """The scaling that a network applies to the predictors."""
+    return [
+        Scale(name, d.PREDICTORS[name].scaling, center, spread, FROM_MODEL)
+        for name, center, spread in inputs
+        if name in d.PREDICTORS
+    ]
+
+
 def genre_code(genre: Column, genres: Sequence[str]) -> Column:
     """The zero-based place of ``genre`` among ``genres``. An unknown genre shares code 0."""
     return F.greatest(_place(genre, genres) - 1, F.lit(0))

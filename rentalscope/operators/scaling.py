@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentalscope.domain import PREDICTORS, ZSCORE
 from rentalscope.operators.distributions import Distributions
 
-FROM_DATA, FROM_BOUNDS = "data", "bounds"
+FROM_DATA, FROM_BOUNDS, FROM_MODEL = "data", "bounds", "model"
 SCALE_SCHEMA = "variable string, kind string, center double, spread double, origin string"
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from rentalscope.operators.copies import without_copies
 from rentalscope.operators.ordering import with_position
 from rentalscope.runtime import concurrently, local_frame, materialize, spread
 from rentalscope.sources import files, tables
+from rentalscope.sources.commits import Versions
 from rentalscope.sources.documents import read_documents
 from rentalscope.sources.models import load_serving_model
 
@@ -54,27 +55,39 @@ CUSTOMERS = Listing(
 )
 
 
+def numbered_profiles(nested: DataFrame) -> list[DataFrame]:
+    """The film and the customer profiles of rentals with subdocuments, with their positions."""
+    return concurrently(
+        nested.sparkSession,
+        lambda: FILMS.numbered(profiles.film_profiles(nested)),
+        lambda: CUSTOMERS.numbered(profiles.customer_profiles(nested)),
+    )
+
+
 @dataclass(frozen=True)
-class Listings:
-    """The JSON Lines listings in ``folder``. Their files, taken by name, are in listing order."""
+class ListingPair:
+    """Both listings of one history, as JSON Lines whose files, taken by name, are in order.
 
-    spark: SparkSession
-    folder: str
+    Without a ``folder`` they are unavailable and read as empty. ``types`` overrides column types.
+    """
 
-    def publish(self, source: str) -> bool:
-        """Replace both listings with the profiles of the nested rentals at ``source``.
+    spark: SparkSession
+    folder: str | None
+    types: Mapping[str, str] = field(default_factory=dict)
 
-        Requests can be scored without the listings, so an empty or unreadable source is no error:
-        it is reported, earlier listings stay, and the result is False.
-        """
-        return self._publish(lambda: tables.NESTED_RENTALS.read(self.spark, source))
+    def write(self, films: DataFrame, customers: DataFrame) -> list[int]:
+        """Write the results of ``numbered_profiles`` and return their numbers of entries."""
+        writes = partial(self._write, FILMS, films), partial(self._write, CUSTOMERS, customers)
+        return concurrently(self.spark, *writes)
 
     def read(self, listing: Listing) -> DataFrame:
-        """The profiles of one listing, each with its ``position``; none if it is unavailable."""
-        location = f"{self.folder}/{listing.name}"
-        if not files.exists(self.spark, location):
-            return local_frame(self.spark, [], self._schema(listing))
-        return self.spark.read.json(location, self._schema(listing), mode="FAILFAST")
+        """The profiles of one listing, each with its ``position``."""
+        columns = map(str.split, f"position bigint, {listing.schema}".split(","))
+        schema = ", ".join(f"{name} {self.types.get(name, usual)}" for name, usual in columns)
+        if not self.folder:
+            return local_frame(self.spark, [], schema)
+        files.require(self.spark, f"{self.folder}/{listing.name}", f"listing of {listing.name}")
+        return self.spark.read.json(f"{self.folder}/{listing.name}", schema, mode="FAILFAST")
 
     def entries(self) -> DataFrame:
         """Both listings in one table, each profile as a JSON record and in columns of its own."""
@@ -96,8 +109,36 @@ class Listings:
         films, customers = (self.read(listing).drop("position") for listing in (FILMS, CUSTOMERS))
         return requests.fill_forms(forms, films, customers)
 
-    def _schema(self, listing: Listing) -> str:
-        return f"position bigint, {listing.schema}"
+    def _write(self, listing: Listing, numbered: DataFrame) -> int:
+        written = Observation()
+        ordered = numbered.orderBy("position").observe(written, F.count("*").alias("entries"))
+        ordered.write.json(f"{self.folder}/{listing.name}")
+        return written.get["entries"]
+
+
+@dataclass(frozen=True)
+class Listings:
+    """The published film and customer listings, which are only ever replaced together."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def versions(self) -> Versions:
+        """The history of publications."""
+        return Versions(self.spark, f"{self.folder}/listings")
+
+    def publish(self, source: str) -> bool:
+        """Replace both listings with the profiles of the nested rentals at ``source``.
+
+        Requests can be scored without the listings, so an empty or unreadable source is no error:
+        it is reported, earlier listings stay, and the result is False.
+        """
+        return self._publish(lambda: tables.NESTED_RENTALS.read(self.spark, source))
+
+    def current(self) -> ListingPair:
+        """The listings that were published last, if any. Later publications do not affect them."""
+        return ListingPair(self.spark, self.versions.current())
 
     def _publish(self, read_rentals: Callable[[], DataFrame]) -> bool:
         try:
@@ -105,24 +146,15 @@ class Listings:
                 nested = read_rentals()
                 if nested.isEmpty():
                     raise NoRentalsError("The source has no readable rental.")
-                films, customers = concurrently(
-                    self.spark,
-                    lambda: FILMS.numbered(profiles.film_profiles(nested)),
-                    lambda: CUSTOMERS.numbered(profiles.customer_profiles(nested)),
-                )
+                films, customers = numbered_profiles(nested)
         except InputError as failure:
             log.warning("The film and customer lookups are unavailable: %s", failure)
             return False
-        writes = partial(self._write, FILMS, films), partial(self._write, CUSTOMERS, customers)
-        log.info("Published %d films and %d customers", *concurrently(self.spark, *writes))
+        with self.versions.publishing() as folder:
+            sizes = ListingPair(self.spark, folder).write(films, customers)
+        log.info("Published %d films and %d customers", *sizes)
         return True
 
-    def _write(self, listing: Listing, numbered: DataFrame) -> int:
-        written = Observation()
-        ordered = numbered.orderBy("position").observe(written, F.count("*").alias("entries"))
-        ordered.write.json(f"{self.folder}/{listing.name}", mode="overwrite")
-        return written.get["entries"]
-
 
 class DocumentListings(Listings):
     """Listings of the raw documents that training reads. Ids are text; numbers have fractions."""
@@ -137,9 +169,8 @@ class DocumentListings(Listings):
         read = partial(read_documents, self.spark, source, source_format, source_options)
         return self._publish(lambda: materialize(profiles.from_documents(read())))
 
-    def _schema(self, listing: Listing) -> str:
-        columns = map(str.split, super()._schema(listing).split(","))
-        return ", ".join(f"{name} {_DOCUMENT_TYPES.get(name, usual)}" for name, usual in columns)
+    def current(self) -> ListingPair:
+        return replace(super().current(), types=_DOCUMENT_TYPES)
 
 
 def score_requests(
@@ -147,17 +178,24 @@ def score_requests(
 ) -> DataFrame:
     """Write one JSON response per request at ``source``, replacing earlier ones, and return them.
 
-    ``model`` is a table of saved models, of which the lowest number serves. It is loaded and
-    checked before anything is scored or replaced.
+    ``model`` is what ``load_serving_model`` takes. It is loaded and checked before anything is
+    scored, and the earlier responses stay until all new ones are written.
     """
     serving = load_serving_model(spark, model)
     posted = tables.SCORE_REQUESTS.read(spark, source, source_format)
     validated = spread(without_copies(requests.validate(posted), d.REQUEST_ID), [d.REQUEST_ID])
-    responses = scoring.respond(validated, serving)
-    responses.write.json(f"{output}/{RESPONSES}", mode="overwrite")
+    with Versions(spark, f"{output}/{RESPONSES}").publishing() as folder:
+        scoring.respond(validated, serving).write.json(folder)
     return read_responses(spark, output)
 
 
+def responses_folder(spark: SparkSession, output: str) -> str:
+    """Where the responses lie: those of the last batch job on ``output``, or those of a stream."""
+    versions = Versions(spark, f"{output}/{RESPONSES}")
+    return versions.current() or versions.folder
+
+
 def read_responses(spark: SparkSession, output: str) -> DataFrame:
     """The responses that a batch or streaming scoring job wrote to ``output``."""
-    return spark.read.json(f"{output}/{RESPONSES}", scoring.RESPONSE_SCHEMA, mode="FAILFAST")
+    folder = responses_folder(spark, output)
+    return spark.read.json(folder, scoring.RESPONSE_SCHEMA, mode="FAILFAST")

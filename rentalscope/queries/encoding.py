@@ -10,7 +10,7 @@ from rentalscope.operators import encoding, features, sampling, scaling
 from rentalscope.plans import datasets
 from rentalscope.queries import inputs
 from rentalscope.runtime import local_frame, materialize, scratch_folder
-from rentalscope.sources.models import ModelStore
+from rentalscope.sources.models import ScalerStore
 
 
 def _scaled(rentals: DataFrame, kind: str, film_features: features.Enrichment) -> DataFrame:
@@ -38,7 +38,7 @@ def scale_from_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_production_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the scalers for serving, and return them as they load."""
-    store = ModelStore(spark, scratch_folder(spark, "models"))
+    store = ScalerStore(spark, scratch_folder(spark, "scalers"))
     datasets.save_production_scalers(partial(inputs.rentals, spark, data_dir), store)
     return local_frame(spark, store.load_scales(), scaling.SCALE_SCHEMA)
 

@@ -34,14 +34,14 @@ def publish_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the film and customer listings and return their entries as read back."""
     listings = serving.Listings(spark, scratch_folder(spark, "listings"))
     listings.publish(tables.NESTED_RENTALS.location(data_dir))
-    return listings.entries().select(*serving.ENTRY, "record")
+    return listings.current().entries().select(*serving.ENTRY, "record")
 
 
 def publish_document_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both listings from the raw documents and return their profiles as read back."""
     listings = serving.DocumentListings(spark, scratch_folder(spark, "listings"))
     listings.publish(tables.RENTAL_DOCS.location(data_dir))
-    return listings.entries().drop("record")
+    return listings.current().entries().drop("record")
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

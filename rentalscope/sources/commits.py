@@ -5,13 +5,19 @@ the latest manifest, so they never see the leftovers of a writer that stopped mi
 """
 
 import hashlib
+import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from rentalscope.errors import MissingInputError
 from rentalscope.sources import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CommitLog:
@@ -52,5 +58,53 @@ class CommitLog:
         return files.read_json(self.spark, max(found)) if found else None
 
 
+@dataclass(frozen=True)
+class Versions:
+    """Outputs that are replaced as a whole.
+
+    A published version never changes, so a reader who has its folder can go on using it while the
+    next one is written and published.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @contextmanager
+    def publishing(self) -> Iterator[str]:
+        """A new folder, which becomes the current version if the block succeeds.
+
+        After a failure the earlier version stays, and nothing needs clearing before the next try.
+        """
+        version = self._log.new_part("version")
+        try:
+            yield self._log.location(version)
+            replaced = (self._log.latest() or {}).get("version")
+            self._log.commit(version, {"version": version, "replaced": replaced})
+        except Exception as failure:
+            log.error("Publishing to %s failed, and nothing was replaced: %s", self.folder, failure)
+            raise
+
+    def current(self) -> str | None:
+        """The folder of the version in service, if there is one."""
+        manifest = self._log.latest()
+        return manifest and self._log.location(manifest["version"])
+
+    def roll_back(self) -> None:
+        """Put the version that the current one replaced back into service."""
+        if not (earlier := (self._log.latest() or {}).get("replaced")):
+            raise MissingInputError(f"No earlier version at {self.folder} to roll back to.")
+        self._log.commit(earlier, self._log.find(earlier))
+
+    def superseded(self) -> list[str]:
+        """Earlier and abandoned versions, for a retention policy to clear between publications."""
+        current = (self._log.latest() or {}).get("version")
+        versions = files.matching(self.spark, f"{self.folder}/version-*")
+        return [location for location in versions if location.rpartition("/")[2] != current]
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.folder)
+
+
 def _tag(name: str) -> str:
     return hashlib.sha256(name.encode()).hexdigest()[:32]

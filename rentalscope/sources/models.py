@@ -5,6 +5,7 @@ that serves from that table can also serve from a training job's main model.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -13,9 +14,11 @@ from pyspark.sql import SparkSession
 
 from rentalscope.errors import MissingInputError
 from rentalscope.learning.model import MODELS_PER_GROUP, Model
+from rentalscope.operators.encoding import scales_in
 from rentalscope.operators.scaling import Scale
 from rentalscope.runtime import concurrently, local_frame
 from rentalscope.sources import files
+from rentalscope.sources.commits import Versions
 from rentalscope.sources.tables import SAVED_MODELS
 
 _ADVICE = "Run the 'training' stage first."
@@ -44,19 +47,21 @@ class SavedModels:
 
 
 def load_serving_model(spark: SparkSession, location: str) -> Model:
-    """The model with the lowest number in a table."""
+    """The main model in a training job's output folder, or that with a table's lowest number."""
+    files.require(spark, location, "saved model", _ADVICE)
+    if version := ModelStore(spark, location).versions.current():
+        return ModelVersion(spark, version).load_main()
     return next(iter(SavedModels(spark, location, per_fetch=1)))
 
 
 def save_model(spark: SparkSession, model: Model, location: str) -> None:
-    """Write a network with its input order, scaling and vocabularies, replacing an earlier one."""
-    row = local_frame(spark, [model.to_record().values()], SAVED_MODELS.schema)
-    row.write.parquet(location, mode="overwrite")
+    """Write a network with its input order, scaling and vocabularies to a new location."""
+    local_frame(spark, [model.to_record().values()], SAVED_MODELS.schema).write.parquet(location)
 
 
 @dataclass(frozen=True)
-class ModelStore:
-    """The folder that training hands over to serving."""
+class ModelVersion:
+    """A main model, its scalers, its rivals and the report on them, in one folder."""
 
     spark: SparkSession
     folder: str
@@ -70,19 +75,23 @@ class ModelStore:
         """The location of a candidate, after its number and name."""
         return f"{self.folder}/modelo_v{model.number}_{files.safe_name(model.name.lower())}"
 
-    def promote(self, winner: Model, candidates: Iterable[Model] = ()) -> None:
-        """Save the candidates, and then the winner as the main model."""
+    def save_candidates(self, candidates: Iterable[Model]) -> None:
+        """Save any number of networks, of which only a few are in memory at a time."""
         for group in batched(candidates, MODELS_PER_GROUP):
             saves = [partial(save_model, self.spark, m, self.candidate(m)) for m in group]
             concurrently(self.spark, *saves)
-        save_model(self.spark, winner, self.main_model)
+
+    def save_main(self, model: Model, scales: Sequence[Scale] | None = None) -> None:
+        """Save the main model and its scalers, which by default are read off its inputs."""
+        save_model(self.spark, model, self.main_model)
+        self.save_scales(scales or scales_in(model.inputs))
 
     def load_main(self) -> Model:
         """The main model."""
-        return load_serving_model(self.spark, self.main_model)
+        return next(iter(SavedModels(self.spark, self.main_model, per_fetch=1)))
 
     def save_scales(self, scales: Sequence[Scale]) -> None:
-        """Save the z-score and min-max scalers, replacing earlier ones."""
+        """Save the z-score and min-max scalers."""
         files.write_json(self.spark, f"{self.folder}/scalers.json", [s._asdict() for s in scales])
 
     def load_scales(self) -> list[Scale]:
@@ -90,13 +99,65 @@ class ModelStore:
         return [Scale(**scale) for scale in self._read("scalers.json", "saved scalers")]
 
     def save_report(self, report: dict) -> None:
-        """Save the training report, replacing an earlier one."""
+        """Save the training report."""
         files.write_json(self.spark, f"{self.folder}/training_report.json", report)
 
     def load_report(self) -> dict:
-        """The report of the last training job."""
+        """The training report."""
         return self._read("training_report.json", "training report")
 
     def _read(self, name: str, what: str):
         files.require(self.spark, f"{self.folder}/{name}", what, _ADVICE)
         return files.read_json(self.spark, f"{self.folder}/{name}")
+
+
+@dataclass(frozen=True)
+class ModelStore:
+    """The folder that training hands over to serving.
+
+    Models, scalers and report are published in one commit. Whatever fails on the way, the report
+    names the main model that loads, and the scalers are that model's.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def versions(self) -> Versions:
+        """The history of promotions."""
+        return Versions(self.spark, f"{self.folder}/models")
+
+    @contextmanager
+    def new_version(self) -> Iterator[ModelVersion]:
+        """A version to be written, which replaces the current one if the block succeeds."""
+        with self.versions.publishing() as folder:
+            yield ModelVersion(self.spark, folder)
+
+    def current(self) -> ModelVersion:
+        """The version that was promoted last. Later promotions do not affect it."""
+        if not (folder := self.versions.current()):
+            raise MissingInputError(f"No model or training report at {self.folder}. {_ADVICE}")
+        return ModelVersion(self.spark, folder)
+
+
+@dataclass(frozen=True)
+class ScalerStore:
+    """Scalers that were fitted without a model. They never replace those of a main model."""
+
+    spark: SparkSession
+    folder: str
+
+    def save_scales(self, scales: Sequence[Scale]) -> None:
+        """Publish the z-score and min-max scalers in place of earlier ones."""
+        with self._versions.publishing() as folder:
+            ModelVersion(self.spark, folder).save_scales(scales)
+
+    def load_scales(self) -> list[Scale]:
+        """The scalers that were published last, to be applied without refitting."""
+        if not (folder := self._versions.current()):
+            raise MissingInputError(f"No saved scalers at {self.folder}. Run 'save-scalers' first.")
+        return ModelVersion(self.spark, folder).load_scales()
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/scalers")

@@ -21,7 +21,7 @@ from rentalscope.plans.stages import DATASETS, EXPLORATION, EXTRACTION, Project
 from rentalscope.queries import cleaning_sql, features_sql, serving_sql
 from rentalscope.sources import tables
 from rentalscope.sources.datasets import CSV, PARQUET, Datasets, DatasetStore
-from rentalscope.sources.models import ModelStore
+from rentalscope.sources.models import ModelStore, ScalerStore
 from tests.support import assert_same_rows, clean_rentals, column, documents, records, run_sql
 
 
@@ -86,20 +86,20 @@ def test_the_index_describes_every_figure(finished, small_dir):
 
 def test_the_winner_is_saved_with_the_scalers_it_was_trained_on(finished):
     project, _ = finished
-    encoder, report = project.datasets.current().read_encoder(), project.models.load_report()
-    main = project.models.load_main()
+    encoder, models = project.datasets.current().read_encoder(), project.models.current()
+    main, report = models.load_main(), models.load_report()
     assert (main.name, main.inputs) == (report["mejor_modelo"], encoder.inputs)
-    assert project.models.load_scales() == encoder.scales
+    assert models.load_scales() == encoder.scales
     assert report["mejor_test_accuracy"] == max(m["test_accuracy_pct"] for m in report["modelos"])
     assert report["dataset"]["variables_entrada"] == len(encoder.inputs)
     assert all(Path(model["location"]).is_dir() for model in report["modelos"])
 
 
-def test_the_main_model_serves_from_the_command_line(finished, small_dir, tmp_path):
-    requests, model = tables.SCORE_REQUESTS.location(small_dir), finished[0].models.main_model
+def test_the_main_model_serves_from_the_command_line(spark, finished, small_dir, tmp_path):
+    requests, model = tables.SCORE_REQUESTS.location(small_dir), finished[0].models.folder
     command = ["score", "--source", requests, "--model", model, "--output", str(tmp_path)]
     assert cli.main(command) == cli.main(command) == 0
-    responses = json_lines(tmp_path / serving.RESPONSES)
+    responses = json_lines(serving.responses_folder(spark, str(tmp_path)))
     assert len(responses) == len(run_sql(small_dir, serving_sql.VALIDATE_REQUESTS))
     answered = next(response for response in responses if response["accepted"])
     assert set(answered[d.WEEKEND]) == {"probabilidad", "etiqueta"}
@@ -107,7 +107,7 @@ def test_the_main_model_serves_from_the_command_line(finished, small_dir, tmp_pa
 
     command[command.index(model)] = str(tmp_path / "no model")
     assert cli.main(command) == 1
-    assert json_lines(tmp_path / serving.RESPONSES) == responses
+    assert json_lines(serving.responses_folder(spark, str(tmp_path))) == responses
 
 
 def test_a_run_goes_on_from_saved_datasets_when_the_source_is_gone(finished, tmp_path, caplog):
@@ -159,15 +159,15 @@ def test_a_search_after_training_replaces_the_report(spark, finished, tmp_path):
     project, models = finished[0], ModelStore(spark, str(tmp_path))
     training.train_and_select(project.datasets, models, project.architectures[:1])
     training.search_and_keep(project.datasets, models, trials=3, first_epochs=1, max_epochs=2)
-    report = models.load_report()
+    report = models.current().load_report()
     assert [model["model_name"] for model in report["modelos"]] == ["Prueba1", "Prueba2", "Prueba3"]
-    assert report["mejor_modelo"] == models.load_main().name
+    assert report["mejor_modelo"] == models.current().load_main().name
     assert report["method"]["layout"] == project.layout._asdict()
     assert all(Path(model["location"]).is_dir() for model in report["modelos"])
 
 
 def test_scalers_fall_back_on_the_business_bounds(spark, tmp_path, bad_source, caplog):
-    store = ModelStore(spark, str(tmp_path / "models"))
+    store = ScalerStore(spark, str(tmp_path / "models"))
     read_rentals = partial(landing.read_history, spark, "rentals", bad_source)
     datasets.save_production_scalers(read_rentals, store)
     assert store.load_scales() == scales_from_bounds()
@@ -175,7 +175,7 @@ def test_scalers_fall_back_on_the_business_bounds(spark, tmp_path, bad_source, c
 
 
 def test_a_failure_of_the_job_itself_saves_no_fallback_scalers(spark, tmp_path):
-    store = ModelStore(spark, str(tmp_path))
+    store = ScalerStore(spark, str(tmp_path))
     failing = clean_rentals(spark, {}).withColumn(d.REVENUE, F.col(d.REVENUE) / 0)
     with pytest.raises(ArithmeticException):
         datasets.save_production_scalers(lambda: failing, store)
@@ -185,14 +185,14 @@ def test_a_failure_of_the_job_itself_saves_no_fallback_scalers(spark, tmp_path):
 def test_listings_are_files_in_order(spark, as_if_large, odd_dir, tmp_path):
     listings = serving.Listings(spark, str(tmp_path))
     assert listings.publish(tables.NESTED_RENTALS.location(odd_dir))
-    entries = records(listings.entries(), "position")
+    entries = records(listings.current().entries(), "position")
     for listing, sql in (
         (serving.FILMS, serving_sql.FILM_PROFILES),
         (serving.CUSTOMERS, serving_sql.CUSTOMER_PROFILES),
     ):
         profiles = run_sql(odd_dir, f"SELECT * FROM ({sql}) ORDER BY 2, 1")
         numbered = [{**profile, "position": n} for n, profile in enumerate(profiles, start=1)]
-        assert json_lines(tmp_path / listing.name) == numbered
+        assert json_lines(f"{listings.current().folder}/{listing.name}") == numbered
         own = [entry for entry in entries if entry["listing"] == listing.name]
         assert [json.loads(entry["record"]) for entry in own] == profiles
 
@@ -202,7 +202,7 @@ def test_listings_are_unavailable_without_failing(spark, tmp_path, bad_source, c
     listings = kind(spark, str(tmp_path / "listings"))
     assert not listings.publish(bad_source)
     assert "unavailable" in caplog.text
-    assert listings.entries().collect() == []
+    assert listings.current().entries().collect() == []
 
 
 def test_listings_are_unavailable_without_their_connector(spark, tmp_path):
@@ -244,9 +244,13 @@ def test_a_refresh_inserts_updates_and_can_be_repeated(spark, tmp_path):
         ("land --export nested_rentals", tables.NESTED_RENTALS, "source=nested_rentals/*.parquet"),
         ("build-datasets --dataset-format parquet", tables.RENTAL_DOCS, "v*/model/*.parquet"),
         ("refresh --export rental_docs", tables.RENTAL_DOCS, "version=0/*/*.parquet"),
-        ("save-scalers", tables.RENTALS, "scalers.json"),
-        ("publish-profiles", tables.NESTED_RENTALS, "clientes/*.json"),
-        ("publish-document-profiles --source-option a=b", tables.RENTAL_DOCS, "peliculas/*.json"),
+        ("save-scalers", tables.RENTALS, "scalers/version-*/scalers.json"),
+        ("publish-profiles", tables.NESTED_RENTALS, "listings/version-*/clientes/*.json"),
+        (
+            "publish-document-profiles --source-option a=b",
+            tables.RENTAL_DOCS,
+            "listings/version-*/peliculas/*.json",
+        ),
         ("backtest --cutoff 2024-01-01 --shards-per-wave 2", tables.RENTALS, "run-*/accuracy"),
         ("stream --table revenue --state-partitions 2", tables.RENTALS, "daily_revenue/version=0"),
     ],

@@ -156,7 +156,8 @@ def test_published_document_profiles_fill_forms(spark, data_dir, tmp_path, caplo
     with caplog.at_level("INFO", "rentalscope"):
         assert listings.publish(tables.RENTAL_DOCS.location(data_dir))
     assert "2 films and 1 customers" in caplog.text
-    form, _ = records(listings.fill_forms(tables.FORM_REQUESTS.load(spark, data_dir)), d.REQUEST_ID)
+    filled = listings.current().fill_forms(tables.FORM_REQUESTS.load(spark, data_dir))
+    form, _ = records(filled, d.REQUEST_ID)
     assert (form["film_found"], form["customer_found"], form[d.LENGTH]) == (True, False, 90.5)
 
 

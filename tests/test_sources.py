@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from rentalscope.queries import inputs
 from rentalscope.runtime import local_frame, materialize
 from rentalscope.sources.datasets import CSV, PARQUET, Datasets, DatasetStore
 from rentalscope.sources.documents import as_documents, read_documents
-from rentalscope.sources.models import ModelStore, SavedModels
+from rentalscope.sources.models import ModelStore, ModelVersion, SavedModels
 from rentalscope.sources.sinks import replace_partition
 from rentalscope.sources.versioned import VersionedTable, latest_by
 from tests.odd_tables import ODD_TEXTS
@@ -133,13 +134,16 @@ def test_a_connector_frame_becomes_documents(spark):
 def test_models_read_back_exactly_and_the_main_model_is_replaced(spark, tmp_path, small_dir):
     base, _, _, fast, _ = inputs.saved_models(spark, small_dir)
     store = ModelStore(spark, str(tmp_path))
-    store.promote(base)
-    store.promote(fast, [base, fast])
-    (main,) = SavedModels(spark, store.main_model)
+    with store.new_version() as version:
+        version.save_main(base)
+    with store.new_version() as version:
+        version.save_main(fast)
+        version.save_candidates([base, fast])
+    (main,) = SavedModels(spark, store.current().main_model)
     assert (main.number, main.name, main.inputs) == (4, "Rapida", fast.inputs)
     np.testing.assert_array_equal(main.weights, fast.weights)
-    names = sorted(path.name for path in tmp_path.iterdir())
-    assert names == ["modelo_principal", "modelo_v1_base", "modelo_v4_rapida"]
+    names = sorted(path.name for path in Path(store.current().folder).glob("[a-z]*"))
+    assert names == ["modelo_principal", "modelo_v1_base", "modelo_v4_rapida", "scalers.json"]
 
 
 @pytest.mark.parametrize(
@@ -167,7 +171,8 @@ def test_missing_outputs_name_the_stage_that_makes_them(spark, tmp_path):
     for read in (datasets.current, unwritten.read_base, unwritten.read_model):
         with pytest.raises(MissingInputError, match="'datasets' stage"):
             read()
-    for read in (models.load_main, models.load_scales, models.load_report):
+    empty = ModelVersion(spark, str(tmp_path))
+    for read in (models.current, empty.load_main, empty.load_scales, empty.load_report):
         with pytest.raises(MissingInputError, match="'training' stage"):
             read()
 
