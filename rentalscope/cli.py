@@ -17,11 +17,12 @@ from rentalscope.operators.sampling import TEST, VALIDATION
 from rentalscope.plans import datasets, exploration, extraction, landing, serving, training
 from rentalscope.plans.backtest import ACCURACY, Backtest
 from rentalscope.plans.refresh import RefreshedDataset
+from rentalscope.plans.release import Releases
 from rentalscope.plans.stages import STAGES, Project
 from rentalscope.runtime import start_session
 from rentalscope.sources.commits import Versions
 from rentalscope.sources.datasets import CSV, PARQUET, DatasetStore
-from rentalscope.sources.models import ModelStore, ScalerStore
+from rentalscope.sources.models import ModelStore, ScalerStore, load_serving_model
 from rentalscope.streaming.documents import CleanDocumentStream
 from rentalscope.streaming.feed import Feed
 from rentalscope.streaming.profiles import CustomerProfileStream, FilmProfileStream
@@ -43,6 +44,8 @@ OPTIONS = {
     "--datasets": {"required": True, "help": "the folder with the saved datasets"},
     "--models": {"required": True, "help": "the output folder of a training job"},
     "--model": {"required": True, "help": "a training job's output, or a table of saved models"},
+    "--release": {"required": True, "help": "the folder that releases are published to"},
+    "--stored-before": {"type": datetime.fromisoformat, "help": "in UTC unless stated"},
     "--store": {"required": True, "help": "a folder of versions, such as OUTPUT/models"},
     "--documents --source": {"help": "where the raw documents lie; a connector may need no path"},
     "--source-option": {
@@ -158,6 +161,17 @@ def publish_document_profiles(spark: SparkSession, args: Namespace) -> None:
     serving.DocumentListings(spark, args.output).publish(args.documents, *_reader(args))
 
 
+def publish_release(spark: SparkSession, args: Namespace) -> None:
+    """Put a model, its scalers and the profiles of a history into service as one unit."""
+    model = load_serving_model(spark, args.model)
+    Releases(spark, args.release).publish(args.source, model, args.stored_before)
+
+
+def score_forms(spark: SparkSession, args: Namespace) -> None:
+    """Answer a log of forms from the release in service."""
+    Releases(spark, args.release).score_forms(args.source, args.output, args.source_format)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Answer a log of prediction requests."""
     serving.score_requests(spark, args.source, args.model, args.output, args.source_format)
@@ -213,6 +227,8 @@ COMMANDS = {
     report: ("--models",),
     publish_profiles: ("--source", "--output"),
     publish_document_profiles: (*_DOCUMENTS, "--output"),
+    publish_release: ("--source", "--model", "--release", "--stored-before"),
+    score_forms: ("--source", "--release", "--output", "--source-format"),
     score: ("--source", "--model", "--output", "--source-format"),
     score_stream: (*_FEED, "--model", "--output"),
     stream: (*_FEED, "--table", "--output"),
