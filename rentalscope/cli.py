@@ -58,6 +58,7 @@ OPTIONS = {
     "--max-indicators": {"type": int, "default": MAX_INDICATORS, "help": "genres plus ratings"},
     "--fit-rows-per-shard": {"type": int, "default": Layout().fit_rows_per_shard},
     "--shards-per-wave": {"type": int, "default": Layout().shards_per_wave},
+    "--fit-values-per-shard": {"type": int, "default": Layout().fit_values_per_shard},
     "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "in UTC unless stated"},
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
     "--source-format": {"default": PARQUET, "help": "a Spark format, or dump for bare documents"},
@@ -71,7 +72,7 @@ OPTIONS = {
     "--state-partitions": {"type": int, "help": "default: the session's shuffle partitions"},
 }
 _DOCUMENTS = ("--documents --source", "--source-format", "--source-option")
-_LAYOUT = ("--fit-rows-per-shard", "--shards-per-wave")
+_LAYOUT = ("--fit-rows-per-shard", "--shards-per-wave", "--fit-values-per-shard")
 _FEED = (
     "--source",
     "--source-format",
@@ -199,7 +200,7 @@ def _reader(args: Namespace) -> tuple[str, dict[str, str]]:
 
 
 def _layout(args: Namespace) -> Layout:
-    return Layout(args.fit_rows_per_shard, args.shards_per_wave)
+    return Layout(args.fit_rows_per_shard, args.shards_per_wave, args.fit_values_per_shard)
 
 
 def _feed(args: Namespace) -> Feed:

@@ -24,8 +24,6 @@ from rentalscope.operators.sampling import FIT, SUBSET, TEST, VALIDATION, Split
 from rentalscope.runtime import scratch_folder, shuffle_partitions
 from rentalscope.sources import files
 
-# Keeps a shard below about 50 MB when large vocabularies make the rows wide.
-MOST_FIT_VALUES_PER_SHARD = 8_000_000
 _SHARDS_PER_FILE = 64
 # A row group per shard, so that Spark can still give the shards of one file to several tasks.
 _ROW_GROUP_PER_ROW = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
@@ -44,14 +42,23 @@ class Layout(NamedTuple):
     Each shard takes its mini-batch steps on its own, and then up to ``shards_per_wave`` of them
     are averaged. Smaller shards take too few steps between averages to learn well, and larger ones
     drift apart. A wave is one Spark job, so on a very large history raise both.
+
+    A task holds a whole shard. Where large vocabularies make the rows wide, a shard therefore gets
+    only as many rows as have ``fit_values_per_shard`` inputs together. The default keeps it below
+    about 50 MB, and applies from 800 inputs on.
     """
 
     fit_rows_per_shard: int = 10_000
     shards_per_wave: int = 4096
+    fit_values_per_shard: int = 8_000_000
+
+    def shard_rows(self, width: int) -> float:
+        """The fit rows that a shard may have under both bounds, for rows of ``width`` inputs."""
+        return min(self.fit_rows_per_shard, max(self.fit_values_per_shard / width, 1))
 
     def divide(self, fit_rows: int, width: int) -> tuple[int, int]:
-        """The number of waves and of shards in each, for rows of ``width`` inputs."""
-        shards = fit_rows / min(self.fit_rows_per_shard, MOST_FIT_VALUES_PER_SHARD / width)
+        """The number of waves and of shards in each."""
+        shards = fit_rows / self.shard_rows(width)
         waves = math.ceil(shards / self.shards_per_wave)
         return waves, max(math.ceil(shards / waves), 2)
 

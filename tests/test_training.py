@@ -174,6 +174,18 @@ def test_many_shards_are_added_up_in_a_tree_with_the_same_result(encoded, monkey
     assert tree.validation_losses == pytest.approx(flat.validation_losses, rel=1e-3)
 
 
+def test_the_bound_on_values_is_a_setting_that_acts_like_fewer_rows(encoded, caplog):
+    assert Layout().divide(10**6, 800) == (1, 100) and Layout().divide(10**6, 8000) == (1, 1000)
+    assert Layout(fit_values_per_shard=80_000_000).divide(10**6, 8000) == (1, 100)
+
+    weights = []
+    for layout in (Layout(72), Layout(fit_values_per_shard=72 * len(encoded[1]))):
+        assert "fit_values_per_shard" not in caplog.text
+        (run,) = Trainer(*encoded, layout=layout).train(replace(TINY, max_epochs=1))
+        weights.append(run.model.weights)
+    assert np.array_equal(*weights) and "fit_values_per_shard" in caplog.text
+
+
 def test_three_rentals_are_enough_and_two_are_not(encoded):
     dataset, inputs = encoded
     few = materialize(dataset.limit(3))
