@@ -16,6 +16,7 @@ from rentalscope.operators.encoding import MAX_INDICATORS
 from rentalscope.operators.sampling import TEST, VALIDATION
 from rentalscope.plans import datasets, exploration, extraction, landing, serving, training
 from rentalscope.plans.backtest import ACCURACY, Backtest
+from rentalscope.plans.multitask import GAINS, MultitaskComparison
 from rentalscope.plans.refresh import RefreshedDataset
 from rentalscope.plans.release import Releases
 from rentalscope.plans.stages import STAGES, Project
@@ -146,6 +147,14 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
     job.read(ACCURACY).show(truncate=False)
 
 
+def compare_multitask(spark: SparkSession, args: Namespace) -> None:
+    """Find out, task by task, whether one shared network beats eight separate ones."""
+    comparison = MultitaskComparison(spark, args.output)
+    saved = DatasetStore(spark, args.datasets).current()
+    comparison.run(training.trainer_for(saved, _layout(args)))
+    comparison.read(GAINS).show(truncate=False)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Print the report of a training job."""
     content = ModelStore(spark, args.models).current().load_report()
@@ -225,6 +234,7 @@ COMMANDS = {
     train: ("--datasets", "--output", "--select-on", *_LAYOUT),
     search: ("--datasets", "--output", *_LAYOUT),
     backtest: ("--source", "--cutoff", "--output", *_LAYOUT),
+    compare_multitask: ("--datasets", "--output", *_LAYOUT),
     report: ("--models",),
     publish_profiles: ("--source", "--output"),
     publish_document_profiles: (*_DOCUMENTS, "--output"),

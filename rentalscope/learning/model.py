@@ -17,9 +17,11 @@ from rentalscope.operators.encoding import InputSlot
 MODELS_PER_GROUP = 25
 
 
-def topology_for(inputs: int, hidden_layers: Sequence[int]) -> Topology:
-    """The shape of a network that predicts all labels."""
-    return Topology((inputs, *hidden_layers), tuple(CLASS_COUNTS.values()))
+def topology_for(
+    inputs: int, hidden_layers: Sequence[int], tasks: Sequence[str] = LABELS
+) -> Topology:
+    """The shape of a network that predicts the labels ``tasks``."""
+    return Topology((inputs, *hidden_layers), tuple(CLASS_COUNTS[task] for task in tasks))
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -36,9 +38,10 @@ class Model:
     inputs: tuple[InputSlot, ...]
     topology: Topology
     weights: np.ndarray
+    tasks: tuple[str, ...] = LABELS
 
     def probabilities(self, features: Column) -> Column:
-        """For each label, in order, the list of its class probabilities, in double precision."""
+        """For each task, in order, the list of its class probabilities, in double precision."""
         topology, weights, width = self.topology, self.weights, len(self.inputs)
         classes = topology.classes
         task_of_cell = np.repeat(range(len(classes)), classes)
@@ -68,7 +71,7 @@ class Model:
             "layers": [{k: v.tolist() for k, v in layer._asdict().items()} for layer in layers],
             "heads": [
                 {"task": task, "kernel": kernel.tolist(), "bias": bias.tolist()}
-                for task, kernel, bias in zip(LABELS, kernels, biases, strict=True)
+                for task, kernel, bias in zip(self.tasks, kernels, biases, strict=True)
             ],
         }
 

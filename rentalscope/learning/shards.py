@@ -78,6 +78,7 @@ class Order(NamedTuple):
     """What a pass does for one network: measure some weights, learn a lesson, or both."""
 
     topology: Topology
+    tasks: tuple[str, ...]
     measure: np.ndarray | None = None
     lesson: Lesson | None = None
 
@@ -175,18 +176,19 @@ def _work(
     The first tally holds the fit rows and the steps times those rows. One per subset follows.
     """
 
-    def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def unpack(packed: bytes, tasks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         values = np.frombuffer(packed, np.float32).reshape(-1, width + len(LABELS))
-        return values[:, :width], values[:, width:].astype(np.int8)
+        targets = values[:, width:].astype(np.int8).take(list(map(LABELS.index, tasks)), axis=1)
+        return values[:, :width], targets
 
     for shard in (row for batch in batches for row in batch.to_pylist()):
-        for number, (topology, measured, lesson) in enumerate(orders):
+        for number, (topology, tasks, measured, lesson) in enumerate(orders):
             state, tallies = np.empty(0, np.float32), np.zeros((len(subsets) + 1, 3))
             if measured is not None:
                 predictor = Predictor(topology, measured, np.float32)
-                tallies[1:] = [_tally(predictor, *unpack(shard[name])) for name in subsets]
+                tallies[1:] = [_tally(predictor, *unpack(shard[name], tasks)) for name in subsets]
             if lesson:
-                features, targets = unpack(shard[FIT])
+                features, targets = unpack(shard[FIT], tasks)
                 random = np.random.default_rng([*lesson.seed, shard["shard"]])
                 learner = Learner(topology, lesson.state.copy(), lesson.steps, lesson.dropout)
                 learner.run(features, targets, lesson.batch_size, lesson.learning_rate, random)
@@ -199,7 +201,7 @@ def _tally(predictor: Predictor, features: np.ndarray, targets: np.ndarray) -> t
     probabilities = predictor.probabilities(features)
     loss = cross_entropy(probabilities, targets.T).sum()
     hits = (predictor.topology.predicted(probabilities) == targets.T).sum()
-    return len(features), loss, hits / len(LABELS)
+    return len(features), loss, hits / targets.shape[1]
 
 
 def _sums_row(part: int, order_no: int, state: np.ndarray, tallies: np.ndarray) -> pa.RecordBatch:
