@@ -1,50 +1,54 @@
 """Finding benchmark items in a training corpus, by BM25 retrieval and a check of the overlap.
 
-Items are indexed as overlapping entries of 16 words. Every document is cut into overlapping
-passages twice as long, so that any copy of an entry lies within one, and every passage is a query.
-All entries above the threshold are retrieved, and their items are then compared with the whole
-document. A leak of few, common or scattered words can score arbitrarily low, so an item is also
-compared whenever an exact lookup of its grams finds enough of its words in the document.
-
-The index goes to the documents, which are never shuffled. A benchmark too large for one broadcast
-is cut into shards of bounded size, at one pass over the corpus each.
+The terms of an item are its grams of five words, and its question or answer as a whole where that
+is shorter. Every training text is a query of all its grams. Block-max WAND retrieves each item
+whose score reaches that item's threshold, and the overlap of question and answer is then verified.
+A threshold is no more than the lightest terms that could pass verification, so no leak is lost.
+
+The corpus is read once and never shuffled: a Bloom filter cuts each query down to the terms that
+the index may have. The little that is left goes to the index, a shard of bounded size at a time.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalscope.llm import arrays
+from rentalscope.llm.bloom import BloomFilter
 from rentalscope.llm.corpus import (
     DOC_ID,
     TEXT,
     broadcast_with_code,
     identified,
+    map_slices,
     map_texts,
     staged,
     texts_of,
     without,
 )
-from rentalscope.llm.symbols import Words
+from rentalscope.llm.symbols import Bytes, Words
 from rentalscope.llm.wand import BlockMaxIndex
 from rentalscope.operators.lookup import Lookup
-from rentalscope.runtime import scratch_space
+from rentalscope.runtime import checkpoint_and_measure, scratch_space
 
-_ENTRY_WORDS = 16
 _GRAM_WORDS = 5
+# Two phrases of fewer words than this turn up in one text by chance too often.
+_TELLING_PART = 4
 # The usual BM25 parameters: saturation of term frequency, and weight of length.
 _K1, _B = 1.2, 0.75
-# The share of the threshold that an entry's commonest terms are credited with in advance.
-_CREDIT_SHARE = 0.4
+# As shares of an item's threshold: what a score must reach, with room for rounding, and what the
+# item's commonest terms are credited with in advance.
+_REACHED, _CREDIT = 1 - 1e-9, 0.4
 
-_ITEMS = "item_key bigint, item_id bigint, question_words bigint, words array<bigint>"
+_ITEMS = (
+    "item_key bigint, item_id bigint, question_words bigint, words bigint, "
+    "grams array<struct<term bigint, start bigint, size bigint>>"
+)
 _LEAKS = (
     f"{DOC_ID} bigint, item_id bigint, score double, question_overlap double, "
     "answer_overlap double, longest_run bigint"
@@ -64,16 +68,16 @@ def as_completions(benchmark: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When an item counts as leaked. Words are stretches of letters and digits, in lower case.
-
-    A word of the item overlaps if the document has five consecutive words around it, or all of a
-    shorter question or answer. The item has leaked if at least ``min_words`` overlap, and they make
-    up ``min_overlap`` of the question or of the answer, or include ``min_run`` words in a row. A
-    passage retrieves an item if its BM25 score for one of the item's entries is at least
-    ``min_score`` of that entry's score for itself. Leaks that score less are found by their grams.
+    """When an item counts as leaked.
+
+    Words are stretches of letters and digits in lower case, and single characters in scripts
+    without spaces. A word of the item overlaps if the document has five consecutive words around
+    it, or all of a shorter question or answer. The item has leaked if at least ``min_words``
+    overlap, and they make up ``min_overlap`` of the question or of the answer, or include
+    ``min_run`` words in a row. Of a shorter item all words must overlap, and if neither of its
+    parts has four words, they do not count apart.
     """
 
-    min_score: float = 0.5
     min_overlap: float = 0.5
     min_words: int = 8
     min_run: int = 13
@@ -88,11 +92,12 @@ def find_leaks(
     """One row for each item in each document that it has leaked into.
 
     Items have an ``item_id``, a ``question`` and an ``answer``. The result has ``doc_id``,
-    ``item_id``, the best ``score``, ``question_overlap``, ``answer_overlap`` and ``longest_run``.
+    ``item_id``, the BM25 ``score`` as a share of the item's score for itself, ``question_overlap``,
+    ``answer_overlap`` and ``longest_run``.
 
-    A null question or answer is empty and has no overlap. An item shorter than ``rules.min_words``
-    cannot be told from chance and never leaks. Repeated items count once, and an item's id may be
-    null. A shard of the index holds about ``shard_words`` words, at some 200 bytes each.
+    A null question or answer is empty and has no overlap, and an item without words never leaks.
+    Repeated items count once, and an item's id may be null. A shard of the index holds about
+    ``shard_words`` words, at some 200 bytes each.
 
     Missing and repeated ids are settled by ``identified``, and other columns are ignored. A text of
     any length is searched whole. Null and empty texts, and an empty table, give no rows.
@@ -100,14 +105,23 @@ def find_leaks(
     texts = texts_of(identified(documents))
     spark, found = texts.sparkSession, []
     with scratch_space(spark) as space:
-        items = staged(_tokenized(items).where(F.size("words") >= max(rules.min_words, 1)), space)
-        postings = staged(_postings(items), space)
-        shards = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / shard_words)
+        shorter = range(1, _GRAM_WORDS)
+        sizes = {str(size): F.bool_or(F.array_contains("grams.size", size)) for size in shorter}
+        items, measured = checkpoint_and_measure(
+            _tokenized(items), space, items=F.count("*"), words=F.sum("words"), **sizes
+        )
+        words = measured["words"] or 1
+        postings = staged(_postings(items, measured["items"], words, rules), space)
+        gram_sizes = [_GRAM_WORDS, *[size for size in shorter if measured[str(size)]]]
+        asked = staged(_queries(texts, gram_sizes, BloomFilter.of(postings, "term", words)), space)
+
+        shards = math.ceil(words / shard_words)
         for number in range(shards):
             in_shard = F.pmod("item_key", F.lit(shards)) == number
             tables = items.where(in_shard).toArrow(), postings.where(in_shard).toArrow()
             shard = broadcast_with_code(spark, _Shard(rules, *tables))
-            found.append(staged(map_texts(texts, lambda rows: shard.value.scan(rows), _LEAKS)))
+            leaks = map_slices(asked, lambda batch: shard.value.leaks(batch), _LEAKS, "terms")
+            found.append(staged(leaks))
             shard.destroy()
     return reduce(DataFrame.union, found)
 
@@ -120,7 +134,7 @@ def drop_contaminated(
 
 
 def _tokenized(items: DataFrame) -> DataFrame:
-    """Each distinct item with the hashes of its words, the question's first."""
+    """Each distinct item with its terms and their places: the grams in order, then short parts."""
     question, answer = (F.coalesce(part, F.lit("")) for part in ("question", "answer"))
     distinct = items.select(
         F.col("item_id").cast("bigint"),
@@ -129,31 +143,71 @@ def _tokenized(items: DataFrame) -> DataFrame:
     ).distinct()
 
     def tokenize(batch: pa.RecordBatch) -> list:
-        words = Words.terms(batch[TEXT])
-        hashes = arrays.as_lists(words.codes.view(np.int64), words.offsets)
-        return [batch["item_key"], batch["item_id"], Words.terms(batch["question"]).lengths, hashes]
+        words, asking = Words.terms(batch[TEXT]), Words.terms(batch["question"]).lengths
+        # Per item, three kinds of terms: its grams, its question and its answer.
+        sizes = np.array([np.minimum(words.lengths, _GRAM_WORDS), asking, words.lengths - asking])
+        firsts = np.array([0 * asking, 0 * asking, asking])
+        is_short = (sizes[1:] < sizes[0]) & (sizes[1:].max(axis=0) >= _TELLING_PART)
+        counts = np.array([words.lengths - sizes[0] + 1, *is_short]) * (sizes > 0)
+
+        start = arrays.ranges(firsts.T.ravel(), counts.T.ravel())
+        size, per_item = np.repeat(sizes.T.ravel(), counts.T.ravel()), counts.sum(axis=0)
+        at, term = np.repeat(words.offsets[:-1], per_item) + start, np.zeros(len(start), np.int64)
+        for own in np.unique(size):
+            term[size == own] = arrays.hash_grams(words.codes, own)[at[size == own]].view(np.int64)
+        grams = pa.StructArray.from_arrays([term, start, size], ["term", "start", "size"])
+        lists = arrays.as_lists(grams, arrays.offsets_of(per_item))
+        return [batch["item_key"], batch["item_id"], asking, words.lengths, lists]
+
+    keyed = distinct.withColumn("item_key", F.xxhash64("*"))
+    return map_texts(keyed, tokenize, _ITEMS).where("words > 0")
+
+
+def _postings(items: DataFrame, n_items: int, n_words: int, rules: LeakRules) -> DataFrame:
+    """The BM25 weight of each term in each item, as a multiple of that item's threshold."""
+    words, asking = F.col("words"), F.col("question_words")
+    shorter_part = F.least(F.nullifzero(asking), F.nullifzero(words - asking))
+    telling = F.least(rules.min_overlap * shorter_part, F.lit(rules.min_run))
+    needed = F.greatest(F.least(words, F.lit(rules.min_words)), telling, F.lit(1)).alias("needed")
+    uses = items.select("item_key", words, needed, F.inline("grams"))
+    counts = uses.groupBy("item_key", "words", "needed", "term").agg(
+        F.count("*").alias("tf"), F.sum("size").alias("covers")
+    )
+    holders = counts.groupBy("term").agg(F.count("*").alias("df"))
+    counted = Lookup(holders, ["term"], ["df"], weight="df").attach(counts, "item_key")
 
-    return map_texts(distinct.withColumn("item_key", F.xxhash64("*")), tokenize, _ITEMS)
+    tf, df, covers = map(F.col, ("tf", "df", "covers"))
+    damping = _K1 * (1 - _B + _B * words * n_items / n_words)
+    weight = F.log1p((n_items - df + 0.5) / (df + 0.5)) * tf * (_K1 + 1) / (tf + damping)
 
+    # A leak covers the words needed, and cannot do so for less than by the lightest terms per word.
+    item, per_word = Window.partitionBy("item_key"), weight / covers
+    still_needed = F.col("needed") - (F.sum(covers).over(item.orderBy(per_word, "term")) - covers)
+    part = per_word * F.greatest(F.least(still_needed, covers), F.lit(0))
+    weighed = counted.select("item_key", "term", weight.alias("weight"), part.alias("part"))
+    return weighed.withColumn("weight", F.col("weight") / F.sum("part").over(item)).drop("part")
 
-def _postings(items: DataFrame) -> DataFrame:
-    """The BM25 weight of each term in each entry, as a share of all the weights of that entry."""
-    last = F.greatest(F.size("words") - _ENTRY_WORDS, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(_ENTRY_WORDS // 2)), F.array(last))
-    cuts = F.transform(starts, lambda start: F.slice("words", start + 1, _ENTRY_WORDS))
-    entries = items.select("item_key", F.posexplode(cuts).alias("entry", "words"))
-    total, mean_length = entries.agg(F.count("*"), F.avg(F.size("words"))).first()
 
-    uses = entries.select("*", F.size("words").alias("length"), F.explode("words").alias("term"))
-    counts = uses.groupBy("item_key", "entry", "length", "term").agg(F.count("*").alias("tf"))
-    holders = counts.groupBy("term").agg(F.count("*").alias("df"))
-    counted = Lookup(holders, ["term"], ["df"], weight="df").attach(counts, "item_key")
+def _queries(texts: DataFrame, gram_sizes: list[int], indexed: BloomFilter) -> DataFrame:
+    """The distinct ``terms`` of each text that the index may have, ascending and packed."""
+    shared = broadcast_with_code(texts.sparkSession, indexed)
+
+    def ask(batch: pa.RecordBatch) -> list:
+        words, found = Words.terms(batch[TEXT]), []
+        for size in gram_sizes:
+            grams = arrays.hash_grams(words.codes, size)
+            at = shared.value.passing(grams)
+            text = np.searchsorted(words.offsets, at, "right") - 1
+            is_within = at + size <= words.offsets[text + 1]
+            found.append([text[is_within], grams[at[is_within]].view(np.int64)])
+        text, term = np.hstack(found)
+        order = np.lexsort((term, text))
+        once_each = order[arrays.runs(text[order], term[order])[0]]
+        asking, counts = np.unique(text[once_each], return_counts=True)
+        packed = arrays.as_binary(term[once_each], 8 * arrays.offsets_of(counts))
+        return [batch[DOC_ID].take(asking), packed.cast(pa.binary())]
 
-    tf, df = F.col("tf"), F.col("df")
-    damping = _K1 * (1 - _B + _B * F.col("length") / (mean_length or 1))
-    weight = F.log1p((total - df + 0.5) / (df + 0.5)) * tf * (_K1 + 1) / (tf + damping)
-    share = weight / F.sum(weight).over(Window.partitionBy("item_key", "entry"))
-    return counted.select("item_key", "entry", "term", share.alias("weight"))
+    return map_texts(texts, ask, f"{DOC_ID} bigint, terms binary")
 
 
 class _Shard:
@@ -161,119 +215,44 @@ class _Shard:
 
     def __init__(self, rules: LeakRules, items: pa.Table, postings: pa.Table) -> None:
         items = items.sort_by("item_key")
-        self._rules = rules
-        self._item_ids = items["item_id"].to_pylist()
-        self._question_words = items["question_words"].to_numpy()
-        words, lengths = arrays.from_lists(items["words"].combine_chunks())
-        self._words, self._offsets = words.view(np.uint64), arrays.offsets_of(lengths)
+        self._rules, self._item_ids = rules, items["item_id"].to_pylist()
+        self._words, self._asking = items["words"].to_numpy(), items["question_words"].to_numpy()
+        grams = items["grams"].combine_chunks()
+        self._grams = np.array([field.to_numpy() for field in grams.flatten().flatten()])
+        self._offsets = arrays.offsets_of(grams.value_lengths().to_numpy())
 
         item = np.searchsorted(items["item_key"].to_numpy(), postings["item_key"].to_numpy())
-        names, entries = np.unique(item << 32 | postings["entry"].to_numpy(), return_inverse=True)
-        vocabulary, terms = np.unique(postings["term"].to_numpy(), return_inverse=True)
-        self._item_of_entry, self._vocabulary = names >> 32, pd.Index(vocabulary)
-        weights, credit = postings["weight"].to_numpy(), _CREDIT_SHARE * rules.min_score
-        self._index = BlockMaxIndex(terms, entries, weights, rules.min_score, credit)
-        self._grams = _GramIndex(self._words, self._offsets, self._question_words)
-
-    def scan(self, batch: pa.RecordBatch) -> list:
-        """The leaks in a batch of documents, as columns."""
-        words = Words.terms(batch[TEXT])
-        scores = dict.fromkeys(self._grams.overlapping(words, self._rules.min_words))
-        leaks = []
-        for (document, item), score in (scores | self._retrieve(words)).items():
-            text = words.codes[words.offsets[document] : words.offsets[document + 1]]
-            if overlaps := self._verify(item, text):
-                best = self._best_score(item, text) if score is None else score
-                doc_id = batch[DOC_ID][document].as_py()
-                leaks.append((doc_id, self._item_ids[item], best, *overlaps))
+        self._vocabulary, term = np.unique(postings["term"].to_numpy(), return_inverse=True)
+        weights = postings["weight"].to_numpy()
+        self._own_scores = np.bincount(item, weights)
+        self._index = BlockMaxIndex(term, item, weights, _REACHED, _CREDIT)
+
+    def leaks(self, queries: pa.RecordBatch) -> list:
+        """The leaks that a batch of queries retrieves and verification confirms, as columns."""
+        packed, doc_ids = Bytes(queries["terms"]), queries[DOC_ID].to_numpy()
+        terms, offsets = packed.data.view(np.int64), packed.offsets // 8
+        is_known, number = arrays.locate(self._vocabulary, terms)
+        owner = arrays.owners(np.diff(offsets))
+        askers, items, scores = self._index.search(owner[is_known], number[is_known])
+        shares = np.minimum(scores / self._own_scores[items], 1)
+        leaks = [
+            (doc_ids[query], self._item_ids[item], share, *overlaps)
+            for query, item, share in zip(askers, items, shares, strict=True)
+            if (overlaps := self._verify(item, terms[offsets[query] : offsets[query + 1]]))
+        ]
         return [[leak[column] for leak in leaks] for column in range(6)]
 
-    def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
-        """The best score of each document and item that any passage retrieves."""
-        passages, queries, terms = self._queries(words.codes, words.lengths)
-        passage, entry, scores = self._index.search(queries, terms)
-        document, item = arrays.owners(passages)[passage], self._item_of_entry[entry]
-        order = np.lexsort((-scores, item, document))
-        bests = order[arrays.runs(document[order], item[order])[0]]
-        return {(document[best], item[best]): scores[best] for best in bests}
-
-    def _best_score(self, item: int, text: np.ndarray) -> float:
-        """The best score of the passages of ``text`` for an item that none of them retrieves."""
-        _, queries, terms = self._queries(text, np.array([len(text)]))
-        entries = range(*np.searchsorted(self._item_of_entry, [item, item + 1]))
-        return self._index.best_score(queries, terms, entries)
-
-    def _queries(self, codes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """The number of passages of each text, then passage and term of every indexed word."""
-        # A passage is two strides of one entry's length, so each word is in up to two passages.
-        passages = np.maximum(-(-lengths // _ENTRY_WORDS) - 1, 1)
-        terms = self._vocabulary.get_indexer(codes.view(np.int64))
-        known = np.flatnonzero(terms >= 0)
-        document = arrays.owners(lengths)[known]
-        stride = (known - arrays.offsets_of(lengths)[document]) // _ENTRY_WORDS
-        holding = np.clip([stride - 1, stride], 0, passages[document] - 1)
-        queries = (arrays.offsets_of(passages)[document] + holding).ravel()
-        return [passages, queries, np.tile(terms[known], 2)]
-
-    def _verify(self, item: int, text: np.ndarray) -> tuple[float, float, int] | None:
+    def _verify(self, item: int, query: np.ndarray) -> tuple[float, float, int] | None:
         """Question overlap, answer overlap and longest run, if they show that the item leaked."""
-        words = self._words[self._offsets[item] : self._offsets[item + 1]]
-        covered, longest_run = _covered(words, text)
-        overlaps = []
-        for part in np.split(np.arange(len(words)), [self._question_words[item]]):
-            if 0 < len(part) < _GRAM_WORDS:
-                covered[part] |= _covered(words[part], text)[0]
-            overlaps.append(float(covered[part].sum() / max(len(part), 1)))
-        rules = self._rules
+        terms, starts, sizes = self._grams[:, self._offsets[item] : self._offsets[item + 1]]
+        words, rules, (is_held, _) = self._words[item], self._rules, arrays.locate(query, terms)
+        covered = np.zeros(words, bool)
+        covered[arrays.ranges(starts[is_held], sizes[is_held])] = True
+        if covered.sum() < min(rules.min_words, words):
+            return None
+        firsts, ends = arrays.true_runs(is_held[: words - sizes[0] + 1])
+        longest_run = int((ends - firsts + sizes[0] - 1).max(initial=0))
+        parts = np.split(covered, [self._asking[item]])
+        overlaps = [float(part.sum() / max(len(part), 1)) for part in parts]
         is_telling = max(overlaps) >= rules.min_overlap or longest_run >= rules.min_run
-        return (*overlaps, longest_run) if is_telling and covered.sum() >= rules.min_words else None
-
-
-class _GramIndex:
-    """Where the items have each gram: five words in a row, or a shorter question or answer."""
-
-    def __init__(self, words: np.ndarray, offsets: np.ndarray, question_words: np.ndarray) -> None:
-        firsts, lengths = offsets[:-1], np.diff(offsets)
-        part_starts = np.concatenate([firsts, firsts + question_words, firsts])
-        part_sizes = np.concatenate([question_words, lengths - question_words, lengths])
-        starts = {_GRAM_WORDS: arrays.ranges(firsts, np.maximum(lengths - _GRAM_WORDS + 1, 0))}
-        for size in np.intersect1d(part_sizes, range(1, _GRAM_WORDS)):
-            starts[size] = part_starts[part_sizes == size]
-        hashes = np.concatenate([arrays.hash_grams(words, size)[at] for size, at in starts.items()])
-        order = np.argsort(hashes)
-        self._offsets, self._distinct_sizes = offsets, list(starts)
-        self._starts = np.concatenate(list(starts.values()))[order]
-        self._sizes = np.repeat(list(starts), [len(at) for at in starts.values()])[order]
-        self._first_use, self._uses = arrays.runs(hashes[order])
-        self._hashes = pd.Index(hashes[order][self._first_use])
-
-    def overlapping(self, words: Words, min_words: int) -> Iterator[tuple[int, int]]:
-        """Each document with every item of which its grams cover ``min_words`` words.
-
-        A gram may run on into the next document, which can add a pair but never hide one.
-        """
-        found = []
-        for size in self._distinct_sizes:
-            grams = self._hashes.get_indexer(arrays.hash_grams(words.codes, size))
-            known = np.flatnonzero(grams >= 0)
-            document = np.searchsorted(words.offsets, known, "right") - 1
-            found.append(document * len(self._hashes) + grams[known])
-        document, grams = np.divmod(arrays.distinct(np.concatenate(found)), len(self._hashes))
-        # One document at a time, so that a phrase common to many items needs bounded memory.
-        for first, count in zip(*arrays.runs(document), strict=True):
-            held = grams[first : first + count]
-            uses = arrays.ranges(self._first_use[held], self._uses[held])
-            covered = arrays.distinct(arrays.ranges(self._starts[uses], self._sizes[uses]))
-            items = np.searchsorted(self._offsets, covered, "right") - 1
-            starts, overlaps = arrays.runs(items)
-            yield from ((document[first], item) for item in items[starts[overlaps >= min_words]])
-
-
-def _covered(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, int]:
-    """Which of ``words`` lie in a gram that ``text`` has too, and the longest chain of such."""
-    size = min(_GRAM_WORDS, len(words))
-    known = np.sort(arrays.hash_grams(text, size))
-    shared, _ = arrays.locate(known, arrays.hash_grams(words, size))
-    starts, ends = arrays.true_runs(shared)
-    longest = int((ends - starts + size - 1).max(initial=0))
-    return np.convolve(shared, np.ones(size)) > 0, longest
+        return (*overlaps, longest_run) if is_telling else None

@@ -14,6 +14,10 @@ _NOT_WHITE_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 _LETTER_OR_DIGIT = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
+# A letter, with its marks, of a script that is written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]\p{M}*"
+# In UTF-8, all those letters begin with this byte or a higher one.
+_THREE_BYTE_LEAD = 0xE0
 
 
 class Bytes:
@@ -65,8 +69,13 @@ class Words(Bytes):
 
     @classmethod
     def terms(cls, texts: pa.Array) -> "Words":
-        """Words as a search engine sees them: lower-cased stretches of letters and digits."""
+        """Words as a search engine sees them: lower-cased stretches of letters and digits.
+
+        In scripts without spaces, each character is a word.
+        """
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
+        if Bytes(plain).data.max(initial=0) >= _THREE_BYTE_LEAD:
+            plain = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
         return cls(plain, _LETTER_OR_DIGIT)
 
     @cached_property

@@ -1,6 +1,7 @@
 """Threshold retrieval from an inverted index by block-max WAND (Ding and Suel, 2011).
 
-The cursors of thousands of queries move in step, so that each move is one array operation.
+The cursors of thousands of queries move in step, so that each move is one array operation. A query
+searches each segment of the entries separately, so even one that holds them all takes few steps.
 """
 
 import numpy as np
@@ -9,6 +10,9 @@ from rentalscope.llm import arrays
 
 # Sums are compared with this much slack, so that rounding never prunes a result.
 _SLACK = 1e-6
+_SEGMENT_ENTRIES = 64
+# Queries are searched together until scoring all that they touch would take this many postings.
+_POSTINGS_AT_ONCE = 1 << 22
 
 
 class BlockMaxIndex:
@@ -36,6 +40,8 @@ class BlockMaxIndex:
         terms, entries, weights = terms[order], entries[order], weights[order]
         self._entry_terms, self._entry_weights = terms, weights
         self._entry_offsets = np.searchsorted(entries, np.arange(self._n_entries + 1))
+        # A term that suffices on its own needs no more weight, and the running sums stay precise.
+        weights = np.minimum(weights, threshold)
         running = np.concatenate([[0], np.cumsum(weights)])
         listed = np.flatnonzero(running[1:] - running[self._entry_offsets[entries]] > credit)
 
@@ -49,7 +55,6 @@ class BlockMaxIndex:
         self._weights = np.concatenate([weights[listed], np.zeros(self._n_terms)])[order]
         owner, self._entries = np.divmod(self._keys, self._n_entries + 1)
         list_starts = np.searchsorted(owner, every_term)
-        self._first_entries = self._entries[list_starts]
         self._list_max = np.maximum.reduceat(self._weights, list_starts)
 
         place_in_list = np.arange(len(owner)) - list_starts[owner]
@@ -58,11 +63,25 @@ class BlockMaxIndex:
         self._block_keys = self._keys[blocks + sizes - 1]
         self._block_last = self._entries[blocks + sizes - 1]
 
+        # Where each list begins in each segment that it has postings in.
+        heads, _ = arrays.runs(owner, self._entries // _SEGMENT_ENTRIES)
+        self._head_entries = self._entries[heads]
+        self._head_offsets = np.searchsorted(owner[heads], np.arange(self._n_terms + 1))
+        entry_sizes = np.diff(self._entry_offsets)[entries[listed]]
+        self._costs = np.bincount(terms[listed], entry_sizes, self._n_terms)
+
     def search(self, queries: np.ndarray, terms: np.ndarray) -> list[np.ndarray]:
         """Query, entry and score of all results. A term counts once per query."""
         asked = arrays.distinct(queries * self._n_terms + terms)
+        firsts, _ = arrays.runs(asked // self._n_terms)
+        spent = np.concatenate([[0], np.cumsum(self._costs[asked % self._n_terms])])[firsts]
+        cuts = firsts[arrays.runs(spent // _POSTINGS_AT_ONCE)[0]]
+        results = map(self._results, np.split(asked, cuts[1:]))
+        return [np.concatenate(column) for column in zip(*results, strict=True)]
+
+    def _results(self, asked: np.ndarray) -> list[np.ndarray]:
+        """Score the candidates of some queries in full, and keep those at the threshold."""
         query, entry = self._candidates(*np.divmod(asked, self._n_terms))
-
         sizes = self._entry_offsets[entry + 1] - self._entry_offsets[entry]
         postings, candidate = arrays.ranges(self._entry_offsets[entry], sizes), arrays.owners(sizes)
         wanted = query[candidate] * self._n_terms + self._entry_terms[postings]
@@ -70,28 +89,22 @@ class BlockMaxIndex:
         scores = np.bincount(candidate, earned, len(query))
         return [column[scores >= self._threshold] for column in (query, entry, scores)]
 
-    def best_score(self, queries: np.ndarray, terms: np.ndarray, entries: range) -> float:
-        """The highest score of any query for any of ``entries``, even below the threshold."""
-        query, term = np.divmod(arrays.distinct(queries * self._n_terms + terms), self._n_terms)
-        best = 0.0
-        for entry in entries:
-            own = slice(*self._entry_offsets[entry : entry + 2])
-            weights = np.bincount(self._entry_terms[own], self._entry_weights[own], self._n_terms)
-            best = max(best, np.bincount(query, weights[term]).max(initial=0))
-        return best
-
     def _key(self, term: np.ndarray, entry: np.ndarray | int) -> np.ndarray:
         return term * (self._n_entries + 1) + entry
 
     def _candidates(self, query: np.ndarray, term: np.ndarray) -> list[np.ndarray]:
         """The pairs of query and entry whose listed terms earn what the credit leaves open."""
-        beyond = self._n_entries
-        entry = self._first_entries[term]
-        found = [(query[:0], entry[:0])]
-        while len(live := np.flatnonzero(entry < beyond)):
-            live = live[np.argsort(self._key(query[live], entry[live]), kind="stable")]
-            query, term, entry = query[live], term[live], entry[live]
-            firsts, sizes = arrays.runs(query)
+        beyond, segments = self._n_entries, self._n_entries // _SEGMENT_ENTRIES + 1
+        heads = self._head_offsets[term + 1] - self._head_offsets[term]
+        entry = self._head_entries[arrays.ranges(self._head_offsets[term], heads)]
+        term, segment = np.repeat(term, heads), entry // _SEGMENT_ENTRIES
+        search = np.repeat(query, heads) * segments + segment
+        end = np.minimum((segment + 1) * _SEGMENT_ENTRIES, beyond)
+        found = [(search[:0], entry[:0])]
+        while len(live := np.flatnonzero(entry < end)):
+            live = live[np.argsort(self._key(search[live], entry[live]), kind="stable")]
+            search, term, entry, end = search[live], term[live], entry[live], end[live]
+            firsts, sizes = arrays.runs(search)
             group = arrays.owners(sizes)
 
             # The pivot is the first entry at which the lists so far could earn enough.
@@ -113,7 +126,7 @@ class BlockMaxIndex:
             hits = self._entries[posting] == pivot[leader]
             earned = np.bincount(leader, self._weights[posting] * hits, len(firsts))
             enough = (earned >= self._needed) & (pivot >= 0)
-            found.append((query[firsts[enough]], pivot[enough]))
+            found.append((search[firsts[enough]] // segments, pivot[enough]))
 
             entry[leading] = self._entries[posting + hits]
             entry[pivot[group] < 0] = beyond

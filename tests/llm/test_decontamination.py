@@ -1,14 +1,17 @@
 """Block-max WAND against exhaustive scoring, and leaks that are planted by hand."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rentalscope.llm import queries
+from rentalscope.llm import bloom, decontamination, queries, wand
 from rentalscope.llm.decontamination import LeakRules, as_completions, drop_contaminated, find_leaks
 from rentalscope.llm.wand import BlockMaxIndex
 from rentalscope.runtime import local_frame
 from tests.llm.support import PASSAGE, by_id, corpus, edited, odd_corpus, odd_results, prose
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 # A test item that is made up for these tests.
 QUESTION = "Which small river runs past the old mill of Tovu before it reaches the sea?"
@@ -16,7 +19,8 @@ ANSWER = "The Lomi"
 
 
 @pytest.mark.parametrize(("credit", "block_size"), [(0.0, 1), (0.0, 4), (0.15, 8), (0.3, 1000)])
-def test_wand_retrieves_just_what_exhaustive_scoring_does(credit, block_size):
+def test_wand_retrieves_just_what_exhaustive_scoring_does(monkeypatch, credit, block_size):
+    monkeypatch.setattr(wand, "_POSTINGS_AT_ONCE", 100_000)
     random = np.random.default_rng(0)
     commonness = 0.9 / np.arange(1, 201) ** 0.8
     weights = (random.random((300, 200)) < commonness) * random.random((300, 200))
@@ -55,55 +59,126 @@ def test_questions_and_answers_are_verified_apart(spark, shard_words):
         1: (1, 1.0, 0.0),
         2: (2, pytest.approx(0.9, abs=0.06), 0.0),
         3: (2, 15 / 120, 0.0),
+        5: (3, 1.0, 1.0),
     }
 
 
-def overlaps_if_leaked(question, answer, text):
-    """The default rules, applied to one item, given as lists of words, and one text."""
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Test items that are made up for this test.
+    chinese = "哪一条小河在流入大海之前会经过托武村的老磨坊并且在每年春天的时候淹没两岸的稻田"
+    rows = [(1, "Who built Tovu mill?", "Ana Lomi"), (2, chinese, "洛米河"), (3, "7 x 8", "56")]
+    texts = [
+        f"{prose(1, 50)} Who built Tovu mill? Answer: Ana Lomi.",
+        f"{prose(2, 50)} Who built Tovu mill? Nobody knows.",
+        f"今天的问题是{chinese}答案是洛米河。",
+        f"今天的问题是{chinese[:12]}变得很宽。",
+        "It says that 7 x 8 = 56.",
+        "It says that 7 x 8 is not 54 but 56.",
+    ]
+    items = local_frame(spark, rows, "item_id bigint, question string, answer string")
+    assert by_id(find_leaks(corpus(spark, texts), items), "item_id") == {0: 1, 2: 2, 4: 3}
+
+
+def overlaps_if_leaked(question, answer, text, rules):
+    """The rules, applied to one item, given as lists of words, and one text."""
     words, covered, run, longest = question + answer, set(), 0, 0
+    if len(words) < 5:
+        return (1.0, 1.0, len(words)) if f" {' '.join(words)} " in f" {text} " else None
     for start in range(len(words) - 4):
         run = run + 1 if f" {' '.join(words[start : start + 5])} " in f" {text} " else 0
         if run:
             covered.update(range(start, start + 5))
             longest = max(longest, run + 4)
-    overlaps = []
+    overlaps, counts_apart = [], max(len(question), len(answer)) >= 4
     for start, part in ((0, question), (len(question), answer)):
         places = set(range(start, start + len(part)))
-        if len(part) < 5 and f" {' '.join(part)} " in f" {text} ":
+        if counts_apart and len(part) < 5 and f" {' '.join(part)} " in f" {text} ":
             covered |= places
         overlaps.append(len(covered & places) / len(part))
-    if len(covered) >= 8 and (max(overlaps) >= 0.5 or longest >= 13):
+    is_telling = max(overlaps) >= rules.min_overlap or longest >= rules.min_run
+    if is_telling and len(covered) >= min(rules.min_words, len(words)):
         return (*overlaps, longest)
 
 
-def test_every_leak_is_found_that_comparing_all_pairs_finds(spark):
+def bm25_weights(parts):
+    """For each item, the textbook weight of each of its terms."""
+    lengths, counts = [len(question + answer) for question, answer in parts], []
+    for (question, answer), length in zip(parts, lengths):
+        grams = [(question + answer)[start : start + 5] for start in range(max(length - 4, 1))]
+        short = [part for part in (question, answer) if len(part) < 5 <= length]
+        counts.append(Counter(map(" ".join, grams + short)))
+    holders = Counter(term for own in counts for term in own)
+    idf = {term: np.log(1 + (len(parts) - df + 0.5) / (df + 0.5)) for term, df in holders.items()}
+    dampings = 1.2 * (0.25 + 0.75 * np.divide(lengths, np.mean(lengths)))
+    return [
+        {term: idf[term] * tf * 2.2 / (tf + damping) for term, tf in own.items()}
+        for own, damping in zip(counts, dampings)
+    ]
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up items as lists of words and as a table, and texts with more or less of them."""
     sizes = [(8, 8), (9, 30), (30, 8), (16, 16), (20, 20), (4, 4), (6, 2), (60, 60)] * 3
+    sizes += [(4, 2), (1, 4), (3, 3), (3, 2), (2, 2), (3, 1)]
     parts = [(prose(f"q{n}", q).split(), prose(n, a).split()) for n, (q, a) in enumerate(sizes)]
+    # Items whose terms weigh little: they share their opening, or repeat themselves.
+    opening = prose("opening", 9).split()
+    parts += [(opening + prose(f"o{n}", n).split(), ["yes"]) for n in range(1, 41)]
+    parts.append((["la", "di"] * 12, ["da"] * 6))
     texts = []
-    # Made-up leaks: whole parts, stretches around the rules' bounds, and pieces that lie far apart.
-    for question, answer in parts:
+    # Whole parts, stretches around the rules' bounds, and pieces that lie far apart.
+    for question, answer in parts[:33] + parts[-2:]:
         plantings = [[question], [answer], [question, answer], [question[:5], question[-5:]]]
         plantings += [[(question + answer)[2 : 2 + size]] for size in (7, 8, 10, 12, 13)]
-        for pieces in plantings:
+        for pieces in [*plantings, [question + answer]]:
             filler = f" {prose(f'filler{len(texts)}', 40 + len(texts) % 16)} "
             texts.append(filler + filler.join(" ".join(piece) for piece in pieces))
+    texts.append(" ".join(" ".join(question + answer) for question, answer in parts))
+    rows = [(n, " ".join(question), " ".join(answer)) for n, (question, answer) in enumerate(parts)]
+    return parts, local_frame(spark, rows, "item_id bigint, question string, answer string"), texts
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(0.9, min_words=12, min_run=40)])
+def test_every_leak_is_found_that_comparing_all_pairs_finds(spark, planted, rules):
+    parts, items, texts = planted
     expected = {
         (doc_id, item_id): overlaps
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(parts)
-        if (overlaps := overlaps_if_leaked(*item, text))
+        if (overlaps := overlaps_if_leaked(*item, text, rules))
     }
-
-    rows = [(n, " ".join(question), " ".join(answer)) for n, (question, answer) in enumerate(parts)]
-    items = local_frame(spark, rows, "item_id bigint, question string, answer string")
-    leaks = find_leaks(corpus(spark, texts), items).collect()
+    leaks = find_leaks(corpus(spark, texts), items, rules).collect()
     assert len(leaks) == len(expected) > 100
     assert {leak[:2]: leak[3:] for leak in leaks} == expected
 
-    scores = {leak[:2]: leak["score"] for leak in leaks}
-    retrieved = find_leaks(corpus(spark, texts), items, LeakRules(min_score=0.01)).collect()
-    assert min(scores.values()) < LeakRules().min_score
-    assert scores == pytest.approx({leak[:2]: leak["score"] for leak in retrieved})
+    weights = bm25_weights(parts)
+    for doc_id, item_id, score, *_ in leaks:
+        own = weights[item_id]
+        earned = sum(weight for term, weight in own.items() if f" {term} " in f" {texts[doc_id]} ")
+        assert score == pytest.approx(earned / sum(own.values()))
+
+
+def test_only_what_wand_retrieves_is_found(spark, planted, monkeypatch):
+    _, items, texts = planted
+    monkeypatch.setattr(decontamination, "_REACHED", 1e6)
+    assert find_leaks(corpus(spark, texts), items).isEmpty()
+
+
+def test_many_shards_and_a_full_filter_find_the_same_in_one_pass(spark, planted, monkeypatch):
+    _, items, texts = planted
+    expected = records(find_leaks(corpus(spark, texts), items))
+    texts_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(batch):
+        texts_read.add(len(batch))
+        return batch
+
+    monkeypatch.setattr(bloom, "_MOST_WORDS", 3)
+    documents = corpus(spark, texts).withColumn("text", counted("text"))
+    assert_same_rows(find_leaks(documents, items, shard_words=800), expected)
+    assert texts_read.value == len(texts)
 
 
 def test_the_query_flags_just_the_documents_that_hold_an_item(spark, medium_dir):
