@@ -3,61 +3,36 @@
 Content has many characters per tag and few links; menus and notices have the opposite. Every
 element gets a link-adjusted density, and the container whose children's densities add up to the
 most is the heart of the article. The lowest density on the path from there to the body is the
-threshold that any other part of the page must reach. The heart is widened to its headline, or to
-the ``article`` element around it. Pages are independent, so the job has no shuffle.
+threshold that any other part of the page must reach, and so must link lists within the article.
+
+Markup only weighs in: what it marks as a sidebar, advert or comment counts almost like link text.
+Pages are independent, so the job has no shuffle.
 """
 
 import math
-import re
-from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope.llm.corpus import TEXT
+from rentalscope.llm.dom import NO_HEADING, Element, Mark, Page
 from rentalscope.runtime import spread
 
-# HTML elements by the part they play.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
-_PARAGRAPHS = set("br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre".split())
-_BLOCKS = _PARAGRAPHS | set(
-    "address article aside blockquote center details dialog div dl fieldset figure footer form "
-    "header hgroup legend main menu nav ol section summary table tbody td tfoot th thead tr "
-    "ul".split()
-)
-_FURNITURE = set("aside button dialog footer form header menu nav select textarea".split())
-_ENDS_SIBLINGS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# Words in a class, id or role by which pages mark what is not the article.
-_FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar sponsor sponsored subscribe".split()
-)
-# Classes such as "has-sidebar" and "tag-cookies" describe the content and mark nothing.
-_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Eight digits are beyond Unicode already, and Python refuses to read thousands.
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
+# The share of a marked element's text and tags that counts as content; the rest counts as links.
+MARKED_WEIGHT = 0.02
+# This many characters without a free-standing link are prose, whatever a vague name says.
+_PROSE_CHARS = 150
+# Despite its weight, a marked element must be as dense as a plain line of this many characters.
+_SHORT_LINE = 10
+# What ends before the headline, or lies outside the article around it, is seldom the heart.
+_WEIGHT_APART = 0.05
 # A further region must have this share of the highest density sum, and no free-standing link.
 _REGION_SHARE = 0.3
-# What ends before the first headline is seldom the article, and its density sum counts for less.
-_WEIGHT_BEFORE_HEADLINE = 0.05
+# A heart without a headline is widened as long as this share of its density is left.
+_WIDENING_SHARE = 0.4
+_MENU_LINKS = 3
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -65,8 +40,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Character references are decoded and white space inside a block becomes one space. Every row
     stays, repeated ones too. A null page, or one without main text, gives the empty text. Markup
-    may be of any length, broken, or nested to any depth. An existing ``text`` column is replaced,
-    other columns pass through with their nulls, and an empty table gives no rows.
+    may be of any length, broken, or nested to any depth. Of containers with equal density sums, the
+    first is the heart. An existing ``text`` column is replaced, other columns pass through with
+    their nulls, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")
@@ -78,203 +54,160 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     """The main text of one page."""
-    page = _Page()
-    # A last tag flushes the text. ``close`` would too, but takes quadratic time on unclosed tags.
-    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", markup) + "</html>")
-    _measure(page.nodes)
-    _select(page.nodes)
+    page = Page(markup)
+    measure(page.elements)
+    selected = _selected(page.elements)
     blocks = (
-        " ".join("".join(text for _, node, text in parts if node.selected).split())
+        " ".join("".join(text for _, element, text in parts if element in selected).split())
         for _, parts in groupby(page.texts, key=lambda part: part[0])
     )
     return "\n".join(filter(None, blocks))
 
 
-@dataclass(eq=False)
-class _Node:
-    """An element. Counts cover its subtree; ``plain`` is the text outside links and furniture."""
-
-    tag: str
-    parent: "_Node | None" = None
-    block: "_Node | None" = None
-    article: "_Node | None" = None
-    unseen: bool = False
-    in_link: bool = False
-    furniture: bool = False
-    has_headline: bool = False
-    selected: bool = False
-    own_chars: int = 0
-    chars: int = 0
-    plain: int = 0
-    linked: int = 0
-    tags: int = 0
-    link_tags: int = 0
-    density: float = 0.0
-    density_sum: float = 0.0
-
-    @property
-    def is_container(self) -> bool:
-        return self.block is self and self.tag not in _PARAGRAPHS
-
-    @property
-    def is_headline(self) -> bool:
-        return self.tag == "h1" and self.plain > 0
-
-    def path(self) -> list["_Node"]:
-        """This element and those around it, up to the body."""
-        nodes = [self]
-        while nodes[-1].parent:
-            nodes.append(nodes[-1].parent)
-        return nodes
-
-
-class _Page(HTMLParser):
-    """The elements of a page in document order, and its texts as (block number, element, text)."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        body = _Node("body")
-        body.block = self._current = body
-        self.nodes, self.texts = [body], []
-        self._open, self._block_no = Counter(), 0
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in ("html", "head", "body"):
-            return
-        is_block = tag in _BLOCKS
-        while is_block and self._current.block.tag in ("p", *_ENDS_SIBLINGS.get(tag, ())):
-            self.handle_endtag(self._current.block.tag)
-        parent, attributes = self._current, {name: value or "" for name, value in attrs}
-        node = _Node(tag, parent, has_headline=tag in ("h1", "main"))
-        node.block = node if is_block else parent.block
-        node.article = parent.article or (node if tag == "article" else None)
-        node.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        node.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
-        # Highlighted source code has classes such as "comment" too.
-        if parent.block.tag != "pre":
-            node.furniture = _is_furniture(tag, attributes, in_article=parent.article is not None)
-        self.nodes.append(node)
-        self._block_no += is_block
-        if tag not in _VOID:
-            self._current = node
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        still_open = self._open[tag] - 1
-        while self._open[tag] > max(still_open, 0):
-            ended, self._current = self._current, self._current.parent
-            self._open[ended.tag] -= 1
-            self._block_no += ended.block is ended
-
-    def handle_data(self, data: str) -> None:
-        if not self._current.unseen:
-            self._current.own_chars += len(data.strip())
-            self.texts.append((self._block_no, self._current, data))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do. The base class fails on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-
-def _is_hidden(attributes: dict) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-
-
-def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
-    """Whether the markup sets an element apart. An article's own header holds its headline."""
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    words = {part.lower() for part in _NAME_PART.findall(_DESCRIPTION.sub("", names))}
-    marks = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
-    return bool(marks - {"header"} if in_article else marks)
-
-
-def _measure(nodes: list[_Node]) -> None:
-    """Give every element its density and density sum. Furniture counts like links."""
-    body, others = nodes[0], nodes[1:]
-    for node in reversed(nodes):
-        node.chars += node.own_chars
-        if parent := node.parent:
-            parent.chars += node.chars
-            parent.has_headline |= node.has_headline
-    for node in others:
-        node.furniture = node.parent.furniture or (node.furniture and not _wraps_story(node, body))
-    for node in reversed(nodes):
-        if not node.furniture:
-            node.linked += node.own_chars * node.in_link
-            node.plain += node.own_chars * (not node.in_link)
-        if (parent := node.parent) and not node.unseen:
-            parent.plain += node.plain
-            parent.linked += node.linked
-            # Emphasis and links in the middle of a sentence do not break the text up.
-            stands_alone = node.block is node or parent.own_chars <= node.chars
-            parent.tags += node.tags + stands_alone
-            parent.link_tags += node.link_tags + (stands_alone and (node.in_link or node.furniture))
-
-    link_share = 1 - body.plain / max(body.chars, 1)
-    for node in nodes:
-        node.density = _density(node.chars, node.plain, node.tags, node.link_tags, link_share)
-        if node.parent:
-            node.parent.density_sum += node.density
-        if node.is_container and not (node.in_link or node.furniture):
-            node.density_sum += _density(node.own_chars, node.own_chars, 0, 0, link_share)
-
-
-def _wraps_story(node: _Node, body: _Node) -> bool:
-    """Whether an element that is marked as furniture evidently holds the article all the same."""
-    holds_most = 2 * node.chars > body.chars
-    if node.has_headline:
-        return node.tag in ("article", "main") or (holds_most and node.tag != "header")
-    return holds_most and node.tag == "form" and not body.has_headline
-
-
-def _density(chars: int, plain: int, tags: int, link_tags: int, page_link_share: float) -> float:
-    """Composite text density. As in the paper, a count of zero is taken as one."""
-    if not plain:
+def measure(elements: list[Element]) -> None:
+    """Give every element its density and density sum, and the figures that they come from.
+
+    ``plain`` and ``plain_tags`` are its characters and tags that count as content, and ``weight``
+    is what its own mark and those around it leave of them.
+    """
+    _count(elements)
+    if wrappers := _story_wrappers(elements):
+        for element in wrappers:
+            element.mark = Mark.NONE
+        _count(elements)
+    link_share = _link_share(elements[0])
+    for element in elements:
+        weight, own = element.weight, element.own_chars
+        counts = element.chars, weight * element.plain, element.tags, weight * element.plain_tags
+        element.density = _density(*counts, link_share)
+        if element.parent:
+            element.parent.density_sum += element.density
+        if element.is_container and not element.in_link:
+            element.density_sum += _density(own, weight * own, 0, 0, link_share)
+
+
+def _density(chars: int, plain: float, tags: int, plain_tags: float, link_share: float) -> float:
+    """Composite text density. Characters are counted from one, and no tags as one."""
+    if plain < 1e-9:
         return 0.0
-    link_chars, tags, link_tags = max(chars - plain, 1), max(tags, 1), max(link_tags, 1)
-    base = math.log(chars / plain * link_chars + page_link_share * chars + math.e)
-    return chars / tags * math.log(chars / link_chars * tags / link_tags, base)
-
-
-def _select(nodes: list[_Node]) -> None:
-    """Mark the elements whose own text belongs to the article."""
-    if headline := next((node for node in nodes if node.is_headline), None):
-        for node in set(nodes[: nodes.index(headline)]) - set(headline.path()):
-            node.density_sum *= _WEIGHT_BEFORE_HEADLINE
-    containers = [node for node in nodes if node.is_container and not node.furniture]
-    heart = max(containers, key=lambda node: node.density_sum)
-    threshold = min(node.density for node in heart.path())
-
-    regions = _regions(nodes, heart, threshold)
-    for node in nodes:
-        is_link_list = node.is_container and node.linked > node.plain and node.density <= threshold
-        inherited = node.parent is not None and node.parent.selected and not is_link_list
-        node.selected = (node in regions or inherited) and not node.furniture
-
-
-def _regions(nodes: list[_Node], heart: _Node, threshold: float) -> set[_Node]:
-    """The subtrees that make up the article. An ``article`` element states its extent."""
-    body = nodes[0]
-    dominant = (node for node in nodes if node.article is node and 2 * node.plain > body.plain)
-    if article := heart.article or next(dominant, None):
-        return {article}
-
-    story = _with_headline(nodes, heart)
-    around, regions, reached = set(story.path()), {story}, {body}
-    for node in nodes[1:]:
-        if node.parent in reached and node.plain and node.density >= threshold:
-            reached.add(node)
-            is_weighty = node.density_sum >= _REGION_SHARE * heart.density_sum
-            is_beside = node.parent is story.parent and node.tag in _PARAGRAPHS
-            if node not in around and not node.link_tags and (is_weighty or is_beside):
-                regions.add(node)
+    link_chars, link_tags, tags = chars - plain + 1, max(tags - plain_tags, 1), max(tags, 1)
+    base = math.log(chars / plain * link_chars + link_share * chars + math.e)
+    return chars / tags * math.log((chars + 1) / link_chars * tags / link_tags, base)
+
+
+def _link_share(body: Element) -> float:
+    return 1 - body.plain / max(body.chars, 1)
+
+
+def _count(elements: list[Element]) -> None:
+    for element in elements:
+        element.linked = element.own_chars * element.in_link
+        element.plain = element.own_chars - element.linked
+        element.tags = element.plain_tags = 0
+    for element in reversed(elements[1:]):
+        if element.unseen:
+            continue
+        if element.mark == Mark.VAGUE and _is_link_free(element) and element.plain >= _PROSE_CHARS:
+            element.mark = Mark.NONE
+        parent, share = element.parent, MARKED_WEIGHT if element.mark else 1
+        # Emphasis and links in the middle of a sentence do not break the text up.
+        stands_alone = element.block is element or parent.own_chars <= element.chars
+        is_tag = stands_alone or bool(element.mark)
+        parent.plain += share * element.plain
+        parent.linked += share * element.linked
+        parent.tags += element.tags + is_tag
+        parent.plain_tags += share * (element.plain_tags + (is_tag and not element.in_link))
+    for element in elements[1:]:
+        element.weight = element.parent.weight * (MARKED_WEIGHT if element.mark else 1)
+
+
+def _is_link_free(element: Element) -> bool:
+    return element.plain_tags == element.tags
+
+
+def _story_wrappers(elements: list[Element]) -> list[Element]:
+    """The marked elements that hold most of the text, and the top heading or the only prose."""
+    body = elements[0]
+    ranks = (element.heading for element in elements if element.is_heading and element.weight == 1)
+    unmarked_heading = min(ranks, default=NO_HEADING)
+    unmarked_chars = sum(e.own_chars for e in elements if e.weight == 1 and not e.in_link)
+
+    def has_only_prose(element: Element) -> bool:
+        is_unrivalled = unmarked_heading == NO_HEADING or element.tag == "form"
+        return is_unrivalled and element.plain >= 2 * _PROSE_CHARS > 2 * unmarked_chars
+
+    largest = (element for element in elements if element.mark and 2 * element.chars > body.chars)
+    return [e for e in largest if e.heading < unmarked_heading or has_only_prose(e)]
+
+
+def _selected(elements: list[Element]) -> set[Element]:
+    """The elements whose own text belongs to the article."""
+    floor = _density(_SHORT_LINE, _SHORT_LINE, 0, 0, _link_share(elements[0]))
+    headings = [e for e in elements if e.is_heading and e.weight == 1 and e.plain]
+    if headline := next((heading for heading in headings if heading.heading == 1), None):
+        _discount_apart(elements, headline)
+    containers = (e for e in elements if e.is_container and (e.weight == 1 or e.density >= floor))
+    heart = max(containers, key=lambda element: element.density_sum)
+    if not heart.density_sum:
+        return set()
+    threshold = min(element.density for element in heart.path())
+
+    selected = _regions(elements, heart, headings, threshold)
+    for element in elements:
+        if element.parent in selected:
+            is_link_list = element.is_container and element.linked > element.plain
+            bar = max(threshold, floor) if element.mark else threshold * is_link_list
+            if element.density >= bar or element.holds(heart):
+                selected.add(element)
+    return selected
+
+
+def _discount_apart(elements: list[Element], headline: Element) -> None:
+    frames = (around for around in headline.path() if around.tag in ("article", "main"))
+    frame = next(frames, elements[0])
+    for element in elements:
+        if element.last < headline.number or element.number > frame.last:
+            element.density_sum *= _WEIGHT_APART
+
+
+def _regions(
+    elements: list[Element], heart: Element, headings: list[Element], threshold: float
+) -> set[Element]:
+    """The subtree around the heart, and others whose whole path from the body has the threshold."""
+    body, inner_path = elements[0], heart.path()[:-1]
+    headline = _headline_before(heart, headings, elements)
+    if headline:
+        story = next((around for around in inner_path if around.holds(headline)), heart)
+    elif heart.heading == 1:
+        story = heart
+    else:
+        least = _WIDENING_SHARE * heart.density
+        *_, story = heart, *takewhile(lambda around: around.density >= least, inner_path)
+
+    regions, reached = {story, headline or story}, {body}
+    for element in elements[1:]:
+        is_beside = element.parent is story.parent and story.heading > 1
+        if element.weight < 1 or not element.plain:
+            continue
+        if is_beside and element.is_heading and element.last + 1 == story.number:
+            regions.add(element)
+        if element.parent in reached and element.density >= threshold:
+            reached.add(element)
+            is_weighty = element.density_sum >= _REGION_SHARE * heart.density_sum
+            is_loose = is_beside and not element.is_container
+            if _is_link_free(element) and not element.holds(story) and (is_weighty or is_loose):
+                regions.add(element)
     return regions
 
 
-def _with_headline(nodes: list[_Node], heart: _Node) -> _Node:
-    """The smallest element short of the body around the heart and its headline, else the heart."""
-    before = [node for node in nodes[: nodes.index(heart)] if node.is_headline]
-    if heart.has_headline or not before:
-        return heart
-    around_headline = set(before[-1].path()[:-1])
-    return next((node for node in heart.path() if node in around_headline), heart)
+def _headline_before(
+    heart: Element, headings: list[Element], elements: list[Element]
+) -> Element | None:
+    """The last top heading before a heart that has none, unless it is evidently the site's name."""
+    before = [h for h in headings if h.heading == 1 < heart.heading and h.number < heart.number]
+    if not before:
+        return None
+    between = elements[before[-1].last + 1 : heart.number]
+    is_beyond_menu = sum(element.tag == "a" for element in between) >= _MENU_LINKS
+    has_own_title = heart.heading < NO_HEADING and heart.in_story and not before[-1].in_story
+    return None if is_beyond_menu and has_own_title else before[-1]

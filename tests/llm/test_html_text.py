@@ -1,18 +1,21 @@
 """Main text of pages that are made up for these tests."""
 
 import html
+import math
 import re
 
 import pytest
 
-from rentalscope.llm import queries
-from rentalscope.llm.html_text import extract_main_text, main_text
+from rentalscope.llm import html_text, queries
+from rentalscope.llm.dom import Page
+from rentalscope.llm.html_text import MARKED_WEIGHT, extract_main_text, main_text, measure
 from rentalscope.runtime import local_frame
 from tests.llm.support import prose
 from tests.support import records
 
 BLOCKS = ["A headline of some length", prose(1, 70), "Short.", prose(2, 50), prose(3, 90)]
 HEADLINE = f"<h1>{BLOCKS[0]}</h1>"
+SUBHEADING = f"<h2>{BLOCKS[0]}</h2>"
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(12)) + "</ul>"
 COMMENTS = "".join(f"<article><p>{prose(n, 120)}</p></article>" for n in range(20, 26))
@@ -37,6 +40,22 @@ LAYOUTS = {
     "form without a headline": f"<form>{LINKS}<div><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</div></form>",
     "misleading classes": f"<div class='with-ads'><article class='post comments-open'>{HEADLINE}"
     f"{PARAGRAPHS}</article></div><section class=comments>{COMMENTS}</section>",
+    "wrapper named for a sidebar": f"{LINKS}<div class='content-sidebar-wrap'><article>{SUBHEADING}"
+    f"{PARAGRAPHS}</article><aside>{prose(9, 60)}</aside></div>",
+    "story marked as a sidebar": f"<div class=sidebar>{SUBHEADING}{PARAGRAPHS}</div><p>© Example",
+    "only prose is marked": f"{LINKS}<div id=comments><p>{BLOCKS[0]}{PARAGRAPHS}</div>",
+    "sections named by subject": f"{LINKS}<article>{HEADLINE}<p>{BLOCKS[1]}"
+    f"<section id=market-share><p>{BLOCKS[2]}</section>"
+    f"<section id=cookies><p>{BLOCKS[3]}</section><p>{BLOCKS[4]}</article>",
+    "body named by subject": f"<article>{HEADLINE}<div id=chocolate-cookies>{PARAGRAPHS}</div>",
+    "entry header": f"{LINKS}<main><div class=entry-header>{HEADLINE}</div><div>{PARAGRAPHS}</div>",
+    "headline above the article": f"{LINKS}<main>{HEADLINE}<article>{PARAGRAPHS}</article></main>",
+    "headline in the body": f"{LINKS}{HEADLINE}<div>{PARAGRAPHS}</div><div>© Example</div>",
+    "lesser headline apart": f"{LINKS}<div>{SUBHEADING}<div>{PARAGRAPHS}</div></div><p>© Example",
+    "site name as top heading": f"<div><h1>Site</h1>{LINKS}<article>{SUBHEADING}{PARAGRAPHS}",
+    "comments inside": f"{LINKS}<article>{HEADLINE}{PARAGRAPHS}<div class=kommentare>{COMMENTS}",
+    "notices inside": f"<div>{HEADLINE}<div class=share>Pass it on</div>{PARAGRAPHS}"
+    f"<div id=cookies>{prose(5, 50)}<button>Fine</button></div></div>",
 }
 
 
@@ -46,6 +65,46 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def counts_by_recursion(element, elements, weight):
+    """Characters, link characters, tags and link tags below an element that has ``weight``."""
+    counts = [element.own_chars, element.own_chars * (1 - weight * (not element.in_link)), 0, 0]
+    for child in (other for other in elements if other.parent is element and not other.unseen):
+        own = weight * (MARKED_WEIGHT if child.mark else 1)
+        is_inline = child.block is not child and element.own_chars > child.chars and not child.mark
+        tag = (0, 0, 0, 0) if is_inline else (0, 0, 1, 1 - own * (not child.in_link))
+        counts = [sum(n) for n in zip(counts, tag, counts_by_recursion(child, elements, own))]
+    return counts
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_densities_follow_their_formula(layout):
+    elements = Page(LAYOUTS[layout]).elements
+    measure(elements)
+    body_chars, body_linked, *_ = counts_by_recursion(elements[0], elements, 1)
+
+    def density(element):
+        weight = MARKED_WEIGHT ** sum(bool(around.mark) for around in element.path())
+        chars, linked, tags, links = counts_by_recursion(element, elements, weight)
+        if chars == linked:
+            return 0
+        base = chars / (chars - linked) * (linked + 1) + body_linked / body_chars * chars + math.e
+        ratio = (chars + 1) / (linked + 1) * max(tags, 1) / max(links, 1)
+        return chars / max(tags, 1) * math.log(ratio) / math.log(math.log(base))
+
+    for element in elements:
+        assert element.density == pytest.approx(density(element))
+        if not element.own_chars:
+            children = (other for other in elements if other.parent is element)
+            assert element.density_sum == pytest.approx(sum(map(density, children)))
+
+
+@pytest.mark.parametrize("more", ["", " and more"])
+def test_the_highest_density_sum_wins_and_in_a_tie_the_first(more):
+    first, second = prose(1, 60), prose(1, 60)[::-1] + more
+    stories = (f"<div><p>{t}<p>{t}<div><a href=/>Top</a></div></div>" for t in (first, second))
+    assert main_text(LINKS.join(stories)).split("\n") == [second if more else first] * 2
+
+
 def test_references_and_white_space_are_tidied():
     page = "<div><p> Fish &amp;\n\t<x-y>chi</x-y>ps&nbsp;&#233; <a href=/>here</a> <p>1 < 2 &lt;3"
     assert main_text(page) == "Fish & chips é here\n1 < 2 <3"
@@ -69,16 +128,33 @@ def test_broken_markup_is_survived():
     assert main_text(f"<nav>{LINKS}</nav>") == ""
 
 
-def test_the_query_returns_each_article(spark, small_dir):
-    pages = records(queries.load(spark, small_dir, "pages"), "page_id")
-    rows = records(queries.page_texts(spark, small_dir), "page_id")
+def article_of(markup):
+    article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+    blocks = [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)]
+    return "\n".join(filter(None, blocks))
+
+
+@pytest.fixture(scope="module")
+def pages(spark, medium_dir):
+    return records(queries.load(spark, medium_dir, "pages"), "page_id")
+
+
+def test_the_query_returns_each_article(spark, medium_dir, pages):
+    rows = records(queries.page_texts(spark, medium_dir), "page_id")
     for page, row in zip(pages, rows, strict=True):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)]
-        text = "\n".join(filter(None, blocks))
+        text = article_of(page["html"])
         assert list(row.values()) == [page["page_id"], page["url"], text, len(text)]
 
 
+def test_it_is_density_that_finds_the_articles_and_not_their_tag(pages, monkeypatch):
+    articles = {page["html"]: article_of(page["html"]) for page in pages}
+    for markup, text in articles.items():
+        assert main_text(markup.replace("article>", "div>")) == text
+    for constant in (0.0, 1.0):
+        monkeypatch.setattr(html_text, "_density", lambda *_: constant)
+        assert sum(main_text(markup) != text for markup, text in articles.items()) > len(pages) / 5
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     rows = [(None, None, "old"), (1, "", None), (2, f"<p>{long}", "old"), (2, f"<p>{long}", "old")]
