@@ -3,10 +3,14 @@
 One Zstandard dictionary is built from good text and one from bad. A text's margin is the bytes that
 the good dictionary saves over the bad one, per byte of text. Isotonic regression (Zadrozny and
 Elkan, 2002) on margins of examples that the dictionaries had not seen turns it into a probability.
+
+A long text soon serves as its own dictionary, and the savings would fade. It is therefore
+compressed in equal frames, no longer than an average example, and their savings are added up.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ ACCEPT_FROM = 0.3
 
 _LEVEL = 3
 _FOLDS = 3
+_SMALLEST_FRAME, _LARGEST_FRAME = 512, 8192
 # The dictionary builder wants many small samples, so it gets each text in pieces of this size.
 _PIECE_BYTES = 1024
 # A few bytes more or less say little about a short text, so every text is scored as if it also had
@@ -36,6 +41,7 @@ class QualityModel:
     usual_margin: float
     margins: tuple[float, ...]
     scores: tuple[float, ...]
+    frame_bytes: int = _LARGEST_FRAME
 
     @classmethod
     def fit(
@@ -59,12 +65,14 @@ class QualityModel:
         if not all(examples):
             return cls((b"", b""), 0.0, (0.0,), ((class_sizes[1] + 1) / (sum(class_sizes) + 2),))
 
-        unseen = []
+        mean_bytes = np.mean([len(text) for group in examples for text in group])
+        frame_bytes, unseen = int(np.clip(mean_bytes, _SMALLEST_FRAME, _LARGEST_FRAME)), []
         for fold in range(_FOLDS):
             others = [[t for n, t in enumerate(group) if n % _FOLDS != fold] for group in examples]
             dictionaries = _dictionaries(others, dictionary_bytes)
             for value, group in enumerate(examples):
-                unseen += [(value, *sizes) for sizes in _savings(dictionaries, group[fold::_FOLDS])]
+                savings = _savings(dictionaries, group[fold::_FOLDS], frame_bytes)
+                unseen += [(value, *sizes) for sizes in savings]
         values, saved, lengths = np.transpose(unseen)
         counts = np.bincount(values)
         weights = np.divide(class_sizes, counts)[values]
@@ -73,7 +81,7 @@ class QualityModel:
         # Targets are softened as by Platt (1999), so that a small sample claims no certainty.
         targets = np.array([1 / (counts[0] + 2), 1 - 1 / (counts[1] + 2)])[values]
         curve = _isotonic_fit(_margins(saved, lengths, usual), targets, weights)
-        return cls(_dictionaries(examples, dictionary_bytes), usual, *curve)
+        return cls(_dictionaries(examples, dictionary_bytes), usual, *curve, frame_bytes)
 
     def score(self, documents: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
         """``documents`` with ``score``, the probability of being good, and ``predicted``, 0 or 1.
@@ -82,11 +90,11 @@ class QualityModel:
         of just ``accept_from`` is accepted. Every row stays, also a repeated one or one without an
         id, and columns with the names of the results are replaced. An empty table gives no rows.
         """
-        dictionaries, usual, *curve = astuple(self)
+        dictionaries, usual, *curve, frame_bytes = astuple(self)
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            sizes = _savings(dictionaries, (text.as_py() for text in texts))
+            sizes = _savings(dictionaries, (text.as_py() for text in texts), frame_bytes)
             saved, lengths = np.reshape(sizes, (-1, 2)).T
             return pa.array(np.interp(_margins(saved, lengths, usual), *curve) * (lengths > 0))
 
@@ -138,7 +146,9 @@ def _dictionaries(examples: Sequence[Sequence[bytes]], most_bytes: int) -> tuple
         return b"".join(examples[0])[:size], b"".join(examples[1])[:size]
 
 
-def _savings(dictionaries: tuple[bytes, bytes], texts: Iterable[bytes]) -> list[tuple[int, int]]:
+def _savings(
+    dictionaries: tuple[bytes, bytes], texts: Iterable[bytes], frame_bytes: int
+) -> list[tuple[int, int]]:
     """For each text, the bytes that the good dictionary saves over the bad one, and its length."""
     bad, good = (
         zstandard.ZstdCompressor(
@@ -146,7 +156,16 @@ def _savings(dictionaries: tuple[bytes, bytes], texts: Iterable[bytes]) -> list[
         ).compress
         for content in dictionaries
     )
-    return [(len(bad(text)) - len(good(text)), len(text)) for text in texts]
+    return [
+        (sum(len(bad(frame)) - len(good(frame)) for frame in _frames(text, frame_bytes)), len(text))
+        for text in texts
+    ]
+
+
+def _frames(text: bytes, most_bytes: int) -> list[bytes]:
+    count = max(-(-len(text) // most_bytes), 1)
+    cuts = [len(text) * number // count for number in range(count + 1)]
+    return [text[start:end] for start, end in pairwise(cuts)]
 
 
 def _margins(saved: np.ndarray, lengths: np.ndarray, usual: float) -> np.ndarray:

@@ -1,9 +1,12 @@
-"""The compression classifier, by held-out accuracy."""
+"""The compression classifier, by held-out accuracy and against a plain recomputation."""
 
+import math
 import os
 import zlib
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from rentalscope.llm import queries
@@ -17,8 +20,51 @@ def labelled(spark, rows):
     return local_frame(spark, rows, "doc_id bigint, quality int")
 
 
-def test_held_out_scores_are_accurate_and_calibrated(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(scope="module")
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def model(spark, data_dir):
+    return queries.quality_model(queries.load(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_the_score_does_not_fade_with_length(spark, data_dir, model, label):
+    labels = queries.load(spark, data_dir, "labels").where(F.col("quality") == label)
+    unseen = queries.load(spark, data_dir).where(queries.is_held_out()).join(labels, "doc_id")
+    joined = "\n".join(row["text"] for row in records(unseen, "doc_id"))
+    joined *= math.ceil(2_000_000 / len(joined))
+    texts = {size: joined[:size] for size in (50_000, 500_000, 2_000_000)}
+    scores = by_id(model.score(corpus(spark, texts)), "score")
+    assert scores == pytest.approx(dict.fromkeys(texts, label), abs=0.1)
+
+
+def test_scores_equal_a_plain_recomputation_from_every_byte(spark, small_dir, model):
+    documents = queries.load(spark, small_dir)
+    bad, good = (
+        zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(content), write_dict_id=False)
+        for content in model.dictionaries
+    )
+    for text, score in by_id(model.score(documents), "text", "score").values():
+        data, saved = text.encode(), 0
+        frames = math.ceil(len(data) / model.frame_bytes)
+        for n in range(frames):
+            frame = data[n * len(data) // frames : (n + 1) * len(data) // frames]
+            saved += len(bad.compress(frame)) - len(good.compress(frame))
+        margin = (saved + 64 * model.usual_margin) / (len(data) + 64)
+        assert score == pytest.approx(np.interp(margin, model.margins, model.scores))
+
+
+@pytest.mark.parametrize(("score", "predicted"), [(0.3, 1), (math.nextafter(0.3, 0), 0)])
+def test_a_score_right_at_the_bound_is_accepted(spark, score, predicted):
+    constant = QualityModel((b"", b""), 0.0, (0.0,), (score,))
+    scored = constant.score(corpus(spark, ["any text"]))
+    assert by_id(scored, "score", "predicted") == {0: (score, predicted)}
+
+
+def test_held_out_scores_are_accurate_and_calibrated(spark, data_dir):
     labels = queries.load(spark, data_dir, "labels")
     table = queries.quality_scores(spark, data_dir).join(labels, "doc_id").toPandas()
     remainders = table["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5)
@@ -59,7 +105,8 @@ def test_odd_rows(spark):
     rows = records(model.score(documents))
     scores = {row["doc_id"]: row["score"] for row in rows}
     assert len(rows) == documents.count() and all(0 <= score <= 1 for score in scores.values())
-    assert scores[1] == scores[2] == scores[None] > 0.9 and scores[3] == scores[4]
+    assert scores[1] == scores[2] == scores[None] > 0.9 and scores[6] > 0.9
+    assert scores[3] == scores[4] == 0
     assert model.score(documents.limit(0)).isEmpty()
 
     few = QualityModel.fit(documents, labelled(spark, [(1, 1), (3, 0), (4, 0), (6, 1)]))
