@@ -144,6 +144,26 @@ def map_slices(
     return spread(rows, keys=()).mapInArrow(apply, schema)
 
 
+def summed(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The total of the small integer arrays of that ``shape`` which ``kernel`` makes of batches.
+
+    Each task adds up its own, and Spark those of the tasks, so only the total is collected.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sum(map(kernel, batches), np.zeros(shape, np.int64))
+        cells = np.flatnonzero(own)
+        yield pa.record_batch([cells, own.flat[cells]], names=["cell", "total"])
+
+    by_task = rows.mapInArrow(add_up, "cell bigint, total bigint")
+    cells, totals = by_task.groupBy("cell").sum("total").toArrow().columns
+    result = np.zeros(shape, np.int64)
+    result.flat[cells.to_numpy()] = totals.to_numpy()
+    return result
+
+
 def text_slices(batch: pa.RecordBatch, column: str = TEXT) -> Iterator[pa.RecordBatch]:
     """``batch`` in consecutive parts of bounded size. No text is cut."""
     sizes = pc.binary_length(batch[column]).to_numpy()

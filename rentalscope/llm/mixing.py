@@ -1,14 +1,13 @@
 """Sampling a corpus so that its tokens follow target shares, by iterative proportional fitting.
 
 Spark counts the tokens of each combination of source, language and topic, or of any other columns.
-That table is raked (Deming and Stephan, 1940): one margin after another is scaled to its targets
-until all of them hold at once. A cell's factor is the probability of drawing each of its documents.
-A small table is raked in memory and a large one by Spark, with the same steps and the same result.
+That table is raked to the targets of all margins, and a cell's rate is the probability of drawing
+each of its documents. A small table is raked in memory and a large one by Spark; both agree.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,17 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentalscope.llm.arrays import owners
 from rentalscope.llm.corpus import DOC_ID, TEXT, identified, map_texts, staged
+from rentalscope.llm.raking import rake, rake_by_joins
 from rentalscope.llm.symbols import Words
+from rentalscope.llm.topics import VECTOR, term_vectors, with_topics
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import checkpoint_and_measure, scratch_space
 
-_SWEEPS = 1000
-_TOLERANCE = 1e-9
-_LARGEST_FACTOR = 1e12
-# Shorter words are mostly function words, which say nothing about the subject.
-_CONTENT_WORD_BYTES = 5
+log = logging.getLogger(__name__)
+
+_NOTABLE_RESIDUAL = 1e-6
 
 
 @dataclass(frozen=True)
@@ -54,27 +52,27 @@ class Margin:
         return F.try_element_at(F.map_from_arrays(names, shares), value)
 
 
-def document_profiles(documents: DataFrame, topic_bits: int = 3) -> DataFrame:
-    """Id, source, language, topic and tokens of each document of a corpus that has no topics.
+def document_profiles(documents: DataFrame, topics: int = 8) -> DataFrame:
+    """Id, source, language, topic and tokens of each document. Tokens are words.
 
-    Tokens are words. The topic is a short SimHash (Charikar, 2002) of the content words, so texts
-    of similar vocabulary tend to share it. A text without words has no tokens and topic 0.
-    Missing and repeated ids are settled by ``identified``, and other columns are ignored.
+    A ``topic`` column is taken as it is, nulls included. Without one, the corpus is clustered into
+    ``topics`` topics, and a text without words has topic 0. Missing and repeated ids are settled by
+    ``identified``, other columns are ignored, and an empty table gives no rows.
     """
+    is_labelled = "topic" in documents.columns
+    labels = ["source", "lang", *["topic"] * is_labelled]
 
     def profile(batch: pa.RecordBatch) -> list:
         words = Words.terms(batch[TEXT])
-        is_content = words.sizes >= _CONTENT_WORD_BYTES
-        codes, document = words.codes[is_content], owners(words.lengths)[is_content]
-        topics = np.zeros(len(batch), np.int32)
-        for bit in range(topic_bits):
-            votes = np.bincount(document, ((codes >> bit) & 1) - 0.5, len(batch))
-            topics[votes > 0] += 1 << bit
-        return [batch[DOC_ID], batch["source"], batch["lang"], topics, words.lengths]
+        subject = batch["topic"] if is_labelled else term_vectors(words)
+        return [batch[DOC_ID], batch["source"], batch["lang"], subject, words.lengths]
 
-    labels = [F.col(name).cast("string") for name in ("source", "lang")]
-    schema = f"{DOC_ID} bigint, source string, lang string, topic int, tokens bigint"
-    return staged(map_texts(identified(documents).select(DOC_ID, TEXT, *labels), profile, schema))
+    rows = identified(documents).select(DOC_ID, TEXT, *[F.col(n).cast("string") for n in labels])
+    subject = "topic string" if is_labelled else f"{VECTOR} binary"
+    schema = f"{DOC_ID} bigint, source string, lang string, {subject}, tokens bigint"
+    profiles = map_texts(rows, profile, schema)
+    with scratch_space(rows.sparkSession) as space:
+        return staged(profiles if is_labelled else with_topics(staged(profiles, space), topics))
 
 
 def sample_to_targets(
@@ -84,71 +82,99 @@ def sample_to_targets(
     seed: int = 0,
     local_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """``profiles`` with each row's ``probability`` and whether it is ``selected``.
-
-    Rows need ``doc_id``, ``tokens`` and the margins' columns, and are read several times. In
-    expectation the sample has ``token_share`` of all tokens. No document is drawn twice, so it has
-    fewer where the ``shares`` that a margin names could not hold otherwise. Where the margins
-    contradict each other, the last prevails.
+    """Fit a ``Mixture`` and sample from it. A margin that misses its targets is logged.
 
-    Null and negative token counts weigh nothing, and a cell without tokens is not drawn.
-    The draw depends only on id and seed, so retried tasks and repeated rows agree, as do all rows
-    without an id. Columns with the names of the results are replaced; an empty table gives no rows.
-    A table of cells is raked in memory if it measures at most ``local_bytes``, and else by Spark.
+    Every row also gets each margin's residual, as ``<column>_residual``.
     """
-    keys = [f"value_{number}" for number in range(len(margins))]
-    values = [margin.value().alias(key) for margin, key in zip(margins, keys, strict=True)]
-    sizes = profiles.groupBy(*values).agg(F.sum(_tokens()).alias("tokens"), F.count("*").alias("n"))
-    row_bytes = sum((F.octet_length(key) + 12 for key in keys), F.lit(24))
-    with scratch_space(profiles.sparkSession) as space:
-        cells, measured = checkpoint_and_measure(
-            sizes.where("tokens > 0").withColumn("cell", F.xxhash64("*")),
-            space,
-            size=F.sum(row_bytes),
-            tokens=F.sum("tokens"),
+    mixture = Mixture.fit(profiles, margins, token_share, local_bytes)
+    residuals = mixture.residuals()
+    for column, residual in residuals.items():
+        if residual > _NOTABLE_RESIDUAL:
+            log.warning("Targets conflict: %s is off by %.3g%% of the mix", column, 100 * residual)
+    figures = {f"{column}_residual": F.lit(residual) for column, residual in residuals.items()}
+    return mixture.sample(profiles, seed).withColumns(figures)
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """The ``cells``, which are the combinations of the margins' values, with their rates."""
+
+    margins: Sequence[Margin]
+    cells: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        profiles: DataFrame,
+        margins: Sequence[Margin],
+        token_share: float = 0.5,
+        local_bytes: int = 32 << 20,
+    ) -> "Mixture":
+        """Calibrate a sample of ``token_share`` of the ``tokens`` of ``profiles``, in expectation.
+
+        No document is drawn twice, so it has fewer where the ``shares`` that a margin names could
+        not hold otherwise. Margins that contradict each other split the difference; see ``report``.
+        Null and negative token counts weigh nothing. The cells are raked in memory if they measure
+        at most ``local_bytes``, and else by Spark.
+        """
+        keys = _keys(margins)
+        sizes = profiles.groupBy(*_values(margins)).agg(
+            F.sum(_tokens()).alias("tokens"), F.count("*").alias("n")
+        )
+        row_bytes = sum((F.octet_length(key) + 20 for key in keys), F.lit(24))
+        with scratch_space(profiles.sparkSession) as space:
+            cells, measured = checkpoint_and_measure(
+                sizes.where("tokens > 0").withColumn("cell", F.xxhash64("*")),
+                space,
+                size=F.sum(row_bytes),
+                tokens=F.sum("tokens"),
+            )
+            supplies = [_Supply(cells, *pair, space) for pair in zip(margins, keys, strict=True)]
+            budget = min([token_share * (measured["tokens"] or 0), *(s.limit for s in supplies)])
+            for supply in supplies:
+                cells = supply.targets(budget).attach(cells, "cell")
+            if (measured["size"] or 0) <= local_bytes:
+                return cls(margins, _rake_in_memory(cells, keys))
+            return cls(margins, rake_by_joins(staged(cells, space), keys, budget, space))
+
+    def sample(self, profiles: DataFrame, seed: int = 0) -> DataFrame:
+        """``profiles`` with each row's ``probability`` and whether it is ``selected``.
+
+        A cell without tokens is not drawn. The draw depends only on ``doc_id`` and seed, so retried
+        tasks and repeated rows agree, as do all rows without an id. Columns with the names of the
+        results are replaced, and an empty table gives no rows.
+        """
+        rates = Lookup(self.cells, _keys(self.margins), ["rate"], weight="n")
+        rows = profiles.select(F.struct("*").alias("row"), DOC_ID, *_values(self.margins))
+        probability = F.coalesce("rate", F.lit(0.0))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), DOC_ID), 11) / 2.0**53
+        row = F.col("row").withField("probability", probability)
+        drawn = row.withField("selected", draw < probability).alias("row")
+        return rates.attach(rows, DOC_ID).select(drawn).select("row.*")
+
+    def report(self) -> DataFrame:
+        """Per ``margin`` and ``value``: its ``tokens``, its ``target`` and what is ``expected``."""
+        places = [
+            F.struct(
+                F.lit(margin.column).alias("margin"),
+                F.col(key).alias("value"),
+                F.col(f"{key}_target").alias("target"),
+            )
+            for margin, key in zip(self.margins, _keys(self.margins), strict=True)
+        ]
+        rows = self.cells.select("tokens", "rate", F.inline(F.array(*places)))
+        return rows.groupBy("margin", "value").agg(
+            F.sum("tokens").alias("tokens"),
+            F.max("target").alias("target"),
+            F.sum(F.col("tokens") * F.col("rate")).alias("expected"),
         )
-        supplies = [_Supply(cells, *pair, space) for pair in zip(margins, keys, strict=True)]
-        budget = min([token_share * (measured["tokens"] or 0), *(s.limit for s in supplies)])
-        for supply in supplies:
-            cells = supply.targets(budget).attach(cells, "cell")
-        if (measured["size"] or 0) <= local_bytes:
-            cells = _rake_in_memory(cells, keys)
-        else:
-            cells = _rake_by_joins(cells, keys, space)
-        rates = Lookup(cells, keys, ["rate"], weight="n")
-
-    rated = rates.attach(profiles.select(F.struct("*").alias("row"), DOC_ID, *values), DOC_ID)
-    probability = F.coalesce("rate", F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"row.{DOC_ID}")), 11) / 2.0**53
-    row = F.col("row").withField("probability", probability)
-    return rated.select(row.withField("selected", draw < probability).alias("row")).select("row.*")
-
-
-def rake(
-    tokens: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray]
-) -> np.ndarray:
-    """The share, up to 1, to take of each cell so that every margin gets its target tokens.
-
-    ``codes`` holds each cell's value in each margin. What a cell that is taken whole cannot supply
-    falls to the other cells of its values. If the margins never agree, the last is fitted alone.
-    """
-    factors, margins = np.ones(len(tokens)), list(zip(codes, targets, strict=True))
-    for number in range(2 * _SWEEPS):
-        if number == _SWEEPS:
-            factors, margins = np.minimum(factors, 1), margins[-1:]
-        worst = 0.0
-        for code, target in margins:
-            taken = tokens * np.minimum(factors, 1)
-            drawn = np.bincount(code, taken, len(target))
-            gap = target - drawn
-            movable = np.where(gap > 0, np.bincount(code, taken * (factors < 1), len(gap)), drawn)
-            base = np.maximum(movable, gap / _LARGEST_FACTOR)
-            correction = 1 + np.divide(gap, base, out=np.zeros(len(gap)), where=movable > 0)
-            factors = np.minimum(factors * correction[code], _LARGEST_FACTOR)
-            worst = max(worst, np.abs(correction - 1).max(initial=0))
-        if worst < _TOLERANCE:
-            break
-    return np.minimum(factors, 1)
+
+    def residuals(self) -> dict[str, float]:
+        """Per margin, the share of the sample that would have to move to meet all its targets."""
+        misplaced = F.sum(F.abs(F.col("expected") - F.col("target"))) / 2
+        share = F.zeroifnull(F.try_divide(misplaced, F.sum("target")))
+        found = dict(self.report().groupBy("margin").agg(share).collect())
+        return {margin.column: found.get(margin.column, 0.0) for margin in self.margins}
 
 
 class _Supply:
@@ -172,11 +198,13 @@ class _Supply:
         self.limit = total * min(room or math.inf, others / left if left else math.inf)
 
     def targets(self, budget: float) -> Lookup:
-        """The tokens to draw of each value, for a sample of ``budget`` tokens."""
-        name = _target(self._key)
+        """The tokens that each value has, and those to draw of it for a sample of ``budget``."""
         clipped = F.least("tokens", self._level(budget * self._left) * self._weight)
-        table = self._values.withColumn(name, F.coalesce(budget * self._named, clipped))
-        return Lookup(table, [self._key], [name], "n", self._space)
+        figures = {
+            f"{self._key}_supply": F.col("tokens"),
+            f"{self._key}_target": F.coalesce(budget * self._named, clipped),
+        }
+        return Lookup(self._values.withColumns(figures), [self._key], [*figures], "n", self._space)
 
     def _level(self, wanted: float) -> float:
         """The tokens per weight at which the unnamed values give ``wanted``, none more than it has.
@@ -201,53 +229,19 @@ def _rake_in_memory(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
     codes = [table[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in keys]
     targets = [
-        table[_target(key)].to_numpy()[np.unique(code, return_index=True)[1]]
+        table[f"{key}_target"].to_numpy()[np.unique(code, return_index=True)[1]]
         for key, code in zip(keys, codes, strict=True)
     ]
     rates = pa.array(rake(table["tokens"].to_numpy(), codes, targets))
-    rated = table.select([*keys, "n"]).append_column("rate", rates)
-    return cells.sparkSession.createDataFrame(rated)
-
-
-def _rake_by_joins(cells: DataFrame, keys: Sequence[str], space: str) -> DataFrame:
-    """The steps of ``rake`` on a table of any size. Storage holds two sweeps at a time."""
-    rate = F.least("factor", F.lit(1.0))
-    taken = F.col("tokens") * rate
-    corrected = {
-        "factor": F.least(F.col("factor") * F.col("correction"), F.lit(_LARGEST_FACTOR)),
-        "miss": F.greatest("miss", F.abs(F.col("correction") - 1)),
-    }
-
-    def sweep(cells: DataFrame, keys: Sequence[str], folder: str) -> tuple[DataFrame, float]:
-        cells = cells.withColumn("miss", F.lit(0.0))
-        for key in keys:
-            gap = F.max(_target(key)) - F.sum(taken)
-            movable = F.when(gap > 0, F.sum(F.when(rate < 1, taken))).otherwise(F.sum(taken))
-            base = F.greatest(movable, gap / _LARGEST_FACTOR)
-            correction = 1 + F.when(movable > 0, gap / base).otherwise(0.0)
-            table = cells.groupBy(key).agg(correction.alias("correction"), F.count("*").alias("n"))
-            cells = Lookup(table, [key], ["correction"], "n", folder).attach(cells, "cell")
-            cells = cells.withColumns(corrected).drop("correction")
-        cells, measured = checkpoint_and_measure(cells, folder, worst=F.max("miss"))
-        return cells, measured["worst"]
-
-    cells, fitted = cells.withColumn("factor", F.lit(1.0)), keys
-    with ExitStack() as previous:
-        for number in range(2 * _SWEEPS):
-            if number == _SWEEPS:
-                cells, fitted = cells.withColumn("factor", rate), keys[-1:]
-            with ExitStack() as current:
-                folder = current.enter_context(scratch_space(cells.sparkSession))
-                cells, worst = sweep(cells, fitted, folder)
-                previous.close()
-                previous.push(current.pop_all())
-            if worst < _TOLERANCE:
-                break
-        return staged(cells.select(*keys, "n", rate.alias("rate")), space)
-
-
-def _target(key: str) -> str:
-    return f"{key}_target"
+    return cells.sparkSession.createDataFrame(table.append_column("rate", rates))
+
+
+def _keys(margins: Sequence[Margin]) -> list[str]:
+    return [f"value_{number}" for number in range(len(margins))]
+
+
+def _values(margins: Sequence[Margin]) -> list[Column]:
+    return [margin.value().alias(key) for margin, key in zip(margins, _keys(margins), strict=True)]
 
 
 def _tokens() -> Column:

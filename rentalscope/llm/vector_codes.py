@@ -7,7 +7,6 @@ Components are integers throughout, and the result is the same on any cluster, i
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope.llm import arrays
+from rentalscope.llm.corpus import summed
 from rentalscope.llm.gnat import Gnat
 
 VEC_ID, EMBEDDING = "vec_id", "embedding"
@@ -104,21 +104,16 @@ class ProductQuantizer:
     def _refined(self, embeddings: DataFrame) -> "ProductQuantizer":
         """One round of k-means in all parts at once."""
         parts, entries, width = self.codebooks.shape
+        # One more position counts the parts of each entry.
+        shape = parts, entries, width + 1
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Each entry's last position counts its parts.
-            sums = np.zeros((parts, entries, width + 1), np.int64)
-            for batch in batches:
-                pieces, nearest, _ = self._assign(batch[EMBEDDING])
-                counted = np.dstack([pieces, np.ones_like(nearest)])
-                np.add.at(sums, (np.arange(parts)[:, None], nearest), counted)
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch([cells, sums.flat[cells]], names=["cell", "total"])
-
-        by_task = embeddings.mapInArrow(add_up, "cell bigint, total bigint")
-        cells, totals = by_task.groupBy("cell").sum("total").toArrow().columns
-        sums = np.zeros((parts, entries, width + 1), np.int64)
-        sums.flat[cells.to_numpy()] = totals.to_numpy()
+        def add_up(batch: pa.RecordBatch) -> np.ndarray:
+            pieces, nearest, _ = self._assign(batch[EMBEDDING])
+            counted, sums = np.dstack([pieces, np.ones_like(nearest)]), np.zeros(shape, np.int64)
+            np.add.at(sums, (np.arange(parts)[:, None], nearest), counted)
+            return sums
+
+        sums = summed(embeddings, add_up, shape)
         counts = sums[..., -1:]
         means = sums[..., :-1] // np.maximum(counts, 1)
         return replace(self, codebooks=np.where(counts > 0, means, self.codebooks))

@@ -1,12 +1,16 @@
-"""Raking and sampling to target shares."""
+"""Topics, raking and sampling to target shares."""
+
+import random
 
 import numpy as np
 import pytest
 
 from rentalscope.llm import queries
-from rentalscope.llm.mixing import Margin, document_profiles, rake, sample_to_targets
+from rentalscope.llm.mixing import Margin, Mixture, document_profiles, sample_to_targets
+from rentalscope.llm.raking import rake
 from rentalscope.runtime import local_frame
 from tests.llm.support import by_id, odd_corpus, odd_results
+from tests.support import records
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +64,17 @@ def test_the_sample_follows_all_three_margins(profiles):
     assert by_id(again, "selected") == by_id(drawn, "selected")
 
 
+def test_probabilities_equal_those_of_textbook_fitting(profiles):
+    table = sample_to_targets(profiles, queries.MARGINS, token_share=0.3).toPandas()
+    weights = table["tokens"].astype(float)
+    for column in ("source", "lang", "topic") * 50:
+        roots = table.groupby(column)["tokens"].sum() ** 0.5
+        targets = 0.3 * table["tokens"].sum() * roots / roots.sum()
+        weights *= table[column].map(targets / weights.groupby(table[column]).sum())
+    assert np.allclose(table["probability"] * table["tokens"], weights, rtol=1e-7)
+    assert table.filter(like="_residual").to_numpy().max() < 1e-9
+
+
 def test_a_thousand_equal_sources_are_drawn_alike(spark):
     equal = spark.range(1000).selectExpr("id AS doc_id", "string(id) AS source", "100 AS tokens")
     drawn = sample_to_targets(equal, [Margin("source", exponent=0.5)]).toPandas()["probability"]
@@ -97,11 +112,51 @@ def test_scarce_values_are_taken_whole_and_the_others_fill_the_budget(spark, loc
     assert by_id(drawn, "probability") == pytest.approx({1: 1, 2: 1, 3: 0.5, 4: 0.35})
 
 
-def test_the_budget_holds_when_a_value_taken_whole_contradicts_the_last_margin():
+@pytest.mark.parametrize("local_bytes", [1 << 20, 0])
+def test_contradicting_margins_split_the_difference_and_say_so(spark, caplog, local_bytes):
+    rows = [(1, "a", "en", 1000), (2, "b", "de", 1000), (3, "c", "fr", 1000)]
+    tied = local_frame(spark, rows, "doc_id bigint, source string, lang string, tokens bigint")
+    margins = [Margin("source", {"a": 0.5, "b": 0.3}), Margin("lang", {"en": 0.4, "de": 0.4})]
+    drawn = sample_to_targets(tied, margins, token_share=1 / 3, local_bytes=local_bytes)
+    assert by_id(drawn, "probability") == pytest.approx({1: 0.45, 2: 0.35, 3: 0.2})
+    assert by_id(drawn, "source_residual", "lang_residual")[1] == pytest.approx((0.05, 0.05))
+    assert "source is off by 5%" in caplog.text and "lang is off by 5%" in caplog.text
+
+
+def test_the_budget_holds_when_a_value_taken_whole_contradicts_another_margin():
     tokens = np.array([100.0, 100, 800])
     codes = [np.array([0, 0, 1]), np.array([0, 1, 2])]
-    rates = rake(tokens, codes, [np.array([200.0, 300]), np.array([90.0, 60, 350])])
-    assert tokens * rates == pytest.approx([90, 60, 350])
+    drawn = tokens * rake(tokens, codes, [np.array([200.0, 300]), np.array([90.0, 60, 350])])
+    assert drawn.sum() == pytest.approx(500)
+    assert 150 < drawn[:2].sum() < 200 and 60 < drawn[1] < 100
+
+
+def test_the_report_of_a_tiny_corpus_tells_what_each_value_gets(spark, small_dir):
+    profiles = document_profiles(queries.load(spark, small_dir))
+    mixture = Mixture.fit(profiles, queries.MARGINS)
+    table = mixture.sample(profiles).toPandas()
+    assert table["probability"].min() > 1e-3 and max(mixture.residuals().values()) < 0.01
+    assert np.average(table["probability"], weights=table["tokens"]) == pytest.approx(0.5)
+    report = records(mixture.report())
+    assert len(report) == 20 + 4 + 8
+    for row in report:
+        own = table[table[row["margin"]].astype(str) == row["value"]]
+        assert row["expected"] == pytest.approx(own["tokens"] @ own["probability"])
+        assert row["target"] <= row["tokens"] == own["tokens"].sum()
+
+
+def test_planted_topics_are_recovered_across_languages(spark):
+    draw, rows = random.Random(0), []
+    for doc_id in range(3000):
+        lang, subject = draw.choice(["en", "en", "de"]), min(doc_id % 7, 4)
+        words = [f"{lang}{int(draw.paretovariate(0.5))}" for _ in range(120)]
+        words += [f"name{subject}x{draw.randrange(40)}" for _ in range(30)]
+        rows.append((doc_id, " ".join(words), lang, "web"))
+    documents = local_frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+    found = by_id(document_profiles(documents, topics=5), "topic")
+    assert len({found[subject] for subject in range(5)}) == 5
+    assert np.mean([topic == found[min(n % 7, 4)] for n, topic in found.items()]) > 0.99
+    assert by_id(document_profiles(documents.repartition(3), topics=5), "topic") == found
 
 
 def test_the_query_smooths_every_margin(spark, medium_dir):
@@ -116,11 +171,13 @@ def test_odd_rows(spark):
     def mixture(documents):
         return sample_to_targets(document_profiles(documents), queries.MARGINS)
 
-    drawn = odd_results(mixture(odd_corpus(spark)), "tokens", "topic", "probability")
+    assert set(odd_results(document_profiles(odd_corpus(spark)), "topic").values()) == {"topic"}
+    documents = odd_corpus(spark).drop("topic")
+    drawn = odd_results(mixture(documents), "tokens", "topic", "probability")
     assert drawn[3] == drawn[4] == (0, 0, 0.0)
-    assert drawn[1] == drawn[None] and drawn[1][:2] == drawn[2][:2]
+    assert drawn[1] == drawn[None] and drawn[1][0] == drawn[2][0] == 60
     assert drawn[6][0] == 200_060 and all(0 < drawn[n][2] <= 1 for n in (1, 2, 6, 7))
-    assert mixture(odd_corpus(spark).limit(0)).isEmpty()
+    assert mixture(documents.limit(0)).isEmpty()
 
     rows = [(1, None, 8, "x", "y"), (2, None, None, "x", "y"), (3, "web", -4, "x", "y")]
     schema = "doc_id bigint, source string, tokens bigint, rate string, probability string"
