@@ -1,9 +1,13 @@
-"""The corpus queries against their SQL."""
+"""The corpus queries against their SQL, and against plain Python on a table with odd texts."""
+
+import hashlib
+from collections import defaultdict
 
 import duckdb
 import pytest
 
 from rentalscope.llm import queries, queries_sql
+from tests.llm.support import by_id, corpus
 from tests.support import assert_same_rows
 
 
@@ -13,3 +17,65 @@ def test_query_matches_its_sql(spark, medium_dir, as_if_large, name):
         connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table().to_pylist()
     assert_same_rows(getattr(queries, name)(spark, medium_dir), expected)
+
+
+def sha256(data):
+    return hashlib.sha256(data).hexdigest()
+
+
+def repeated_lines(texts):
+    first_holder = {}
+    for doc_id, text in texts.items():
+        lines = text.split(b"\n")
+        keys = [line.strip().lower().decode() for line in lines]
+        stays = [len(key) < 10 or first_holder.setdefault(key, doc_id) == doc_id for key in keys]
+        kept = [line for line, is_kept in zip(lines, stays) if is_kept]
+        yield doc_id, len(lines), len(lines) - len(kept), sha256(b"\n".join(kept))
+
+
+def repeated_passages(texts):
+    seen = set()
+    for doc_id, text in texts.items():
+        words, removed = text.split(), set()
+        for start in range(len(words) - 19):
+            if (window := tuple(words[start : start + 20])) in seen:
+                removed.update(range(start, start + 20))
+            seen.add(window)
+        kept = [word for place, word in enumerate(words) if place not in removed]
+        yield doc_id, len(words), len(removed), sha256(b" ".join(kept))
+
+
+def repeated_bytes(texts):
+    first_holder = {}
+    for doc_id, text in texts.items():
+        removed = set()
+        for start in range(len(text) - 49):
+            if first_holder.setdefault(text[start : start + 50], doc_id) < doc_id:
+                removed.update(range(start, start + 50))
+        kept = bytes(byte for place, byte in enumerate(text) if place not in removed)
+        spans = sum(place - 1 not in removed for place in removed)
+        yield doc_id, len(text), len(removed), spans, sha256(kept)
+
+
+def exact_duplicates(texts):
+    groups = defaultdict(list)
+    for doc_id, text in texts.items():
+        groups[b"".join(text.split())].append(doc_id)
+    for bare, ids in groups.items():
+        keeper = min(ids, key=lambda doc_id: (-len(texts[doc_id].decode()), doc_id))
+        yield from ((doc_id, keeper, len(ids), doc_id == keeper, sha256(bare)) for doc_id in ids)
+
+
+@pytest.mark.parametrize(
+    "plain", [repeated_lines, repeated_passages, repeated_bytes, exact_duplicates]
+)
+def test_query_matches_plain_python_in_every_column(spark, small_dir, tmp_path, plain):
+    texts = by_id(queries.load(spark, small_dir), "text")
+    # Copies that are deliberately garbled for this test.
+    odd = [None, "", " \n", "é" * 90, "\xa0" + "é" * 99, texts[1] * 2, texts[2].upper()]
+    odd += [texts[3].replace("\n", " \r\n\t"), texts[4].replace(" ", "\x0b"), texts[5][7:-7]]
+    texts |= {(-1) ** n * (1000 + n): text for n, text in enumerate(odd)}
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = plain({doc_id: (texts[doc_id] or "").encode() for doc_id in sorted(texts)})
+    found = getattr(queries, plain.__name__)(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
