@@ -118,18 +118,6 @@ def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def pack(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Lists of these lengths as byte strings of 32-bit numbers, which Spark moves as one value."""
-    return as_binary(numbers.astype("<u4"), 4 * offsets_of(lengths)).cast(pa.binary())
-
-
-def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in the results of ``pack`` laid end to end, and the lists' lengths."""
-    strings = packed.to_numpy(zero_copy_only=False)
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) // 4
-    return np.frombuffer(b"".join(strings), "<u4").astype(np.int64), lengths
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit numbers."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]

@@ -22,7 +22,7 @@ class Intersection:
     def __init__(
         self, a_ends: np.ndarray, a_counts: np.ndarray, b_ends: np.ndarray, b_counts: np.ndarray
     ) -> None:
-        self._a_tokens = len(a_ends)
+        self._a_tokens, self._b_tokens = len(a_ends), len(b_ends)
         a_starts = arrays.offsets_of(a_counts)[:-1]
         b_starts = arrays.offsets_of(b_counts)[:-1] + len(a_ends)
         a_drives = a_counts <= b_counts
@@ -33,10 +33,12 @@ class Intersection:
         self._a_at, self._b_at = np.minimum(sought, found), np.maximum(sought, found) - len(a_ends)
         self._a_lead = a_ends[self._a_at] - b_ends[self._b_at]
 
-    def group_sizes(self) -> tuple[np.ndarray, np.ndarray]:
-        """How many tokens of A, and of B, lie between each common end and the one before."""
+    def closes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of A, and of B, whether its end is a common one and so closes a group."""
+        a_closes, b_closes = np.zeros(self._a_tokens, bool), np.zeros(self._b_tokens, bool)
         is_common = self._a_lead == 0
-        return tuple(np.diff(at[is_common], prepend=-1) for at in (self._a_at, self._b_at))
+        a_closes[self._a_at[is_common]] = b_closes[self._b_at[is_common]] = True
+        return a_closes, b_closes
 
     def overlaps(self) -> tuple[np.ndarray, np.ndarray]:
         """For each token of A, the start and the end of the range of B's that share its bytes."""

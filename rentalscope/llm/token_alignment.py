@@ -7,14 +7,13 @@ Texts are encoded once and never shuffled. Tasks count their own pairs of ids be
 and the table of pairs is bounded by the two vocabularies, whatever the size of the corpus.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalscope.llm import arrays
@@ -26,29 +25,35 @@ from rentalscope.llm.corpus import (
     map_slices,
     map_texts,
     staged,
-    text_slices,
     texts_of,
 )
 from rentalscope.llm.galloping import Intersection
+from rentalscope.llm.symbols import Bytes
 from rentalscope.llm.tokenizer_pair import ID_BITS, TokenizerPair
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import scratch_space
 
-GROUPS = ("a_ids", "a_sizes", "b_ids", "b_sizes")
+GROUPS = ("id_bytes", "a_ids", "a_closes", "b_ids", "b_closes")
 OVERLAPS = ("overlap_starts", "overlap_ends")
 SCORES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+# Rows of tokens are wide. Under these session settings a task holds far fewer of them at once.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+
 # Beyond this many tokens, a side of a group is reduced to its distinct ids before it is linked.
 _PLAIN_GROUP = 8
 
 
 def align(documents: DataFrame, tokenizers: TokenizerPair, overlaps: bool = False) -> DataFrame:
-    """Each document's ``doc_id``, tokens and groups, in binary columns of 32-bit numbers.
+    """Each document's ``doc_id``, tokens and groups, packed into binary columns.
 
-    ``a_ids`` and ``b_ids`` are the tokens of a space followed by the text. ``a_sizes`` and
-    ``b_sizes`` say how many of them each group has. With ``overlaps``, ``overlap_starts`` and
-    ``overlap_ends`` give for each token of A the range of B's tokens that share a byte with it.
-    ``numpy.frombuffer(value, "<u4")`` reads any of these.
+    ``a_ids`` and ``b_ids`` are the tokens of a space followed by the text, as little-endian numbers
+    of ``id_bytes`` bytes. ``a_closes`` and ``b_closes`` have a bit per token, as ``numpy.packbits``
+    lays them out, which is set for the last of a group. With ``overlaps``, ``overlap_starts`` and
+    ``overlap_ends`` give in 32 bits, per token of A, the range of B's that share a byte with it.
 
     A null or empty text has no tokens, and neither has one that a tokenizer cannot spell exactly.
     Texts may have any length. Missing and repeated ids are settled by ``identified``, other columns
@@ -59,16 +64,18 @@ def align(documents: DataFrame, tokenizers: TokenizerPair, overlaps: bool = Fals
     def aligned(batch: pa.RecordBatch) -> list:
         a, b = shared.value.encode(batch[TEXT])
         common = Intersection(a.ends, a.counts, b.ends, b.counts)
-        a_sizes, b_sizes = common.group_sizes()
-        groups = np.diff(np.searchsorted(arrays.offsets_of(a_sizes), arrays.offsets_of(a.counts)))
-        lists = [(a.ids, a.counts), (a_sizes, groups), (b.ids, b.counts), (b_sizes, groups)]
+        columns = [batch[DOC_ID], np.full(len(batch), shared.value.id_bytes, np.int8)]
+        for tokens, closes in zip((a, b), common.closes(), strict=True):
+            flags = np.split(closes, np.cumsum(tokens.counts)[:-1])
+            columns.append(_packed(tokens.ids, tokens.counts, shared.value.id_bytes))
+            columns.append([np.packbits(own).tobytes() for own in flags])
         if overlaps:
             before = np.repeat(arrays.offsets_of(b.counts)[:-1], a.counts)
-            lists += [(bounds - before, a.counts) for bounds in common.overlaps()]
-        return [batch[DOC_ID], *[arrays.pack(*numbers) for numbers in lists]]
+            columns += [_packed(bounds - before, a.counts, 4) for bounds in common.overlaps()]
+        return columns
 
-    columns = [f"{name} binary" for name in GROUPS + OVERLAPS * overlaps]
-    schema = ", ".join([f"{DOC_ID} bigint", *columns])
+    packed = [f"{name} binary" for name in GROUPS[1:] + OVERLAPS * overlaps]
+    schema = ", ".join([f"{DOC_ID} bigint, id_bytes tinyint", *packed])
     return map_texts(texts_of(identified(documents)), aligned, schema)
 
 
@@ -79,7 +86,7 @@ def link_counts(alignments: DataFrame) -> DataFrame:
     """
 
     def count(batch: pa.RecordBatch) -> list:
-        document, pair, _ = _Groups.of(batch).links()
+        document, pair, _ = Groups.of(batch).links()
         once_each = arrays.distinct(document << 2 * ID_BITS | pair) % (1 << 2 * ID_BITS)
         pairs, documents = np.unique(once_each, return_counts=True)
         return [*np.int32(np.divmod(pairs, 1 << ID_BITS)), documents]
@@ -115,19 +122,7 @@ def score_links(
         return staged(scored.select("row.*", *SCORES))
 
 
-def groups_as_text() -> Column:
-    """The groups of a row of ``align`` as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-
-    @F.arrow_udf("string")
-    def written(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in batches:
-            parts = text_slices(pa.RecordBatch.from_struct_array(columns), "a_ids")
-            yield pa.concat_arrays([_Groups.of(part).as_text() for part in parts])
-
-    return written.asNondeterministic()(F.struct(*GROUPS))
-
-
-class _Groups(NamedTuple):
+class Groups(NamedTuple):
     """The groups of some documents laid end to end, and each document's tokens and groups."""
 
     a_ids: np.ndarray
@@ -139,9 +134,11 @@ class _Groups(NamedTuple):
     n_b: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_Groups":
-        values, lengths = zip(*(arrays.unpack(batch[name]) for name in GROUPS), strict=True)
-        return cls(*values, *lengths[:3])
+    def of(cls, batch: pa.RecordBatch) -> "Groups":
+        """Unpack one or more rows of ``align``."""
+        a_ids, a_sizes, n_a, n_groups = _unpacked(batch, "a")
+        b_ids, b_sizes, n_b, _ = _unpacked(batch, "b")
+        return cls(a_ids, a_sizes, b_ids, b_sizes, n_a, n_groups, n_b)
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document and pair of ids of the links, and how many links each such entry stands for."""
@@ -154,6 +151,7 @@ class _Groups(NamedTuple):
         return document, a_ids[a] << ID_BITS | b_ids[b], a_uses[a] * b_uses[b]
 
     def as_text(self) -> pa.Array:
+        """Each document's groups written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
         sizes = np.column_stack([self.a_sizes, self.b_sizes]).ravel()
         is_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         ids = np.empty(len(is_a), np.int32)
@@ -164,6 +162,22 @@ class _Groups(NamedTuple):
         return text
 
 
+def _packed(numbers: np.ndarray, lengths: np.ndarray, width: int) -> pa.Array:
+    strings = arrays.as_binary(numbers.astype(f"<u{width}"), width * arrays.offsets_of(lengths))
+    return strings.cast(pa.binary())
+
+
+def _unpacked(batch: pa.RecordBatch, side: str) -> list[np.ndarray]:
+    """One tokenizer's ids and its tokens per group, and each document's tokens and groups."""
+    ids, flags = Bytes(batch[f"{side}_ids"]), Bytes(batch[f"{side}_closes"])
+    width = batch["id_bytes"][0].as_py()
+    set_bits = np.flatnonzero(np.unpackbits(flags.data).view(bool))
+    groups = np.diff(np.searchsorted(set_bits, 8 * flags.offsets))
+    padding = np.repeat((8 * flags.offsets - ids.offsets // width)[:-1], groups)
+    sizes = np.diff(set_bits - padding, prepend=-1)
+    return [ids.data.view(f"<u{width}").astype(np.int64), sizes, ids.lengths // width, groups]
+
+
 def _folded(ids: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     """Id, group and number of uses of the tokens of one side.
 
@@ -197,7 +211,7 @@ def _with_common_pairs(rows: DataFrame, common: pa.Table) -> DataFrame:
     table = rows.sparkSession.sparkContext.broadcast((pd.Index(common["pair"].to_numpy()), values))
 
     def score(batch: pa.RecordBatch) -> list:
-        groups, (pairs, figures) = _Groups.of(batch), table.value
+        groups, (pairs, figures) = Groups.of(batch), table.value
         document, pair, uses = groups.links()
         place = pairs.get_indexer(pair)
         bounds = np.searchsorted(document, np.arange(len(batch) + 1))

@@ -6,7 +6,8 @@ word with the same result, and as most words recur, most of the work is looking
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,8 @@ from rentalscope.sources import files
 
 ID_BITS = 20
 
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 18, 64
+_REMEMBERED_BYTES = 6 << 20
+_WORDS_PER_CALL = 32
 # Appended to a SentencePiece model, this message sets normalizer_spec.add_dummy_prefix to false.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 # For each byte value, whether it can be the last byte of a white space character.
@@ -46,11 +48,26 @@ class _Vocabulary:
         self._token_bytes, self._encode = token_bytes, encode
         self.lengths = np.array([len(token) for token in token_bytes])
 
-    def packed_ids(self, word: bytes) -> bytes:
-        """The ids of ``word`` as 32-bit numbers, or none if their bytes would not spell it."""
-        ids = self._encode(word.decode())
-        spelt = b"".join([self._token_bytes[token] for token in ids])
-        return np.array(ids, np.uint32).tobytes() if spelt == word else b""
+    def ids_of(self, text: bytes) -> list[int]:
+        """The ids of ``text``, or none if their bytes would not spell it."""
+        ids = self._encode(text.decode())
+        return ids if b"".join([self._token_bytes[token] for token in ids]) == text else []
+
+    def ids_by_word(self, words: Bytes, cuts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words laid end to end, and how many each has.
+
+        Calls are costly, so the words between two ``cuts`` are encoded as one text.
+        """
+        data, offsets = words.data.tobytes(), words.offsets.tolist()
+        ids, spelt_bytes = [], words.lengths
+        for first, end in pairwise(cuts):
+            ids += (together := self.ids_of(data[offsets[first] : offsets[end]]))
+            for word in () if together else range(first, end):
+                ids += (alone := self.ids_of(data[offsets[word] : offsets[word + 1]]))
+                spelt_bytes[word] *= bool(alone)
+        ids = np.array(ids, np.int32)
+        token_starts, word_starts = map(arrays.offsets_of, (self.lengths[ids], spelt_bytes))
+        return ids, np.diff(np.searchsorted(token_starts, word_starts)).astype(np.int32)
 
     def breaks_before(self, blank: int) -> bool:
         """Whether a text can be encoded in two parts wherever this byte follows a word."""
@@ -61,7 +78,40 @@ class _Vocabulary:
             for previous, byte in zip(token, token[1:], strict=False)
             if byte == blank
         ]
-        return _ENDS_BLANK[before].all() and bool(self.packed_ids(bytes([blank]) + b"a"))
+        return _ENDS_BLANK[before].all() and bool(self.ids_of(bytes([blank]) + b"a"))
+
+
+class _Lexicon:
+    """The words that a worker has seen, and per vocabulary their ids and how many each word has."""
+
+    def __init__(self, *vocabularies: _Vocabulary) -> None:
+        self.vocabularies = vocabularies
+        self.blanks = [byte for byte in b" \n" if all(v.breaks_before(byte) for v in vocabularies)]
+        self.tokens = [np.zeros((2, 0), np.int32) for _ in vocabularies]
+        self._words = pa.array([], pa.large_binary())
+
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in ``tokens``, which holds until the next call."""
+        if Bytes(self._words).offsets[-1] > _REMEMBERED_BYTES:
+            self._forget_latest()
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        known, self._words = len(self._words), numbered.dictionary
+        new = Bytes(self._words[known:])
+        joins = ~_ENDS_BLANK[new.data[new.offsets[:-1] - 1]]
+        joins &= np.isin(new.data[new.offsets[:-1]], self.blanks)
+        joins[::_WORDS_PER_CALL] = False
+        cuts = [*np.flatnonzero(~joins).tolist(), len(joins)]
+        self.tokens = [
+            list(map(np.concatenate, zip(earlier, vocabulary.ids_by_word(new, cuts), strict=True)))
+            for vocabulary, earlier in zip(self.vocabularies, self.tokens, strict=True)
+        ]
+        return numbered.indices.to_numpy()[known:]
+
+    def _forget_latest(self) -> None:
+        """Common words turn up early, so it is the later ones that make room."""
+        kept = np.searchsorted(Bytes(self._words).offsets, _REMEMBERED_BYTES * 3 // 4, "right") - 1
+        self._words = self._words[:kept]
+        self.tokens = [(ids[: sizes[:kept].sum()], sizes[:kept]) for ids, sizes in self.tokens]
 
 
 @dataclass(frozen=True)
@@ -76,27 +126,26 @@ class TokenizerPair:
         """Read the two files from any storage. Executors need no access to them."""
         return cls(files.read_bytes(spark, byte_bpe), files.read_bytes(spark, piece_bpe))
 
+    @property
+    def id_bytes(self) -> int:
+        """The bytes, 2 or 4, that hold any id of either vocabulary."""
+        return 2 if all(len(v.lengths) <= 1 << 16 for v in self._lexicon.vocabularies) else 4
+
     def encode(self, texts: pa.Array) -> list[Tokens]:
         """A's and B's tokens of a space followed by each text. Special tokens are plain text.
 
         An empty text has no tokens, and neither has one that A or B does not spell byte for byte.
         """
         words, text_of_word = self._words(texts)
-        known = words.dictionary_encode()
-        word = known.indices.to_numpy()
-        encoded = [
-            self._remembered(entry) if len(entry) <= _LONGEST_REMEMBERED else self._ids(entry)
-            for entry in known.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        sides = [arrays.unpack(pa.array([ids[n] for ids in encoded], pa.binary())) for n in (0, 1)]
-
+        word = self._lexicon.look_up(words)
         has_tokens = pc.binary_length(texts).to_numpy() > 0
-        for _, sizes in sides:
+        for _, sizes in self._lexicon.tokens:
             has_tokens[text_of_word[sizes[word] == 0]] = False
         word, text_of_word = word[has_tokens[text_of_word]], text_of_word[has_tokens[text_of_word]]
 
         result = []
-        for vocabulary, (ids, sizes) in zip(self._vocabularies, sides, strict=True):
+        sides = zip(self._lexicon.vocabularies, self._lexicon.tokens, strict=True)
+        for vocabulary, (ids, sizes) in sides:
             ids = ids[arrays.ranges(arrays.offsets_of(sizes)[word], sizes[word])]
             counts = np.bincount(text_of_word, sizes[word], len(texts)).astype(np.int64)
             result.append(Tokens(ids, np.cumsum(vocabulary.lengths[ids]), counts))
@@ -106,7 +155,7 @@ class TokenizerPair:
         """The words of all texts, each with the white space before it, and the text of each."""
         spaced = Bytes(pc.binary_replace_slice(texts, 0, 0, " "))
         is_start = np.zeros(len(spaced.data) + 1, bool)
-        for blank in self._blanks:
+        for blank in self._lexicon.blanks:
             at = np.flatnonzero(spaced.data == blank)
             is_start[at] = ~_ENDS_BLANK[spaced.data[at - 1]]
         is_start[spaced.offsets] = True
@@ -114,21 +163,9 @@ class TokenizerPair:
         words_per_text = np.diff(np.searchsorted(offsets, spaced.offsets))
         return arrays.as_binary(spaced.data, offsets), arrays.owners(words_per_text)
 
-    def _ids(self, word: bytes) -> tuple[bytes, bytes]:
-        a, b = self._vocabularies
-        return a.packed_ids(word), b.packed_ids(word)
-
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], tuple[bytes, bytes]]:
-        return lru_cache(_REMEMBERED_WORDS)(self._ids)
-
-    @cached_property
-    def _blanks(self) -> list[int]:
-        return [byte for byte in b" \n" if all(v.breaks_before(byte) for v in self._vocabularies)]
-
     @cached_property
-    def _vocabularies(self) -> tuple[_Vocabulary, _Vocabulary]:
-        return _byte_level(self.byte_bpe), _sentence_pieces(self.piece_bpe)
+    def _lexicon(self) -> _Lexicon:
+        return _Lexicon(_byte_level(self.byte_bpe), _sentence_pieces(self.piece_bpe))
 
 
 def _byte_level(content: bytes) -> _Vocabulary:

@@ -7,11 +7,12 @@ from collections import Counter
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
-from rentalscope.llm import queries
+from rentalscope.llm import queries, tokenizer_pair
 from rentalscope.llm.galloping import Intersection
 from rentalscope.llm.token_alignment import SCORES, align, link_counts, score_links
 from rentalscope.llm.tokenizer_pair import TokenizerPair
@@ -98,12 +99,24 @@ def test_galloping_finds_what_a_plain_search_finds(seed):
         ends = np.flatnonzero(is_end) + 1
         sides += [ends, np.diff(np.searchsorted(ends, np.cumsum(sizes), "right"), prepend=0)]
     found, (a, _, b, _) = Intersection(*sides), sides
-    for ends, group_sizes in zip((a, b), found.group_sizes()):
-        assert np.array_equal(ends[np.cumsum(group_sizes) - 1], np.intersect1d(a, b))
+    for ends, closes in zip((a, b), found.closes()):
+        assert np.array_equal(ends[closes], np.intersect1d(a, b))
     expected = np.searchsorted(b, [0, *a[:-1]], "right"), np.searchsorted(b, a) + 1
     assert np.array_equal(found.overlaps(), expected)
 
 
+def test_words_that_are_remembered_or_forgotten_give_the_ids_of_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(tokenizer_pair, "_REMEMBERED_BYTES", 3000)
+    own = TokenizerPair.load(spark, A_FILE, B_FILE)
+    for first in [*range(0, 400, 20), 380, 0]:
+        numbers = range(first, first + 20)
+        texts = [f"{prose(n, 9)}{'▁' * (n % 7 == 0)} {AWKWARD[n]}" for n in numbers]
+        sides = zip(*map(tokens_with_ends, texts))
+        for tokens, expected in zip(own.encode(pa.array(texts)), sides):
+            assert tokens.counts.tolist() == list(map(len, expected))
+            assert tokens.ids.tolist() == [token for text in expected for token, _ in text]
+
+
 def test_the_query_matches_brute_force(spark, small_dir):
     expected = scores_by_brute_force(by_id(queries.load(spark, small_dir), "text"))
     assert_same_rows(queries.aligned_tokens(spark, small_dir), expected)
