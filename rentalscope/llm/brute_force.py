@@ -1,11 +1,10 @@
-"""Comparing the members of the buckets of a similarity join, in tiles of bounded size.
+"""Comparing the members of the buckets of a chosen-path join, first by sketch and then exactly.
 
-A bucket is cut into sides, mostly just one. A tile is one side against itself or against another.
-Pairs exist only as matrix cells inside a task, and each is due in exactly one tile: in that of the
-first bucket that its two members share.
+Each pair is due in exactly one tile: in that of the first bucket that its two members share. Pairs
+within a clique are known to be linked, and are due nowhere.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,34 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope.llm import arrays
-from rentalscope.llm.corpus import DOC_ID, TEXT, arrow_schema
+from rentalscope.llm.corpus import DOC_ID, TEXT
 from rentalscope.llm.shingles import shingle_hashes
-from rentalscope.runtime import shuffle_partitions
-
-_MATRIX_COLUMNS = 4096
+from rentalscope.llm.tiling import by_tile, deal, due, map_tiles, whole_tiles
 
 
 def tiles(placed: DataFrame) -> DataFrame:
     """A row for each set in each tile, from sets that list their buckets in ``leaves``."""
-    other_sides = F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other")
-    paired = placed.select("*", F.inline("leaves")).select("*", other_sides)
-    own, other = F.pmod(F.xxhash64("path", DOC_ID), "sides"), F.col("other")
-    return paired.select(
-        "path",
-        (F.least(own, other) * F.col("sides") + F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("tinyint").alias("side"),
-        F.filter(F.col("leaves.path"), lambda path: path < F.col("path")).alias("earlier"),
-        DOC_ID,
-        "copies",
-        "sketch",
-    )
+    earlier = F.filter(F.col("leaves.path"), lambda path: path < F.col("path")).alias("earlier")
+    dealt = deal(placed.select("*", F.inline("leaves")))
+    return dealt.select("path", "tile", "side", earlier, DOC_ID, "copies", "clique", "sketch")
 
 
 def with_likely_partner(members: DataFrame, least: int) -> DataFrame:
     """The members of tiles whose sketch agrees in ``least`` places with that of a due partner."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in _whole_tiles(batches):
+        for rows, bounds in whole_tiles(batches):
             sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8)
             sketches, keep = sketches.reshape(len(rows), -1), np.zeros(len(rows), bool)
             for start, size in bounds:
@@ -50,7 +38,7 @@ def with_likely_partner(members: DataFrame, least: int) -> DataFrame:
                     keep[start : start + size] = (alike & _due(rows.slice(start, size))).any(axis=1)
             yield rows.filter(keep)
 
-    return _by_tile(members).mapInArrow(sift, members.schema).drop("sketch")
+    return by_tile(members).mapInArrow(sift, members.schema).drop("sketch")
 
 
 def tallies(members: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -58,14 +46,10 @@ def tallies(members: DataFrame, width: int, threshold: float) -> DataFrame:
 
     def tally(tile: pa.RecordBatch) -> list:
         linked, ids = _similarities(tile, width, threshold) > 0, tile[DOC_ID].to_numpy()
-        before, roots = None, np.arange(len(ids))
-        while not np.array_equal(before, roots):
-            lowest = np.minimum(roots, np.where(linked, roots, len(ids)).min(axis=1))
-            before, roots = roots, lowest[lowest]
-        counts = linked @ tile["copies"].to_numpy()
-        return [column[counts > 0] for column in (ids, counts, ids[roots])]
+        counts, roots = linked @ tile["copies"].to_numpy(), ids[arrays.first_connected(linked)]
+        return [column[counts > 0] for column in (ids, counts, roots)]
 
-    return _map_tiles(members, tally, f"{DOC_ID} bigint, n_links bigint, root bigint")
+    return map_tiles(members, tally, f"{DOC_ID} bigint, n_links bigint, root bigint")
 
 
 def pairs(members: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -76,69 +60,17 @@ def pairs(members: DataFrame, width: int, threshold: float) -> DataFrame:
         left, right = np.nonzero(np.triu(similarities))
         return [ids[left], ids[right], similarities[left, right]]
 
-    return _map_tiles(members, listed, "left_id bigint, right_id bigint, jaccard double")
-
-
-def _map_tiles(members: DataFrame, kernel: Callable, schema: str) -> DataFrame:
-    """The columns that ``kernel`` makes of each tile, whose members come with their texts."""
-    result = arrow_schema(schema)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in _whole_tiles(batches):
-            columns = zip(*(kernel(rows.slice(start, size)) for start, size in bounds), strict=True)
-            yield pa.record_batch(list(map(np.concatenate, columns)), schema=result)
-
-    return _by_tile(members.withColumn(TEXT, F.make_valid_utf8(TEXT))).mapInArrow(apply, schema)
-
-
-def _by_tile(members: DataFrame) -> DataFrame:
-    dealt = members.repartition(shuffle_partitions(members.sparkSession), "path", "tile")
-    return dealt.sortWithinPartitions("path", "tile", DOC_ID)
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Sorted rows in batches that cut through no tile, with the start and size of each tile."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch]) if unfinished else batch
-        starts, sizes = arrays.runs(rows["path"].to_numpy(), rows["tile"].to_numpy())
-        if len(starts) > 1:
-            yield rows.slice(0, starts[-1]), list(zip(starts[:-1], sizes[:-1], strict=True))
-        unfinished = [rows.slice(start) for start in starts[-1:]]
-    for rows in unfinished:
-        yield rows, [(0, len(rows))]
+    return map_tiles(members, listed, "left_id bigint, right_id bigint, jaccard double")
 
 
 def _similarities(tile: pa.RecordBatch, width: int, threshold: float) -> np.ndarray:
     """The exact similarity of the pairs that are linked in this tile, and 0 for the others."""
-    common = _overlaps(*shingle_hashes(tile[TEXT], width))
+    common = arrays.overlaps(*shingle_hashes(tile[TEXT], width))
     sizes = common.diagonal()
     jaccard = common / (sizes[:, None] + sizes - common)
     return jaccard * (_due(tile) & (jaccard >= threshold))
 
 
 def _due(tile: pa.RecordBatch) -> np.ndarray:
-    """The pairs of a tile that no other tile of this bucket, and no earlier bucket, examines."""
-    side = tile["side"].to_numpy()
-    due = (side[:, None] + side == 0) & (_overlaps(*arrays.from_lists(tile["earlier"])) == 0)
-    np.fill_diagonal(due, False)
-    return due
-
-
-def _overlaps(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How many distinct items each two of the lists, laid end to end in ``items``, share."""
-    size = len(counts)
-    cells = arrays.distinct(arrays.dense_ranks(items)[0] * size + arrays.owners(counts))
-    item, member = np.divmod(cells, size)
-    is_shared = np.bincount(item) > 1
-    entries = is_shared[item]
-    column, row = (np.cumsum(is_shared) - 1)[item[entries]], member[entries]
-
-    common = np.zeros((size, size))
-    for first in range(0, np.count_nonzero(is_shared), _MATRIX_COLUMNS):
-        part = slice(*np.searchsorted(column, [first, first + _MATRIX_COLUMNS]))
-        holds = np.zeros((size, column[part][-1] - first + 1), np.float32)
-        holds[row[part], column[part] - first] = 1
-        common += holds @ holds.T
-    np.fill_diagonal(common, np.bincount(member, minlength=size))
-    return common
+    """The due pairs of a tile that share no earlier bucket."""
+    return due(tile) & (arrays.overlaps(*arrays.from_lists(tile["earlier"])) == 0)

@@ -5,9 +5,10 @@ token, and then each large bucket on further sampled tokens, recursively and as
 Small buckets are compared by brute force, first by sketch and then exactly. Runs are independent,
 and as many as the target recall needs go side by side.
 
-Nothing is capped. Copies are folded into one set beforehand, and a large bucket whose members are
-too alike to be split apart is compared in tiles of bounded size. A pair is examined only in the
-first bucket that it shares, so links can be counted where they are found and never become rows.
+Nothing is capped. Copies are folded into one set beforehand. In a large bucket whose members are
+too alike to be split apart, those near a pivot are linked without comparing them (see ``pivots``),
+and the others are compared in tiles of bounded size. A pair is examined only in the first bucket
+that it shares, so links can be counted where they are found and never become rows.
 """
 
 import math
@@ -18,15 +19,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentalscope.llm import brute_force, shingles
+from rentalscope.llm import brute_force, pivots, shingles, tiling
 from rentalscope.llm.components import smallest_connected
-from rentalscope.llm.corpus import DOC_ID, identified, matched_with, sift, staged, texts_of, without
+from rentalscope.llm.corpus import (
+    DOC_ID,
+    identified,
+    matched_with,
+    sift,
+    staged,
+    text_or_empty,
+    texts_of,
+    without,
+)
 from rentalscope.llm.shingles import SKETCH_BITS, TOKENS
 from rentalscope.operators.lookup import Lookup
 from rentalscope.runtime import checkpoint, scratch_space
 
-# A side of a tile holds about this many shingles at most, however long its documents are.
-_TILE_SHINGLES = 500_000
 _MOST_TOKENS_PER_SPLIT = 8
 
 
@@ -61,8 +69,7 @@ class ChosenPathJoin:
         with scratch_space(documents.sparkSession) as space:
             texts = texts_of(identified(documents))
             signatures, sets = self._sets(texts, space)
-            tiles = self._candidates(sets, texts, space)
-            tallies = staged(brute_force.tallies(tiles, self.shingle_words, self.threshold), space)
+            tallies = staged(self._tallies(sets, texts, space), space)
             roots = smallest_connected(tallies.select(DOC_ID, "root")).toDF(DOC_ID, "root")
             degrees = tallies.groupBy(DOC_ID).agg(F.sum("n_links").alias("n_links"))
             outcomes = (sets.join(degrees, DOC_ID, "left").join(roots, DOC_ID, "left")).withColumns(
@@ -82,7 +89,8 @@ class ChosenPathJoin:
         """Each linked pair of different texts once: ``left_id < right_id`` and ``jaccard``."""
         with scratch_space(documents.sparkSession) as space:
             texts = texts_of(identified(documents))
-            tiles = self._candidates(self._sets(texts, space)[1], texts, space)
+            _, sets = self._sets(texts, space)
+            tiles = self._candidates(sets, self._leaves(sets, space), texts, space)
             return staged(brute_force.pairs(tiles, self.shingle_words, self.threshold))
 
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
@@ -90,6 +98,27 @@ class ChosenPathJoin:
         others = self.classes(documents).where(F.col(DOC_ID) != F.col("class_id"))
         return without(identified(documents), others)
 
+    def drop_trimmed_copies(self, documents: DataFrame, originals: DataFrame) -> DataFrame:
+        """Of the ``documents`` whose texts in ``originals`` were one class, keep the smallest id.
+
+        Removing repeated lines takes from a near copy just what it shared, so that what is left no
+        longer resembles the first. A document stays if ``originals`` lack its id or one of its
+        lines, as it then was not made from them. Originals without a document play no part.
+        """
+        documents, originals = identified(documents), texts_of(identified(originals))
+        lines = F.array_remove(F.split(text_or_empty(), "\n"), "")
+        lines = F.transform(lines, lambda line: F.xxhash64(line))
+        with scratch_space(documents.sparkSession) as space:
+            gone = originals.select(DOC_ID).join(documents.select(DOC_ID), DOC_ID, "anti")
+            originals = staged(without(originals, staged(gone, space)), space)
+            linked = self.classes(originals).where("n_links > 0")
+            before = matched_with(originals.select(DOC_ID, lines.alias("before")), linked)
+            after, _ = sift(documents.select(DOC_ID, lines.alias("after")), linked)
+            trimmed = before.join(after, DOC_ID).where("size(array_except(after, before)) = 0")
+            members = staged(trimmed.select(DOC_ID, "class_id"), space)
+            firsts = members.groupBy("class_id").agg(F.min(DOC_ID).alias(DOC_ID))
+            return without(documents, staged(members.join(firsts, DOC_ID, "anti")))
+
     def runs(self) -> int:
         """The fewest runs that find a pair at the threshold often enough, however deep they go."""
         similarity = np.arange(TOKENS + 1) / TOKENS
@@ -130,12 +159,29 @@ class ChosenPathJoin:
         folded = signatures.groupBy("digest").agg(
             F.min(DOC_ID).alias(DOC_ID), F.count("*").alias("copies"), *alike
         )
-        return signatures, staged(folded, space)
-
-    def _candidates(self, sets: DataFrame, texts: DataFrame, space: str) -> DataFrame:
+        return signatures, staged(folded, space).withColumn("clique", F.lit(None).cast("bigint"))
+
+    def _tallies(self, sets: DataFrame, texts: DataFrame, space: str) -> DataFrame:
+        """Rows of a set, some of its ``n_links`` and a ``root`` that it is connected to."""
+        rule, found = (self.shingle_words, self.threshold), []
+        leaves, is_crowded = self._leaves(sets, space), F.col("members") > self.bucket_size
+        crowded = leaves.where(is_crowded).select("path", DOC_ID, "size", "members")
+        if crowded.count():
+            cliques = pivots.find_cliques(crowded, texts, *rule, space)
+            sets = sets.drop("clique").join(cliques.hint("merge"), DOC_ID, "left")
+            found.append(pivots.tallies(sets.dropna(subset="clique"), space))
+            crowded = crowded.join(cliques.hint("merge"), DOC_ID, "left")
+            laid_out = tiling.with_layout(crowded, self.bucket_size, space)
+            leaves = leaves.where(~is_crowded).unionByName(laid_out, allowMissingColumns=True)
+        found.append(brute_force.tallies(self._candidates(sets, leaves, texts, space), *rule))
+        return reduce(DataFrame.unionByName, found)
+
+    def _candidates(
+        self, sets: DataFrame, leaves: DataFrame, texts: DataFrame, space: str
+    ) -> DataFrame:
         """The members of all tiles that have a likely partner there, with their texts."""
-        places = self._leaves(sets, space).groupBy(DOC_ID)
-        placed = places.agg(F.collect_list(F.struct("path", "sides")).alias("leaves"))
+        leaf = F.struct("path", "sides", "core_sides", "in_core")
+        placed = leaves.groupBy(DOC_ID).agg(F.collect_list(leaf).alias("leaves"))
         tiles = brute_force.tiles(placed.join(sets, DOC_ID))
         likely = brute_force.with_likely_partner(tiles, self._least_agreement())
         return matched_with(texts, staged(likely, space))
@@ -151,7 +197,8 @@ class ChosenPathJoin:
             deeper = placed.where("splits").groupBy(DOC_ID)
             paths = staged(deeper.agg(F.collect_list("path").alias("paths")), space)
             if not paths.count():
-                return reduce(DataFrame.unionByName, leaves)
+                no_core = {"core_sides": F.lit(0), "in_core": F.lit(False)}
+                return reduce(DataFrame.unionByName, leaves).withColumns(no_core)
             splitting = staged(matched_with(splitting.drop("paths"), paths), space)
             children = _split(splitting, *self._branching())
 
@@ -161,10 +208,8 @@ class ChosenPathJoin:
         A bucket is split if it is large even after discounting the pairs that would stay together.
         """
         members = F.count("*")
-        sides = F.ceil(F.greatest(members / self.bucket_size, F.sum("size") / _TILE_SHINGLES))
-        buckets = children.groupBy("path").agg(
-            members.alias("members"), F.least(sides, members).alias("sides")
-        )
+        sides = tiling.sides_for(members, F.sum("size"), self.bucket_size)
+        buckets = children.groupBy("path").agg(members.alias("members"), sides.alias("sides"))
         shared = checkpoint(buckets.where("members > 1"))
         sizes = Lookup(shared, ["path"], ["members", "sides"], "members")
         # Most sets are alone in their bucket and need not be shuffled to learn so.

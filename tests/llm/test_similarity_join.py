@@ -62,6 +62,29 @@ def test_a_shared_template_is_split_until_the_buckets_are_small(spark, monkeypat
     assert most_sides[0] <= 2
 
 
+def test_the_work_on_a_tight_group_grows_with_its_size(spark, monkeypatch):
+    base, tile_rows, tiles = prose("base", 100), [], brute_force.tiles
+
+    def counted(placed):
+        tile_rows.append(tiles(placed).count())
+        return tiles(placed)
+
+    monkeypatch.setattr(brute_force, "tiles", counted)
+    for size in (2000, 8000):
+        texts = [edited(base, seed, 1) for seed in range(size)]
+        found = by_id(ChosenPathJoin().classes(corpus(spark, texts)), "class_id", "n_links")
+        assert found == dict.fromkeys(range(size), (0, size - 1))
+    assert tile_rows[1] <= 5 * tile_rows[0] <= 5 * 2000
+
+
+def test_copies_are_judged_by_their_texts_before_lines_were_removed(spark):
+    first, other = ("\n".join(prose(10 * n + k, 40) for k in range(5)) for n in range(2))
+    originals = dict(enumerate([first, *[f"{first}\nline {n}" for n in (1, 2, 3)], other, other]))
+    trimmed = {1: first, 2: "line 2", 3: "not from the original", 4: None, 5: "", 6: "unknown id"}
+    kept = ChosenPathJoin().drop_trimmed_copies(corpus(spark, trimmed), corpus(spark, originals))
+    assert by_id(kept, "text") == {doc_id: trimmed[doc_id] for doc_id in (1, 3, 4, 6)}
+
+
 def test_pairs_at_the_threshold_are_found_at_the_target_recall(spark):
     texts = []
     for seed in range(400):
