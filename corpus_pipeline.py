@@ -1,9 +1,9 @@
 """From raw documents to a training mixture: filter, deduplicate, decontaminate and sample.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
-tables ``labels`` and ``benchmark``. In every stage, rows that share an id count as one, a row
-without an id is given one, and texts are read whole. Columns beyond ``COLUMNS`` are dropped, and a
-stage that is given no documents returns none.
+tables ``documents``, ``labels`` and ``benchmark``. In every stage, rows that share an id count as
+one, a row without an id is given one, and texts are read whole. Columns beyond ``COLUMNS`` are
+dropped, and a stage that is given no documents returns none.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
 """
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalscope.llm import line_dedup, mixing, queries
-from rentalscope.llm.corpus import DOC_ID, TEXT, identified, matched_with, staged
+from rentalscope.llm.corpus import DOC_ID, TEXT, WHITE_SPACE, identified, matched_with, staged
 from rentalscope.llm.decontamination import drop_contaminated
 from rentalscope.llm.similarity_join import ChosenPathJoin
 from rentalscope.runtime import scratch_space, start_session
+from rentalscope.sources import files
 
 COLUMNS = (DOC_ID, TEXT, "lang", "source", "n_chars")
 
@@ -40,9 +41,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Null, empty and blank texts form one group.
+    The stage before took from every near copy the lines that it shared with the first. Groups are
+    therefore formed on the texts as the table ``documents`` has them, if there is one, and then on
+    what is left of them. A text without a word, be it null, empty or blank, is dropped.
     """
-    return ChosenPathJoin().drop_near_duplicates(docs).select(*COLUMNS)
+    join = ChosenPathJoin()
+    if files.exists(spark, f"{sf_dir}/documents.parquet"):
+        docs = join.drop_trimmed_copies(docs, queries.load(spark, sf_dir))
+    has_words = F.col(TEXT).rlike(f"[^{WHITE_SPACE}]")
+    return join.drop_near_duplicates(staged(identified(docs).where(has_words).select(*COLUMNS)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
