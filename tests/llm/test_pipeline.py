@@ -5,12 +5,16 @@ import pytest
 import corpus_pipeline
 from rentalscope.llm import queries
 from rentalscope.runtime import local_frame, materialize
-from tests.llm.support import PASSAGE, by_id, odd_corpus, odd_results
+from tests.llm.support import PASSAGE, by_id, edited, odd_corpus, odd_results, prose
 from tests.llm.test_similarity_join import classes_of, links_by_brute_force
 
 COLUMNS = list(corpus_pipeline.COLUMNS)
 
 
+def firsts_of(texts):
+    return {first for first, _ in classes_of(texts, links_by_brute_force(texts)).values()}
+
+
 def test_every_stage_works_on_what_the_one_before_kept(spark, small_dir):
     docs = queries.load(spark, small_dir)
     texts = [by_id(docs, "text")]
@@ -26,8 +30,8 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, small_dir):
     assert sum((doc_id in good) == label for doc_id, label in labels.items()) > 0.9 * len(labels)
     lines = [line for text in lean.values() for line in set(text.split("\n")) if len(line) > 20]
     assert lean.keys() == good.keys() and lean != good and len(lines) == len(set(lines))
-    classes = classes_of(lean, links_by_brute_force(lean))
-    assert set(distinct) == {first for first, _ in classes.values()}
+    remains = {doc_id: lean[doc_id] for doc_id in firsts_of(good) if lean[doc_id].strip()}
+    assert set(distinct) == firsts_of(remains) and distinct.items() < lean.items()
     items = [row["text"] for row in queries.load(spark, small_dir, "benchmark").collect()]
     assert clean.items() < distinct.items() and len(clean) > 0.9 * len(distinct)
     assert not any(item in text for item in items for text in clean.values())
@@ -35,6 +39,18 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, small_dir):
     assert by_id(corpus_pipeline.run(spark, small_dir), "text") == mixture
 
 
+def test_near_copies_of_several_lines_go_although_line_dedup_comes_first(spark, tmp_path):
+    stories = ["\n".join(prose(10 * n + line, 40) for line in range(6)) for n in range(5)]
+    texts = [*stories, *[edited(story, 0, 2) for story in stories], stories[0]]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    local_frame(spark, rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = queries.load(spark, str(tmp_path))
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert by_id(docs, "text") == dict(enumerate(stories))
+
+
 @pytest.fixture(scope="module")
 def side_tables(spark, tmp_path_factory):
     """A folder in which no label is usable and the benchmark is ``PASSAGE``."""
@@ -52,7 +68,7 @@ def side_tables(spark, tmp_path_factory):
     [
         ("quality_classifier", {1, 2, 5, 6, 7, None}),
         ("line_dedup", {1, 2, 3, 4, 5, 6, 7, None}),
-        ("jaccard_join", {1, 3, 6, 7}),
+        ("jaccard_join", {1, 6, 7}),
         ("decontamination", {3, 4, 5, 7}),
     ],
 )
