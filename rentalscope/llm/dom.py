@@ -31,14 +31,14 @@ NO_HEADING = 7
 # Words in a class, id or role by which pages mark what is not the article.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alertdialog breadcrumb breadcrumbs comentario comentarios "
-    "comment commentaire commentaires commenti comments complementary contentinfo footer header "
-    "kommentar kommentare masthead nav navbar pagination popup promo publicidad replies sidebar "
-    "sponsored werbung".split()
+    "comment commentaire commentaires commenti comments complementary contentinfo disqus footer "
+    "header kommentar kommentare masthead nav navbar pagination popup promo publicidad replies "
+    "sidebar sponsored werbung".split()
 )
 # Further such words, which may just as well name the subject of a section.
 _EVERYDAY_WORDS = set(
-    "alert banner consent cookie cookies dialog menu modal navigation newsletter notice related "
-    "share social sponsor subscribe".split()
+    "alert banner consent cookie cookies dialog discussion feedback menu modal navigation "
+    "newsletter notice related responses share social sponsor subscribe".split()
 )
 # Words for the article itself, and others that only say where an element is or what shape it has.
 _STORY_WORDS = set("article articles entry post posts stories story".split())
@@ -83,6 +83,7 @@ class Element:
     plain: float = 0.0
     linked: float = 0.0
     tags: int = 0
+    links: int = 0
     plain_tags: float = 0.0
     density: float = 0.0
     density_sum: float = 0.0

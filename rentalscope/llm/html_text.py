@@ -10,7 +10,8 @@ Pages are independent, so the job has no shuffle.
 """
 
 import math
-from itertools import groupby, takewhile
+from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,17 +23,16 @@ from rentalscope.runtime import spread
 
 # The share of a marked element's text and tags that counts as content; the rest counts as links.
 MARKED_WEIGHT = 0.02
-# This many characters without a free-standing link are prose, whatever a vague name says.
-_PROSE_CHARS = 150
+# This many characters, and more for each free-standing link, are prose whatever a vague name says.
+_PROSE_CHARS, _CHARS_PER_LINK = 150, 450
 # Despite its weight, a marked element must be as dense as a plain line of this many characters.
 _SHORT_LINE = 10
 # What ends before the headline, or lies outside the article around it, is seldom the heart.
-_WEIGHT_APART = 0.05
+_WEIGHT_APART = 0.02
 # A further region must have this share of the highest density sum, and no free-standing link.
 _REGION_SHARE = 0.3
-# A heart without a headline is widened as long as this share of its density is left.
-_WIDENING_SHARE = 0.4
 _MENU_LINKS = 3
+_FRAMES = ("article", "main")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -68,11 +68,12 @@ def measure(elements: list[Element]) -> None:
     """Give every element its density and density sum, and the figures that they come from.
 
     ``plain`` and ``plain_tags`` are its characters and tags that count as content, and ``weight``
-    is what its own mark and those around it leave of them.
+    is what its own mark and those around it leave of them. ``linked`` are its characters in links,
+    and ``links`` its links that stand outside a sentence.
     """
     _count(elements)
-    if wrappers := _story_wrappers(elements):
-        for element in wrappers:
+    if misleading := _wrongly_marked(elements):
+        for element in misleading:
             element.mark = Mark.NONE
         _count(elements)
     link_share = _link_share(elements[0])
@@ -103,11 +104,11 @@ def _count(elements: list[Element]) -> None:
     for element in elements:
         element.linked = element.own_chars * element.in_link
         element.plain = element.own_chars - element.linked
-        element.tags = element.plain_tags = 0
+        element.tags = element.plain_tags = element.links = 0
     for element in reversed(elements[1:]):
         if element.unseen:
             continue
-        if element.mark == Mark.VAGUE and _is_link_free(element) and element.plain >= _PROSE_CHARS:
+        if element.mark == Mark.VAGUE and _is_prose(element):
             element.mark = Mark.NONE
         parent, share = element.parent, MARKED_WEIGHT if element.mark else 1
         # Emphasis and links in the middle of a sentence do not break the text up.
@@ -116,6 +117,7 @@ def _count(elements: list[Element]) -> None:
         parent.plain += share * element.plain
         parent.linked += share * element.linked
         parent.tags += element.tags + is_tag
+        parent.links += element.links + (stands_alone and element.in_link)
         parent.plain_tags += share * (element.plain_tags + (is_tag and not element.in_link))
     for element in elements[1:]:
         element.weight = element.parent.weight * (MARKED_WEIGHT if element.mark else 1)
@@ -125,34 +127,44 @@ def _is_link_free(element: Element) -> bool:
     return element.plain_tags == element.tags
 
 
-def _story_wrappers(elements: list[Element]) -> list[Element]:
-    """The marked elements that hold most of the text, and the top heading or the only prose."""
-    body = elements[0]
-    ranks = (element.heading for element in elements if element.is_heading and element.weight == 1)
-    unmarked_heading = min(ranks, default=NO_HEADING)
-    unmarked_chars = sum(e.own_chars for e in elements if e.weight == 1 and not e.in_link)
+def _is_prose(element: Element) -> bool:
+    return element.plain >= _PROSE_CHARS + _CHARS_PER_LINK * (element.tags - element.plain_tags)
 
-    def has_only_prose(element: Element) -> bool:
-        is_unrivalled = unmarked_heading == NO_HEADING or element.tag == "form"
-        return is_unrivalled and element.plain >= 2 * _PROSE_CHARS > 2 * unmarked_chars
 
-    largest = (element for element in elements if element.mark and 2 * element.chars > body.chars)
-    return [e for e in largest if e.heading < unmarked_heading or has_only_prose(e)]
+def _wrongly_marked(elements: list[Element]) -> list[Element]:
+    """The marked elements that evidently hold the headline, or the only prose, all the same."""
+    body, unmarked = elements[0], [e for e in elements if e.weight == 1 and e.own_chars]
+    best_heading = min([NO_HEADING, *(e.block.heading for e in unmarked if e.block.is_heading)])
+    has_prose = sum(e.own_chars for e in unmarked if not e.in_link) >= _PROSE_CHARS
+    has_story = best_heading < NO_HEADING or any(element.in_story for element in unmarked)
+
+    def is_wrong(element: Element) -> bool:
+        holds_most = 2 * element.chars > body.chars
+        if element.heading == 1 < best_heading:
+            is_title = element.parent is not body and element.parent.links < _MENU_LINKS
+            return holds_most or is_title or element.tag in _FRAMES
+        is_unrivalled = not has_prose and (not has_story or element.tag == "form")
+        is_story = element.heading < NO_HEADING or element.plain >= 2 * _PROSE_CHARS
+        return holds_most and is_unrivalled and is_story
+
+    return [element for element in elements if element.mark and is_wrong(element)]
 
 
 def _selected(elements: list[Element]) -> set[Element]:
     """The elements whose own text belongs to the article."""
     floor = _density(_SHORT_LINE, _SHORT_LINE, 0, 0, _link_share(elements[0]))
-    headings = [e for e in elements if e.is_heading and e.weight == 1 and e.plain]
-    if headline := next((heading for heading in headings if heading.heading == 1), None):
-        _discount_apart(elements, headline)
+    headlines = [e for e in elements if e.tag == "h1" and e.weight == 1 and (e.plain or e.in_story)]
+    if headlines:
+        _discount_apart(elements, headlines[0])
     containers = (e for e in elements if e.is_container and (e.weight == 1 or e.density >= floor))
     heart = max(containers, key=lambda element: element.density_sum)
     if not heart.density_sum:
         return set()
     threshold = min(element.density for element in heart.path())
 
-    selected = _regions(elements, heart, headings, threshold)
+    headline = _headline_before(heart, headlines, elements) or _first_heading(heart, elements)
+    story = _story(heart, headline)
+    selected = {story, headline, *_further_regions(elements, heart, story, threshold)}
     for element in elements:
         if element.parent in selected:
             is_link_list = element.is_container and element.linked > element.plain
@@ -163,51 +175,63 @@ def _selected(elements: list[Element]) -> set[Element]:
 
 
 def _discount_apart(elements: list[Element], headline: Element) -> None:
-    frames = (around for around in headline.path() if around.tag in ("article", "main"))
-    frame = next(frames, elements[0])
+    frame = _frame(headline, elements[0])
     for element in elements:
-        if element.last < headline.number or element.number > frame.last:
+        if element.last < headline.number or not frame.holds(element):
             element.density_sum *= _WEIGHT_APART
 
 
-def _regions(
-    elements: list[Element], heart: Element, headings: list[Element], threshold: float
-) -> set[Element]:
-    """The subtree around the heart, and others whose whole path from the body has the threshold."""
-    body, inner_path = elements[0], heart.path()[:-1]
-    headline = _headline_before(heart, headings, elements)
-    if headline:
-        story = next((around for around in inner_path if around.holds(headline)), heart)
-    elif heart.heading == 1:
-        story = heart
-    else:
-        least = _WIDENING_SHARE * heart.density
-        *_, story = heart, *takewhile(lambda around: around.density >= least, inner_path)
-
-    regions, reached = {story, headline or story}, {body}
-    for element in elements[1:]:
-        is_beside = element.parent is story.parent and story.heading > 1
-        if element.weight < 1 or not element.plain:
-            continue
-        if is_beside and element.is_heading and element.last + 1 == story.number:
-            regions.add(element)
-        if element.parent in reached and element.density >= threshold:
-            reached.add(element)
-            is_weighty = element.density_sum >= _REGION_SHARE * heart.density_sum
-            is_loose = is_beside and not element.is_container
-            if _is_link_free(element) and not element.holds(story) and (is_weighty or is_loose):
-                regions.add(element)
-    return regions
-
-
 def _headline_before(
-    heart: Element, headings: list[Element], elements: list[Element]
+    heart: Element, headlines: list[Element], elements: list[Element]
 ) -> Element | None:
-    """The last top heading before a heart that has none, unless it is evidently the site's name."""
-    before = [h for h in headings if h.heading == 1 < heart.heading and h.number < heart.number]
-    if not before:
+    """The last headline before a heart that has none, unless it is evidently the site's name."""
+    before = [headline for headline in headlines if headline.number < heart.number]
+    if heart.heading == 1 or not before:
         return None
     between = elements[before[-1].last + 1 : heart.number]
     is_beyond_menu = sum(element.tag == "a" for element in between) >= _MENU_LINKS
     has_own_title = heart.heading < NO_HEADING and heart.in_story and not before[-1].in_story
     return None if is_beyond_menu and has_own_title else before[-1]
+
+
+def _first_heading(heart: Element, elements: list[Element]) -> Element:
+    """The heading that opens the article around the heart, or else the heart."""
+    before = elements[_frame(heart, heart).number : heart.number]
+    return next((e for e in before if e.is_heading and e.weight == heart.weight), heart)
+
+
+def _frame(element: Element, default: Element) -> Element:
+    return next((around for around in element.path() if around.tag in _FRAMES), default)
+
+
+def _story(heart: Element, headline: Element) -> Element:
+    """The heart, widened to its headline and on as far as that adds no link, short of the body."""
+    story = next((around for around in heart.path()[:-1] if around.holds(headline)), heart)
+    for around in story.path()[1:-1]:
+        if around.links > story.links or story.tag in _FRAMES:
+            break
+        story = around
+    return story
+
+
+def _further_regions(
+    elements: list[Element], heart: Element, story: Element, threshold: float
+) -> Iterator[Element]:
+    """The link-free subtrees outside the story whose whole path reaches the threshold.
+
+    They must be weighty too, or lie right beside it. The heading just above it needs nothing.
+    """
+    reached = {elements[0]}
+    for element in elements[1:]:
+        if element.weight < 1 or not element.plain:
+            continue
+        is_beside = element.parent is story.parent and story.tag not in _FRAMES
+        if element.is_heading and element.last + 1 == story.number and story.heading > 1:
+            yield element
+        if element.parent in reached and element.density >= threshold:
+            reached.add(element)
+            is_weighty = element.density_sum >= _REGION_SHARE * heart.density_sum
+            is_loose = element.parent.in_story or (story.heading > 1 and not element.is_container)
+            belongs = is_weighty or (is_beside and is_loose)
+            if belongs and _is_link_free(element) and not element.holds(story):
+                yield element

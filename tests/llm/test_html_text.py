@@ -54,6 +54,16 @@ LAYOUTS = {
     "lesser headline apart": f"{LINKS}<div>{SUBHEADING}<div>{PARAGRAPHS}</div></div><p>© Example",
     "site name as top heading": f"<div><h1>Site</h1>{LINKS}<article>{SUBHEADING}{PARAGRAPHS}",
     "comments inside": f"{LINKS}<article>{HEADLINE}{PARAGRAPHS}<div class=kommentare>{COMMENTS}",
+    "header of a plain post": f"{LINKS}<div><header>{HEADLINE}</header>{PARAGRAPHS}</div>",
+    "sponsored article": f"<article class=sponsored>{HEADLINE}{PARAGRAPHS}</article>{COMMENTS}",
+    "linked headline": f"{LINKS}<article><h1><a href=/>{BLOCKS[0]}</a></h1><div>{PARAGRAPHS}</div>",
+    "slight parts beside the heart": f"{LINKS}<div><div>{HEADLINE}<p>{BLOCKS[1]}</div>"
+    f"<table><tr><td>{BLOCKS[2]}</table><div><p>{BLOCKS[3]}</div><p>{BLOCKS[4]}</div>",
+    "only the comments have a heading": f"<article><p>{BLOCKS[0]}{PARAGRAPHS}</article>"
+    f"<section id=comments><h3>Comments</h3>{COMMENTS}</section>",
+    "lesser headline and links": f"<article>{SUBHEADING}{LINKS}<div>{PARAGRAPHS}</div></article>",
+    "site header in a wrapper": f"<div><header><h1>Site</h1></header>{LINKS}"
+    f"<div>{SUBHEADING}{PARAGRAPHS}</div></div>",
     "notices inside": f"<div>{HEADLINE}<div class=share>Pass it on</div>{PARAGRAPHS}"
     f"<div id=cookies>{prose(5, 50)}<button>Fine</button></div></div>",
 }
@@ -115,6 +125,12 @@ def test_text_above_the_headline_stays_if_it_is_in_the_article():
     assert main_text(page).split("\n") == ["Opinion", *BLOCKS]
 
 
+def test_a_short_or_empty_article_is_not_replaced_by_its_surroundings():
+    around = f"<div class=ad>{prose(1, 20)}</div>%s<footer>{prose(2, 20)}</footer>"
+    assert main_text(around % "<article></article>") == ""
+    assert main_text(around % f"<article>Yes.</article><aside>{prose(3, 200)}</aside>") == "Yes."
+
+
 def test_comments_in_source_code_stay():
     assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
 
