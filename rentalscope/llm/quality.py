@@ -132,7 +132,7 @@ def _sample(
 
 def _dictionaries(examples: Sequence[Sequence[bytes]], most_bytes: int) -> tuple[bytes, bytes]:
     """A dictionary per class, both of one size, so that the commoner class has no head start."""
-    size = min(most_bytes, *(sum(map(len, group)) // 4 for group in examples))
+    size = min(most_bytes, *(sum(map(len, group)) for group in examples))
     pieces = [
         [text[at : at + _PIECE_BYTES] for text in group for at in range(0, len(text), _PIECE_BYTES)]
         for group in examples
@@ -142,7 +142,6 @@ def _dictionaries(examples: Sequence[Sequence[bytes]], most_bytes: int) -> tuple
         return built[0].as_bytes(), built[1].as_bytes()
     except zstandard.ZstdError:
         # Too little text to choose from: the text itself serves as the dictionary.
-        size = min(most_bytes, 4 * size)
         return b"".join(examples[0])[:size], b"".join(examples[1])[:size]
 
 
