@@ -26,11 +26,14 @@ _FIRST_DERIVED_ID = 1 << 62
 # A bitmap of ids has this many bits for each, and never more than this many words of 64 bits.
 _BITS_PER_ID, _MOST_WORDS = 32, 1 << 21
 
-# Sizes estimated from compressed files prove nothing, so only measured tables are broadcast.
 _STAGING = {
+    # Sizes estimated from compressed files prove nothing, so only measured tables are broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Spark's own batch sizes suit narrow rows. With whole texts they take hundreds of megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
@@ -131,14 +134,18 @@ def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], list], schema:
 
 
 def map_slices(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], list], schema: str, column: str
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], list],
+    schema: str,
+    column: str,
+    size: int = _SLICE_BYTES,
 ) -> DataFrame:
-    """The same for batches with about a megabyte in any text or binary ``column``."""
+    """The same for batches with about ``size`` bytes in any text or binary ``column``."""
     result = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, column):
+            for part in text_slices(batch, column, size):
                 yield pa.record_batch(kernel(part), schema=result)
 
     return spread(rows, keys=()).mapInArrow(apply, schema)
@@ -164,10 +171,12 @@ def summed(
     return result
 
 
-def text_slices(batch: pa.RecordBatch, column: str = TEXT) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batch: pa.RecordBatch, column: str = TEXT, size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """``batch`` in consecutive parts of bounded size. No text is cut."""
     sizes = pc.binary_length(batch[column]).to_numpy()
-    part_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
+    part_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
     starts = np.flatnonzero(np.diff(part_of, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
         yield batch.slice(start, end - start)

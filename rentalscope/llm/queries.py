@@ -15,27 +15,18 @@ from rentalscope.llm import (
     suffix_dedup,
     token_alignment,
 )
-from rentalscope.llm.corpus import (
-    DOC_ID,
-    TEXT,
-    WHITE_SPACE,
-    identified,
-    map_slices,
-    staged,
-    text_or_empty,
-)
+from rentalscope.llm.corpus import DOC_ID, TEXT, WHITE_SPACE, identified, staged, text_or_empty
 from rentalscope.llm.decontamination import as_completions, find_leaks
 from rentalscope.llm.html_text import extract_main_text
 from rentalscope.llm.minhash_dedup import MinHashDedup
 from rentalscope.llm.quality import QualityModel
 from rentalscope.llm.repeats import SPANS
 from rentalscope.llm.similarity_join import ChosenPathJoin
-from rentalscope.llm.token_alignment import Groups
 from rentalscope.llm.token_counts import TokenLedger, load_tokenizer
 from rentalscope.llm.tokenizer_pair import TokenizerPair
 from rentalscope.llm.vector_codes import VEC_ID, ProductQuantizer
 from rentalscope.operators.lookup import Lookup
-from rentalscope.runtime import scratch_folder, scratch_space, session_settings
+from rentalscope.runtime import scratch_folder, scratch_space
 from rentalscope.sources import files
 
 # Square-root smoothing: large sources, languages and topics give way to small ones.
@@ -188,15 +179,16 @@ def aligned_tokens(
     """Per document: how two tokenizers line up on it, how usual that is, and a digest of it."""
     locations = [tokenizer_file(name, tokenizer_dir) for name in ALIGNED_FILES]
     tokenizers = TokenizerPair.load(spark, *locations)
-    with scratch_space(spark) as space, session_settings(spark, token_alignment.SMALL_BATCHES):
+    with scratch_space(spark) as space:
         alignments = staged(token_alignment.align(load(spark, data_dir), tokenizers), space)
         scores = token_alignment.score_links(alignments, token_alignment.link_counts(alignments))
         schema = f"{DOC_ID} bigint, groups_sha256 string"
-        return staged(scores.join(map_slices(alignments, _group_digests, schema, "a_ids"), DOC_ID))
+        digests = token_alignment.map_groups(alignments, _group_digests, schema)
+        return staged(scores.join(digests, DOC_ID))
 
 
-def _group_digests(alignments: pa.RecordBatch) -> list:
-    texts = Groups.of(alignments).as_text().to_pylist()
+def _group_digests(alignments: pa.RecordBatch, groups: token_alignment.Groups) -> list:
+    texts = groups.as_text().to_pylist()
     return [alignments[DOC_ID], [t and hashlib.sha256(t.encode()).hexdigest() for t in texts]]
 
 

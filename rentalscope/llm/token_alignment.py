@@ -7,6 +7,7 @@ Texts are encoded once and never shuffled. Tasks count their own pairs of ids be
 and the table of pairs is bounded by the two vocabularies, whatever the size of the corpus.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -37,14 +38,10 @@ GROUPS = ("id_bytes", "a_ids", "a_closes", "b_ids", "b_closes")
 OVERLAPS = ("overlap_starts", "overlap_ends")
 SCORES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
-# Rows of tokens are wide. Under these session settings a task holds far fewer of them at once.
-SMALL_BATCHES = {
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-}
-
 # Beyond this many tokens, a side of a group is reduced to its distinct ids before it is linked.
-_PLAIN_GROUP = 8
+_PLAIN_GROUP = 16
+# Packed ids per call of a kernel. Unpacked and linked, they take some fifty times as much.
+_SLICE_BYTES = 1 << 17
 
 
 def align(documents: DataFrame, tokenizers: TokenizerPair, overlaps: bool = False) -> DataFrame:
@@ -85,14 +82,14 @@ def link_counts(alignments: DataFrame) -> DataFrame:
     ``is_best`` marks the pairs with the highest count of their ``a_id``, all of them in a tie.
     """
 
-    def count(batch: pa.RecordBatch) -> list:
-        document, pair, _ = Groups.of(batch).links()
+    def count(_: pa.RecordBatch, groups: Groups) -> list:
+        document, pair, _ = groups.links()
         once_each = arrays.distinct(document << 2 * ID_BITS | pair) % (1 << 2 * ID_BITS)
         pairs, documents = np.unique(once_each, return_counts=True)
         return [*np.int32(np.divmod(pairs, 1 << ID_BITS)), documents]
 
     schema = "a_id int, b_id int, documents bigint"
-    by_task = map_slices(alignments.select(*GROUPS), count, schema, "a_ids")
+    by_task = map_groups(alignments.select(*GROUPS), count, schema)
     counts = by_task.groupBy("a_id", "b_id").agg(F.sum("documents").alias("documents"))
     highest = F.max("documents").over(Window.partitionBy("a_id"))
     return counts.withColumn("is_best", F.col("documents") == highest)
@@ -122,6 +119,17 @@ def score_links(
         return staged(scored.select("row.*", *SCORES))
 
 
+def map_groups(
+    alignments: DataFrame, kernel: Callable[[pa.RecordBatch, "Groups"], list], schema: str
+) -> DataFrame:
+    """The columns that ``kernel`` makes of small batches of ``align`` and their unpacked groups."""
+
+    def unpacking(batch: pa.RecordBatch) -> list:
+        return kernel(batch, Groups.of(batch))
+
+    return map_slices(alignments, unpacking, schema, "a_ids", _SLICE_BYTES)
+
+
 class Groups(NamedTuple):
     """The groups of some documents laid end to end, and each document's tokens and groups."""
 
@@ -185,7 +193,8 @@ def _folded(ids: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     but its distinct ids are few.
     """
     group, uses = arrays.owners(sizes), np.ones(len(ids), np.int64)
-    large = np.flatnonzero(sizes > _PLAIN_GROUP)
+    if not len(large := np.flatnonzero(sizes > _PLAIN_GROUP)):
+        return [ids, group, uses]
     at = arrays.ranges(np.searchsorted(group, large), sizes[large])
     keys = group[at] << ID_BITS | ids[at]
     _, firsts, repeats = np.unique(keys, return_index=True, return_counts=True)
@@ -210,8 +219,8 @@ def _with_common_pairs(rows: DataFrame, common: pa.Table) -> DataFrame:
     values = [np.append(common[name].to_numpy(), False) for name in ("is_best", "documents")]
     table = rows.sparkSession.sparkContext.broadcast((pd.Index(common["pair"].to_numpy()), values))
 
-    def score(batch: pa.RecordBatch) -> list:
-        groups, (pairs, figures) = Groups.of(batch), table.value
+    def score(batch: pa.RecordBatch, groups: Groups) -> list:
+        pairs, figures = table.value
         document, pair, uses = groups.links()
         place = pairs.get_indexer(pair)
         bounds = np.searchsorted(document, np.arange(len(batch) + 1))
@@ -225,7 +234,7 @@ def _with_common_pairs(rows: DataFrame, common: pa.Table) -> DataFrame:
     scores = ", ".join(f"{name} bigint" for name in SCORES)
     rare_links = "rare_links array<struct<pair bigint, uses bigint>>"
     schema = f"{rows.select('row').schema.toDDL()}, {scores}, {rare_links}"
-    return map_slices(rows, score, schema, "a_ids")
+    return map_groups(rows, score, schema)
 
 
 def _with_rare_pairs(scored: DataFrame, rare: DataFrame, space: str) -> DataFrame:

@@ -4,6 +4,7 @@ No token of either runs from a word on into the blank behind it. A text can thus
 word with the same result, and as most words recur, most of the work is looking them up.
 """
 
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +24,8 @@ from rentalscope.sources import files
 
 ID_BITS = 20
 
-_REMEMBERED_BYTES = 6 << 20
+# The memory that a worker spends on known words, and what each takes besides its own bytes.
+_REMEMBERED_BYTES, _BYTES_PER_WORD = 160 << 20, 160
 _WORDS_PER_CALL = 32
 # Appended to a SentencePiece model, this message sets normalizer_spec.add_dummy_prefix to false.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
@@ -40,21 +42,22 @@ class Tokens(NamedTuple):
 
 
 class _Vocabulary:
-    """The bytes of every token, and the function from a text to its token ids."""
+    """The bytes of every token, the function from a text to its ids, and the ids of known words."""
 
     def __init__(self, token_bytes: list[bytes], encode: Callable[[str], list[int]]) -> None:
         if len(token_bytes) > 1 << ID_BITS:
             raise ValueError(f"A vocabulary may have up to {1 << ID_BITS} tokens.")
         self._token_bytes, self._encode = token_bytes, encode
         self.lengths = np.array([len(token) for token in token_bytes])
+        self._word_ids, self._word_offsets = array("i"), array("q", [0])
 
     def ids_of(self, text: bytes) -> list[int]:
         """The ids of ``text``, or none if their bytes would not spell it."""
         ids = self._encode(text.decode())
         return ids if b"".join([self._token_bytes[token] for token in ids]) == text else []
 
-    def ids_by_word(self, words: Bytes, cuts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words laid end to end, and how many each has.
+    def learn(self, words: Bytes, cuts: list[int]) -> None:
+        """Add ``words`` to the known ones, which are numbered in the order of learning.
 
         Calls are costly, so the words between two ``cuts`` are encoded as one text.
         """
@@ -65,9 +68,21 @@ class _Vocabulary:
             for word in () if together else range(first, end):
                 ids += (alone := self.ids_of(data[offsets[word] : offsets[word + 1]]))
                 spelt_bytes[word] *= bool(alone)
-        ids = np.array(ids, np.int32)
-        token_starts, word_starts = map(arrays.offsets_of, (self.lengths[ids], spelt_bytes))
-        return ids, np.diff(np.searchsorted(token_starts, word_starts)).astype(np.int32)
+        token_ends, word_ends = np.cumsum(self.lengths[ids]), np.cumsum(spelt_bytes)
+        ends = len(self._word_ids) + np.searchsorted(token_ends, word_ends, "right")
+        self._word_offsets.extend(ends.tolist())
+        self._word_ids.extend(ids)
+
+    def forget_from(self, word: int) -> None:
+        """Keep only the known words before this one."""
+        del self._word_ids[self._word_offsets[word] :], self._word_offsets[word + 1 :]
+
+    def recall(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words laid end to end, and how many each has."""
+        offsets = np.asarray(self._word_offsets)
+        starts = offsets[words]
+        sizes = offsets[words + 1] - starts
+        return np.asarray(self._word_ids)[arrays.ranges(starts, sizes)], sizes
 
     def breaks_before(self, blank: int) -> bool:
         """Whether a text can be encoded in two parts wherever this byte follows a word."""
@@ -82,36 +97,37 @@ class _Vocabulary:
 
 
 class _Lexicon:
-    """The words that a worker has seen, and per vocabulary their ids and how many each word has."""
+    """The words that a worker has seen, as far as it remembers them."""
 
     def __init__(self, *vocabularies: _Vocabulary) -> None:
         self.vocabularies = vocabularies
         self.blanks = [byte for byte in b" \n" if all(v.breaks_before(byte) for v in vocabularies)]
-        self.tokens = [np.zeros((2, 0), np.int32) for _ in vocabularies]
-        self._words = pa.array([], pa.large_binary())
+        self._numbers, self._bytes = {}, 0
 
     def look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word in ``tokens``, which holds until the next call."""
-        if Bytes(self._words).offsets[-1] > _REMEMBERED_BYTES:
+        """The number by which the vocabularies know each word, until the next call."""
+        if self._bytes > _REMEMBERED_BYTES:
             self._forget_latest()
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known, self._words = len(self._words), numbered.dictionary
-        new = Bytes(self._words[known:])
+        distinct, known, first_new = words.dictionary_encode(), self._numbers, len(self._numbers)
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.array([known.setdefault(spelling, len(known)) for spelling in spellings])
+        new = Bytes(distinct.dictionary.filter(numbers >= first_new))
+        self._bytes += (new.lengths + _BYTES_PER_WORD).sum()
+
         joins = ~_ENDS_BLANK[new.data[new.offsets[:-1] - 1]]
         joins &= np.isin(new.data[new.offsets[:-1]], self.blanks)
         joins[::_WORDS_PER_CALL] = False
         cuts = [*np.flatnonzero(~joins).tolist(), len(joins)]
-        self.tokens = [
-            list(map(np.concatenate, zip(earlier, vocabulary.ids_by_word(new, cuts), strict=True)))
-            for vocabulary, earlier in zip(self.vocabularies, self.tokens, strict=True)
-        ]
-        return numbered.indices.to_numpy()[known:]
+        for vocabulary in self.vocabularies:
+            vocabulary.learn(new, cuts)
+        return numbers[distinct.indices.to_numpy()]
 
     def _forget_latest(self) -> None:
         """Common words turn up early, so it is the later ones that make room."""
-        kept = np.searchsorted(Bytes(self._words).offsets, _REMEMBERED_BYTES * 3 // 4, "right") - 1
-        self._words = self._words[:kept]
-        self.tokens = [(ids[: sizes[:kept].sum()], sizes[:kept]) for ids, sizes in self.tokens]
+        while self._bytes > _REMEMBERED_BYTES * 3 // 4:
+            self._bytes -= len(self._numbers.popitem()[0]) + _BYTES_PER_WORD
+        for vocabulary in self.vocabularies:
+            vocabulary.forget_from(len(self._numbers))
 
 
 @dataclass(frozen=True)
@@ -137,18 +153,17 @@ class TokenizerPair:
         An empty text has no tokens, and neither has one that A or B does not spell byte for byte.
         """
         words, text_of_word = self._words(texts)
-        word = self._lexicon.look_up(words)
+        numbers, vocabularies = self._lexicon.look_up(words), self._lexicon.vocabularies
+        sides = [vocabulary.recall(numbers) for vocabulary in vocabularies]
         has_tokens = pc.binary_length(texts).to_numpy() > 0
-        for _, sizes in self._lexicon.tokens:
-            has_tokens[text_of_word[sizes[word] == 0]] = False
-        word, text_of_word = word[has_tokens[text_of_word]], text_of_word[has_tokens[text_of_word]]
+        for _, sizes in sides:
+            has_tokens[text_of_word[sizes == 0]] = False
 
         result = []
-        sides = zip(self._lexicon.vocabularies, self._lexicon.tokens, strict=True)
-        for vocabulary, (ids, sizes) in sides:
-            ids = ids[arrays.ranges(arrays.offsets_of(sizes)[word], sizes[word])]
-            counts = np.bincount(text_of_word, sizes[word], len(texts)).astype(np.int64)
-            result.append(Tokens(ids, np.cumsum(vocabulary.lengths[ids]), counts))
+        for vocabulary, (ids, sizes) in zip(vocabularies, sides, strict=True):
+            counts = np.bincount(text_of_word, sizes).astype(np.int64)
+            ids = ids[np.repeat(has_tokens, counts)]
+            result.append(Tokens(ids, np.cumsum(vocabulary.lengths[ids]), counts * has_tokens))
         return result
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

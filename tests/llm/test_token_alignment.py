@@ -106,7 +106,7 @@ def test_galloping_finds_what_a_plain_search_finds(seed):
 
 
 def test_words_that_are_remembered_or_forgotten_give_the_ids_of_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr(tokenizer_pair, "_REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(tokenizer_pair, "_REMEMBERED_BYTES", 60_000)
     own = TokenizerPair.load(spark, A_FILE, B_FILE)
     for first in [*range(0, 400, 20), 380, 0]:
         numbers = range(first, first + 20)
