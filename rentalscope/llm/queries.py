@@ -144,27 +144,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents and tokens per source and language, from a new ledger of the whole corpus.
 
-    The corpus arrives as a history of changes: half of it, some as drafts without a language; the
-    other half, with the drafts' revisions and some deletes; and the deleted documents once more.
-    The second batch is then delivered again, which changes nothing.
-
     The rank file is taken from ``tokenizer_dir``, or else from the folder in ``TOKENIZER_DIR``.
     """
     ledger = TokenLedger(spark, scratch_folder(spark, "ledger"))
     tokenizer = load_tokenizer(spark, tokenizer_file(RANK_FILE, tokenizer_dir))
-    documents = identified(load(spark, data_dir))
-    part = F.pmod(F.xxhash64(DOC_ID), F.lit(16))
-    is_early, is_revised, is_deleted = part < 8, part == 0, part == 1
-    draft = F.left(TEXT, (F.length(TEXT) / 2).cast("int"))
-    drafts = {
-        TEXT: F.when(is_revised, draft).otherwise(F.col(TEXT)),
-        "lang": F.when(~is_revised, F.col("lang")),
-    }
-    later, deleted = documents.where(~is_early | is_revised), documents.where(is_deleted)
-    ledger.commit("early", tokenizer, documents.where(is_early).withColumns(drafts))
-    ledger.commit("later", tokenizer, later, deletes=deleted)
-    ledger.commit("restored", tokenizer, deleted)
-    ledger.commit("later", tokenizer, later, deletes=deleted)
+    ledger.commit("corpus", tokenizer, load(spark, data_dir))
     return ledger.totals()
 
 

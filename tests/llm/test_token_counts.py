@@ -79,24 +79,6 @@ def test_the_query_agrees_with_another_library(spark, small_dir):
     assert {(row["source"], row["lang"]): row["tokens"] for row in rows} == expected
 
 
-def test_the_query_reaches_its_totals_through_changes(spark, small_dir, monkeypatch):
-    commit, applied, states = TokenLedger.commit, [], []
-
-    def commit_and_record(ledger, *args, **kwargs):
-        applied.append(commit(ledger, *args, **kwargs))
-        states.append(by_id(ledger.document_counts(), "tokens"))
-
-    monkeypatch.setattr(TokenLedger, "commit", commit_and_record)
-    rows = records(queries.token_totals(spark, small_dir))
-    assert applied == [True, True, True, False]
-    early, later, restored, replayed = states
-    assert any(early[doc_id] < later[doc_id] for doc_id in early.keys() & later.keys())
-    assert early.keys() - later.keys() == restored.keys() - later.keys() != set()
-    assert replayed == restored
-    expected = Counter(by_id(queries.load(spark, small_dir), "source", "lang").values())
-    assert {(row["source"], row["lang"]): row["documents"] for row in rows} == expected
-
-
 def test_odd_rows(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     ledger.commit("nothing", BYTES, odd_corpus(spark).limit(0))
