@@ -108,11 +108,12 @@ def _count(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         if element.unseen:
             continue
-        if element.mark == Mark.VAGUE and _is_prose(element):
-            element.mark = Mark.NONE
-        parent, share = element.parent, MARKED_WEIGHT if element.mark else 1
+        parent = element.parent
         # Emphasis and links in the middle of a sentence do not break the text up.
         stands_alone = element.block is element or parent.own_chars <= element.chars
+        if element.mark == Mark.VAGUE and (_is_prose(element) or not stands_alone):
+            element.mark = Mark.NONE
+        share = MARKED_WEIGHT if element.mark else 1
         is_tag = stands_alone or bool(element.mark)
         parent.plain += share * element.plain
         parent.linked += share * element.linked

@@ -131,6 +131,10 @@ def test_a_short_or_empty_article_is_not_replaced_by_its_surroundings():
     assert main_text(around % f"<article>Yes.</article><aside>{prose(3, 200)}</aside>") == "Yes."
 
 
+def test_a_vague_name_takes_no_word_out_of_a_sentence():
+    assert main_text("<p>Mind the <em class=alert>hot</em> oven.") == "Mind the hot oven."
+
+
 def test_comments_in_source_code_stay():
     assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
 
