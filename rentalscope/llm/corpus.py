@@ -34,6 +34,8 @@ _STAGING = {
     # Spark's own batch sizes suit narrow rows. With whole texts they take hundreds of megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # With vectored reads, every reading thread keeps a native buffer as large as a chunk of texts.
+    "parquet.hadoop.vectored.io.enabled": "false",
 }
 
 

@@ -6,13 +6,15 @@ round the tasks add up their own vectors by cluster, and only those sums are shu
 centres are whole numbers, so the topics do not depend on the cluster or on the order of the rows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope.llm import arrays
-from rentalscope.llm.corpus import DOC_ID, summed
+from rentalscope.llm.corpus import DOC_ID, summed, text_slices
 from rentalscope.llm.symbols import Bytes, Words
 
 VECTOR = "term_vector"
@@ -22,6 +24,7 @@ _DIMENSIONS = 256
 _DOCUMENT_LENGTH, _CENTRE_LENGTH = 127, 1 << 14
 # Languages are hashed to this many slots, so that their directions have a bounded size.
 _LANGUAGE_SLOTS = 256
+_VECTORS_AT_ONCE = 1024
 _SEEDINGS, _SEEDING_ROUNDS = 8, 10
 
 
@@ -47,17 +50,18 @@ def with_topics(
     vectors = rows.select(DOC_ID, VECTOR, slot)
 
     def by_language(batch: pa.RecordBatch) -> np.ndarray:
-        return _sums(_unpacked(batch[VECTOR]), batch["slot"].to_numpy(), _LANGUAGE_SLOTS)
+        return sum(_sums(*part, _LANGUAGE_SLOTS) for part in _unpacked(batch))
 
     languages = summed(vectors, by_language, (_LANGUAGE_SLOTS, _DIMENSIONS))
     languages = _scaled(languages, _CENTRE_LENGTH)
     is_seed = F.pmod(F.xxhash64(DOC_ID), F.lit(max(rows.count(), 1))) < seed_rows
     seeds = vectors.where(is_seed).toArrow().sort_by(DOC_ID)
-    centres = _seeded(_subjects(seeds[VECTOR].combine_chunks(), seeds["slot"], languages), topics)
+    sample = [part for batch in seeds.to_batches() for part in _subjects(batch, languages)]
+    centres = _seeded(np.vstack([np.zeros((0, _DIMENSIONS)), *sample]), topics)
 
     def by_topic(batch: pa.RecordBatch) -> np.ndarray:
-        subjects = _subjects(batch[VECTOR], batch["slot"], languages)
-        return _sums(subjects, _nearest(subjects, centres), topics)
+        parts = _subjects(batch, languages)
+        return sum(_sums(subjects, _nearest(subjects, centres), topics) for subjects in parts)
 
     for _ in range(rounds):
         before, centres = centres, _moved(centres, summed(vectors, by_topic, centres.shape))
@@ -65,10 +69,11 @@ def with_topics(
             break
 
     @F.arrow_udf("int")
-    def topic(packed: pa.Array, slots: pa.Array) -> pa.Array:
-        return pa.array(_nearest(_subjects(packed, slots, languages), centres), pa.int32())
+    def topic(columns: pa.Array) -> pa.Array:
+        parts = _subjects(pa.RecordBatch.from_struct_array(columns), languages)
+        return pa.array(np.concatenate([_nearest(part, centres) for part in parts]), pa.int32())
 
-    return rows.withColumn(VECTOR, topic(VECTOR, slot)).withColumnRenamed(VECTOR, "topic")
+    return rows.withColumn(VECTOR, topic(F.struct(VECTOR, slot))).withColumnRenamed(VECTOR, "topic")
 
 
 def _seeded(subjects: np.ndarray, topics: int) -> np.ndarray:
@@ -87,11 +92,12 @@ def _seeded(subjects: np.ndarray, topics: int) -> np.ndarray:
     return max(attempts, key=lambda centres: (subjects @ centres.T).max(axis=1).sum())
 
 
-def _subjects(packed: pa.Array, slots: pa.Array, languages: np.ndarray) -> np.ndarray:
-    """The vectors without their part along the direction of their language."""
-    vectors, usual = _unpacked(packed), languages[slots.to_numpy()]
-    along = (vectors * usual).sum(axis=1, keepdims=True) / _CENTRE_LENGTH**2
-    return _scaled(np.rint(vectors - along * usual), _DOCUMENT_LENGTH)
+def _subjects(batch: pa.RecordBatch, languages: np.ndarray) -> Iterator[np.ndarray]:
+    """The vectors, a few at a time, without their part along the direction of their language."""
+    for vectors, slots in _unpacked(batch):
+        usual = languages[slots]
+        along = (vectors * usual).sum(axis=1, keepdims=True) / _CENTRE_LENGTH**2
+        yield _scaled(np.rint(vectors - along * usual), _DOCUMENT_LENGTH)
 
 
 def _nearest(subjects: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -111,5 +117,8 @@ def _scaled(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.rint(vectors * (length / np.where(norms > 0, norms, 1)))
 
 
-def _unpacked(packed: pa.Array) -> np.ndarray:
-    return Bytes(packed).data.view(np.int8).reshape(-1, _DIMENSIONS).astype(np.float64)
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The vectors, a few at a time, and the slots of their languages."""
+    for part in text_slices(batch, VECTOR, _VECTORS_AT_ONCE * _DIMENSIONS):
+        vectors = Bytes(part[VECTOR]).data.view(np.int8).reshape(-1, _DIMENSIONS)
+        yield vectors.astype(np.float64), part["slot"].to_numpy()
