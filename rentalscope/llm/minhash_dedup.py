@@ -86,9 +86,13 @@ class MinHashDedup:
         with scratch_space(texts.sparkSession) as space:
             signatures = staged(map_texts(texts, sign, _SIGNATURES), space)
             equal = signatures.where("size > 0").groupBy("digest")
-            sets = staged(equal.agg(F.min(DOC_ID).alias(DOC_ID), F.count("*").alias("n")), space)
-            hubs = self._hubs(signatures.join(sets.hint("merge"), DOC_ID, "semi"), space)
-            roots = self._connect(hubs, texts, space).toDF(DOC_ID, "root")
+            folded = equal.agg(
+                F.min(DOC_ID).alias(DOC_ID),
+                F.count("*").alias("n"),
+                *[F.first(name).alias(name) for name in ("size", "bands")],
+            )
+            sets = staged(folded, space)
+            roots = self._connect(self._hubs(sets, space), texts, space).toDF(DOC_ID, "root")
 
             grouped = sets.join(roots, DOC_ID, "left").where("n > 1 OR root IS NOT NULL")
             named = grouped.withColumn("root", F.coalesce("root", DOC_ID))
@@ -111,7 +115,7 @@ class MinHashDedup:
 
     def _hubs(self, sets: DataFrame, space: str) -> DataFrame:
         """Each set with the hubs of its buckets, as ``path``, and its ``tile`` around each."""
-        entries = staged(sets.select(DOC_ID, "size", F.explode("bands").alias("band")), space)
+        entries = sets.select(DOC_ID, "size", F.explode("bands").alias("band"))
         buckets = staged(entries.groupBy("band").count().where("count > 1"), space)
         # Most entries are alone in their bucket and need not be shuffled to learn so.
         suspects, _ = sift(entries, buckets, "band")
