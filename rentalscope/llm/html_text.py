@@ -27,8 +27,8 @@ MARKED_WEIGHT = 0.02
 _PROSE_CHARS, _CHARS_PER_LINK = 150, 450
 # Despite its weight, a marked element must be as dense as a plain line of this many characters.
 _SHORT_LINE = 10
-# What ends before the headline, or lies outside the article around it, is seldom the heart.
-_WEIGHT_APART = 0.02
+# What ends before the first headline is seldom the heart, and its density sum counts for less.
+_WEIGHT_BEFORE_HEADLINE = 0.02
 # A further region must have this share of the highest density sum, and no free-standing link.
 _REGION_SHARE = 0.3
 _MENU_LINKS = 3
@@ -72,10 +72,11 @@ def measure(elements: list[Element]) -> None:
     and ``links`` its links that stand outside a sentence.
     """
     _count(elements)
-    if misleading := _wrongly_marked(elements):
-        for element in misleading:
-            element.mark = Mark.NONE
-        _count(elements)
+    for find, mark in ((_wrongly_marked, Mark.NONE), (_outside_article, Mark.PLAIN)):
+        if found := find(elements):
+            for element in found:
+                element.mark = mark
+            _count(elements)
     link_share = _link_share(elements[0])
     for element in elements:
         weight, own = element.weight, element.own_chars
@@ -151,12 +152,27 @@ def _wrongly_marked(elements: list[Element]) -> list[Element]:
     return [element for element in elements if element.mark and is_wrong(element)]
 
 
+def _outside_article(elements: list[Element]) -> list[Element]:
+    """The unmarked elements beside an ``article`` or ``main`` that has the headline and more."""
+    for headline in _headlines(elements)[:1]:
+        if (frame := _frame(headline, headline)).chars > headline.chars:
+            around = set(frame.path()[1:])
+            beside = (e for e in elements if e.parent in around and not e.holds(frame))
+            return [element for element in beside if element.plain and not element.mark]
+    return []
+
+
+def _headlines(elements: list[Element]) -> list[Element]:
+    return [e for e in elements if e.tag == "h1" and e.weight == 1 and (e.plain or e.in_story)]
+
+
 def _selected(elements: list[Element]) -> set[Element]:
     """The elements whose own text belongs to the article."""
     floor = _density(_SHORT_LINE, _SHORT_LINE, 0, 0, _link_share(elements[0]))
-    headlines = [e for e in elements if e.tag == "h1" and e.weight == 1 and (e.plain or e.in_story)]
-    if headlines:
-        _discount_apart(elements, headlines[0])
+    headlines = _headlines(elements)
+    for element in elements:
+        if headlines and element.last < headlines[0].number:
+            element.density_sum *= _WEIGHT_BEFORE_HEADLINE
     containers = (e for e in elements if e.is_container and (e.weight == 1 or e.density >= floor))
     heart = max(containers, key=lambda element: element.density_sum)
     if not heart.density_sum:
@@ -175,13 +191,6 @@ def _selected(elements: list[Element]) -> set[Element]:
     return selected
 
 
-def _discount_apart(elements: list[Element], headline: Element) -> None:
-    frame = _frame(headline, elements[0])
-    for element in elements:
-        if element.last < headline.number or not frame.holds(element):
-            element.density_sum *= _WEIGHT_APART
-
-
 def _headline_before(
     heart: Element, headlines: list[Element], elements: list[Element]
 ) -> Element | None:
