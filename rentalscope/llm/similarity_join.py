@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalscope.llm import brute_force, pivots, shingles, tiling
@@ -33,7 +33,7 @@ from rentalscope.llm.corpus import (
 )
 from rentalscope.llm.shingles import SKETCH_BITS, TOKENS
 from rentalscope.operators.lookup import Lookup
-from rentalscope.runtime import checkpoint, scratch_space
+from rentalscope.runtime import checkpoint_and_measure, scratch_space
 
 _MOST_TOKENS_PER_SPLIT = 8
 
@@ -203,27 +203,30 @@ class ChosenPathJoin:
             children = _split(splitting, *self._branching())
 
     def _placed(self, children: DataFrame, space: str) -> DataFrame:
-        """The sets that share their bucket, with its number of ``sides`` and whether it ``splits``.
-
-        A bucket is split if it is large even after discounting the pairs that would stay together.
-        """
+        """The sets that share a bucket, with its ``members``, ``sides`` and if it ``splits``."""
         members = F.count("*")
         sides = tiling.sides_for(members, F.sum("size"), self.bucket_size)
         buckets = children.groupBy("path").agg(members.alias("members"), sides.alias("sides"))
-        shared = checkpoint(buckets.where("members > 1"))
-        sizes = Lookup(shared, ["path"], ["members", "sides"], "members")
+        shared = buckets.where("members > 1")
+        shared, measured = checkpoint_and_measure(shared, most=F.max("members"))
         # Most sets are alone in their bucket and need not be shuffled to learn so.
         suspects, _ = sift(children, shared, "path")
-        placed = staged(sizes.attach(suspects, DOC_ID).where("members IS NOT NULL"), space)
-
+        judged = shared.withColumn("splits", F.lit(False))
+        if (measured["most"] or 0) > self.bucket_size:
+            suspects = staged(suspects, space)
+            crowded, _ = sift(suspects, shared.where(F.col("members") > self.bucket_size), "path")
+            judged = shared.join(crowded.groupBy("path").agg(self._splits()), "path", "left")
+        lookup = Lookup(judged, ["path"], ["members", "sides", "splits"], "members")
+        return staged(lookup.attach(suspects, DOC_ID).where("members IS NOT NULL"), space)
+
+    def _splits(self) -> Column:
+        """Whether a bucket is large even after discounting the pairs that would stay together."""
         # Two sets agree in a bit with probability (1 + similarity) / 2 (Li and König, 2010).
         leanings = [2 * F.avg(F.bit_get("bits", F.lit(bit))) - 1 for bit in range(SKETCH_BITS)]
         mean_similarity = sum(leaning**2 for leaning in leanings) / SKETCH_BITS
         branches, tokens = self._branching()
-        splits = members * (1 - branches * mean_similarity**tokens) > self.bucket_size
-        large = placed.where(F.col("members") > self.bucket_size).groupBy("path")
-        verdicts = large.agg(splits.alias("splits"), members.alias("members"))
-        return Lookup(verdicts, ["path"], ["splits"], "members").attach(placed, DOC_ID)
+        apart = F.count("*") * (1 - branches * mean_similarity**tokens)
+        return (apart > self.bucket_size).alias("splits")
 
 
 def _split(sets: DataFrame, branches: int, tokens: int) -> DataFrame:
