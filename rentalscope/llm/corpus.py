@@ -25,6 +25,7 @@ _SLICE_BYTES = 1 << 20
 _FIRST_DERIVED_ID = 1 << 62
 # A bitmap of ids has this many bits for each, and never more than this many words of 64 bits.
 _BITS_PER_ID, _MOST_WORDS = 32, 1 << 21
+_PAGE_WORDS = 1 << 12
 
 _STAGING = {
     # Sizes estimated from compressed files prove nothing, so only measured tables are broadcast.
@@ -88,21 +89,32 @@ def without(documents: DataFrame, rows: DataFrame) -> DataFrame:
 def sift(documents: DataFrame, rows: DataFrame, key: str = DOC_ID) -> tuple[DataFrame, DataFrame]:
     """The documents whose ``key`` may be in ``rows``, and those whose key surely is not.
 
-    A bitmap of hashed keys decides. It has a bounded size, so with hundreds of millions of keys it
-    fills up and the join behind it does all the work.
+    A bitmap of hashed keys decides, which reaches the tasks as one value of at most 16 MB. With
+    hundreds of millions of keys it fills up, and the join behind it does all the work.
     """
     words = min(rows.count() * _BITS_PER_ID // 64 + 1, _MOST_WORDS)
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = _packed(rows.select(word.alias("word"), bit.alias("bits")), words).scalar()
+    is_set = F.get(bitmap, word).bitwiseAND(bit) != 0
+    return documents.where(is_set), documents.where(~is_set)
 
-    def place(frame: DataFrame) -> tuple[Column, Column]:
-        hashed = F.xxhash64(frame[key])
-        return F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
 
-    word, bit = place(rows)
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    bitmap = rows.groupBy(word.alias("word")).agg(bits.alias("bits"))
-    word, bit = place(documents)
-    is_set = (bitmap["word"] == word) & (F.bit_get(bitmap["bits"], bit) == 1)
-    return tuple(documents.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
+def _packed(marks: DataFrame, words: int) -> DataFrame:
+    """One row with one array of ``words`` integers, each the union of the bits marked in it.
+
+    Words are packed into pages first, so that no task holds them all as rows.
+    """
+
+    def in_order_of(place: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, "bits")))["bits"]
+
+    blank = marks.sparkSession.range(0, words, numPartitions=1).select("id", F.lit(0))
+    by_word = marks.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    page = F.floor(F.col("word") / _PAGE_WORDS).alias("page")
+    pages = by_word.groupBy(page).agg(in_order_of("word").alias("bits"))
+    return pages.agg(F.flatten(in_order_of("page")))
 
 
 def staged(frame: DataFrame, space: str | None = None) -> DataFrame:

@@ -52,3 +52,14 @@ def test_joins_on_the_id_are_exact_even_when_the_bitmap_is_full(spark, monkeypat
     ids = shared.staged(documents.where("doc_id % 7 = 0").select("doc_id"))
     assert_same_rows(shared.matched_with(documents, ids), documents.where("doc_id % 7 = 0"))
     assert_same_rows(shared.without(documents, ids), documents.where("doc_id % 7 != 0"))
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 30_000])
+def test_sifting_misses_no_key_passes_few_others_and_needs_no_join(spark, n_keys):
+    documents = spark.range(100_000).select(F.nullif("id", F.lit(99_999)).alias("doc_id"))
+    keys = shared.staged(documents.where(F.col("doc_id") < n_keys))
+    suspects, others = shared.sift(documents, keys)
+    assert others.where(F.col("doc_id") < n_keys).isEmpty()
+    assert suspects.count() + others.count() == 100_000
+    assert suspects.count() - n_keys < 0.04 * (100_000 - n_keys)
+    assert not re.search("Join|Broadcast", physical_plan(suspects) + physical_plan(others))
