@@ -1,5 +1,6 @@
 """What all corpus operators share: document identity, staged tables and batches of text."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -25,7 +26,8 @@ _SLICE_BYTES = 1 << 20
 _FIRST_DERIVED_ID = 1 << 62
 # A bitmap of ids has this many bits for each, and never more than this many words of 64 bits.
 _BITS_PER_ID, _MOST_WORDS = 32, 1 << 21
-_PAGE_WORDS = 1 << 12
+# The bits in one result of Spark's bitmap aggregate.
+_PAGE_BITS = 1 << 15
 
 _STAGING = {
     # Sizes estimated from compressed files prove nothing, so only measured tables are broadcast.
@@ -92,29 +94,28 @@ def sift(documents: DataFrame, rows: DataFrame, key: str = DOC_ID) -> tuple[Data
     A bitmap of hashed keys decides, which reaches the tasks as one value of at most 16 MB. With
     hundreds of millions of keys it fills up, and the join behind it does all the work.
     """
-    words = min(rows.count() * _BITS_PER_ID // 64 + 1, _MOST_WORDS)
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(words)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = _packed(rows.select(word.alias("word"), bit.alias("bits")), words).scalar()
-    is_set = F.get(bitmap, word).bitwiseAND(bit) != 0
+    size = 64 * min(rows.count() * _BITS_PER_ID // 64 + 1, _MOST_WORDS)
+    place = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
+    word = F.get(_bitmap(rows, place, size).scalar(), F.shiftright(place, 6))
+    is_set = F.bit_get(word, place % 64) == 1
     return documents.where(is_set), documents.where(~is_set)
 
 
-def _packed(marks: DataFrame, words: int) -> DataFrame:
-    """One row with one array of ``words`` integers, each the union of the bits marked in it.
+def _bitmap(rows: DataFrame, place: Column, size: int) -> DataFrame:
+    """One array of 64-bit words in which, of ``size`` bits, the ``place`` of every row is set."""
+    # A page's bytes are read into words highest first, so the bytes of each word swap places.
+    bit = (place % _PAGE_BITS).bitwiseXOR(56)
+    marks = rows.select(F.floor(place / _PAGE_BITS).alias("page"), bit.alias("bit"))
+    every_page = rows.sparkSession.range(0, math.ceil(size / _PAGE_BITS), numPartitions=1)
+    marks = marks.union(every_page.select("id", F.lit(None)))
+    pages = marks.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bytes"))
 
-    Words are packed into pages first, so that no task holds them all as rows.
-    """
-
-    def in_order_of(place: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(place, "bits")))["bits"]
+    def word_at(first_byte: Column) -> Column:
+        return F.conv(F.hex(F.substring("bytes", first_byte, 8)), 16, -10).cast("bigint")
 
-    blank = marks.sparkSession.range(0, words, numPartitions=1).select("id", F.lit(0))
-    by_word = marks.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    page = F.floor(F.col("word") / _PAGE_WORDS).alias("page")
-    pages = by_word.groupBy(page).agg(in_order_of("word").alias("bits"))
-    return pages.agg(F.flatten(in_order_of("page")))
+    words = F.transform(F.sequence(F.lit(1), F.lit(_PAGE_BITS // 8), F.lit(8)), word_at)
+    in_order = F.sort_array(F.collect_list(F.struct("page", words.alias("words"))))
+    return pages.agg(F.flatten(in_order["words"]))
 
 
 def staged(frame: DataFrame, space: str | None = None) -> DataFrame:
