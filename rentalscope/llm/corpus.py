@@ -71,9 +71,14 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """``documents`` with the columns of their row in ``results``, or nulls if they have none."""
+    """``documents`` with the columns of their row in a staged table, or nulls if they have none.
+
+    Most documents without such a row are never shuffled.
+    """
     added = [name for name in results.columns if name != DOC_ID]
-    return documents.drop(*added).join(results.hint("merge"), DOC_ID, "left")
+    suspects, others = sift(documents.drop(*added), results)
+    joined = suspects.join(results.hint("merge"), DOC_ID, "left")
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def matched_with(documents: DataFrame, rows: DataFrame) -> DataFrame:

@@ -52,6 +52,9 @@ def test_joins_on_the_id_are_exact_even_when_the_bitmap_is_full(spark, monkeypat
     ids = shared.staged(documents.where("doc_id % 7 = 0").select("doc_id"))
     assert_same_rows(shared.matched_with(documents, ids), documents.where("doc_id % 7 = 0"))
     assert_same_rows(shared.without(documents, ids), documents.where("doc_id % 7 != 0"))
+    expected = documents.withColumn("bits", F.expr("IF(doc_id % 7 = 0, -doc_id, NULL)"))
+    results = ids.withColumn("bits", -F.col("doc_id"))
+    assert_same_rows(shared.with_results(documents, results), expected)
 
 
 @pytest.mark.parametrize("n_keys", [0, 1, 30_000])
