@@ -59,3 +59,16 @@ def test_the_average_is_that_of_all_shards_however_they_are_dealt(spark, order,
         states.append(packed(spark, 96).run_wave(0, [order], [FIT])[0].state)
     assert all(np.array_equal(states[0], state) for state in states)
     np.testing.assert_allclose(states[0], in_a_row.state, rtol=1e-5, atol=1e-6)
+
+
+def test_the_driver_gets_one_state_per_network(spark, order, monkeypatch):
+    wave, frame, received = packed(spark, 96), type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def recorded(self):
+        received.append(to_arrow(self))
+        return received[-1]
+
+    monkeypatch.setattr(frame, "toArrow", recorded)
+    wave.run_wave(0, [order, order], [FIT])
+    assert [len(table) for table in received] == [2]
