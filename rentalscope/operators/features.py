@@ -24,6 +24,9 @@ Step = Callable[[DataFrame], DataFrame]
 Enrichment = Callable[[DataFrame], Step]
 
 _BILLING_KEY = ("_billing_high", "_billing_low")
+_BILLING = (d.FILM, d.CAST)
+# Most of a rental's bytes, and the same on all rentals of a billing.
+_BILLING_TEXTS = (d.FILM, d.TITLE, d.CAST)
 
 
 def enrich(rentals: DataFrame, *enrichments: Enrichment) -> DataFrame:
@@ -38,18 +41,30 @@ def film_counts(rentals: DataFrame) -> Step:
     return Lookup(counts, [d.FILM], [d.FILM_RENTALS], weight=d.FILM_RENTALS).attach
 
 
-def _with_billing_key(rows: DataFrame) -> DataFrame:
-    """Add a 128-bit digest of film and cast, a far smaller join key than the two themselves."""
-    halves = {half: F.xxhash64(F.lit(half), d.FILM, d.CAST) for half in _BILLING_KEY}
+def _with_billing_key(rows: DataFrame, billing: Sequence[str] = _BILLING) -> DataFrame:
+    """Add a 128-bit digest of the ``billing`` columns, a far smaller join key than they are."""
+    # The hash skips nulls, so on its own it could not tell which of the columns a text came from.
+    shape = F.array_size(d.CAST), *map(F.isnull, billing)
+    halves = {half: F.xxhash64(F.lit(half), *shape, *billing) for half in _BILLING_KEY}
     return rows.withColumns(halves)
 
 
+def _count_billings(rentals: DataFrame, billing: Sequence[str] = _BILLING) -> DataFrame:
+    """The distinct values of the ``billing`` columns, each with its digest and its rentals."""
+    return checkpoint(_with_billing_key(history.count_rentals(rentals, *billing), billing))
+
+
 def _billings(rentals: DataFrame) -> DataFrame:
     """Per billing, a distinct pair of film and cast: its rentals, the film's, and the cast's mean.
 
     Casts are thus exploded once per billing instead of once per rental.
     """
-    billings = checkpoint(_with_billing_key(history.count_rentals(rentals, d.FILM, d.CAST)))
+    films, casts = _film_totals_and_cast_means(_count_billings(rentals), d.FILM, RENTALS)
+    return films.attach(casts, spread_by=_BILLING_KEY[0])
+
+
+def _film_totals_and_cast_means(billings: DataFrame, *keep: str) -> tuple[Lookup, DataFrame]:
+    """The rentals of each film, and by digest the popularity of each cast beside ``keep``."""
     credits = billings.withColumn(ACTOR, F.explode_outer(d.CAST)).fillna({ACTOR: ""})
 
     def totals(rows: DataFrame, key: str, name: str) -> Lookup:
@@ -57,16 +72,15 @@ def _billings(rentals: DataFrame) -> DataFrame:
         return Lookup(table, [key], [name], weight="rows")
 
     films, actors = concurrently(
-        rentals.sparkSession,
+        billings.sparkSession,
         partial(totals, billings, d.FILM, d.FILM_RENTALS),
         partial(totals, credits, ACTOR, APPEARANCES),
     )
     appearances = F.when(F.col(ACTOR) != "", F.col(APPEARANCES)).otherwise(0)
-    return (
+    return films, (
         actors.attach(credits, spread_by=_BILLING_KEY[0])
-        .groupBy(*_BILLING_KEY, d.FILM, RENTALS)
+        .groupBy(*_BILLING_KEY, *keep)
         .agg((F.sum(appearances) / F.count("*")).alias(d.CAST_POPULARITY))
-        .transform(films.attach, spread_by=_BILLING_KEY[0])
     )
 
 
@@ -77,6 +91,22 @@ def film_and_cast_popularity(rentals: DataFrame) -> Step:
     return lambda rows: lookup.attach(_with_billing_key(rows)).drop(*_BILLING_KEY)
 
 
+def _texts_set_aside(rentals: DataFrame) -> Step:
+    """Replaces film, title and cast by their digest, so that later joins shuffle narrow rows."""
+    return lambda rows: _with_billing_key(rows, _BILLING_TEXTS).drop(*_BILLING_TEXTS)
+
+
+def _texts_and_popularity(rentals: DataFrame) -> Step:
+    """Adds what ``film_and_cast_popularity`` does and, in the same join, the texts set aside."""
+    billings = _count_billings(rentals, _BILLING_TEXTS)
+    films, casts = _film_totals_and_cast_means(billings)
+    totals = films.attach(billings.select(*_BILLING_KEY, d.FILM), spread_by=_BILLING_KEY[0])
+    table = billings.join(casts.join(totals.drop(d.FILM), [*_BILLING_KEY]), [*_BILLING_KEY])
+    values = [*_BILLING_TEXTS, d.FILM_RENTALS, d.CAST_POPULARITY]
+    lookup = Lookup(table, _BILLING_KEY, values, weight=RENTALS)
+    return lambda rows: lookup.attach(rows).drop(*_BILLING_KEY)
+
+
 def customer_counts(rentals: DataFrame) -> Step:
     """Adds the customer's rentals and genre variety."""
     values = [d.CUSTOMER_RENTALS, d.GENRE_VARIETY]
@@ -159,7 +189,7 @@ def with_predictors_as_known(rentals: DataFrame, known: DataFrame) -> DataFrame:
     """
 
     def cast_lookup() -> Lookup:
-        billings = checkpoint(_with_billing_key(history.count_rentals(rentals, d.FILM, d.CAST)))
+        billings = _count_billings(rentals)
         credits = billings.withColumn(ACTOR, F.explode_outer(d.CAST))
         actors = Lookup.as_asked_for(credits, history.actor_frequency(known), ACTOR)
         mean = F.avg(F.coalesce(APPEARANCES, F.lit(0))).alias(d.CAST_POPULARITY)
@@ -217,5 +247,6 @@ def with_predictors_and_labels(rentals: DataFrame) -> DataFrame:
 
 def base_dataset(rentals: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The analysis table: clean columns, history features, genre code, labels, then ``keep``."""
-    labelled = _labelled(rentals, film_and_cast_popularity, dense_codes(d.GENRE, d.GENRE_CODE))
+    genre_codes = dense_codes(d.GENRE, d.GENRE_CODE)
+    labelled = _labelled(rentals, _texts_set_aside, genre_codes, _texts_and_popularity)
     return labelled.select(*d.BASE_COLUMNS, *keep)
