@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalscope import domain as d
@@ -43,10 +43,10 @@ class RefreshedDataset:
         """Insert or update clean rentals by id. False, and no new version, if all were known."""
         version = self.table.latest_version()
         if version is None:
-            merged = rentals.withColumn(_OLD_LABELS, F.lit(None).cast("array<int>"))
+            merged = _as_new(rentals)
         else:
-            saved = self.read().select(*d.CLEAN_COLUMNS, F.array(*d.LABELS).alias(_OLD_LABELS))
-            arrivals = materialize(_new_or_corrected(rentals, saved))
+            saved = self.read().select(*d.CLEAN_COLUMNS, _labels().alias(_OLD_LABELS))
+            arrivals = _new_or_corrected(rentals, saved)
             if arrivals.isEmpty():
                 return False
             corrected = arrivals.where(F.col(_OLD_LABELS).isNotNull())
@@ -57,21 +57,36 @@ class RefreshedDataset:
         old_labels = F.col(_OLD_LABELS)
         change = (
             F.when(old_labels.isNull(), NEW)
-            .when(old_labels == F.array(*d.LABELS), SAME)
+            .when(old_labels == _labels(), SAME)
             .otherwise(RELABELLED)
         )
         # The old labels ride along with each row, which spares a join of two full datasets.
         rebuilt = features.base_dataset(merged, keep=[change.alias(CHANGE)])
-        self.table.commit_snapshot(0 if version is None else version + 1, spread(rebuilt))
+        # Side by side, the rentals of a film store their title and cast in next to no space.
+        by_film = spread(rebuilt).sortWithinPartitions(d.FILM)
+        self.table.commit_snapshot(0 if version is None else version + 1, by_film)
         return True
 
 
+def _labels() -> Column:
+    """All labels as the digits of one number, which is cheaper to shuffle than a list."""
+    base = max(d.CLASS_COUNTS.values()) + 1
+    return sum(F.zeroifnull(F.col(name) + 1) * base**place for place, name in enumerate(d.LABELS))
+
+
+def _as_new(rentals: DataFrame) -> DataFrame:
+    return rentals.select(*d.CLEAN_COLUMNS, F.lit(None).cast("bigint").alias(_OLD_LABELS))
+
+
 def _new_or_corrected(rentals: DataFrame, saved: DataFrame) -> DataFrame:
     """The rentals that are not saved as they are now, with their old labels if they have any."""
-    # Narrowed first, so that a small arrival does not have the whole saved dataset shuffled.
-    known = saved.join(rentals.select(d.RENTAL_ID), d.RENTAL_ID, "left_semi")
+    # The ids meet first, so that whole rows are shuffled only if many of them are already saved.
+    ids = materialize(saved.join(rentals, d.RENTAL_ID, "left_semi").select(d.RENTAL_ID))
+    if ids.isEmpty():
+        return _as_new(rentals)
+    known = materialize(saved.join(ids, d.RENTAL_ID, "left_semi"))
     known = known.select(d.RENTAL_ID, F.struct(*d.CLEAN_COLUMNS).alias("old"), _OLD_LABELS)
-    return (
+    return materialize(
         rentals.select(*d.CLEAN_COLUMNS)
         .join(known, d.RENTAL_ID, "left")
         .where(~F.struct(*d.CLEAN_COLUMNS).eqNullSafe(F.col("old")))
