@@ -3,10 +3,13 @@
 The worth of a set of fields is the probability of the class predicted for the whole request when
 only those fields keep their values. A field at its default changes no worth and is left out, and as
 the first layer is linear, its sums for a set are the sum of one contribution per field.
+
+Sets that differ only in a request's weakest fields form a family. Within a family, most units of
+the first layer are always on or always off, and only the others need to be worked out set by set.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,6 +29,13 @@ _COLUMNS = {d.REQUEST_ID: "bigint", "field": "string", **dict.fromkeys(d.LABELS,
 # Requests are stacked until they have this many sets of fields together, which bounds the memory.
 _SETS_PER_BLOCK = 2**16
 
+# The number of fields that vary within a family. Requests with few changes gain nothing from them.
+_WEAK_FIELDS, _FEWEST_CHANGES = 6, 9
+# Families add terms that cancel. Beyond this size of a contribution, that would cost precision.
+_LARGEST_CONTRIBUTION = 1e3
+# Larger log odds would overflow.
+_SURE_LOG_ODDS = 700
+
 
 def explain(requests: DataFrame, model: Model) -> DataFrame:
     """One row per valid request and field, with the field's exact Shapley value for every task.
@@ -79,24 +89,109 @@ def _explain_batches(
         features = as_matrix(vectors, len(default))
         predicted = topology.predicted(predictor.probabilities(features))
         is_changed = (features != default) @ slots_of_field.T
+        moves = (((features - default) * slots) @ predictor.kernels[0] for slots in slots_of_field)
+        strength = np.transpose([np.abs(move).sum(axis=1) for move in moves])
+        weakest_first = np.lexsort([strength, is_changed])
         values = np.zeros((*predicted.shape, len(FIELDS)))
         for size, (sets, shares) in enumerate(games):
             alike = np.flatnonzero(is_changed.sum(axis=1) == size)
             per_block = min(_SETS_PER_BLOCK // len(sets), ROWS_PER_STEP)
             for rows in (alike[at : at + per_block] for at in range(0, len(alike), per_block)):
-                players = is_changed[rows].nonzero()[1].reshape(len(rows), size)
+                players = weakest_first[rows, len(FIELDS) - size :]
                 changes = slots_of_field[players] * (features[rows] - default)[:, None]
                 contributions = np.insert(changes, 0, default, axis=1) @ predictor.kernels[0]
-                worth = _worth(predictor, sets, contributions, predicted[:, rows])
+                worth = _worth(predictor, games, contributions, predicted[:, rows])
                 values[:, rows[:, None], players] = worth @ shares
         keys = np.repeat(ids.to_numpy(), len(FIELDS)), pa.array(FIELDS * len(ids), pa.string())
         yield pa.record_batch([*keys, *values.reshape(len(values), -1)], names=list(_COLUMNS))
 
 
 def _worth(
-    predictor: Predictor, sets: np.ndarray, contributions: np.ndarray, predicted: np.ndarray
+    predictor: Predictor, games: Sequence[tuple], contributions: np.ndarray, predicted: np.ndarray
 ) -> np.ndarray:
     """By task, request and set of fields, the probability of the ``predicted`` class."""
+    size = contributions.shape[1] - 1
+    sets = games[size][0]
+    if size < _FEWEST_CHANGES or not predictor.floors:
+        return _worth_set_by_set(predictor, sets, contributions, predicted)
+    weak_sets, families = games[_WEAK_FIELDS][0], games[size - _WEAK_FIELDS][0]
+    worth = np.empty((*predicted.shape, len(sets)))
+    for at, (own, classes) in enumerate(zip(contributions, predicted.T, strict=True)):
+        if np.abs(own).max() <= _LARGEST_CONTRIBUTION:
+            steps = _second_sums(predictor, weak_sets, families, own)
+            worth[:, at] = _chances(predictor, steps, classes)
+        else:
+            worth[:, [at]] = _worth_set_by_set(predictor, sets, own[None], classes[:, None])
+    return worth
+
+
+def _second_sums(
+    predictor: Predictor, weak_sets: np.ndarray, families: np.ndarray, contributions: np.ndarray
+) -> Iterator[np.ndarray]:
+    """A step at a time, the product with the second kernel for each set of one request's fields.
+
+    Units that are on throughout a family are linear in the weak fields, so together they act like
+    one input per weak field and a constant. Those that are off throughout add to the constant.
+    """
+    kernel, floor = predictor.kernels[1], predictor.floors[0][0]
+    weak = contributions[1 : _WEAK_FIELDS + 1]
+    margins = families[:, 1:] @ contributions[_WEAK_FIELDS + 1 :] + (contributions[0] - floor)
+    is_on = margins + np.minimum(weak, 0).sum(axis=0) >= 0
+    switches = ~is_on & (margins + np.maximum(weak, 0).sum(axis=0) > 0)
+    constant = floor + margins * (is_on | switches)
+    linear = np.concatenate([constant[:, None], is_on[:, None] * weak], axis=1)
+    folded = (linear.reshape(-1, len(kernel)) @ kernel).reshape(*linear.shape[:2], -1)
+
+    # Each family picks its rows: the linear inputs, its switching units, then zeros to fill up.
+    inputs, counts = weak_sets.shape[1], switches.sum(axis=1)
+    signals = np.vstack([weak_sets.T, weak.T @ weak_sets.T[1:], np.zeros(len(weak_sets))])
+    kernels = np.vstack([folded[0], kernel, np.zeros(kernel.shape[1])])
+    picks = np.full((len(families), inputs + counts.max()), len(signals) - 1)
+    floors = np.zeros(picks.shape)
+    is_picked = np.arange(counts.max()) < counts[:, None]
+    picks[:, :inputs] = np.arange(inputs)
+    picks[:, inputs:][is_picked] = inputs + switches.nonzero()[1]
+    floors[:, inputs:][is_picked] = -margins[switches]
+
+    per_step = ROWS_PER_STEP // len(weak_sets)
+    for step in (slice(at, at + per_step) for at in range(0, len(families), per_step)):
+        used = inputs + counts[step].max()
+        signal, weights = signals.take(picks[step, :used], 0), kernels.take(picks[step, :used], 0)
+        weights[:, :inputs] = folded[step]
+        np.maximum(signal, floors[step, :used, None].repeat(len(weak_sets), 2), out=signal)
+        yield (signal.mT @ weights).reshape(-1, kernel.shape[1])
+
+
+def _chances(predictor: Predictor, steps: Iterator[np.ndarray], classes: np.ndarray) -> np.ndarray:
+    """By task and set, the probability of the task's class, from the odds of its rivals alone."""
+    counts = np.array(predictor.topology.classes)
+    grid = np.arange(counts.max())[:, None]
+    rivals = np.flatnonzero((grid < counts) & (grid != classes))
+    tasks = rivals % len(counts)
+    chosen = classes[tasks] * len(counts) + tasks
+    identity = np.eye(len(predictor.offsets))
+    contrast = identity[rivals] - identity[chosen]
+    layers = list(zip(predictor.floors[1:], predictor.kernels[2:], strict=True))
+    last = contrast @ layers[-1][1].T if layers else contrast
+
+    def log_odds(sums: np.ndarray) -> np.ndarray:
+        for floor, kernel in layers[:-1]:
+            sums = np.maximum(sums, floor[: len(sums)], out=sums) @ kernel
+        if layers:
+            np.maximum(sums, layers[-1][0][: len(sums)], out=sums)
+        return last @ sums.T
+
+    odds = np.hstack(list(map(log_odds, steps)))
+    odds += predictor.offsets[rivals] - predictor.offsets[chosen]
+    np.exp(odds.clip(-_SURE_LOG_ODDS, _SURE_LOG_ODDS, out=odds), out=odds)
+    totals = np.eye(len(counts))[:, tasks] @ odds
+    totals += 1
+    return np.reciprocal(totals, out=totals)
+
+
+def _worth_set_by_set(
+    predictor: Predictor, sets: np.ndarray, contributions: np.ndarray, predicted: np.ndarray
+) -> np.ndarray:
     tasks, requests = np.indices(predicted.shape)
     worth = np.empty((*predicted.shape, len(sets)))
     per_step = ROWS_PER_STEP // len(contributions)

@@ -134,17 +134,17 @@ class Predictor:
     def __init__(self, topology: Topology, weights: np.ndarray, dtype: type = np.float64) -> None:
         layers, heads = topology.views(weights.astype(np.float64))
         scale, shift = np.ones(topology.widths[0]), np.zeros(topology.widths[0])
-        self.topology, self.kernels, self._floors = topology, [], []
+        self.topology, self.kernels, self.floors = topology, [], []
         for layer in layers:
             bias = layer.bias + shift @ layer.kernel
             self.kernels.append((scale[:, None] * layer.kernel).astype(dtype))
-            self._floors.append(np.tile(-bias.astype(dtype), (ROWS_PER_STEP, 1)))
+            self.floors.append(np.tile(-bias.astype(dtype), (ROWS_PER_STEP, 1)))
             scale = layer.gamma / np.sqrt(layer.moving_variance + NORMALISATION_EPSILON)
             shift = layer.beta + (bias - layer.moving_mean) * scale
         grid = topology.class_grid(np.float64)
         self.kernels.append((scale[:, None] * heads.kernel @ grid.kernel).astype(dtype))
         offsets = (heads.bias + shift @ heads.kernel) @ grid.kernel + grid.bias
-        self._offsets = offsets.astype(dtype)[:, None]
+        self.offsets = offsets.astype(dtype)[:, None]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Class probabilities by class, task and row, for features by row and input."""
@@ -154,12 +154,12 @@ class Predictor:
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
         """As ``probabilities``, from one step's product with the first kernel, which is lost."""
-        for floor, kernel in zip(self._floors, self.kernels[1:]):
+        for floor, kernel in zip(self.floors, self.kernels[1:]):
             sums = np.maximum(sums, floor[: len(sums)], out=sums) @ kernel
         logits = np.ascontiguousarray(sums.T)
         if not np.isfinite(logits).all():
             logits = np.nan_to_num(logits)
-        return self.topology.softmax(logits + self._offsets)
+        return self.topology.softmax(logits + self.offsets)
 
 
 class Learner:
