@@ -97,14 +97,19 @@ def _texts_set_aside(rentals: DataFrame) -> Step:
 
 
 def _texts_and_popularity(rentals: DataFrame) -> Step:
-    """Adds what ``film_and_cast_popularity`` does and, in the same join, the texts set aside."""
+    """Adds what ``film_and_cast_popularity`` does and, in the same join, the texts set aside.
+
+    Each task hands on the rentals of a billing together. A large history has too many texts for a
+    file's dictionary, and only next to each other do their repeats still compress.
+    """
     billings = _count_billings(rentals, _BILLING_TEXTS)
     films, casts = _film_totals_and_cast_means(billings)
     totals = films.attach(billings.select(*_BILLING_KEY, d.FILM), spread_by=_BILLING_KEY[0])
     table = billings.join(casts.join(totals.drop(d.FILM), [*_BILLING_KEY]), [*_BILLING_KEY])
     values = [*_BILLING_TEXTS, d.FILM_RENTALS, d.CAST_POPULARITY]
     lookup = Lookup(table, _BILLING_KEY, values, weight=RENTALS)
-    return lambda rows: lookup.attach(rows).drop(*_BILLING_KEY)
+    together = _BILLING_KEY[0]
+    return lambda rows: lookup.attach(rows).sortWithinPartitions(together).drop(*_BILLING_KEY)
 
 
 def customer_counts(rentals: DataFrame) -> Step:
