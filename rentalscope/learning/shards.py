@@ -216,13 +216,35 @@ def _read_wave(spark: SparkSession, location: str, *subsets: str) -> DataFrame |
 
 
 def _pack_shard(examples: pa.Table) -> pa.Table:
-    ordered = examples.sort_by(RENTAL_ID)
+    values = examples["values"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
+    order = pc.sort_indices(examples[RENTAL_ID])
+    subsets = examples[SUBSET].take(order)
 
     def matrix(subset: str) -> bytes:
-        rows = ordered.filter(pc.equal(ordered[SUBSET], subset))
-        return rows["values"].combine_chunks().flatten().to_numpy().tobytes()
+        return _pack_rows(values[order.filter(pc.equal(subsets, subset)).to_numpy()])
 
-    return pa.table({"shard": ordered["shard"][:1], **{s: [matrix(s)] for s in _SUBSETS}})
+    return pa.table({"shard": examples["shard"][:1], **{s: [matrix(s)] for s in _SUBSETS}})
+
+
+def _pack_rows(values: np.ndarray) -> bytes:
+    """The number of leading columns that need floats, those columns, and the others as bytes.
+
+    Indicators and targets are most of a row, and every epoch reads them again.
+    """
+    with np.errstate(invalid="ignore"):
+        narrow = values.astype(np.int8)
+    floats = np.int32(len(np.trim_zeros((narrow != values).any(axis=0), "b")))
+    return b"".join(part.tobytes() for part in (floats, values[:, :floats], narrow[:, floats:]))
+
+
+def _unpack_rows(packed: bytes | pa.Buffer, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and the targets of rows with ``width`` inputs."""
+    floats = int(np.frombuffer(packed, np.int32, 1)[0])
+    others = width + len(LABELS) - floats
+    rows = (len(packed) - 4) // (4 * floats + others)
+    narrow = np.ndarray((rows, others), np.int8, packed, 4 + 4 * floats * rows)
+    parts = np.ndarray((rows, floats), np.float32, packed, 4), narrow[:, : -len(LABELS)]
+    return np.hstack(parts, dtype=np.float32), narrow[:, -len(LABELS) :].copy()
 
 
 def _work(
@@ -234,19 +256,22 @@ def _work(
 ) -> Iterator[pa.RecordBatch]:
     """Per order, the sums over all shards of one task."""
     sums = [[] for _ in orders]
-    for shards in _held_together(batches):
+    for shards in _held_together(batches, width):
         for order, own in zip(orders, sums, strict=True):
-            for result in _carry_out(order, shards, subsets, width):
+            for result in _carry_out(order, shards, subsets):
                 _pair_up(own, result._replace(part=result.part % per_wave), per_wave)
     for number, own in enumerate(sums):
         if own:
             yield from _sums_table(number, own).to_batches()
 
 
-def _held_together(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+def _held_together(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[dict]]:
+    """Bounded groups of shards, each unpacked once for all orders."""
     shards, size = [], 0
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-        shards, size = shards + row.to_pylist(), size + row.nbytes
+        held = {s: _unpack_rows(row[s][0].as_buffer(), width) for s in row.column_names[1:]}
+        shards.append({"shard": row["shard"][0].as_py(), **held})
+        size += sum(part.nbytes for parts in held.values() for part in parts)
         if len(shards) == _STACKED_SHARDS or size >= _STACKED_BYTES:
             yield shards
             shards, size = [], 0
@@ -254,27 +279,24 @@ def _held_together(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield shards
 
 
-def _carry_out(
-    order: Order, shards: Sequence[dict], subsets: Sequence[str], width: int
-) -> Iterator[_Sum]:
+def _carry_out(order: Order, shards: Sequence[dict], subsets: Sequence[str]) -> Iterator[_Sum]:
     """The result of ``order`` on each of ``shards``."""
     topology, tasks, measured, lesson = order
     predictor = None if measured is None else Predictor(topology, measured, np.float32)
 
-    def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-        values = np.frombuffer(packed, np.float32).reshape(-1, width + len(LABELS))
-        targets = values[:, width:].astype(np.int8).take(list(map(LABELS.index, tasks)), axis=1)
-        return values[:, :width], targets
+    def own(shard: dict, subset: str) -> tuple[np.ndarray, np.ndarray]:
+        features, targets = shard[subset]
+        return features, targets if tasks == LABELS else targets[:, [*map(LABELS.index, tasks)]]
 
     copies = max(_STACKED_WEIGHTS // lesson.state.shape[1], 1) if lesson else 1
     for stack in batched(shards, copies):
         states = np.empty((3, len(stack), 0), np.float32)
         tallies = np.zeros((len(stack), len(subsets) + 1, 3))
         if predictor:
-            tallies[:, 1:] = [[_tally(predictor, *unpack(s[n])) for n in subsets] for s in stack]
+            tallies[:, 1:] = [[_tally(predictor, *own(s, n)) for n in subsets] for s in stack]
         if lesson:
             randoms = [np.random.default_rng([*lesson.seed, shard["shard"]]) for shard in stack]
-            examples = [(*unpack(shard[FIT]), random) for shard, random in zip(stack, randoms)]
+            examples = [(*own(shard, FIT), random) for shard, random in zip(stack, randoms)]
             states = aligned_zeros((3, len(stack), lesson.state.shape[1]), lesson.state.dtype)
             states[:] = lesson.state[:, None]
             learner = Learner(topology, states, lesson.steps, lesson.dropout)
