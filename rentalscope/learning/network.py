@@ -8,7 +8,7 @@ and none of these layers.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, zip_longest
+from itertools import accumulate, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -118,14 +118,22 @@ class Topology:
 
     def predicted(self, probabilities: np.ndarray) -> np.ndarray:
         """The class by task and row: 1 from one half for two classes, else the first maximum."""
-        is_binary = np.equal(self.classes, 2)[:, None]
-        return np.where(is_binary, probabilities[1] >= 0.5, probabilities.argmax(axis=0))
+        # Whole classes are compared, because argmax would start a loop for every row and task.
+        is_lower = probabilities[:-1] < probabilities.max(axis=0)
+        classes = sum(accumulate(is_lower, np.logical_and))
+        for task in np.flatnonzero(np.equal(self.classes, 2)):
+            classes[task] = probabilities[1, task] >= 0.5
+        return classes
 
 
 def cross_entropy(probabilities: np.ndarray, actual: np.ndarray) -> np.ndarray:
     """The loss by task and row. Probabilities are kept off 0 and 1, so that it is finite."""
-    of_truth = np.take_along_axis(probabilities, actual[None], axis=0)[0].astype(np.float64)
-    return -np.log(of_truth.clip(PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR))
+    cells = actual.T.astype(np.intp, order="C")
+    cells *= actual.size
+    cells += np.arange(actual.size).reshape(actual.shape).T
+    losses = probabilities.take(cells).astype(np.float64)
+    losses.clip(PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR, out=losses)
+    return np.negative(np.log(losses, out=losses), out=losses).T
 
 
 class Predictor:

@@ -309,9 +309,9 @@ def _carry_out(order: Order, shards: Sequence[dict], subsets: Sequence[str]) ->
 
 
 def _tally(predictor: Predictor, features: np.ndarray, targets: np.ndarray) -> tuple:
-    probabilities = predictor.probabilities(features)
-    loss = cross_entropy(probabilities, targets.T).sum()
-    hits = (predictor.topology.predicted(probabilities) == targets.T).sum()
+    probabilities, actual = predictor.probabilities(features), np.ascontiguousarray(targets.T)
+    loss = cross_entropy(probabilities, actual).sum()
+    hits = np.count_nonzero(predictor.topology.predicted(probabilities) == actual)
     return len(features), loss, hits / targets.shape[1]
 
 
