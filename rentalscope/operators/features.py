@@ -29,9 +29,15 @@ _BILLING = (d.FILM, d.CAST)
 _BILLING_TEXTS = (d.FILM, d.TITLE, d.CAST)
 
 
-def enrich(rentals: DataFrame, *enrichments: Enrichment) -> DataFrame:
-    """``rentals`` with the columns of all ``enrichments``, one row out for each row in."""
-    steps = concurrently(rentals.sparkSession, *[partial(fit, rentals) for fit in enrichments])
+def enrich(
+    rentals: DataFrame, *enrichments: Enrichment, within: DataFrame | None = None
+) -> DataFrame:
+    """``rentals`` with the columns of all ``enrichments``, one row out for each row in.
+
+    If they are part of a longer history ``within``, they get the values that they have there.
+    """
+    whole = rentals if within is None else within
+    steps = concurrently(rentals.sparkSession, *[partial(fit, whole) for fit in enrichments])
     return reduce(DataFrame.transform, steps, rentals)
 
 
@@ -235,14 +241,23 @@ def predictor_distributions(rentals: DataFrame) -> Distributions:
     return Distributions(reduce(DataFrame.unionByName, counts))
 
 
-def _labelled(rentals: DataFrame, film_features: Enrichment, *others: Enrichment) -> DataFrame:
-    enriched = enrich(rentals, film_features, customer_habits, high_revenue, long_rental, *others)
+def _labelled(
+    rentals: DataFrame,
+    film_features: Enrichment,
+    *others: Enrichment,
+    within: DataFrame | None = None,
+) -> DataFrame:
+    enrichments = film_features, customer_habits, high_revenue, long_rental, *others
+    enriched = enrich(rentals, *enrichments, within=within)
     return enriched.transform(with_own_labels).transform(with_tier_labels)
 
 
-def with_labels(rentals: DataFrame) -> DataFrame:
-    """Clean rentals with all eight labels, none of which needs the cast."""
-    return _labelled(rentals, film_counts)
+def with_labels(rentals: DataFrame, within: DataFrame | None = None) -> DataFrame:
+    """Clean rentals with all eight labels, none of which needs the cast.
+
+    Counts and thresholds are those of ``within``, a history that includes them, if one is given.
+    """
+    return _labelled(rentals, film_counts, within=within)
 
 
 def with_predictors_and_labels(rentals: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from rentalscope.learning.scoring import PREDICTED, TASK
 from rentalscope.learning.shards import Layout
 from rentalscope.learning.training import BASE, Architecture, Trainer
 from rentalscope.operators import cleaning, features, requests
-from rentalscope.operators.encoding import Encoder
+from rentalscope.operators.encoding import DESCRIPTIONS, Encoder
 from rentalscope.operators.sampling import TEST
 from rentalscope.runtime import concurrently, materialize, spread
 from rentalscope.sources import tables
@@ -61,9 +61,9 @@ class Backtest:
 
         base, as_known, in_hindsight = concurrently(
             self.spark,
-            lambda: materialize(spread(features.base_dataset(earlier))),
+            lambda: materialize(spread(features.base_dataset(earlier).drop(*DESCRIPTIONS))),
             lambda: features.with_predictors_as_known(spread(later), earlier),
-            lambda: features.with_labels(cleaning.clean_typed(flat)),
+            lambda: features.with_labels(later, within=cleaning.clean_typed(flat)),
         )
         encoder = Encoder.fit(base)
         trainer = Trainer(encoder.model_dataset(base), encoder.inputs, layout=layout)
